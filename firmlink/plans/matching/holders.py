@@ -1,0 +1,27 @@
+"""Counting businesses per name without pairing each of them with each page."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from firmlink.operators.sizing import reusable
+from firmlink.operators.skew import balanced_join
+from firmlink.plans.models.staging import NAME
+
+
+def with_holder(register: DataFrame) -> DataFrame:
+    """Add ``holder``, which is equal for businesses that are bound to match the same pages.
+
+    All businesses with just one and the same name share a holder. A business with several names
+    is a holder of its own. Joining pages to holders instead of businesses keeps a name that is
+    common on both sides from multiplying, and still counts every business once.
+    """
+    register = reusable(register)
+    renamed = register.groupBy("abn").agg(F.count("*").alias("names")).where("names > 1")
+    holder = F.expr(f"if(names IS NULL, 'name:' || {NAME}, 'abn:' || abn)")
+    return balanced_join(register, renamed, "abn", "left").withColumn("holder", holder).drop("names")
+
+
+def name_holders(held: DataFrame, *by: str) -> DataFrame:
+    """One row per name and holder, with its number of ``businesses`` and one ``abn`` of them."""
+    groups = held.groupBy(NAME, "holder", *by)
+    return groups.agg(F.count("*").alias("businesses"), F.min("abn").alias("abn"))
