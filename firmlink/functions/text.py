@@ -1,5 +1,7 @@
 """The forms in which names and other texts are compared."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,6 +42,17 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), 0)
 
 
+def letter_words(text: Column | str) -> Column:
+    """The lower-cased runs of two or more letters: a text's words without its numbers."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{2,}"), 0)
+
+
+def unaccented(text: Column | str) -> Column:
+    """With each accented Latin letter replaced by its base letter."""
+    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in map(chr, range(0xC0, 0x180))}
+    return F.translate(text, "".join(bases), "".join(bases.values()))
+
+
 def core_name(name: Column | str) -> Column:
     """A name's words without the trustee opening and the closing legal-form words."""
     opening = f"^ {TRUSTEE_OPENING}(?= |$)"
