@@ -1,18 +1,35 @@
 """Comparing a job's result with what it should be."""
 
+import io
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from functools import cache
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from firmlink.schemas import SOURCE_SCHEMAS
 from firmlink.sources.tables import table_path
 from firmlink.statements import statement
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A frame whose size Spark knows, as it does that of a stored table."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+    return spark.createDataFrame(table, schema)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def bag(rows: Iterable[Iterable] | DataFrame | pa.Table) -> Counter:
     """The rows in no order, with fractions cut to nine decimals."""
     if isinstance(rows, DataFrame):
@@ -28,9 +45,8 @@ def assert_same_rows(found, expected) -> None:
     assert not extra and not missing, f"{len(extra)} extra: {extra[:3]}; {len(missing)} missing: {missing[:3]}"
 
 
-def assert_same_table(found: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """The same column names, types and rows."""
-    found = found.toArrow()
     assert [(field.name, field.type) for field in found.schema] == [
         (field.name, field.type) for field in expected.schema
     ]

@@ -4,7 +4,9 @@ import os
 
 import pytest
 
-from firmlink.session import build_session
+from firmlink.session import BLOCK_ROWS, HOT_KEY_ROWS, TASK_EDGES, build_session
+from firmlink.sinks.tables import Table
+from tests import made_up
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +26,26 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def cramped(spark):
+    """A session whose limits make small inputs take the paths meant for very large ones.
+
+    Its time zone is far from UTC, which must not change any result either.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.session.timeZone", "Australia/Adelaide")
+    session.conf.set(HOT_KEY_ROWS.key, "10")
+    session.conf.set(BLOCK_ROWS.key, "6")
+    session.conf.set(TASK_EDGES.key, "60")
+    return session
+
+
+@pytest.fixture(params=["spark", "cramped"])
+def any_session(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -37,3 +59,45 @@ def medium_tables() -> str:
 @pytest.fixture(scope="session")
 def large_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory) -> str:
+    return made_up.write_tables(tmp_path_factory.mktemp("odd"), **made_up.odd_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory) -> str:
+    return made_up.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["medium_tables", "odd_tables"])
+def tables(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def destination(tmp_path) -> str:
+    return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def run_until(monkeypatch):
+    """Runs an action that is stopped just before it writes ``table`` for the ``nth`` time."""
+    write = Table._write
+
+    def run(table: str, action, nth: int = 1) -> None:
+        attempts = []
+
+        def write_or_stop(self, *arguments):
+            if self.path.endswith(f"/{table}"):
+                attempts.append(self.path)
+                if len(attempts) == nth:
+                    raise InterruptedError("stopped for the test")
+            return write(self, *arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(Table, "_write", write_or_stop)
+            action()
+
+    return run
