@@ -3,7 +3,7 @@
 import inspect
 import logging
 import os
-from argparse import SUPPRESS, ArgumentParser
+from argparse import SUPPRESS, ArgumentParser, BooleanOptionalAction
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -12,10 +12,18 @@ from firmlink.session import build_session
 from firmlink.sinks.database import Database
 from firmlink.sources.landing import Landing
 
-_READERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
+# How an option is read, by the type of its parameter. Any other is read as text.
+_READERS = {
+    bool: {"action": BooleanOptionalAction},
+    int: {"type": int},
+    float: {"type": float},
+    date: {"type": date.fromisoformat},
+    datetime: {"type": datetime.fromisoformat},
+}
 
 _HELP = {
     "destination": "folder of the stored tables; without it they last only for this run",
+    "run_time": "time stamped on the models and after which no registration starts (default: now)",
     "landing": "folder of downloaded files, read instead of the landed files in DATA_DIR",
     "database": "JDBC address; FIRMLINK_DB_USER and FIRMLINK_DB_PASSWORD hold the credentials",
 }
@@ -31,15 +39,15 @@ def build_parser() -> ArgumentParser:
 
 
 def _add_options(command: ArgumentParser, job: Job) -> None:
-    command.add_argument("data_dir", metavar="DATA_DIR", help="folder of the source tables")
+    command.add_argument("data_dir", metavar="DATA_DIR", help="folder of the source tables, or a destination")
     command.add_argument("--output", help="new folder for the result; without it, its first rows are shown")
     command.add_argument("--format", default="parquet", help="format of the output (default: parquet)")
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         command.add_argument(
             f"--{name.replace('_', '-')}",
-            type=_READERS.get(parameter.annotation, str),
-            default=SUPPRESS,
+            default=datetime.now() if name == "run_time" else SUPPRESS,
             help=_HELP.get(name, f"default: {parameter.default}"),
+            **_READERS.get(parameter.annotation, {}),
         )
 
 

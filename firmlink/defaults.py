@@ -1,10 +1,15 @@
 """Default values of the parameters that several jobs share."""
 
-from datetime import datetime
+from datetime import date, datetime
 
-# Stamped on every model, and the last day on which a registration may start.
+# Stamped on every model, and the last day on which a registration may start. A fixed default
+# makes calls repeatable; the command line passes the current time instead.
 RUN_TIME = datetime(2025, 6, 30)
 
+# Where the monthly and the current table of matches begin.
+FIRST_MONTH = date(2025, 1, 1)
+FIRST_SNAPSHOT = datetime(2025, 4, 1)
+
 # Rows loaded from this time on form the latest load of the incremental jobs.
 LOAD_CUTOFF = datetime(2025, 6, 1)
 

@@ -11,7 +11,7 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmlink.functions.text import consists_of, has_text
+from firmlink.functions.text import has_text
 from firmlink.functions.times import moment, written_date
 from firmlink.functions.urls import raw_host
 
@@ -23,14 +23,21 @@ ABN_DIGITS = 11
 POSTCODE_LENGTH = 4
 MAX_HOST_LENGTH = 253
 
+# In these patterns \p{Alnum} stands for the ASCII letters and digits.
+_HTTP_ADDRESS = r"(?is)^https?://[^.]*+\.."
+_STRAY_HOST_CHARACTER = r"(?s)^(?>.*?://)[\p{Alnum}.-]*+(?!/|://|\z)"
+_PLAIN_WORDS = r"^[\p{Alnum} -]*+\z"
+
 
 def address_rules() -> Rules:
     """An HTTP(S) address with a dot before its end, on a host that DNS would allow."""
-    host = raw_host("url")
+    url = F.col("url")
+    # Every web row meets these rules, so the host is cut out only of the rare long address.
+    is_short = F.octet_length(url) <= MAX_HOST_LENGTH
     return {
-        "is_valid_url": F.col("url").rlike(r"(?is)^https?://[^.]*+\.."),
-        "is_url_length_ok": F.length(host) <= MAX_HOST_LENGTH,
-        "has_allowed_chars": consists_of(host, "a-zA-Z0-9.-"),
+        "is_valid_url": url.rlike(_HTTP_ADDRESS),
+        "is_url_length_ok": is_short | (F.length(raw_host(url)) <= MAX_HOST_LENGTH),
+        "has_allowed_chars": ~url.rlike(_STRAY_HOST_CHARACTER),
     }
 
 
@@ -39,7 +46,7 @@ def web_rules() -> Rules:
     industry = F.col("industry")
     return address_rules() | {
         "is_valid_company": has_text("company_name"),
-        "is_valid_industry": industry.isNull() | consists_of(industry, "a-zA-Z0-9 -"),
+        "is_valid_industry": industry.isNull() | industry.rlike(_PLAIN_WORDS),
     }
 
 

@@ -32,11 +32,6 @@ def has_text(text: Column | str) -> Column:
     return F.coalesce(F.trim(text) != "", F.lit(False))
 
 
-def consists_of(text: Column, characters: str) -> Column:
-    """Whether every character is in the regular-expression class ``characters``."""
-    return text.rlike(rf"^[{characters}]*+\z")
-
-
 def words(text: Column | str) -> Column:
     """The lower-cased runs of letters and digits, in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), 0)

@@ -9,6 +9,7 @@ A rule is a function from rows with a ``state`` column to one row per sub-block,
 sub-block's ``key`` and the ``state`` left for a further division (null if there can be none).
 It must pass a row whose state is null through once. A row whose key is null joins no sub-block.
 The join is exact if any similar pair that shares a block also shares one of its sub-blocks.
+Which blocks are divided then decides only its speed, never its result.
 """
 
 from collections.abc import Callable
@@ -17,50 +18,60 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.operators.sizing import broadcast_if_small
+from firmlink.operators.skew import balanced_join
 from firmlink.sinks.scratch import materialize
 
 Rule = Callable[[DataFrame], DataFrame]
 
+# The blocks that are divided at one depth: a short list, or else a stored table of them.
+Crowded = list[int] | DataFrame
+
+# Block sizes are estimated from so many of the names that a full block shows about this many.
+_SHOWN_ROWS = 50
+
 
 @dataclass(frozen=True)
-class Blocks:
-    """The indexed ``rows`` with their ``block``, and the blocks divided at each depth."""
+class Blocking:
+    """The blocks that are divided at each depth."""
 
-    rows: DataFrame
-    divided: tuple[DataFrame, ...]
+    divided: tuple[Crowded, ...]
 
     @classmethod
-    def build(cls, rows: DataFrame, rule: Rule, capacity: int, max_depth: int) -> "Blocks":
-        """Divide until no block exceeds ``capacity``. Blocks at ``max_depth`` stay whole."""
-        rows = _first_division(rows, rule)
+    def fit(cls, indexed: DataFrame, rule: Rule, capacity: int, max_depth: int) -> "Blocking":
+        """Divide until blocks hold about ``capacity`` rows or fewer, or lie at ``max_depth``."""
+        share = min(_SHOWN_ROWS / capacity, 1.0)
+        shown = _first_division(indexed.sample(share, seed=0), rule)
         divided = []
         for _ in range(1, max_depth):
-            sizes = rows.groupBy("block").agg(F.count("state").alias("size"))
-            crowded = materialize(sizes.where(F.col("size") > capacity).select("block"))
-            if crowded.isEmpty():
+            sizes = shown.groupBy("block").agg(F.count("state").alias("size"))
+            crowded = sizes.where(F.col("size") > capacity * share).select("block")
+            listed = [row.block for row in crowded.take(capacity + 1)]
+            if not listed:
                 break
-            divided.append(broadcast_if_small(crowded.withColumn("crowded", F.lit(True))))
-            rows = _further_division(rows, rule, divided[-1])
-        return cls(rows.drop("state"), tuple(divided))
+            divided.append(listed if len(listed) <= capacity else materialize(crowded))
+            shown = _further_division(shown, rule, divided[-1])
+        return cls(tuple(divided))
 
-    def assign(self, probes: DataFrame, rule: Rule) -> DataFrame:
-        """One row for each ``block`` in which a probe may find a partner."""
-        probes = _first_division(probes, rule)
+    def assign(self, rows: DataFrame, rule: Rule) -> DataFrame:
+        """Each of ``rows`` once for every ``block`` that ``rule`` puts it in."""
+        rows = _first_division(rows, rule)
         for crowded in self.divided:
-            probes = _further_division(probes, rule, crowded)
-        return probes.drop("state")
+            rows = _further_division(rows, rule, crowded)
+        return rows.drop("state")
 
 
 def _first_division(rows: DataFrame, rule: Rule) -> DataFrame:
-    return rule(rows).where("key IS NOT NULL").select(*rows.columns, F.col("key").alias("block"))
+    return rule(rows).where("key IS NOT NULL").selectExpr(*rows.columns, "key AS block")
 
 
-def _further_division(rows: DataFrame, rule: Rule, crowded: DataFrame) -> DataFrame:
-    marked = rows.join(crowded, "block", "left")
+def _further_division(rows: DataFrame, rule: Rule, crowded: Crowded) -> DataFrame:
+    if isinstance(crowded, list):
+        marked = rows.selectExpr("*", f"block IN ({', '.join(f'{block}L' for block in crowded)}) AS crowded")
+    else:
+        marked = balanced_join(rows, crowded.withColumn("crowded", F.lit(True)), "block", "left")
     parts = rule(marked.withColumn("state", F.expr("if(crowded, state, NULL)")))
     return (
-        parts.where("crowded IS NULL OR key IS NOT NULL")
+        parts.where("crowded IS NOT TRUE OR key IS NOT NULL")
         .withColumn("block", F.expr("if(crowded, xxhash64(block, key), block)"))
         .select(*rows.columns)
     )

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.operators.blocking import Blocks, parity_bits
+from firmlink.operators.blocking import Blocking, parity_bits
 from firmlink.operators.sizing import broadcast_limit, size_bound, spread
 from firmlink.session import BLOCK_ROWS
 from firmlink.sinks.scratch import materialize
@@ -31,31 +31,29 @@ class EditIndex:
         (self.column,) = names.columns
         self.max_edits = max_edits
         stored = materialize(_described(names))
-        self._blocks = Blocks.build(
-            stored.withColumn("state", F.col("name")),
-            partial(_pieces, max_edits=max_edits, probing=False),
-            BLOCK_ROWS.of(names.sparkSession),
-            _MAX_DEPTH,
-        )
-        most_copies = (max_edits + 1) ** (len(self._blocks.divided) + 1)
+        indexed = stored.withColumn("state", F.col("name"))
+        rule = partial(_pieces, max_edits=max_edits, probing=False)
+        self._blocking = Blocking.fit(indexed, rule, BLOCK_ROWS.of(names.sparkSession), _MAX_DEPTH)
+        most_copies = (max_edits + 1) ** (len(self._blocking.divided) + 1)
         is_small = size_bound(stored) * most_copies <= broadcast_limit(stored)
-        self._strategy = "broadcast" if is_small else "merge"
+        self._entries = (
+            self._blocking.assign(indexed, rule)
+            .selectExpr("block", "name AS partner", "length AS partner_length", "parity AS partner_parity")
+            .hint("broadcast" if is_small else "merge")
+        )
 
     def search(self, names: DataFrame) -> DataFrame:
         """Each distinct pair of an indexed name and one of ``names``, with ``name_distance``."""
         (column,) = names.columns
-        probes = self._blocks.assign(
+        probes = self._blocking.assign(
             _described(names).withColumn("state", F.col("name")),
             partial(_pieces, max_edits=self.max_edits, probing=True),
         )
-        indexed = self._blocks.rows.selectExpr(
-            "block", "name AS partner", "length AS partner_length", "parity AS partner_parity"
-        )
         # An edit flips two parity bits, or flips one and changes the length by one.
         changes = "bit_count(parity ^ partner_parity) + abs(length - partner_length)"
-        distance = f"levenshtein(name, partner, {self.max_edits})"
+        distance = f"if(name = partner, 0, levenshtein(name, partner, {self.max_edits}))"
         return (
-            probes.join(indexed.hint(self._strategy), "block")
+            probes.join(self._entries, "block")
             .where(f"{changes} <= {2 * self.max_edits} AND {distance} >= 0")
             .select("partner", "name")
             .distinct()

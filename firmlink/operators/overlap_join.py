@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.functions.text import digest
-from firmlink.operators.blocking import Blocks, Rule, parity_bits
+from firmlink.operators.blocking import Blocking, Rule, parity_bits
 from firmlink.operators.sizing import computed_once, spread
 from firmlink.operators.skew import balanced_join
 from firmlink.session import BLOCK_ROWS
@@ -169,12 +169,13 @@ def _meetings(sets: DataFrame, share: float, rule: Rule, capacity: int) -> DataF
     """Left sets ``a`` and right sets ``b`` that may have ``share`` of each one's mass in common."""
     slack = F.col("mass") * (1 - share + _MARGIN)
     sets = sets.withColumn("state", F.struct(F.lit(0).alias("next"), slack.alias("slack")))
-    blocks = Blocks.build(materialize(sets.where("is_left")), rule, capacity, _MAX_DEPTH)
-    probes = blocks.assign(sets.where("is_right"), rule)
+    indexed = materialize(sets.where("is_left"))
+    blocking = Blocking.fit(indexed, rule, capacity, _MAX_DEPTH)
+    entries, probes = (blocking.assign(side, rule) for side in (indexed, sets.where("is_right")))
     masses = F.col("a.mass"), F.col("b.mass")
     return (
         probes.alias("b")
-        .join(blocks.rows.hint("merge").alias("a"), "block")
+        .join(entries.hint("merge").alias("a"), "block")
         .where(F.least(*masses) >= F.greatest(*masses) * (share - _MARGIN))
     )
 

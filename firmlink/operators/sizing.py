@@ -1,7 +1,7 @@
 """Decisions that depend on a frame's size and cost: broadcast it, spread it or store it."""
 
-from collections.abc import Iterator
 from functools import partial
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,28 +10,28 @@ from firmlink.session import together
 from firmlink.sinks.scratch import materialize
 
 # Plan nodes that only read stored rows, and those that at least never multiply them.
-_READING = {"LogicalRelation", "LocalRelation", "Range", "Project", "Filter", "Union"}
-_NOT_GROWING = _READING | {"Aggregate", "Repartition", "LeftSemi", "LeftAnti"}
+_READING = {"LogicalRelation", "LocalRelation", "Range", "SubqueryAlias", "Project", "Filter", "Union"}
+_NOT_GROWING = _READING | {"Aggregate", "Deduplicate", "Repartition", "ResolvedHint", "LeftSemi", "LeftAnti"}
 
 _BYTES_PER_CORE = 64 * 2**20
 
 
-def _nodes(plan) -> Iterator[str]:
-    name = plan.nodeName()
-    yield plan.joinType().toString() if name == "Join" else name
-    children = plan.children()
-    for position in range(children.size()):
-        yield from _nodes(children.apply(position))
-
-
-def _plan(rows: DataFrame):
-    return rows._jdf.queryExecution().optimizedPlan()
+def _has_only(steps: set[str], rows: DataFrame) -> bool:
+    pending = [rows._jdf.queryExecution().analyzed()]
+    while pending:
+        node = pending.pop()
+        name, children = node.nodeName(), node.children()
+        if (node.joinType().toString() if name == "Join" else name) not in steps:
+            return False
+        pending += (children.apply(position) for position in range(children.size()))
+    return True
 
 
 def size_bound(rows: DataFrame) -> float:
     """Spark's size of the stored data behind ``rows``; infinite if a step may multiply rows."""
-    plan = _plan(rows)
-    return int(plan.stats().sizeInBytes()) if _NOT_GROWING.issuperset(_nodes(plan)) else float("inf")
+    if not _has_only(_NOT_GROWING, rows):
+        return inf
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def broadcast_limit(rows: DataFrame) -> int:
@@ -58,7 +58,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def reusable(rows: DataFrame) -> DataFrame:
     """``rows`` in a form that is cheap to read repeatedly: stored, unless they already are."""
-    return rows if _READING.issuperset(_nodes(_plan(rows))) else materialize(rows)
+    return rows if _has_only(_READING, rows) else materialize(rows)
 
 
 def all_reusable(*frames: DataFrame) -> list[DataFrame]:

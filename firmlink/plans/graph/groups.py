@@ -1,9 +1,11 @@
 """Businesses connected by shared sites, and spellings connected by likely matches."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlink.defaults import DIRECTORY_BUSINESSES, MAX_EDITS
+from firmlink.defaults import DIRECTORY_BUSINESSES, MAX_EDITS, RUN_TIME
 from firmlink.operators.components import label_components
 from firmlink.operators.sizing import all_reusable, reusable
 from firmlink.operators.skew import balanced_join
@@ -46,12 +48,17 @@ def spelling_clusters(stages: Stages, max_edits: int = MAX_EDITS) -> DataFrame:
 
 
 def company_groups(
-    spark: SparkSession, data_dir: str, too_many_links: int = DIRECTORY_BUSINESSES
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    too_many_links: int = DIRECTORY_BUSINESSES,
 ) -> DataFrame:
     """Groups of businesses that share web sites, leaving out directories and generic names."""
-    return groups_by_shared_sites(Stages.from_raw(spark, data_dir), too_many_links)
+    return groups_by_shared_sites(Stages.read(spark, data_dir, run_time), too_many_links)
 
 
-def name_variant_clusters(spark: SparkSession, data_dir: str, max_edits: int = MAX_EDITS) -> DataFrame:
+def name_variant_clusters(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, max_edits: int = MAX_EDITS
+) -> DataFrame:
     """Clusters of the spellings that chains of likely matches connect."""
-    return spelling_clusters(Stages.from_raw(spark, data_dir), max_edits)
+    return spelling_clusters(Stages.read(spark, data_dir, run_time), max_edits)

@@ -1,8 +1,11 @@
 """One web site for each business and one business for each site."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlink.defaults import RUN_TIME
 from firmlink.operators.assignment import greedy_assignment
 from firmlink.plans.models.dimensions import likely_pairs
 from firmlink.plans.models.staging import Stages
@@ -23,6 +26,6 @@ def assign_sites(stages: Stages) -> DataFrame:
     return chosen.select("abn", "host", "best_distance", (-F.col("minus_pages")).alias("page_count"))
 
 
-def one_site_per_company(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_site_per_company(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """At most one site per business and one business per site, best evidence first."""
-    return assign_sites(Stages.from_raw(spark, data_dir))
+    return assign_sites(Stages.read(spark, data_dir, run_time))

@@ -4,6 +4,7 @@ import logging
 from collections import Counter
 from collections.abc import Iterator
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from firmlink.defaults import CRAWL_YEAR, DOMAIN_TEXT, RUN_TIME
 from firmlink.functions.times import moment
 from firmlink.operators.sizing import broadcast_if_small
 from firmlink.schemas import RAW_TABLES, REGISTER_FIELDS, WEB_FIELDS
+from firmlink.session import together
 from firmlink.sinks.scratch import materialize
 from firmlink.sinks.tables import Table, Warehouse
 from firmlink.sources import register_zip
@@ -33,7 +35,7 @@ _MAX_NAME_BYTES = 64 * 2**20
 def load_web(
     landing: Landing,
     warehouse: Warehouse,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime,
     year: int = CRAWL_YEAR,
     domain_text: str = DOMAIN_TEXT,
 ) -> Counter:
@@ -51,7 +53,7 @@ def load_web(
     return counts
 
 
-def load_register(landing: Landing, warehouse: Warehouse, run_time: datetime = RUN_TIME) -> Counter:
+def load_register(landing: Landing, warehouse: Warehouse, run_time: datetime) -> Counter:
     """Append the records of the archives that are not loaded yet; return counts."""
     archives = landing.register_archives
     table, ledger = warehouse["register_entities"], warehouse["register_files"]
@@ -76,9 +78,13 @@ def load_register(landing: Landing, warehouse: Warehouse, run_time: datetime = R
 
 
 def adopt_raw_tables(warehouse: Warehouse, data_dir: str) -> None:
-    """Start the warehouse's raw tables as copies of those in ``data_dir``, once."""
-    for name in RAW_TABLES.values():
-        warehouse[name].append(read_table(warehouse.spark, data_dir, name), EXISTING_ROWS)
+    """Start each raw table that the warehouse lacks as a copy of the one in ``data_dir``."""
+
+    def adopt(name: str) -> None:
+        if not warehouse[name].exists():
+            warehouse[name].append(read_table(warehouse.spark, data_dir, name), EXISTING_ROWS)
+
+    together(warehouse.spark, *(partial(adopt, name) for name in RAW_TABLES.values()))
 
 
 def _pending_loads(
@@ -104,21 +110,26 @@ def ingest_web_archives(
     data_dir: str,
     destination: str | None = None,
     run_time: datetime = RUN_TIME,
+    landing: Landing | None = None,
     year: int = CRAWL_YEAR,
     domain_text: str = DOMAIN_TEXT,
 ) -> DataFrame:
     """Load the pages of the year's landed archive files into the raw web table; return its rows."""
     warehouse = Warehouse(spark, destination)
-    load_web(Landing.from_tables(spark, data_dir), warehouse, run_time, year, domain_text)
+    load_web(landing or Landing.from_tables(spark, data_dir), warehouse, run_time, year, domain_text)
     return warehouse["web_companies"].read().select(*WEB_FIELDS)
 
 
 def ingest_register_archives(
-    spark: SparkSession, data_dir: str, destination: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    run_time: datetime = RUN_TIME,
+    landing: Landing | None = None,
 ) -> DataFrame:
     """Load the records of the landed ZIP archives into the raw register table; return its rows."""
     warehouse = Warehouse(spark, destination)
-    load_register(Landing.from_tables(spark, data_dir), warehouse, run_time)
+    load_register(landing or Landing.from_tables(spark, data_dir), warehouse, run_time)
     return warehouse["register_entities"].read().select(*REGISTER_FIELDS)
 
 
@@ -128,6 +139,8 @@ def ingest_all_sources(
     destination: str | None = None,
     run_time: datetime = RUN_TIME,
     landing: Landing | None = None,
+    year: int = CRAWL_YEAR,
+    domain_text: str = DOMAIN_TEXT,
 ) -> DataFrame:
     """Append both sources' landed files to the raw tables, and count the rows before and after.
 
@@ -137,14 +150,15 @@ def ingest_all_sources(
     warehouse = Warehouse(spark, destination)
     landing = landing or Landing.from_tables(spark, data_dir)
     adopt_raw_tables(warehouse, data_dir)
-    load_web(landing, warehouse, run_time)
+    load_web(landing, warehouse, run_time, year, domain_text)
     load_register(landing, warehouse, run_time)
     web, register = (_growth(source, warehouse[name]) for source, name in RAW_TABLES.items())
     return web.union(register)
 
 
 def _growth(source: str, table: Table) -> DataFrame:
-    before = F.lit(table.read_load(EXISTING_ROWS).count()).cast("bigint")
+    adopted = table.read_load(EXISTING_ROWS).count() if EXISTING_ROWS in table.labels() else 0
+    before = F.lit(adopted).cast("bigint")
     return table.read().agg(
         F.lit(source).alias("raw_table"),
         before.alias("rows_before"),

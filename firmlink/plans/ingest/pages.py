@@ -1,6 +1,7 @@
 """Pages out of web-archive records: extraction, budgets, and accounts of what was left out."""
 
 from datetime import datetime
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 from firmlink.defaults import DOMAIN_TEXT, HOST_SUFFIX, RUN_TIME
 from firmlink.functions.times import moment
 from firmlink.functions.urls import host
-from firmlink.operators.ranking import first_rows, first_rows_per_group
+from firmlink.operators.ranking import first_rows, first_rows_per_group, with_row_numbers
+from firmlink.operators.sizing import spread
 from firmlink.schemas import WEB_FIELDS
+from firmlink.sinks.scratch import materialize
 from firmlink.sinks.tables import Warehouse
 from firmlink.sources.pages import extract_pages, is_page_record, parse_payloads
 from firmlink.sources.tables import read_table, read_wat_records
@@ -18,12 +21,34 @@ from firmlink.sources.warc import scan_warc_files
 # Rows that agree in these are deliveries of the same record.
 RECORD_KEY = ("wat_path", "record_no")
 
+# A budget is first sought in this many records per page, then in that many times more.
+_WIDENING = 4
+
 
 def distinct_pages(records: DataFrame, domain_text: str = DOMAIN_TEXT) -> DataFrame:
     """One row per kept record. Repeats go after the parsing, so that no payload is shuffled."""
     return extract_pages(records, domain_text).select(*RECORD_KEY, *WEB_FIELDS).distinct()
 
 
+def first_pages(records: DataFrame, budget: int, domain_text: str = DOMAIN_TEXT) -> DataFrame:
+    """The first ``budget`` pages by file and position.
+
+    Leading files are parsed, more of them each time, until they fill the budget. The files behind
+    them cannot change the result, so a small budget costs little however much has landed.
+    """
+    share = _WIDENING * max(budget, 1) / max(records.count(), 1)
+    if share < 1:
+        files = with_row_numbers(records.select("wat_path").distinct().orderBy("wat_path"), "file_no")
+        file_count = files.count()
+        while share < 1:
+            last = files.where(F.col("file_no") == ceil(share * file_count)).first().wat_path
+            pages = materialize(distinct_pages(spread(records.where(F.col("wat_path") <= last)), domain_text))
+            if pages.count() >= budget:
+                return first_rows(pages, RECORD_KEY, budget)
+            share *= _WIDENING
+    return first_rows(distinct_pages(spread(records), domain_text), RECORD_KEY, budget)
+
+
 def wat_record_scan(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Unpack every landed archive file into the table ``archive_records``.
 
@@ -42,23 +67,26 @@ def capped_web_ingest(
     spark: SparkSession,
     data_dir: str,
     destination: str | None = None,
-    budget: int = 50_000,
     run_time: datetime = RUN_TIME,
+    budget: int = 50_000,
+    domain_text: str = DOMAIN_TEXT,
 ) -> DataFrame:
     """Take pages file by file until ``budget`` is used up, and append them to ``capped_web``.
 
     A rerun, also with a larger budget, appends only the pages that the table lacks.
     """
-    accepted = first_rows(distinct_pages(read_wat_records(spark, data_dir)), RECORD_KEY, budget)
+    accepted = first_pages(read_table(spark, data_dir, "wat_records"), budget, domain_text)
     table = Warehouse(spark, destination)["capped_web"]
     new = accepted.join(table.read(), list(RECORD_KEY), "left_anti") if table.exists() else accepted
     table.append(new.withColumn("ingested_at", moment(run_time)), table.next_label("run"))
     return accepted
 
 
-def per_file_capped_ingest(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
+def per_file_capped_ingest(
+    spark: SparkSession, data_dir: str, limit: int = 50, domain_text: str = DOMAIN_TEXT
+) -> DataFrame:
     """The first ``limit`` pages of every file, so that large files do not crowd out the rest."""
-    pages = distinct_pages(read_wat_records(spark, data_dir))
+    pages = distinct_pages(read_wat_records(spark, data_dir), domain_text)
     first = first_rows_per_group(pages, ["wat_path"], ["record_no"], limit, "page_no")
     return first.withColumn("page_no", F.col("page_no").cast("bigint"))
 

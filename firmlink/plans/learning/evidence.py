@@ -8,6 +8,7 @@ from firmlink.functions.text import core_name, normalized, trigrams, unaccented
 from firmlink.functions.urls import host, host_label
 from firmlink.operators.sizing import all_reusable
 from firmlink.operators.skew import balanced_join
+from firmlink.plans.models.dimensions import BUSINESS, PAGE
 from firmlink.plans.models.staging import NAME, Stages
 from firmlink.plans.reports.coverage import title_reach
 
@@ -34,6 +35,7 @@ def pair_evidence() -> dict[str, Column]:
     """Flags and shares that need nothing but the pair itself, after :func:`with_spellings`."""
     distance = F.levenshtein(normalized("entity_name"), normalized("company_name"), MAX_EDITS)
     host_has_first_word = _holds("host_label", "first_word")
+    host_spells_name = _holds("name_letters", "host_label")
     return {
         "same_name": distance == 0,
         "near_name": distance > 0,
@@ -42,16 +44,21 @@ def pair_evidence() -> dict[str, Column]:
         "title_has_name": _holds("title_letters", "name_letters"),
         "title_has_first_word": _holds("title_letters", "first_word"),
         "name_share_in_title": _trigram_share("name_letters", "title_letters"),
-        "host_spells_name": _holds("name_letters", "host_label"),
+        "host_spells_name": host_spells_name,
         "host_has_first_word": host_has_first_word,
-        "host_extends_name": _holds("host_label", "name_letters") & ~_holds("name_letters", "host_label"),
-        "host_spells_other_title": _holds("title_letters", "host_label") & ~_holds("name_letters", "host_label"),
+        "host_extends_name": _holds("host_label", "name_letters") & ~host_spells_name,
+        "host_spells_other_title": _holds("title_letters", "host_label") & ~host_spells_name,
         "host_share_in_name": _trigram_share("host_label", "name_letters"),
         "host_share_in_title": _trigram_share("host_label", "title_letters"),
         "path_has_first_word": _holds(F.lower("url"), "first_word") & ~host_has_first_word,
     }
 
 
+def context_stages(stages: Stages) -> Stages:
+    """The staged columns that forming pairs and :func:`with_context` need, computed once."""
+    return stages.select([*BUSINESS, "entity_postcode"], [*PAGE, "host", "industry"]).stored()
+
+
 def with_context(pairs: DataFrame, stages: Stages) -> DataFrame:
     """Add what the stages know about a pair's title, and about its site's whereabouts.
 

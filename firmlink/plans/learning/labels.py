@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlink.defaults import TRAINING_CUTOFF
+from firmlink.defaults import RUN_TIME, TRAINING_CUTOFF
 from firmlink.functions.text import letter_words, words
 from firmlink.functions.times import loaded_since, moment
 from firmlink.functions.urls import host, host_label
@@ -21,7 +21,7 @@ from firmlink.sources.tables import read_table, read_wat_records
 _HOST_ENDING = 5
 
 
-def predict_industries(records: DataFrame, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def predict_industries(records: DataFrame, cutoff: datetime) -> DataFrame:
     """The pages landed since ``cutoff``, each with the industry that the earlier ones suggest."""
     ending = F.right(host_label(host("url")), F.lit(_HOST_ENDING))
     text = F.concat_ws(" ", "url", ending, "title", tag_contents("description"))
@@ -42,7 +42,7 @@ def predict_industries(records: DataFrame, cutoff: datetime = TRAINING_CUTOFF) -
     return labelled.drop("words", "is_later")
 
 
-def suggest_types(staged: DataFrame, entity_types: DataFrame, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def suggest_types(staged: DataFrame, entity_types: DataFrame, cutoff: datetime) -> DataFrame:
     """A known type for each row that lacks one and, to measure accuracy, those loaded since ``cutoff``."""
     is_labelled = F.col("is_known_entity_type").eqNullSafe(True)
     rows = materialize(
@@ -54,7 +54,8 @@ def suggest_types(staged: DataFrame, entity_types: DataFrame, cutoff: datetime =
             words(NAME).alias("words"),
         )
     )
-    labelled = classify(rows.where("NOT is_example"), rows.where("is_example"), "words", "entity_type", "suggested_type")
+    examples = rows.where("is_example")
+    labelled = classify(rows.where("NOT is_example"), examples, "words", "entity_type", "suggested_type")
     return labelled.drop("words", "is_example")
 
 
@@ -63,7 +64,9 @@ def industry_classifier(spark: SparkSession, data_dir: str, cutoff: datetime = T
     return predict_industries(read_wat_records(spark, data_dir), cutoff)
 
 
-def entity_type_suggestions(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def entity_type_suggestions(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
     """A known entity type, judged by the name, for staged rows whose type is unknown or missing."""
-    staged = register_survivors(read_table(spark, data_dir, "register_entities"))
+    staged = register_survivors(read_table(spark, data_dir, "register_entities"), run_time)
     return suggest_types(staged, read_table(spark, data_dir, "entity_types"), cutoff)

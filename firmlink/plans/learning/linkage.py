@@ -1,15 +1,17 @@
 """Match probabilities learned from the candidates themselves, without any verdicts."""
 
+from datetime import datetime
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlink.defaults import DIRECTORY_BUSINESSES
+from firmlink.defaults import DIRECTORY_BUSINESSES, RUN_TIME
 from firmlink.operators.agreement import AgreementModel
-from firmlink.plans.learning.evidence import pair_evidence, with_context, with_spellings
+from firmlink.plans.learning.evidence import context_stages, pair_evidence, with_context, with_spellings
 from firmlink.plans.matching.names import host_pairs
 from firmlink.plans.matching.tiers import ranked_name_pairs
-from firmlink.plans.models.dimensions import BUSINESS, PAGE, PAIR, rows_of_name_pairs
+from firmlink.plans.models.dimensions import PAGE, PAIR, rows_of_name_pairs
 from firmlink.plans.models.staging import NAME, Stages
 from firmlink.sinks.scratch import materialize
 from firmlink.sinks.tables import Warehouse
@@ -56,13 +58,14 @@ def compare(candidates: DataFrame, stages: Stages) -> DataFrame:
     return with_spellings(with_context(candidates, stages)).withColumns(levels).select(*PAIR, *levels)
 
 
-def unsupervised_linkage(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+def unsupervised_linkage(
+    spark: SparkSession, data_dir: str, destination: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Candidate pairs with their agreement in name, host and place, and a match probability.
 
     What each agreement counts is learned from the candidates and stored as ``linkage_weights``.
     """
-    stages = Stages.from_raw(spark, data_dir)
-    stages = stages.select([*BUSINESS, "entity_postcode"], [*PAGE, "host", "industry"]).stored()
+    stages = context_stages(Stages.read(spark, data_dir, run_time))
     compared = materialize(compare(linkage_candidates(stages), stages))
     model = AgreementModel.fit(compared, COMPARISONS)
     weights = [

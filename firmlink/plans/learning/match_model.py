@@ -5,14 +5,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlink.defaults import TRAINING_CUTOFF
+from firmlink.defaults import RUN_TIME, TRAINING_CUTOFF
 from firmlink.functions.text import normalized
 from firmlink.functions.times import moment
 from firmlink.operators.logistic import LogisticModel
 from firmlink.operators.sizing import spread
 from firmlink.operators.skew import balanced_join
-from firmlink.plans.learning.evidence import context_evidence, pair_evidence, with_context, with_spellings
-from firmlink.plans.models.dimensions import BUSINESS, PAGE, PAIR, likely_pairs
+from firmlink.plans.learning.evidence import (
+    context_evidence,
+    context_stages,
+    pair_evidence,
+    with_context,
+    with_spellings,
+)
+from firmlink.plans.models.dimensions import PAGE, PAIR, likely_pairs
 from firmlink.plans.models.staging import NAME, REGISTER_KEY, Stages
 from firmlink.sinks.tables import Warehouse
 from firmlink.sources.tables import read_table
@@ -24,6 +30,19 @@ def verdicts_before(reviews: DataFrame, cutoff: datetime) -> DataFrame:
     return spread(reviews.where(is_known).select(*PAIR, "is_match"))
 
 
+def pairs_in_context(stages: Stages, verdicts: DataFrame) -> DataFrame:
+    """The likely pairs, which have a ``name_distance``, and the decided ones, which have ``is_match``.
+
+    Both kinds get their context in the same joins.
+    """
+    stages = context_stages(stages)
+    register, web = stages
+    candidates = likely_pairs(register, web.select(NAME, *PAGE)).drop("register_name", "web_name")
+    decided = verdicts.withColumn(NAME, normalized("entity_name"))
+    examples = balanced_join(decided, register.drop("entity_name"), REGISTER_KEY, "left").drop(NAME)
+    return with_context(candidates.unionByName(examples, allowMissingColumns=True), stages)
+
+
 def with_prediction(pairs: DataFrame, model: LogisticModel, *shown: str) -> DataFrame:
     """The ``shown`` columns with ``match_probability`` and ``predicted_match``."""
     scored = pairs.select(*shown, model.probability().alias("match_probability"))
@@ -40,31 +59,28 @@ def match_model_holdout(
     """
     reviews, evidence = read_table(spark, data_dir, "match_reviews"), pair_evidence()
     earlier = with_spellings(verdicts_before(reviews, cutoff)).withColumns(evidence)
-    later = with_spellings(spread(reviews.where(F.col("reviewed_at") >= moment(cutoff)))).withColumns(evidence)
+    later = with_spellings(spread(reviews.where(F.col("reviewed_at") >= moment(cutoff))))
     table = Warehouse(spark, destination)["match_model"]
     LogisticModel.fit(earlier, list(evidence), "is_match").save(table)
-    return with_prediction(later, LogisticModel.load(table), "review_id", "is_match")
+    return with_prediction(later.withColumns(evidence), LogisticModel.load(table), "review_id", "is_match")
 
 
 def likely_match_scores(
-    spark: SparkSession, data_dir: str, destination: str | None = None, cutoff: datetime = TRAINING_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    run_time: datetime = RUN_TIME,
+    cutoff: datetime = TRAINING_CUTOFF,
 ) -> DataFrame:
     """Score every likely match, to tell true links from look-alikes and generic titles.
 
     Besides the pair itself, the model weighs who else carries the title and where the site says
     it is. It learns from the verdicts before ``cutoff`` and is stored as ``likely_match_model``.
     """
-    stages = Stages.from_raw(spark, data_dir)
-    register, web = stages = stages.select([*BUSINESS, "entity_postcode"], [*PAGE, "host", "industry"]).stored()
     verdicts = verdicts_before(read_table(spark, data_dir, "match_reviews"), cutoff)
-    examples = balanced_join(
-        verdicts.withColumn(NAME, normalized("entity_name")), register.drop("entity_name"), REGISTER_KEY, "left"
-    )
-    candidates = likely_pairs(register, web.select(NAME, *PAGE)).select(*PAIR, "entity_postcode", "name_distance")
-
-    both = with_context(candidates.unionByName(examples.drop(NAME), allowMissingColumns=True), stages)
     evidence = pair_evidence() | context_evidence()
-    weighed = with_spellings(both).withColumns(evidence)
+    pairs = pairs_in_context(Stages.read(spark, data_dir, run_time), verdicts)
+    weighed = with_spellings(pairs).withColumns(evidence)
     model = LogisticModel.fit(weighed.where("is_match IS NOT NULL"), list(evidence), "is_match")
     model.save(Warehouse(spark, destination)["likely_match_model"])
     return with_prediction(weighed.where("name_distance IS NOT NULL"), model, *PAIR, "name_distance")

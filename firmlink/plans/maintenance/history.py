@@ -1,8 +1,11 @@
 """How businesses and pages changed from load to load."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlink.defaults import RUN_TIME
 from firmlink.operators.timeline import state_changes
 from firmlink.plans.models.staging import NAME, valid_register, valid_web
 from firmlink.sinks.tables import Warehouse
@@ -11,9 +14,9 @@ from firmlink.sources.tables import read_table
 TRACKED_DETAILS = (NAME, "entity_status", "entity_postcode")
 
 
-def register_versions(raw: DataFrame) -> DataFrame:
+def register_versions(raw: DataFrame, run_time: datetime) -> DataFrame:
     """One row per period in which a business kept its details; ``valid_to`` is exclusive."""
-    return state_changes(valid_register(raw), "abn", "ingested_at", TRACKED_DETAILS).select(
+    return state_changes(valid_register(raw, run_time), "abn", "ingested_at", TRACKED_DETAILS).select(
         "abn",
         F.col("change_no").cast("int").alias("version_no"),
         *TRACKED_DETAILS,
@@ -23,9 +26,11 @@ def register_versions(raw: DataFrame) -> DataFrame:
     )
 
 
-def register_history(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+def register_history(
+    spark: SparkSession, data_dir: str, destination: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Publish the history of each business's name, status and postcode, with validity periods."""
-    versions = register_versions(read_table(spark, data_dir, "register_entities"))
+    versions = register_versions(read_table(spark, data_dir, "register_entities"), run_time)
     return Warehouse(spark, destination)["register_history"].replace(versions)
 
 

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlink.defaults import LOAD_CUTOFF, RUN_TIME
+from firmlink.defaults import FIRST_MONTH, FIRST_SNAPSHOT, LOAD_CUTOFF, RUN_TIME
 from firmlink.functions.times import loaded_since, moment, month_of
 from firmlink.operators.dedup import keep_greatest
 from firmlink.operators.incremental import Growth, added_pairs
@@ -42,7 +42,11 @@ def apply_month(warehouse: Warehouse, month: date, register: DataFrame, web: Dat
 
 
 def presence_incremental(
-    spark: SparkSession, data_dir: str, destination: str | None = None, first_month: date = date(2025, 1, 1)
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    run_time: datetime = RUN_TIME,
+    first_month: date = FIRST_MONTH,
 ) -> DataFrame:
     """Grow the table ``presence`` of exact matches month by month, from the first unfinished one.
 
@@ -56,7 +60,7 @@ def presence_incremental(
         keys = valid.groupBy(*key).agg(F.min(load_month).alias("month"))
         return loads[name].replace(keys, partition_by=["month"])
 
-    valid_businesses, valid_pages = _valid_rows(spark, data_dir)
+    valid_businesses, valid_pages = _valid_rows(spark, data_dir, run_time)
     register, web = together(
         spark,
         partial(by_first_month, "register", valid_businesses, REGISTER_KEY),
@@ -88,14 +92,18 @@ def new_likely_pairs(stages: Stages, cutoff: datetime) -> DataFrame:
 
 
 def likely_matches_incremental(
-    spark: SparkSession, data_dir: str, destination: str | None = None, cutoff: datetime = LOAD_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    run_time: datetime = RUN_TIME,
+    cutoff: datetime = LOAD_CUTOFF,
 ) -> DataFrame:
     """Append the likely pairs that the loads since ``cutoff`` add to ``likely_matches``, once."""
     table = Warehouse(spark, destination)["likely_matches"]
     label = f"since-{cutoff:%Y%m%dT%H%M%S.%f}"
     if label in table.labels():
         return table.read_load(label)
-    return table.append(new_likely_pairs(Stages.from_raw(spark, data_dir), cutoff), label)
+    return table.append(new_likely_pairs(Stages.from_raw(spark, data_dir, run_time), cutoff), label)
 
 
 def presence_snapshot(register: DataFrame, web: DataFrame, before: datetime) -> DataFrame:
@@ -129,22 +137,22 @@ def current_presence_sync(
     spark: SparkSession,
     data_dir: str,
     destination: str | None = None,
-    older: datetime = datetime(2025, 4, 1),
-    newer: datetime = RUN_TIME,
+    run_time: datetime = RUN_TIME,
+    first_snapshot: datetime = FIRST_SNAPSHOT,
 ) -> DataFrame:
-    """Bring ``current_presence`` up to ``newer``, deleting the links that a renaming has ended.
+    """Bring ``current_presence`` up to ``run_time``, deleting the links that a renaming has ended.
 
-    A table that does not exist yet starts as the snapshot at ``older``.
+    A table that does not exist yet starts with the links at ``first_snapshot``.
     """
     table = Warehouse(spark, destination)["current_presence"]
-    valid = _valid_rows(spark, data_dir)
+    valid = _valid_rows(spark, data_dir, run_time)
     if not table.exists():
-        table.replace(presence_snapshot(*valid, older))
-    return sync_presence(table, presence_snapshot(*valid, newer))
+        table.replace(presence_snapshot(*valid, first_snapshot))
+    return sync_presence(table, presence_snapshot(*valid, run_time))
 
 
-def _valid_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    register = valid_register(read_table(spark, data_dir, "register_entities"))
+def _valid_rows(spark: SparkSession, data_dir: str, run_time: datetime) -> tuple[DataFrame, DataFrame]:
+    register = valid_register(read_table(spark, data_dir, "register_entities"), run_time)
     return register, valid_web(read_table(spark, data_dir, "web_companies"))
 
 

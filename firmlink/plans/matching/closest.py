@@ -1,9 +1,11 @@
 """The closest registered business for each page."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlink.defaults import MAX_EDITS
+from firmlink.defaults import MAX_EDITS, RUN_TIME
 from firmlink.operators.skew import balanced_join
 from firmlink.plans.matching.holders import name_holders, with_holder
 from firmlink.plans.models.dimensions import PAGE, similar_names
@@ -46,6 +48,8 @@ def best_matches(stages: Stages, max_edits: int = MAX_EDITS) -> DataFrame:
     )
 
 
-def best_match_per_page(spark: SparkSession, data_dir: str, max_edits: int = MAX_EDITS) -> DataFrame:
+def best_match_per_page(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, max_edits: int = MAX_EDITS
+) -> DataFrame:
     """Every staged page with its closest business, or the reason why it has none."""
-    return best_matches(Stages.from_raw(spark, data_dir), max_edits)
+    return best_matches(Stages.read(spark, data_dir, run_time), max_edits)

@@ -1,8 +1,11 @@
 """Matches through other forms of a name: its core, a host that spells it, a trading name."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlink.defaults import RUN_TIME
 from firmlink.functions.rules import is_business_number
 from firmlink.functions.text import compact_name, core_name, stripped
 from firmlink.functions.urls import host_label
@@ -46,15 +49,15 @@ def other_names(records: DataFrame) -> DataFrame:
     )
 
 
-def core_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def core_name_match(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Businesses and pages whose names agree apart from punctuation and legal-form words."""
-    stages = Stages.from_raw(spark, data_dir).select(BUSINESS, PAGE)
+    stages = Stages.read(spark, data_dir, run_time).select(BUSINESS, PAGE)
     return core_name_pairs(*stages).select(*PAIR, "core_name")
 
 
-def host_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_name_match(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Businesses and the sites whose host name spells their name, whatever the titles say."""
-    register, web = Stages.from_raw(spark, data_dir).select(BUSINESS, ["host", "url_normalized"])
+    register, web = Stages.read(spark, data_dir, run_time).select(BUSINESS, ["host", "url_normalized"])
     sites = web.groupBy("host").agg(F.count_distinct("url_normalized").alias("page_count"))
     return host_pairs(register, sites).select(*BUSINESS, "host", "page_count")
 

@@ -1,8 +1,11 @@
 """Matches that depend on when a page was seen."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from firmlink.defaults import RUN_TIME
 from firmlink.functions.times import written_date
 from firmlink.operators.sizing import reusable
 from firmlink.operators.skew import balanced_join
@@ -18,10 +21,10 @@ def web_sightings(raw: DataFrame) -> DataFrame:
     return timed.select(*WEB_KEY, F.col("ingested_at").alias("seen_at"))
 
 
-def point_in_time_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_in_time_match(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Each sighting of a page with the businesses that bore its name then, and their status."""
     sightings = web_sightings(read_table(spark, data_dir, "web_companies")).distinct()
-    versions = register_versions(read_table(spark, data_dir, "register_entities"))
+    versions = register_versions(read_table(spark, data_dir, "register_entities"), run_time)
     matches = period_join(sightings, versions, NAME, "seen_at", "valid_from", "valid_to")
     return matches.select(*sightings.columns, "abn", "version_no", "entity_status")
 
@@ -48,9 +51,9 @@ def seen_after(sightings: DataFrame, questions: DataFrame) -> DataFrame:
     return days.withColumns(totals).where("is_asked AND page_count > 0").select(NAME, "day", *totals)
 
 
-def cancelled_still_online(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancelled_still_online(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Businesses that are now cancelled but whose name was seen on the web after that day."""
-    latest = latest_per_business(read_table(spark, data_dir, "register_entities"))
+    latest = latest_per_business(read_table(spark, data_dir, "register_entities"), run_time)
     day = written_date(F.col("entity_start_date")).alias("day")
     cancelled = reusable(latest.where(F.col("entity_status") == "CAN").select("abn", NAME, day))
     sightings = web_sightings(read_table(spark, data_dir, "web_companies"))

@@ -1,9 +1,11 @@
 """Names that are alike by their words, their spelling, or within the register itself."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlink.defaults import MAX_EDITS
+from firmlink.defaults import MAX_EDITS, RUN_TIME
 from firmlink.functions.text import trigrams, words
 from firmlink.operators.overlap_join import cosine_join, jaccard_join
 from firmlink.operators.sizing import reusable
@@ -11,14 +13,18 @@ from firmlink.plans.models.dimensions import likely_pairs, name_lists
 from firmlink.plans.models.staging import NAME, Stages
 
 
-def weighted_word_match(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+def weighted_word_match(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, threshold: float = 0.8
+) -> DataFrame:
     """Register names and titles that share their rare words, in any order, with a cosine score."""
-    return cosine_join(*name_lists(*Stages.from_raw(spark, data_dir)), words, threshold)
+    return cosine_join(*name_lists(*Stages.read(spark, data_dir, run_time)), words, threshold)
 
 
-def trigram_match(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+def trigram_match(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, threshold: float = 0.8
+) -> DataFrame:
     """Register names and titles that share most of their trigrams, however many edits apart."""
-    return jaccard_join(*name_lists(*Stages.from_raw(spark, data_dir)), trigrams, threshold)
+    return jaccard_join(*name_lists(*Stages.read(spark, data_dir, run_time)), trigrams, threshold)
 
 
 def near_duplicates(register: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
@@ -30,6 +36,8 @@ def near_duplicates(register: DataFrame, max_edits: int = MAX_EDITS) -> DataFram
     return pairs.select("abn_a", "name_a", "abn_b", "name_b", "name_distance", same_postcode)
 
 
-def register_near_duplicates(spark: SparkSession, data_dir: str, max_edits: int = MAX_EDITS) -> DataFrame:
+def register_near_duplicates(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, max_edits: int = MAX_EDITS
+) -> DataFrame:
     """Different businesses with equal or nearly equal names, which make matches ambiguous."""
-    return near_duplicates(Stages.from_raw(spark, data_dir).register, max_edits)
+    return near_duplicates(Stages.read(spark, data_dir, run_time).register, max_edits)

@@ -1,8 +1,11 @@
 """Linking each page by the strongest rule that finds it a business."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlink.defaults import RUN_TIME
 from firmlink.operators.sizing import reusable
 from firmlink.operators.skew import balanced_join
 from firmlink.plans.matching.names import core_name_pairs, host_pairs
@@ -46,6 +49,6 @@ def tiered_pairs(stages: Stages) -> DataFrame:
     return by_title.select(*PAIR, tier).union(by_host.select(*PAIR, F.lit("host")))
 
 
-def tiered_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def tiered_match(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Pages with the businesses that the strongest applicable rule finds, and that rule."""
-    return tiered_pairs(Stages.from_raw(spark, data_dir))
+    return tiered_pairs(Stages.read(spark, data_dir, run_time))

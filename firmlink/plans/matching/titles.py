@@ -5,11 +5,12 @@ length of even the longest title.
 """
 
 import re
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlink.defaults import MAX_EDITS
+from firmlink.defaults import MAX_EDITS, RUN_TIME
 from firmlink.functions.text import digest, words
 from firmlink.operators.dedup import keep_smallest
 from firmlink.operators.edit_join import edit_join
@@ -80,11 +81,13 @@ def _rows(register: DataFrame, web: DataFrame, name_pairs: DataFrame) -> DataFra
     return rows_of_name_pairs(register, web.withColumn(NAME, digest(NAME)), name_pairs)
 
 
-def title_segment_match(spark: SparkSession, data_dir: str, max_edits: int = MAX_EDITS) -> DataFrame:
+def title_segment_match(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, max_edits: int = MAX_EDITS
+) -> DataFrame:
     """Likely matches inside compound titles, such as a heading followed by the company name."""
-    return segment_pairs(Stages.from_raw(spark, data_dir), max_edits)
+    return segment_pairs(Stages.read(spark, data_dir, run_time), max_edits)
 
 
-def name_in_title_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_in_title_match(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Every registered name of two or more words that a page's title mentions anywhere."""
-    return mention_pairs(Stages.from_raw(spark, data_dir))
+    return mention_pairs(Stages.read(spark, data_dir, run_time))

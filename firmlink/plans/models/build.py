@@ -7,18 +7,18 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlink.defaults import RUN_TIME
+from firmlink.defaults import CRAWL_YEAR, DOMAIN_TEXT, RUN_TIME
 from firmlink.plans.ingest.loads import adopt_raw_tables, load_register, load_web
 from firmlink.plans.models.column_tests import declared_tests, run_model_tests
 from firmlink.plans.models.dimensions import company_dimension, likely_dimension, presence_fact
 from firmlink.plans.models.staging import Stages, stage_register, stage_web
-from firmlink.schemas import RAW_TABLES
 from firmlink.session import together
 from firmlink.sinks.scratch import scratch_scope
 from firmlink.sinks.tables import Warehouse
 from firmlink.sources.landing import Landing
 from firmlink.sources.tables import read_table
 
+MODEL_SOURCES = ("web_companies", "register_entities", "entity_types")
 RAW_MODELS = ("raw_web", "raw_register")
 DERIVED_MODELS = ("stg_web", "stg_register", "dim_companies", "dim_companies_likely", "fact_company_presence")
 MODELS = RAW_MODELS + DERIVED_MODELS
@@ -26,48 +26,51 @@ MODELS = RAW_MODELS + DERIVED_MODELS
 
 def build_models(
     sources: Mapping[str, DataFrame],
-    warehouse: Warehouse,
-    run_time: datetime = RUN_TIME,
-    models: Collection[str] = MODELS,
-) -> None:
-    """Replace the stored ``models``, layer by layer and the models of a layer at the same time.
-
-    ``sources`` holds ``web_companies``, ``register_entities`` and ``entity_types``. Each layer
-    reads the stored tables of the one before, so a model that is left out is used as it stands.
+    run_time: datetime,
+    warehouse: Warehouse | None = None,
+    names: Collection[str] = MODELS,
+) -> dict[str, DataFrame]:
+    """Build the models ``names``, layer by layer and the models of a layer at the same time.
+
+    ``sources`` holds the ``MODEL_SOURCES``, and ``names`` must include what its models read. With
+    a ``warehouse``, each model replaces its table there and the next layer reads that table.
+    Without one, the models are views.
     """
-    web, register = sources["web_companies"], sources["register_entities"]
-    stages = partial(Stages.from_warehouse, warehouse)
+    web, register, entity_types = (sources[name] for name in MODEL_SOURCES)
+    spark, built = web.sparkSession, {}
+
+    def stages() -> Stages:
+        return Stages.from_models(built["stg_register"], built["stg_web"])
+
     layers = [
         {
             "raw_web": lambda: web,
             "raw_register": lambda: register,
             "stg_web": lambda: stage_web(web, run_time),
-            "stg_register": lambda: stage_register(register, sources["entity_types"], run_time),
+            "stg_register": lambda: stage_register(register, entity_types, run_time),
         },
         {
             "dim_companies": lambda: company_dimension(stages(), run_time),
             "dim_companies_likely": lambda: likely_dimension(stages(), run_time),
         },
-        {"fact_company_presence": lambda: presence_fact(warehouse["dim_companies"].read())},
+        {"fact_company_presence": lambda: presence_fact(built["dim_companies"])},
     ]
 
-    def publish(name: str, model: Callable[[], DataFrame]) -> None:
-        if name in models:
-            with scratch_scope(warehouse.spark):
-                warehouse[name].replace(model())
+    def build(name: str, model: Callable[[], DataFrame]) -> DataFrame:
+        if warehouse is None:
+            return model()
+        with scratch_scope(spark):
+            return warehouse[name].replace(model())
 
     for layer in layers:
-        together(warehouse.spark, *(partial(publish, *entry) for entry in layer.items()))
+        due = {name: partial(build, name, model) for name, model in layer.items() if name in names}
+        built.update(zip(due, together(spark, *due.values())))
+    return built
 
 
-def stored_sources(warehouse: Warehouse, entity_types: DataFrame) -> dict[str, DataFrame]:
-    """The models' sources when ingestion keeps the raw tables in the warehouse."""
-    raw_tables = {name: warehouse[name].read() for name in RAW_TABLES.values()}
-    return raw_tables | {"entity_types": entity_types}
-
-
-def _given_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in (*RAW_TABLES.values(), "entity_types")}
+def read_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The tables in ``folder`` that the models are built from."""
+    return {name: read_table(spark, folder, name) for name in MODEL_SOURCES}
 
 
 def raw_web(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,28 +86,33 @@ def raw_register(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_all_models(
     spark: SparkSession, data_dir: str, destination: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Build and store all seven models, and report the size of each as stored."""
-    warehouse = Warehouse(spark, destination)
-    build_models(_given_sources(spark, data_dir), warehouse, run_time)
+    """Build and store all seven models, and report the size of each as stored.
 
-    def size(model: str) -> DataFrame:
-        rows = warehouse[model].read()
-        return rows.agg(
-            F.lit(model).alias("model"),
+    Spark SQL can then read each model by its name for the rest of the session.
+    """
+    models = build_models(read_sources(spark, data_dir), run_time, Warehouse(spark, destination))
+    for name, rows in models.items():
+        rows.createOrReplaceTempView(name)
+    sizes = (
+        rows.agg(
+            F.lit(name).alias("model"),
             F.count("*").alias("row_count"),
             F.lit(len(rows.columns)).alias("column_count"),
         )
+        for name, rows in models.items()
+    )
+    return reduce(DataFrame.union, sizes)
 
-    return reduce(DataFrame.union, map(size, MODELS))
 
+def check_all_models(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Run the declared column tests on the models, and report the outcome of each.
 
-def check_all_models(
-    spark: SparkSession, data_dir: str, destination: str | None = None, run_time: datetime = RUN_TIME
-) -> DataFrame:
-    """Build the models that have column tests, and report the outcome of each test."""
-    warehouse = Warehouse(spark, destination)
-    build_models(_given_sources(spark, data_dir), warehouse, run_time, declared_tests())
-    return run_model_tests(warehouse)
+    Models that are stored in ``data_dir`` are tested as they stand; otherwise they are built first.
+    """
+    warehouse, tested = Warehouse(spark, data_dir), declared_tests().keys()
+    if all(warehouse[name].exists() for name in tested):
+        return run_model_tests({name: warehouse[name].read() for name in tested})
+    return run_model_tests(build_models(read_sources(spark, data_dir), run_time, names=tested))
 
 
 def landed_files_to_presence(
@@ -113,6 +121,8 @@ def landed_files_to_presence(
     destination: str | None = None,
     run_time: datetime = RUN_TIME,
     landing: Landing | None = None,
+    year: int = CRAWL_YEAR,
+    domain_text: str = DOMAIN_TEXT,
 ) -> DataFrame:
     """Ingest the landed files, build the models, store the test outcomes and return the fact.
 
@@ -123,10 +133,10 @@ def landed_files_to_presence(
     adopt_raw_tables(warehouse, data_dir)
     together(
         spark,
-        lambda: load_web(landing, warehouse, run_time),
+        lambda: load_web(landing, warehouse, run_time, year, domain_text),
         lambda: load_register(landing, warehouse, run_time),
+        lambda: warehouse["entity_types"].replace(read_table(spark, data_dir, "entity_types")),
     )
-    sources = stored_sources(warehouse, read_table(spark, data_dir, "entity_types"))
-    build_models(sources, warehouse, run_time, DERIVED_MODELS)
-    warehouse["model_tests"].replace(run_model_tests(warehouse))
-    return warehouse["fact_company_presence"].read()
+    models = build_models(read_sources(spark, warehouse.root), run_time, warehouse, DERIVED_MODELS)
+    warehouse["model_tests"].replace(run_model_tests(models))
+    return models["fact_company_presence"]

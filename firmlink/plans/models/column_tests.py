@@ -1,5 +1,6 @@
 """The column tests declared for the models. A failure is reported and removes nothing."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,6 @@ from pyspark.sql import functions as F
 
 from firmlink.functions.rules import STATUSES
 from firmlink.operators.checks import Check, accepted_values, not_null, run_checks, unique
-from firmlink.sinks.tables import Warehouse
 
 
 def declared_tests() -> dict[str, list[Check]]:
@@ -28,10 +28,10 @@ def declared_tests() -> dict[str, list[Check]]:
     }
 
 
-def run_model_tests(warehouse: Warehouse) -> DataFrame:
-    """The outcome of every declared test on the stored models."""
+def run_model_tests(models: Mapping[str, DataFrame]) -> DataFrame:
+    """The outcome of every declared test."""
     outcomes = (
-        run_checks(warehouse[model].read(), checks).withColumn("model", F.lit(model))
+        run_checks(models[model], checks).withColumn("model", F.lit(model))
         for model, checks in declared_tests().items()
     )
     return reduce(DataFrame.union, outcomes).select(

@@ -58,7 +58,7 @@ def likely_pairs(register: DataFrame, web: DataFrame, max_edits: int = MAX_EDITS
     return rows_of_name_pairs(*stages, similar_names(*stages, max_edits))
 
 
-def company_dimension(stages: Stages, run_time: datetime = RUN_TIME) -> DataFrame:
+def company_dimension(stages: Stages, run_time: datetime) -> DataFrame:
     """Businesses with the pages that carry exactly their name."""
     return exact_pairs(*stages.select(REGISTER_FIELDS, ["url", "industry"])).select(
         *REGISTER_FIELDS,
@@ -69,7 +69,7 @@ def company_dimension(stages: Stages, run_time: datetime = RUN_TIME) -> DataFram
     )
 
 
-def likely_dimension(stages: Stages, run_time: datetime = RUN_TIME, max_edits: int = MAX_EDITS) -> DataFrame:
+def likely_dimension(stages: Stages, run_time: datetime, max_edits: int = MAX_EDITS) -> DataFrame:
     """Businesses with the pages whose title is within ``max_edits`` of their name."""
     return likely_pairs(*stages.select(REGISTER_FIELDS, WEB_FIELDS), max_edits).select(
         *REGISTER_FIELDS,
@@ -89,7 +89,7 @@ def dim_companies(
     spark: SparkSession, data_dir: str, destination: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Publish the company dimension: businesses with the pages that carry exactly their name."""
-    dimension = company_dimension(Stages.from_raw(spark, data_dir, run_time), run_time)
+    dimension = company_dimension(Stages.read(spark, data_dir, run_time), run_time)
     return Warehouse(spark, destination)["dim_companies"].replace(dimension)
 
 
@@ -101,7 +101,7 @@ def dim_companies_likely(
     max_edits: int = MAX_EDITS,
 ) -> DataFrame:
     """Publish the likely-match dimension: businesses with the pages that nearly carry their name."""
-    dimension = likely_dimension(Stages.from_raw(spark, data_dir, run_time), run_time, max_edits)
+    dimension = likely_dimension(Stages.read(spark, data_dir, run_time), run_time, max_edits)
     return Warehouse(spark, destination)["dim_companies_likely"].replace(dimension)
 
 
@@ -109,5 +109,5 @@ def fact_company_presence(
     spark: SparkSession, data_dir: str, destination: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Publish the presence fact: which business is present at which web address."""
-    dimension = company_dimension(Stages.from_raw(spark, data_dir, run_time), run_time)
+    dimension = company_dimension(Stages.read(spark, data_dir, run_time), run_time)
     return Warehouse(spark, destination)["fact_company_presence"].replace(presence_fact(dimension))

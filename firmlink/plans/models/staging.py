@@ -31,7 +31,7 @@ def valid_web(raw: DataFrame) -> DataFrame:
     return raw.where(passes(web_rules())).withColumns(keys)
 
 
-def valid_register(raw: DataFrame, run_time: datetime = RUN_TIME) -> DataFrame:
+def valid_register(raw: DataFrame, run_time: datetime) -> DataFrame:
     """The raw register rows that pass all rules, with ``name_normalized``."""
     return raw.where(passes(register_rules(run_time))).withColumn(NAME, normalized("entity_name"))
 
@@ -42,7 +42,7 @@ def web_survivors(raw: DataFrame) -> DataFrame:
     return survivors.withColumns({name: F.trim(name) for name in ("company_name", "industry")})
 
 
-def register_survivors(raw: DataFrame, run_time: datetime = RUN_TIME) -> DataFrame:
+def register_survivors(raw: DataFrame, run_time: datetime) -> DataFrame:
     """The earliest valid row of each number and name, cleaned, with its own load time."""
     valid = valid_register(raw, run_time)
     trimmed = {name: F.trim(name) for name in ("entity_name", "entity_address", "entity_state")}
@@ -51,7 +51,7 @@ def register_survivors(raw: DataFrame, run_time: datetime = RUN_TIME) -> DataFra
     )
 
 
-def latest_per_business(raw: DataFrame, run_time: datetime = RUN_TIME) -> DataFrame:
+def latest_per_business(raw: DataFrame, run_time: datetime) -> DataFrame:
     """The last loaded valid row of each number, unchanged but for ``name_normalized``."""
     latest = keep_greatest(valid_register(raw, run_time), ["abn"], ["ingested_at", *REGISTER_FIELDS])
     return latest.withColumn(NAME, normalized("entity_name"))
@@ -75,7 +75,7 @@ def needs_verification(is_known: str = "is_known_entity_type") -> Column:
     return F.col(is_known).eqNullSafe(False).alias("needs_verification")
 
 
-def stage_web(raw: DataFrame, run_time: datetime = RUN_TIME) -> DataFrame:
+def stage_web(raw: DataFrame, run_time: datetime) -> DataFrame:
     """The web stage model."""
     return with_row_numbers(web_survivors(raw).select(*WEB_FIELDS), "auto_id").withColumns(
         {
@@ -87,7 +87,7 @@ def stage_web(raw: DataFrame, run_time: datetime = RUN_TIME) -> DataFrame:
 
 
 def stage_register(
-    raw: DataFrame, entity_types: DataFrame, run_time: datetime = RUN_TIME, ignore_case: bool = True
+    raw: DataFrame, entity_types: DataFrame, run_time: datetime, ignore_case: bool = True
 ) -> DataFrame:
     """The register stage model."""
     staged = with_known_type(register_survivors(raw, run_time), entity_types, ignore_case).select(
@@ -106,17 +106,25 @@ class Stages(NamedTuple):
     web: DataFrame
 
     @classmethod
-    def from_raw(cls, spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> "Stages":
+    def read(cls, spark: SparkSession, data_dir: str, run_time: datetime) -> "Stages":
+        """The stage models if they are stored in ``data_dir``, and else its raw tables, staged."""
+        models = [Warehouse(spark, data_dir)[name] for name in ("stg_register", "stg_web")]
+        if all(model.exists() for model in models):
+            return cls.from_models(*(model.read() for model in models))
+        return cls.from_raw(spark, data_dir, run_time)
+
+    @classmethod
+    def from_raw(cls, spark: SparkSession, data_dir: str, run_time: datetime) -> "Stages":
         """Stage the raw tables on the fly. ``ingested_at`` is then each row's own load time."""
         register = register_survivors(read_table(spark, data_dir, "register_entities"), run_time)
         web = web_survivors(read_table(spark, data_dir, "web_companies"))
         return cls(register, web.withColumn("host", host("url_normalized")))
 
     @classmethod
-    def from_warehouse(cls, warehouse: Warehouse) -> "Stages":
-        """Read the stored stage models."""
-        register = warehouse["stg_register"].read().withColumn(NAME, normalized("entity_name"))
-        web = warehouse["stg_web"].read().withColumnRenamed("company_name_normalized", NAME)
+    def from_models(cls, register: DataFrame, web: DataFrame) -> "Stages":
+        """Add the keys to the two stage models."""
+        register = register.withColumn(NAME, normalized("entity_name"))
+        web = web.withColumnRenamed("company_name_normalized", NAME)
         return cls(register, web.withColumn("host", host("url_normalized")))
 
     def select(self, register: Sequence[str] = (), web: Sequence[str] = ()) -> "Stages":

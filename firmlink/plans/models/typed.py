@@ -28,7 +28,7 @@ def web_constraints() -> list[Check]:
     return [*_required("url", "company_name"), unique_key("url_normalized", "company_name_normalized")]
 
 
-def register_constraints(run_time: datetime = RUN_TIME) -> list[Check]:
+def register_constraints(run_time: datetime) -> list[Check]:
     """What the declared register table requires besides its primary key.
 
     The start date may be a date or, in a raw row, the text that would have to become one.

@@ -1,8 +1,11 @@
 """Register rows that contradict each other."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlink.defaults import RUN_TIME
 from firmlink.functions.text import normalized
 from firmlink.functions.times import written_date
 from firmlink.operators.sizing import reusable
@@ -11,15 +14,17 @@ from firmlink.plans.models.staging import REGISTER_KEY, register_survivors, vali
 from firmlink.sources.tables import read_table
 
 
-def abn_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def abn_name_conflicts(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The staged rows of business numbers with several names, which fail the uniqueness test."""
-    survivors = register_survivors(read_table(spark, data_dir, "register_entities"))
+    survivors = register_survivors(read_table(spark, data_dir, "register_entities"), run_time)
     staged = reusable(survivors.select("abn", "entity_name", "entity_status"))
     conflicts = staged.groupBy("abn").agg(F.count("*").alias("name_count")).where("name_count > 1")
     return balanced_join(staged, conflicts, "abn")
 
 
-def register_duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_duplicate_conflicts(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """The staging keys whose rows differ in a detail, so that keeping one row loses something."""
     details = {
         "status": F.col("entity_status"),
@@ -28,7 +33,7 @@ def register_duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFram
         "state": normalized("entity_state"),
         "start_date": written_date(F.col("entity_start_date")),
     }
-    valid = valid_register(read_table(spark, data_dir, "register_entities")).withColumns(details)
+    valid = valid_register(read_table(spark, data_dir, "register_entities"), run_time).withColumns(details)
     # Five distinct counts copy each row five times, so equal rows are merged first.
     variants = valid.groupBy(*REGISTER_KEY, *details).count()
     groups = variants.groupBy(*REGISTER_KEY).agg(

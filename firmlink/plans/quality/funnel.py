@@ -1,10 +1,12 @@
 """Where rows go between the raw tables and the matches."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlink.defaults import RUN_TIME
 from firmlink.operators.sizing import all_reusable, reusable
 from firmlink.plans.models.dimensions import closest_distances, similar_names
 from firmlink.plans.models.staging import NAME, REGISTER_KEY, WEB_KEY, valid_register, valid_web
@@ -12,7 +14,7 @@ from firmlink.plans.quality.audits import by_source
 from firmlink.sources.tables import read_table
 
 
-def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_funnel(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Per source, the rows that are loaded, valid, staged, likely matched and exactly matched.
 
     Whether a row is matched depends on its name alone, so rows are counted per name and no pair
@@ -21,7 +23,7 @@ def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_register = read_table(spark, data_dir, "register_entities")
     raw_web = read_table(spark, data_dir, "web_companies")
     register, web = all_reusable(
-        _rows_per_name(valid_register(raw_register), REGISTER_KEY),
+        _rows_per_name(valid_register(raw_register, run_time), REGISTER_KEY),
         _rows_per_name(valid_web(raw_web), WEB_KEY),
     )
     name_pairs = reusable(similar_names(register, web))

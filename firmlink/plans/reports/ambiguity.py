@@ -1,11 +1,12 @@
 """How shared names and allowed edits multiply the matches. Pairs are counted, never formed."""
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlink.defaults import MAX_EDITS
+from firmlink.defaults import MAX_EDITS, RUN_TIME
 from firmlink.operators.sizing import all_reusable, reusable
 from firmlink.operators.skew import balanced_join
 from firmlink.plans.matching.closest import title_candidates
@@ -55,11 +56,13 @@ def gains_per_edit(stages: Stages, max_edits: int = MAX_EDITS) -> DataFrame:
     return reduce(lambda summary, part: summary.join(part, "max_distance"), parts)
 
 
-def name_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_fanout(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Generic and shared names that multiply exact matches, with their share of the dimension."""
-    return multiplying_names(Stages.from_raw(spark, data_dir))
+    return multiplying_names(Stages.read(spark, data_dir, run_time))
 
 
-def match_distance_summary(spark: SparkSession, data_dir: str, max_edits: int = MAX_EDITS) -> DataFrame:
+def match_distance_summary(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, max_edits: int = MAX_EDITS
+) -> DataFrame:
     """What each allowed edit adds in matched businesses and pages, and in ambiguity."""
-    return gains_per_edit(Stages.from_raw(spark, data_dir), max_edits)
+    return gains_per_edit(Stages.read(spark, data_dir, run_time), max_edits)

@@ -1,8 +1,11 @@
 """Which businesses and titles the matches reach, and which they miss."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlink.defaults import RUN_TIME
 from firmlink.operators.sizing import reusable
 from firmlink.operators.skew import balanced_join
 from firmlink.plans.models.dimensions import BUSINESS, closest_distances, similar_names
@@ -63,16 +66,16 @@ def coverage_by_state_and_type(stages: Stages) -> DataFrame:
     )
 
 
-def entities_without_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+def entities_without_presence(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Active businesses for which no page is found, not even by a likely match."""
-    return absent_businesses(Stages.from_raw(spark, data_dir))
+    return absent_businesses(Stages.read(spark, data_dir, run_time))
 
 
-def unmatched_web_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_web_names(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Titles that match no business, with their reach, to show where matching should improve."""
-    return unmatched_titles(Stages.from_raw(spark, data_dir))
+    return unmatched_titles(Stages.read(spark, data_dir, run_time))
 
 
-def presence_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def presence_coverage(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The share of businesses with a web presence by state and entity type, with subtotals."""
-    return coverage_by_state_and_type(Stages.from_raw(spark, data_dir))
+    return coverage_by_state_and_type(Stages.read(spark, data_dir, run_time))

@@ -1,9 +1,11 @@
 """The exact matches summed up per business, per host and per state."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmlink.defaults import DIRECTORY_BUSINESSES
+from firmlink.defaults import DIRECTORY_BUSINESSES, RUN_TIME
 from firmlink.operators.sizing import reusable
 from firmlink.operators.skew import balanced_join
 from firmlink.plans.matching.holders import name_holders, with_holder
@@ -90,18 +92,23 @@ def top_industries(stages: Stages, ranks: int = 10) -> DataFrame:
     )
 
 
-def company_web_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_web_profile(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """One record per matched business, with its main web site and industry."""
-    return company_profiles(Stages.from_raw(spark, data_dir))
+    return company_profiles(Stages.read(spark, data_dir, run_time))
 
 
 def host_profile(
-    spark: SparkSession, data_dir: str, directory_businesses: int = DIRECTORY_BUSINESSES
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    directory_businesses: int = DIRECTORY_BUSINESSES,
 ) -> DataFrame:
     """One record per web host, flagging the directories that list many businesses."""
-    return host_profiles(Stages.from_raw(spark, data_dir), directory_businesses)
+    return host_profiles(Stages.read(spark, data_dir, run_time), directory_businesses)
 
 
-def top_industries_by_state(spark: SparkSession, data_dir: str, ranks: int = 10) -> DataFrame:
+def top_industries_by_state(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, ranks: int = 10
+) -> DataFrame:
     """The leading industries of each state by their active, exactly matched businesses."""
-    return top_industries(Stages.from_raw(spark, data_dir), ranks)
+    return top_industries(Stages.read(spark, data_dir, run_time), ranks)

@@ -1,8 +1,11 @@
 """Manual reviews: what their verdicts say about the match rule, and which pairs to check next."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlink.defaults import RUN_TIME
 from firmlink.functions.text import digest, normalized
 from firmlink.operators.dedup import keep_greatest
 from firmlink.operators.ranking import first_rows_per_group
@@ -68,7 +71,9 @@ def match_rule_evaluation(spark: SparkSession, data_dir: str, max_edits: int = 5
     return evaluate_thresholds(read_table(spark, data_dir, "match_reviews"), max_edits)
 
 
-def review_sample(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
+def review_sample(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, size: int = 100
+) -> DataFrame:
     """A repeatable sample of the undecided likely matches at each edit distance."""
-    pairs = likely_pairs(*Stages.from_raw(spark, data_dir).select(BUSINESS, PAGE))
+    pairs = likely_pairs(*Stages.read(spark, data_dir, run_time).select(BUSINESS, PAGE))
     return sample_unreviewed(pairs, read_table(spark, data_dir, "match_reviews"), size)

@@ -1,10 +1,12 @@
 """Distinct counts, overlap and frequent values from Spark's mergeable sketches."""
 
+from datetime import datetime
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from firmlink.defaults import RUN_TIME
 from firmlink.functions.text import has_text, normalized
 from firmlink.functions.times import month_of
 from firmlink.functions.urls import host
@@ -107,9 +109,9 @@ def approx_frequent_titles(spark: SparkSession, data_dir: str, share: float = 0.
     return frequent_values(titled.select(normalized("company_name").alias(NAME)), share)
 
 
-def approx_name_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_name_overlap(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Estimated distinct names in each source, in either and in both, without a match."""
-    register = valid_register(read_table(spark, data_dir, "register_entities"))
+    register = valid_register(read_table(spark, data_dir, "register_entities"), run_time)
     web = valid_web(read_table(spark, data_dir, "web_companies"))
     names = register.select(F.col(NAME).alias("register")).unionByName(
         web.select(F.col(NAME).alias("web")), allowMissingColumns=True

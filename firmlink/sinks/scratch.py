@@ -11,6 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from firmlink.session import is_single_process
 from firmlink.sinks.files import TemporaryFolder
 
+# Dictionaries and statistics take a third of the time to write and would not be used. Without
+# dictionaries, a file's size also stays close to that of its rows, by which joins are planned.
+_PLAIN_PARQUET = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _application_folders: dict[str, TemporaryFolder] = {}
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -52,7 +61,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """
     spark = reader or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.options(**_PLAIN_PARQUET).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

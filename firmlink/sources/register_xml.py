@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from firmlink.functions.text import stripped
 from firmlink.operators.sizing import computed_once
@@ -80,7 +81,7 @@ def parse_register_xml(records: DataFrame) -> DataFrame:
 def read_register_xml(spark: SparkSession, path: str) -> DataFrame:
     """The raw register columns of every record in the unzipped ``.xml`` files below ``path``."""
     records = (
-        spark.read.schema(RECORD_SCHEMA)
+        spark.read.schema(StructType.fromDDL(RECORD_SCHEMA))
         .options(pathGlobFilter="*.xml", recursiveFileLookup=True, mode="DROPMALFORMED")
         .xml(path, rowTag=RECORD_TAG)
     )

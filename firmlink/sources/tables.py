@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmlink.operators.sizing import spread
 from firmlink.schemas import SOURCE_SCHEMAS
+from firmlink.sinks.tables import Warehouse
 from firmlink.sources.register_xml import parse_register_xml
 
 
@@ -13,7 +14,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a source table with its declared schema."""
+    """Read a source table: as ingestion stores it in ``data_dir``, or else from plain Parquet."""
+    stored = Warehouse(spark, data_dir)[name]
+    if stored.exists():
+        return stored.read()
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

@@ -6,12 +6,16 @@ from math import ceil
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from firmlink.operators.sizing import size_bound
 from firmlink.schemas import SOURCE_SCHEMAS
 from firmlink.sinks.tables import Warehouse
 from firmlink.sources.tables import read_table, table_path
 
 BATCHES = 3
 
+# A batch is cut into a file per core, unless they would be smaller than this.
+_MIN_FILE_BYTES = 128 * 2**10
+
 
 def watch_folder(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """The rows of the Parquet files that land in ``folder``, as the source table ``name``."""
@@ -22,14 +26,16 @@ def watch_folder(spark: SparkSession, folder: str, name: str, files_per_batch: i
 def stream_table(data_dir: str, name: str, warehouse: Warehouse, batches: int = BATCHES) -> DataFrame:
     """All rows of a source table, unchanged, as a stream of about ``batches`` batches.
 
-    A batch is a set of files. A table with enough files is read where it lies. One with fewer is
-    first stored in more, once per warehouse, so that a restarted stream finds the same files.
+    A batch is a set of files. A plain Parquet folder with enough files is read where it lies. Any
+    other table is first copied, once per warehouse, so that a restarted stream finds the same files.
     """
     spark = warehouse.spark
     rows, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
     copy = warehouse[f"{name}_arrivals"]
-    if not copy.exists() and len(rows.inputFiles()) < max(batches, 2):
-        copy.replace(rows.repartition(batches))
+    needs_copy = Warehouse(spark, data_dir)[name].exists() or len(rows.inputFiles()) < max(batches, 2)
+    if needs_copy and not copy.exists():
+        worthwhile = max(size_bound(rows) // (batches * _MIN_FILE_BYTES), 1)
+        copy.replace(rows.repartition(batches * min(worthwhile, spark.sparkContext.defaultParallelism)))
     if copy.exists():
         rows, folder = copy.read(), copy.current_commits()[0].folder
     return watch_folder(spark, folder, name, ceil(len(rows.inputFiles()) / batches))

@@ -37,7 +37,7 @@ def latest_details(warehouse: Warehouse) -> KeyedTable:
 
 
 def start_register_upsert(
-    records: DataFrame, warehouse: Warehouse, interval: str | None = None, run_time: datetime = RUN_TIME
+    records: DataFrame, warehouse: Warehouse, run_time: datetime, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert arriving records into ``latest_details``; bad ones go to ``rejected_records``."""
     details = latest_details(warehouse)
@@ -95,12 +95,16 @@ def stream_wat_ingest(
 
 
 def stream_register_upsert(
-    spark: SparkSession, data_dir: str, destination: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    run_time: datetime = RUN_TIME,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Keep each business's latest valid details from a stream of records, in any arrival order."""
     warehouse = Warehouse(spark, destination)
     records = stream_table(data_dir, "register_records", warehouse, batches)
-    start_register_upsert(records, warehouse).awaitTermination()
+    start_register_upsert(records, warehouse, run_time).awaitTermination()
     return latest_details(warehouse).compact()
 
 

@@ -74,9 +74,9 @@ def start_two_sided_match(
     raw_register: DataFrame,
     raw_web: DataFrame,
     warehouse: Warehouse,
+    run_time: datetime,
     interval: str | None = None,
     gap: timedelta = FRESH_GAP,
-    run_time: datetime = RUN_TIME,
 ) -> StreamingQuery:
     """Append to ``fresh_matches`` the rows of both streams with one name, loaded within ``gap``.
 
@@ -113,33 +113,45 @@ def start_two_sided_match(
 
 
 def stream_exact_match(
-    spark: SparkSession, data_dir: str, destination: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    run_time: datetime = RUN_TIME,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Go from a stream of archive records straight to links with the staged register."""
     warehouse = Warehouse(spark, destination)
     records = stream_table(data_dir, "wat_records", warehouse, batches)
-    register = register_survivors(read_table(spark, data_dir, "register_entities"))
+    register = register_survivors(read_table(spark, data_dir, "register_entities"), run_time)
     start_exact_match(records, register, warehouse).awaitTermination()
     return warehouse["exact_links"].read()
 
 
 def stream_likely_match(
-    spark: SparkSession, data_dir: str, destination: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    run_time: datetime = RUN_TIME,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Find the likely matches in the staged register for a stream of raw web rows."""
     warehouse = Warehouse(spark, destination)
     raw = stream_table(data_dir, "web_companies", warehouse, batches)
-    register = register_survivors(read_table(spark, data_dir, "register_entities"))
+    register = register_survivors(read_table(spark, data_dir, "register_entities"), run_time)
     start_likely_match(raw, register, warehouse).awaitTermination()
     return warehouse["likely_links"].read()
 
 
 def stream_two_sided_match(
-    spark: SparkSession, data_dir: str, destination: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    run_time: datetime = RUN_TIME,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Match register rows and pages loaded within two weeks of each other while both stream in."""
     warehouse = Warehouse(spark, destination)
     register = stream_table(data_dir, "register_entities", warehouse, batches)
     web = stream_table(data_dir, "web_companies", warehouse, batches)
-    start_two_sided_match(register, web, warehouse).awaitTermination()
+    start_two_sided_match(register, web, warehouse, run_time).awaitTermination()
     return warehouse["fresh_matches"].read()

@@ -131,9 +131,14 @@ def archive_members(content: bytes) -> dict[str, bytes] | None:
         return {name: archive.read(name) for name in archive.namelist() if not name.endswith("/")}
 
 
+def xml_members(content: bytes) -> list[ElementTree.Element | None]:
+    members = archive_members(content) or {}
+    return [xml_root(text) for name, text in members.items() if name.endswith(".xml")]
+
+
 def archive_records(content: bytes) -> list[tuple]:
-    roots = (xml_root(text) for name, text in (archive_members(content) or {}).items() if name.endswith(".xml"))
-    return [register_fields(record) for root in roots if root is not None for record in root.iterfind(".//ABR")]
+    roots = [root for root in xml_members(content) if root is not None]
+    return [register_fields(record) for root in roots for record in root.iterfind(".//ABR")]
 
 
 def ingested_businesses(data_dir: str) -> list[tuple]:
@@ -154,8 +159,8 @@ def is_valid_business(row: tuple) -> bool:
         has_started = date.fromisoformat(start) <= date(2025, 6, 30)
     except ValueError:
         return False
-    is_numbered = re.fullmatch("[0-9]{11}", number)
-    return bool(has_started and is_numbered and name.strip(" ") and status in ("ACT", "CAN") and len(postcode) == 4)
+    is_identified = re.fullmatch("[0-9]{11}", number) and name.strip(" ")
+    return bool(has_started and is_identified and status in ("ACT", "CAN") and len(postcode) == 4)
 
 
 def latest_valid_records(data_dir: str) -> dict[str, tuple]:

@@ -42,7 +42,7 @@ def bag(rows: Iterable[Iterable] | DataFrame | pa.Table) -> Counter:
 def assert_same_rows(found, expected) -> None:
     found, expected = bag(found), bag(expected)
     extra, missing = list((found - expected).elements()), list((expected - found).elements())
-    assert not extra and not missing, f"{len(extra)} extra: {extra[:3]}; {len(missing)} missing: {missing[:3]}"
+    assert not extra + missing, f"{len(extra)} extra: {extra[:3]}; {len(missing)} missing: {missing[:3]}"
 
 
 def assert_same_table(found: pa.Table, expected: pa.Table) -> None:

@@ -167,8 +167,9 @@ def odd_rows() -> dict[str, list[tuple]]:
         return mostly(text, [None, "", "  "])
 
     def register_row() -> tuple:
+        number = draw.choice([1, draw.randrange(90), draw.randrange(90)])
         return (
-            mostly(f"{draw.choice([1, draw.randrange(90), draw.randrange(90)]):011d}", [None, "1", "1" * 11 + "\n"]),
+            mostly(f"{number:011d}", [None, "1", "1" * 11 + "\n"]),
             mostly(name(), [None, "", " ", " Home "]),
             draw.choice(["Trust", " TRUST ", "Company", "fund", "Guild", "", None]),
             mostly(draw.choice(["ACT", "ACT", "CAN"]), [None, "act"]),

@@ -23,9 +23,11 @@ def codes(spark):
 
 def test_each_kind_of_check(codes):
     short = RowCheck("short", ("code",), F.length("code") == 1)
-    checks = [not_null("code"), unique("code"), unique_key("code"), accepted_values("code", ["a", "c"]), short]
+    accepted = accepted_values("code", ["a", "c"])
+    checks = [not_null("code"), unique("code"), unique_key("code"), accepted, short]
     expected = {"not_null": 2, "unique": 2, "unique_key": 3, "accepted_values": 1, "short": 2}
-    assert_same_rows(run_checks(codes, checks), [(name, "code", 8, count, False) for name, count in expected.items()])
+    failed = [(name, "code", 8, count, False) for name, count in expected.items()]
+    assert_same_rows(run_checks(codes, checks), failed)
     assert_same_rows(run_checks(codes.limit(0), checks), [(name, "code", 0, 0, True) for name in expected])
 
 

@@ -78,8 +78,12 @@ def test_period_join(any_session):
 @pytest.mark.parametrize("gap", [timedelta(0), timedelta(hours=2)])
 def test_nearby_join(spark, gap):
     left, right = (list(zip("xy" * 30, times(60, seed))) for seed in (4, 5))
-    sides = frame(spark, left, "key string, a timestamp_ntz"), frame(spark, right, "key string, b timestamp_ntz")
-    expected = [(key, a, b) for (key, a), (other, b) in product(left, right) if key == other and abs(a - b) <= gap]
+    sides = [
+        frame(spark, left, "key string, a timestamp_ntz"),
+        frame(spark, right, "key string, b timestamp_ntz"),
+    ]
+    same_key = [(key, a, b) for (key, a), (other, b) in product(left, right) if key == other]
+    expected = [(key, a, b) for key, a, b in same_key if abs(a - b) <= gap]
     assert_same_rows(nearby_join(*sides, "key", "a", "b", gap), expected)
 
 

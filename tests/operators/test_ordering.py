@@ -1,8 +1,8 @@
 """Numbering, first rows, survivors and changes over time."""
 
 import random
-from datetime import datetime, timedelta
-from itertools import groupby
+from datetime import timedelta
+from itertools import groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from firmlink.operators.dedup import keep_greatest, keep_smallest
 from firmlink.operators.ranking import first_rows, first_rows_per_group, with_row_numbers
 from firmlink.operators.timeline import state_changes
 from tests.comparing import assert_same_rows, frame
+from tests.made_up import MAY
 
 
 def test_row_numbers_follow_the_order_across_empty_partitions(spark):
@@ -44,15 +45,16 @@ def test_state_changes_of_hot_and_ordinary_keys(any_session):
     draw = random.Random(2)
     states = {"busy": "ab", "steady": "a" * 40 + "b", "rare": "ab"}
     keys = ["busy"] * 150 + ["steady"] * 200 + ["rare"] * 4
-    rows = [(key, datetime(2025, 1, 1) + timedelta(hours=draw.randrange(300)), draw.choice(states[key])) for key in keys]
+    rows = [(key, MAY + timedelta(hours=draw.randrange(300)), draw.choice(states[key])) for key in keys]
 
     expected = []
     for key, sightings in groupby(sorted(rows), lambda row: row[0]):
         timeline = list({time: state for _, time, state in sightings}.items())
-        changes = [(*now, was[0]) for was, now in zip([(None, None), *timeline], timeline) if was[1] != now[1]]
+        steps = pairwise([(None, None), *timeline])
+        changes = [(*now, was[0]) for was, now in steps if was[1] != now[1]]
         ends = [change[0] for change in changes[1:]] + [None]
         expected += [(key, *change, number + 1, ends[number]) for number, change in enumerate(changes)]
 
     sightings = frame(any_session, [*rows, ("rare", None, "z")], "key string, at timestamp_ntz, state string")
     found = state_changes(sightings, "key", "at", ["state"])
-    assert_same_rows(found.select("key", "at", "state", "previous.at", "change_no", "next_change_at"), expected)
+    assert_same_rows(found.select(*sightings.columns, "previous.at", "change_no", "next_change_at"), expected)

@@ -77,7 +77,8 @@ def test_cosine_join(any_session, threshold):
         shared = set.intersection(*(set(text.split()) for text in texts))
         return sum(log(len(names) / holders[word]) ** 2 for word in shared)
 
-    scored = ((a, b, mass(a, b) / sqrt(mass(a) * mass(b))) for a, b in product(set(left), set(right)) if a and b)
+    pairs = product(set(left) - {""}, set(right) - {""})
+    scored = ((a, b, mass(a, b) / sqrt(mass(a) * mass(b))) for a, b in pairs)
     found = cosine_join(*sides(any_session, left, right), words, threshold)
     assert_same_rows(found, [pair for pair in scored if pair[2] >= threshold])
 

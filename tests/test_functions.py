@@ -37,7 +37,8 @@ CASES = {
     written_date: {
         "20240229": date(2024, 2, 29),
         "0001-01-01": date(1, 1, 1),
-        **dict.fromkeys(["20230229", "00000101", "2001-2-3", "2001-0203", " 20010203", "20010203\n", "", None]),
+        **dict.fromkeys(["20230229", "00000101", "2001-2-3", "2001-0203"]),
+        **dict.fromkeys([" 20010203", "20010203\n", "", None]),
     },
 }
 

@@ -35,8 +35,9 @@ def test_a_replacement_may_read_the_table_and_leaves_readers_alone(spark, table)
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.replace(spark.range(3))
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('failure made up for the test')) AS id")
     with pytest.raises(Exception, match="failure made up for the test"):
-        table.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('failure made up for the test')) id"))
+        table.replace(failing)
     assert_same_rows(table.read(), zip(range(3)))
 
 

@@ -64,7 +64,8 @@ def test_pages_come_only_from_well_formed_objects(spark):
 
 def test_a_long_path_list_keeps_every_line_whole(spark):
     paths = [f"crawl/é{number}.wat.gz" for number in range(20_000)]
-    lists = frame(spark, [("c", gzip.compress("\r\n".join(paths).encode()))], "crawl_id string, file_bytes binary")
+    content = gzip.compress("\r\n".join(paths).encode())
+    lists = frame(spark, [("c", content)], "crawl_id string, file_bytes binary")
     found = listed_files(read_path_lists(lists, lists.select("crawl_id")))
     assert_same_rows(found, [("c", path, 1) for path in paths])
 
