@@ -42,10 +42,11 @@ def letter_words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{2,}"), 0)
 
 
-def unaccented(text: Column | str) -> Column:
+def unaccented(text: Column) -> Column:
     """With each accented Latin letter replaced by its base letter."""
     bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in map(chr, range(0xC0, 0x180))}
-    return F.translate(text, "".join(bases), "".join(bases.values()))
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, text).otherwise(F.translate(text, "".join(bases), "".join(bases.values())))
 
 
 def core_name(name: Column | str) -> Column:

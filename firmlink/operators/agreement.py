@@ -3,6 +3,10 @@
 This is the model of Fellegi and Sunter ("A Theory for Record Linkage", 1969), fitted by
 expectation maximisation. Pairs with the same levels are interchangeable, so Spark counts the
 patterns in one pass and the fit iterates over those few counts.
+
+Candidates are no random pairs: one that disagrees in some comparison is there because it agrees
+in another. Left free, the fit would reward that disagreement, so weights must follow the order
+of their levels.
 """
 
 from collections.abc import Mapping, Sequence
@@ -33,11 +37,7 @@ class AgreementModel:
         counts = np.array([pattern["count"] for pattern in patterns], float)
         terms = [(name, level) for name, levels in comparisons.items() for level in levels]
         shown = np.array([[pattern[name] == level for pattern in patterns] for name, level in terms], float)
-        same_comparison = np.array([[a == b for b, _ in terms] for a, _ in terms], float)
-
-        def log_shares(members: np.ndarray) -> np.ndarray:
-            seen = shown @ members + _SMOOTHING
-            return np.log(seen / (same_comparison @ seen))
+        starts = np.cumsum([len(levels) for levels in comparisons.values()])[:-1]
 
         prior = 0.0
         weights = np.concatenate([np.linspace(2, -2, len(levels)) for levels in comparisons.values()])
@@ -45,7 +45,9 @@ class AgreementModel:
             matches = counts / (1 + np.exp(-prior - weights @ shown))
             others = counts - matches
             prior = np.log((matches.sum() + _SMOOTHING) / (others.sum() + _SMOOTHING))
-            previous, weights = weights, log_shares(matches) - log_shares(others)
+            seen = shown @ np.column_stack([matches, others]) + _SMOOTHING
+            previous = weights
+            weights = np.concatenate([_ordered_weights(levels) for levels in np.split(seen, starts)])
             if np.abs(weights - previous).max() < _TOLERANCE:
                 break
         return cls(float(prior), dict(zip(terms, weights.tolist())))
@@ -56,3 +58,14 @@ class AgreementModel:
             for (name, level), weight in self.weights.items()
         )
         return sum(added, F.lit(self.prior))
+
+
+def _ordered_weights(seen: np.ndarray) -> np.ndarray:
+    """Each level's weight from its matches and others; one that would outweigh a stronger joins it."""
+    pools = []
+    for matches, others in seen / seen.sum(axis=0):
+        pools.append(np.array([matches, others, 1]))
+        while len(pools) > 1 and pools[-1][0] * pools[-2][1] > pools[-2][0] * pools[-1][1]:
+            pools.append(pools.pop() + pools.pop())
+    matches, others, levels = np.transpose(pools)
+    return np.repeat(np.log(matches / others), levels.astype(int))

@@ -1,7 +1,9 @@
 """One-to-one assignment that takes the best candidates first."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from firmlink.operators.components import connected_components
 from firmlink.operators.dedup import keep_smallest
-from firmlink.operators.ranking import first_rows
+from firmlink.operators.ranking import first_rows_per_group
 from firmlink.operators.skew import balanced_join
 from firmlink.session import TASK_EDGES
 from firmlink.sinks.scratch import materialize
@@ -17,18 +19,21 @@ from firmlink.sinks.scratch import materialize
 # A pass that leaves more than this share of the candidates has stalled.
 _STALLED = 0.75
 
+# After a stall, a pass looks this many candidates deep at each end. The others wait their turn.
+_LOOK_AHEAD = 500
 
-def greedy_assignment(
-    candidates: DataFrame, left: str, right: str, order: Sequence[str]
-) -> DataFrame:
+# A candidate's place, from 1, among those that share its left end and its right end.
+_RANKS = ("left_rank", "right_rank")
+
+
+def greedy_assignment(candidates: DataFrame, left: str, right: str, order: Sequence[str]) -> DataFrame:
     """The candidates chosen by going through all in ``order`` and taking each with free ends.
 
     Candidates are distinct in ``left`` and ``right``, which also break ties in ``order``.
 
     A candidate that is the best at both of its ends is certain to be chosen, so each pass takes
     all of those at once and discards what they exclude. Chains and blocks of ties give up only
-    one choice per pass; those are split into independent components and finished in tasks, as
-    is a remainder that has become small enough for one.
+    one choice per pass; tasks then walk through them in order, a bounded number at a time.
     """
     task_edges = TASK_EDGES.of(candidates.sparkSession)
     ends = (left, right)
@@ -42,10 +47,10 @@ def greedy_assignment(
         remaining = materialize(remaining)
         size_before, size = size, remaining.count()
         if size <= task_edges:
-            chosen.append(_one_by_one(remaining.withColumn("component", F.lit(0)), ends, order))
-            return reduce(DataFrame.unionByName, chosen)
+            last = remaining.repartition(1).withColumns(dict.fromkeys(_RANKS, F.lit(1)))
+            return reduce(DataFrame.unionByName, chosen, _walk(last, ends, order))
         if size > size_before * _STALLED:
-            chosen.append(materialize(_by_component(remaining, ends, order, task_edges)))
+            chosen.append(materialize(_walk(_leading(remaining, ends, order, task_edges), ends, order)))
         else:
             chosen.append(materialize(_best_at_both_ends(remaining, ends, order)))
 
@@ -55,36 +60,45 @@ def _best_at_both_ends(edges: DataFrame, ends: tuple[str, str], order: list[str]
     return best_of_left.join(best_of_right, list(ends), "left_semi")
 
 
-def _by_component(
-    edges: DataFrame, ends: tuple[str, str], order: list[str], task_edges: int
-) -> DataFrame:
-    """Finish each component that fits a task, and decide the best edges of the larger ones.
-
-    A choice never depends on worse edges, so the rest of those can wait for the next pass.
-    """
+def _leading(edges: DataFrame, ends: tuple[str, str], order: list[str], task_edges: int) -> DataFrame:
+    """The edges that rank high at both ends, divided into tasks so that connected ones stay together."""
+    of_left, of_right = (
+        first_rows_per_group(edges, [end], order, _LOOK_AHEAD, rank) for end, rank in zip(ends, _RANKS)
+    )
+    leading = materialize(of_left.join(of_right.select(*ends, _RANKS[1]), list(ends)))
+    tasks = ceil(leading.count() / task_edges)
+    if tasks == 1:
+        return leading.repartition(tasks)
     nodes = [F.concat(F.lit(f"{side}:"), F.col(end).cast("string")) for side, end in enumerate(ends)]
-    components = connected_components(edges.select(*nodes)).select("node", "component")
-    labelled = materialize(balanced_join(edges.withColumn("node", nodes[0]), components, "node"))
-    large = labelled.groupBy("component").count().where(F.col("count") > task_edges)
-    large = materialize(large.select("component"))
-    whole = balanced_join(labelled, large, "component", "left_anti")
-    leading = first_rows(balanced_join(labelled, large, "component", "left_semi"), order, task_edges)
-    return _one_by_one(whole.unionByName(leading), ends, order)
+    components = connected_components(leading.select(*nodes)).select("node", "component")
+    labelled = balanced_join(leading.withColumn("node", nodes[0]), components, "node")
+    return labelled.repartitionByRange(tasks, "component", *order).select(*leading.columns)
+
 
+def _walk(edges: DataFrame, ends: tuple[str, str], order: list[str]) -> DataFrame:
+    """The edges that each task, going through its own in order, can tell to be chosen.
+
+    That is so once it has seen all better edges at both ends rejected, which their ranks reveal.
+    The result is therefore right however the edges are divided.
+    """
+    columns = (*ends, *_RANKS)
 
-def _one_by_one(edges: DataFrame, ends: tuple[str, str], order: list[str]) -> DataFrame:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, lefts, rights = None, set(), set()
+        lefts, rights, left_rejects, right_rejects = set(), set(), Counter(), Counter()
+
+        def is_chosen(left, right, left_rank: int, right_rank: int) -> bool:
+            if left in lefts or right in rights:
+                left_rejects[left] += 1
+                right_rejects[right] += 1
+                return False
+            if left_rejects[left] + 1 < left_rank or right_rejects[right] + 1 < right_rank:
+                return False
+            lefts.add(left)
+            rights.add(right)
+            return True
+
         for batch in batches:
-            is_chosen = []
-            for component, a, b in zip(*(batch[name].to_pylist() for name in ("component", *ends))):
-                if component != current:
-                    current, lefts, rights = component, set(), set()
-                is_chosen.append(a not in lefts and b not in rights)
-                if is_chosen[-1]:
-                    lefts.add(a)
-                    rights.add(b)
-            yield batch.filter(pa.array(is_chosen, pa.bool_()))
-
-    queue = edges.repartition("component").sortWithinPartitions("component", *order)
-    return queue.mapInArrow(choose, queue.schema).select(*order)
+            values = (batch[name].to_numpy(zero_copy_only=False) for name in columns)
+            yield batch.filter(pa.array(map(is_chosen, *values), pa.bool_()))
+
+    return edges.sortWithinPartitions(*order).mapInArrow(choose, edges.schema).select(*order)

@@ -29,6 +29,9 @@ Crowded = list[int] | DataFrame
 # Block sizes are estimated from so many of the names that a full block shows about this many.
 _SHOWN_ROWS = 50
 
+# A further depth costs every name something, so it is added only for a block this overfull.
+_TOLERANCE = 10
+
 
 @dataclass(frozen=True)
 class Blocking:
@@ -38,17 +41,20 @@ class Blocking:
 
     @classmethod
     def fit(cls, indexed: DataFrame, rule: Rule, capacity: int, max_depth: int) -> "Blocking":
-        """Divide until blocks hold about ``capacity`` rows or fewer, or lie at ``max_depth``."""
+        """Divide the blocks above ``capacity``, depth after depth while any was far above it."""
         share = min(_SHOWN_ROWS / capacity, 1.0)
         shown = _first_division(indexed.sample(share, seed=0), rule)
         divided = []
         for _ in range(1, max_depth):
-            sizes = shown.groupBy("block").agg(F.count("state").alias("size"))
-            crowded = sizes.where(F.col("size") > capacity * share).select("block")
-            listed = [row.block for row in crowded.take(capacity + 1)]
-            if not listed:
+            sizes = shown.groupBy("block").agg((F.count("state") / share).alias("size"))
+            crowded = sizes.where(F.col("size") > capacity)
+            largest = dict(crowded.orderBy(F.desc("size")).take(capacity + 1))
+            if len(largest) > capacity:
+                divided.append(materialize(crowded.select("block")))
+            elif largest:
+                divided.append(list(largest))
+            if max(largest.values(), default=0) <= capacity * _TOLERANCE:
                 break
-            divided.append(listed if len(listed) <= capacity else materialize(crowded))
             shown = _further_division(shown, rule, divided[-1])
         return cls(tuple(divided))
 
@@ -83,9 +89,10 @@ def parity_bits(items: Column, bit: Callable[[Column], Column]) -> Column:
     Adding or removing an item flips one bit, and shared items cancel. So the number of bits in
     which two names differ is a lower bound, at one instruction, of the items in which they do.
     """
-    one = F.lit(1).cast("bigint")
+    zero, one = F.expr("0L"), F.expr("1L")
 
     def flip(bits: Column, item: Column) -> Column:
         return bits.bitwiseXOR(F.call_function("shiftleft", one, bit(item)))
 
-    return F.aggregate(items, F.lit(0).cast("bigint"), flip)
+    # For a value that may be null, a join would compute it a second time just to rule that out.
+    return F.coalesce(F.aggregate(items, zero, flip), zero)

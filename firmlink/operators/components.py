@@ -78,7 +78,7 @@ def _roots_in_one_task(edges: DataFrame) -> DataFrame:
             return node
 
         for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            for a, b in zip(*(end.to_numpy(zero_copy_only=False) for end in batch.columns)):
                 parent[root(a)] = root(b)
         if parent:
             yield pa.record_batch({"node": list(parent), "root": [root(node) for node in parent]})

@@ -7,7 +7,9 @@ names without the piece they share is again within ``k`` edits, so a crowded blo
 by cutting those remainders in the same way.
 """
 
+import json
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ from firmlink.sinks.scratch import materialize
 # name of ordinary length.
 _MAX_DEPTH = 10
 
+# Wider pieces would tell names apart no better. Candidates are always compared in full.
+_MAX_WIDTH = 32
+
 
 class EditIndex:
     """The values of a one-column frame, prepared for any number of searches."""
@@ -68,7 +73,7 @@ def edit_join(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _described(names: DataFrame) -> DataFrame:
-    return spread(names.toDF("name").dropna().distinct()).select(
+    return spread(names.toDF("name").where("name IS NOT NULL").distinct()).select(
         "name",
         F.length("name").alias("length"),
         parity_bits(F.array_remove(F.split("name", ""), ""), F.ascii).alias("parity"),
@@ -78,34 +83,43 @@ def _described(names: DataFrame) -> DataFrame:
 def _pieces(rows: DataFrame, max_edits: int, probing: bool) -> DataFrame:
     """The blocking rule: an indexed text offers its pieces, a probe tries where they could be.
 
-    Texts of similar length share a band and with it a piece width (0 to 4, then 6, 8, ...),
-    which keeps the probes few. The last piece is taken from the end, where it cannot move.
+    The places depend on the length alone and are looked up, which keeps the generated code small.
     """
-    count = max_edits + 1
-    reach = max_edits if probing else 0
-    places = ", ".join(
-        f"struct({piece} AS piece, {shift} AS shift)"
-        for piece in range(count)
-        for shift in (range(-piece, piece + 1) if probing and piece < max_edits else [0])
+    longest = (max_edits + 1) * _MAX_WIDTH + max_edits
+    by_length = [_places(length, max_edits, probing) for length in range(longest + 1)]
+    table = F.from_json(F.lit(json.dumps(by_length)), "array<array<array<int>>>")
+    length = F.length("state")
+    places = F.get(table, F.when(length > longest, longest).otherwise(length))
+    piece, width = "get(place, 0)", "get(place, 1)"
+    start = "get(place, 2) + if(get(place, 2) < 0, length(state), 0) + 1"
+    return rows.select("*", F.explode_outer(places).alias("place")).withColumns(
+        {
+            "key": F.expr(f"xxhash64({piece}, substr(state, {start}, {width}))"),
+            "state": F.expr(f"if({width} > 0, overlay(state, '', {start}, {width}), NULL)"),
+        }
     )
 
-    def band(length: str) -> str:
-        return f"int(least({length} div {count}, 2 + {length} div {2 * count}))"
-
-    bands = f"sequence({band(f'greatest(unused - {reach}, 0)')}, {band(f'(unused + {reach})')})"
-    fits = "start >= 0 AND start + width <= unused AND (width > 0 OR piece = 0)"
-    key = "xxhash64(width, piece, substr(state, start + 1, width))"
-    remainder = "concat(substr(state, 1, start), substr(state, start + width + 1))"
-    return (
-        rows.selectExpr("*", "length(state) AS unused")
-        .selectExpr("*", f"explode_outer({bands}) AS band")
-        .selectExpr("*", "greatest(band, 2 * band - 4) AS width")
-        .selectExpr("*", f"inline_outer(if(band IS NULL, NULL, array({places})))")
-        .selectExpr("*", f"if(piece = {max_edits}, unused - width, piece * width + shift) AS start")
-        .withColumns(
-            {
-                "key": F.expr(f"if({fits}, {key}, NULL)"),
-                "state": F.expr(f"if(width > 0, {remainder}, NULL)"),
-            }
-        )
-    )
+
+def _places(length: int, max_edits: int, probing: bool) -> list[tuple[int, int, int]]:
+    """The number, width and offset of each piece to cut from a text of this length.
+
+    The last piece is taken from the end, where it cannot move. A text too short to cut has one
+    empty piece, and so meets every text of about its length.
+    """
+    reach = max_edits if probing else 0
+    places = set()
+    for partner_length in range(max(length - reach, 0), length + reach + 1):
+        width = _piece_width(partner_length, max_edits)
+        places.add((max_edits, width, -width))
+        for piece, shift in product(range(max_edits if width else 0), range(-reach, reach + 1)):
+            is_affordable = abs(shift) <= piece and abs(length - partner_length - shift) <= max_edits - piece
+            offset = piece * width + shift
+            if is_affordable and offset + width <= length:
+                places.add((piece, width, offset))
+    return sorted(places)
+
+
+def _piece_width(length: int, max_edits: int) -> int:
+    """0 to 4, then 6, 8, ...: texts of similar length share a width, which keeps the probes few."""
+    width = min(length // (max_edits + 1), _MAX_WIDTH)
+    return width if width <= 4 else width - width % 2

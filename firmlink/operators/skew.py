@@ -80,7 +80,7 @@ def _salted(rows: DataFrame, keys: list[str], grids: DataFrame, own: str, other:
     """Salt by the row's content, so that a retried task sends it to the same cell again."""
     own_slices = F.coalesce(f"_{own}_slices", F.lit(1))
     other_slices = F.coalesce(f"_{other}_slices", F.lit(1))
-    salt = F.when(own_slices > 1, F.pmod(F.xxhash64(*rows.columns), own_slices)).otherwise(0)
+    salt = F.coalesce(F.when(own_slices > 1, F.pmod(F.xxhash64(*rows.columns), own_slices)), F.lit(0))
     marked = rows.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(grids), "_key", "left")
     return marked.select(
         *rows.columns,

@@ -19,8 +19,8 @@ _PLACE = r"\b[A-Z]{2,3} ([0-9]{4})\b"
 def with_spellings(pairs: DataFrame) -> DataFrame:
     """Add the forms of ``entity_name``, ``company_name`` and ``url`` that the evidence compares."""
     cores = {
-        "name_core": unaccented(core_name("entity_name")),
-        "title_core": unaccented(core_name("company_name")),
+        "name_core": core_name(unaccented(F.col("entity_name"))),
+        "title_core": core_name(unaccented(F.col("company_name"))),
         "host_label": host_label(host("url")),
     }
     parts = {
@@ -105,6 +105,6 @@ def _holds(text: Column | str, part: str) -> Column:
 
 
 def _trigram_share(part: str, text: str) -> Column:
-    """The share of the trigrams of ``part`` that ``text`` has too."""
+    """About the share of the trigrams of ``part`` that ``text`` has too; most often it has all."""
     shared = F.size(F.array_intersect(trigrams(part), trigrams(text)))
-    return shared / F.greatest(F.size(trigrams(part)), F.lit(1))
+    return F.when(_holds(text, part), 1.0).otherwise(shared / F.greatest(F.length(part) - 2, F.lit(1)))

@@ -33,6 +33,9 @@ _MIN_RECURRENCE = 1.5
 # This share of the sites, those with the fewest words, is too terse to show what goes together.
 _TERSE_SITES = 0.75
 
+# Clusters whose centres have at least this cosine are about the same trade.
+_SAME_THEME = 0.5
+
 _NAME_WORDS = 3
 _SEED = 7
 
@@ -62,7 +65,7 @@ def telling_words(site_words: DataFrame, site_sizes: DataFrame, descriptions: Da
 def description_themes(raw: DataFrame, themes: int = 20) -> DataFrame:
     """Each distinct normalized ``industry`` with its ``row_count``, ``theme_id`` and ``theme``.
 
-    A theme is named after its leading words. Theme 0 holds what has no telling word.
+    Up to ``themes`` of them are named after their leading words. Theme 0 holds what has no telling word.
     """
     site = F.coalesce(host("url"), F.lit("")).alias("host")
     described = raw.where(has_text("industry")).groupBy(site, normalized("industry").alias("industry"))
@@ -92,9 +95,11 @@ def description_themes(raw: DataFrame, themes: int = 20) -> DataFrame:
     enough_words = sites.agg(F.percentile_approx(F.size("words"), _TERSE_SITES)).first()[0]
     wordy_sites = counter.transform(sites.where(F.size("words") >= enough_words))
     model = KMeans(k=themes, seed=_SEED, distanceMeasure="cosine", initSteps=4).fit(wordy_sites)
-    names = F.lit([_theme_name(centre, vocabulary) for centre in model.clusterCenters()])
+    centres, theme_of_cluster = _distinct_centres(np.array(model.clusterCenters()))
+    names = F.lit([_theme_name(centre, vocabulary) for centre in centres])
+    theme = F.get(F.lit(theme_of_cluster), "prediction")
     themed = model.transform(counter.transform(descriptions.where(is_telling))).withColumns(
-        {"theme_id": F.col("prediction") + 1, "theme": F.get(names, "prediction")}
+        {"theme_id": theme + 1, "theme": F.get(names, theme)}
     )
     return themed.select(*rest.columns).union(rest)
 
@@ -103,6 +108,13 @@ def _words() -> Column:
     return F.array_distinct(letter_words("industry"))
 
 
+def _distinct_centres(centres: np.ndarray) -> tuple[list[np.ndarray], list[int]]:
+    """Merge each unit centre with the first one like it; return the merged ones and where each went."""
+    first_alike = (centres @ centres.T >= _SAME_THEME).argmax(axis=1)
+    kept, places = np.unique(first_alike, return_inverse=True)
+    return [centres[first_alike == first].sum(axis=0) for first in kept], places.tolist()
+
+
 def _theme_name(centre: np.ndarray, vocabulary: list[str]) -> str:
     leading = np.argsort(-centre, kind="stable")[:_NAME_WORDS]
     return ", ".join(vocabulary[place] for place in leading if centre[place] > 0)

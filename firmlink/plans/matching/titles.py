@@ -63,7 +63,7 @@ def mention_pairs(stages: Stages) -> DataFrame:
         .withColumn("span", F.explode(F.lit(spans).cast("array<int>")))
         .where("span <= size(words)")
         .withColumn("word_no", F.explode(F.expr("sequence(1, size(words) - span + 1)")))
-        .selectExpr("web_name", "word_no", "array_join(slice(words, word_no, span), ' ') AS phrase")
+        .selectExpr("web_name", "word_no", "concat_ws(' ', slice(words, word_no, span)) AS phrase")
     )
     mentions = (
         balanced_join(runs, phrases.drop("span"), "phrase")

@@ -11,6 +11,7 @@ from firmlink.functions.text import has_text, normalized
 from firmlink.functions.times import month_of
 from firmlink.functions.urls import host
 from firmlink.plans.models.staging import NAME, valid_register, valid_web
+from firmlink.sinks.scratch import materialize
 from firmlink.sinks.tables import Warehouse
 from firmlink.sources.tables import read_table
 
@@ -78,28 +79,23 @@ def approx_load_cardinality(spark: SparkSession, data_dir: str, destination: str
 def frequent_values(values: DataFrame, share: float) -> DataFrame:
     """The values of a one-column frame that hold ``share`` of its rows, with ``estimated_rows``.
 
-    Values with less than half that share never appear. The sketch tracks enough values for its
-    error to stay below a quarter of the share, and the cut lies in the middle between the two.
+    Values with less than half that share never appear. Each part of the table is sketched and
+    reports enough values for the sums to be off by less than a quarter of the share, and the cut
+    lies in the middle between the two.
     """
     (name,) = values.columns
-    reported, tracked = F.lit(ceil(2 / share)), F.lit(ceil(20 / share))
-    parts = (
+    reported, tracked = F.lit(ceil(10 / share)), F.lit(ceil(30 / share))
+    top = F.call_function("approx_top_k", name, reported, tracked)
+    parts = materialize(
         values.withColumn("merge_group", _merge_group())
         .groupBy("merge_group")
-        .agg(
-            F.count(name).alias("rows"),
-            F.call_function("approx_top_k_accumulate", name, tracked).alias("sketch"),
-        )
-    )
-    whole = parts.agg(
-        F.sum("rows").alias("rows"),
-        F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
+        .agg(F.count(name).alias("rows"), top.alias("top"))
     )
-    top = F.call_function("approx_top_k_estimate", "sketch", reported)
     return (
-        whole.select("rows", F.inline(top).alias(name, "estimated_rows"))
-        .where(F.col("estimated_rows") >= F.col("rows") * (0.75 * share))
-        .drop("rows")
+        parts.select(F.inline("top").alias(name, "estimate"))
+        .groupBy(name)
+        .agg(F.sum("estimate").alias("estimated_rows"))
+        .where(F.col("estimated_rows") >= parts.agg(F.sum("rows")).scalar() * (0.75 * share))
     )
 
 

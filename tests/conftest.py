@@ -71,7 +71,7 @@ def empty_tables(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["medium_tables", "odd_tables"])
+@pytest.fixture(params=["medium_tables", "odd_tables", "empty_tables"])
 def tables(request) -> str:
     return request.getfixturevalue(request.param)
 

@@ -30,6 +30,7 @@ SHAPES = {
     "random": random_candidates(),
     "chain": [(step // 2, (step + 1) // 2, step) for step in range(150)],
     "block of ties": [(a, b, 0) for a, b in product(range(12), range(14))],
+    "few ends with many candidates": [(a, b, 0) for a, b in product(range(7), range(700))],
     "nothing": [],
 }
 
