@@ -18,6 +18,7 @@ _READERS = {
     int: {"type": int},
     float: {"type": float},
     date: {"type": date.fromisoformat},
+    date | None: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
 }
 

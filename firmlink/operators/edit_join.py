@@ -14,7 +14,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.operators.blocking import Blocking, parity_bits
+from firmlink.operators.blocking import Blocking
 from firmlink.operators.sizing import broadcast_limit, size_bound, spread
 from firmlink.session import BLOCK_ROWS
 from firmlink.sinks.scratch import materialize
@@ -73,11 +73,12 @@ def edit_join(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _described(names: DataFrame) -> DataFrame:
-    return spread(names.toDF("name").where("name IS NOT NULL").distinct()).select(
-        "name",
-        F.length("name").alias("length"),
-        parity_bits(F.array_remove(F.split("name", ""), ""), F.ascii).alias("parity"),
-    )
+    """Each distinct name with its length and its ``parity``, in which every character flips a bit."""
+    characters = "array_remove(split(name, ''), '')"
+    parity = f"aggregate({characters}, 0L, (bits, letter) -> bits ^ shiftleft(1L, ascii(letter)))"
+    distinct = spread(names.toDF("name").where("name IS NOT NULL").distinct())
+    # If the parity could be null, the join would compute it a second time just to rule that out.
+    return distinct.selectExpr("name", "length(name) AS length", f"coalesce({parity}, 0L) AS parity")
 
 
 def _pieces(rows: DataFrame, max_edits: int, probing: bool) -> DataFrame:

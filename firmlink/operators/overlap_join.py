@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.functions.text import digest
-from firmlink.operators.blocking import Blocking, Rule, parity_bits
+from firmlink.operators.blocking import Blocking, Rule
 from firmlink.operators.sizing import computed_once, spread
 from firmlink.operators.skew import balanced_join
 from firmlink.session import BLOCK_ROWS
@@ -35,6 +35,9 @@ _COSINE_COST = 10
 
 _FREQUENCY_SLOTS = 2**20
 
+# 256 parity bits still tell sets of a few hundred tokens apart.
+_PARITY_WORDS = tuple(f"parity_{number}" for number in range(4))
+
 
 def jaccard_join(
     left: DataFrame, right: DataFrame, tokenize: Tokenizer, threshold: float
@@ -46,19 +49,17 @@ def jaccard_join(
     """
     names = spread(_both_sides(left, right))
     hashed = names.withColumn("tokens", F.transform(tokenize(F.col("name")), _hash))
-    sets = materialize(
-        hashed.withColumns(
-            {"mass": F.size("tokens"), "parity": parity_bits(F.col("tokens"), F.hash)}
-        )
-    )
-    ordered = _reachable(sets, threshold).withColumn("tokens", _rare_first(sets)("tokens"))
+    sets = materialize(hashed.withColumn("mass", F.size("tokens")))
+    arranged = _reachable(sets, threshold).withColumn("set", _arranger(sets)("tokens"))
+    ordered = arranged.drop("tokens").select("*", "set.*").drop("set")
     rule = partial(
         _next_token, last="least(mass, state.next + int(state.slack))", skipped="place - state.next"
     )
     most_different = F.expr("a.mass + b.mass") * ((1 - threshold) / (1 + threshold) + _MARGIN)
+    least_different = F.expr(" + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _PARITY_WORDS))
     candidates = (
         _meetings(ordered, threshold, rule, BLOCK_ROWS.of(left.sparkSession))
-        .where(F.expr("bit_count(a.parity ^ b.parity)") <= most_different)
+        .where(least_different <= most_different)
         .selectExpr("a.name AS a", "b.name AS b", "a.mass + b.mass AS total")
         .distinct()
     )
@@ -107,8 +108,8 @@ def _hash(token: Column) -> Column:
 
 
 def _both_sides(left: DataFrame, right: DataFrame) -> DataFrame:
-    sides = left.toDF("name").withColumn("side", F.lit(0))
-    sides = sides.union(right.toDF("name").withColumn("side", F.lit(1))).dropna()
+    sides = left.toDF("name").distinct().withColumn("side", F.lit(0))
+    sides = sides.union(right.toDF("name").distinct().withColumn("side", F.lit(1))).dropna()
     return sides.groupBy("name").agg(
         (F.min("side") == 0).alias("is_left"), (F.max("side") == 1).alias("is_right")
     )
@@ -137,26 +138,31 @@ def _weighted(names: DataFrame, tokenize: Tokenizer) -> DataFrame:
     ).withColumn("mass", F.aggregate("masses", F.lit(0.0), lambda total, mass: total + mass))
 
 
-def _rare_first(sets: DataFrame) -> Callable[[str], Column]:
-    """A function that sorts hashed tokens by how often they occur in ``sets``.
+def _arranger(sets: DataFrame) -> Callable[[str], Column]:
+    """A function from hashed tokens to the same ``tokens``, rare first, and their parity bits.
 
     Any common order gives the same pairs, so tokens may share the counters of a fixed-size table.
+    Each token flips one parity bit, so two sets differ in at least as many tokens as bits.
     """
     slot = F.pmod("token", F.lit(_FREQUENCY_SLOTS)).alias("slot")
     counts = sets.select(F.explode("tokens").alias("token")).groupBy(slot).count().toArrow()
     table = np.zeros(_FREQUENCY_SLOTS, np.float32)
     table[counts["slot"].to_numpy()] = counts["count"].to_numpy()
-    frequencies = sets.sparkSession.sparkContext.broadcast(table)
-
-    @F.arrow_udf("array<bigint>")
-    def rare_first(lists: pa.Array) -> pa.Array:
-        sizes = lists.value_lengths().to_numpy()
-        tokens = lists.flatten().to_numpy()
-        frequency = frequencies.value[tokens % len(frequencies.value)]
-        order = np.lexsort((tokens, frequency, np.repeat(np.arange(len(sizes)), sizes)))
-        return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), tokens[order])
-
-    return rare_first
+    # Counts are rounded to about a percent, because NumPy sorts 16-bit numbers in linear time.
+    levels = sets.sparkSession.sparkContext.broadcast((np.log1p(table) * 100).astype(np.int16))
+
+    @F.arrow_udf(", ".join(["tokens array<bigint>", *(f"{word} bigint" for word in _PARITY_WORDS)]))
+    def arrange(lists: pa.Array) -> pa.Array:
+        sizes, tokens = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+        owners = np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))), sizes)
+        order = np.argsort(tokens)
+        order = order[np.lexsort((levels.value[tokens[order] % _FREQUENCY_SLOTS], owners[order]))]
+        parity = np.zeros((len(_PARITY_WORDS), len(sizes)), np.int64)
+        np.bitwise_xor.at(parity, (tokens // 64 % len(parity), owners), np.int64(1) << tokens % 64)
+        ordered = pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), tokens[order])
+        return pa.StructArray.from_arrays([ordered, *parity], ["tokens", *_PARITY_WORDS])
+
+    return arrange
 
 
 def _reachable(sets: DataFrame, share: float) -> DataFrame:

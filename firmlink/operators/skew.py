@@ -16,15 +16,24 @@ MAX_HOT_KEYS = 10_000
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
+# Filtering the left side by the right one's keys pays once it is this many times larger.
+_MUCH_LARGER = 8
+
+# A key filter is a table of 64-bit words. At this many bits per key it lets 6% of strangers pass.
+_WORD_BITS = 64
+_WORD_ROW_BYTES = 16
+_BITS_PER_KEY = 16
+
 
 def balanced_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """The rows of ``left.join(right, on, how)``, without any task getting a whole hot key.
 
-    A side whose size is within Spark's broadcast threshold is broadcast. Otherwise the keys are
-    counted, and each hot key is laid out as a grid of tasks: a row of one side picks a line of
-    the grid and is copied along it, so every pair meets in exactly one cell.
+    A side whose size is within Spark's broadcast threshold is broadcast. Otherwise a much larger
+    left side first sheds most of the rows that the join would drop. The keys are then counted,
+    and each hot key is laid out as a grid of tasks: a row of one side picks a line of the grid
+    and is copied along it, so every pair meets in exactly one cell.
 
     Pass the side that is likely to be smaller as ``right``: it is measured first, and if it
     fits, ``left`` is neither stored nor shuffled.
@@ -33,11 +42,15 @@ def balanced_join(
         raise ValueError(f"Join type must be one of {_JOIN_TYPES}, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
     limit = broadcast_limit(left)
+    if how in ("left_semi", "left_anti"):
+        right = right.select(*keys).distinct()
 
     if size_bound(right) > limit:
         right = reusable(right)
     if size_bound(right) <= limit:
         return left.join(F.broadcast(right), keys, how)
+    if how in ("inner", "left_semi") and size_bound(left) > size_bound(right) * _MUCH_LARGER:
+        left = possible_partners(left, right, keys)
     left = reusable(left)
     if how == "inner" and size_bound(left) <= limit:
         return F.broadcast(left).join(right, keys, how)
@@ -51,6 +64,22 @@ def balanced_join(
     return salted_left.join(salted_right, keys + salts, how).drop(*salts)
 
 
+def possible_partners(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of ``left`` whose key is in ``right``, and few others, found without shuffling them.
+
+    The keys of ``right`` set bits in a filter no larger than the broadcast threshold. With more
+    keys than bits it would pass nearly everything, and is left out.
+    """
+    max_words = broadcast_limit(left) // _WORD_ROW_BYTES
+    if max_words < 1 or (key_count := right.count()) > max_words * _WORD_BITS:
+        return left
+    words = min(key_count * _BITS_PER_KEY // _WORD_BITS + 1, max_words)
+    word, bit = F.pmod(F.xxhash64(*keys), F.lit(words)), F.pmod(F.hash(*keys), F.lit(_WORD_BITS))
+    bits = F.bit_or(F.call_function("shiftleft", F.expr("1L"), bit)).alias("_set")
+    key_filter = F.broadcast(right.groupBy(word.alias("_word")).agg(bits))
+    return left.join(key_filter, (word == F.col("_word")) & (F.getbit("_set", bit) == 1), "left_semi")
+
+
 def _hot_key_grids(
     left: DataFrame, right: DataFrame, keys: list[str], split_right: bool
 ) -> DataFrame | None:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from firmlink.defaults import DIRECTORY_BUSINESSES, MAX_EDITS, RUN_TIME
 from firmlink.operators.components import label_components
+from firmlink.operators.ranking import first_rows_per_group
 from firmlink.operators.sizing import all_reusable, reusable
 from firmlink.operators.skew import balanced_join
-from firmlink.plans.matching.holders import with_holder
-from firmlink.plans.models.dimensions import similar_names
+from firmlink.plans.matching.crowds import count_businesses
+from firmlink.plans.models.dimensions import exact_pairs, similar_names
 from firmlink.plans.models.staging import NAME, Stages
-from firmlink.plans.reports.profiles import holder_hosts
 
 
 def groups_by_shared_sites(stages: Stages, too_many_links: int = DIRECTORY_BUSINESSES) -> DataFrame:
@@ -21,22 +21,25 @@ def groups_by_shared_sites(stages: Stages, too_many_links: int = DIRECTORY_BUSIN
     A host with ``too_many_links`` businesses is a directory, and a business on that many hosts
     has a generic name. Neither says anything about ownership, so their links connect nobody.
     """
-    held = reusable(with_holder(stages.register.select("abn", NAME)))
-    members = held.select("holder", "abn").distinct()
-    matches = reusable(holder_hosts(held, stages.web))
-
-    links = matches.where(F.col("host") != "")
-    hosts = links.groupBy("host").agg(F.sum("businesses").alias("links"))
-    shared_sites = hosts.where(F.col("links").between(2, too_many_links - 1))
-    generic_names = links.groupBy("holder").count().where(F.col("count") >= too_many_links)
-    links = balanced_join(links, shared_sites, "host", "left_semi")
-    links = balanced_join(links, generic_names, "holder", "left_anti")
+    register, titles = all_reusable(
+        stages.register.select("abn", NAME), stages.web.select(NAME, "host").distinct()
+    )
+    titles = reusable(balanced_join(titles, register, NAME, "left_semi"))
+    sites = titles.where(F.col("host") != "")
+    # A name's first hosts are either all that it has, or enough to rule its businesses out.
+    first_sites = first_rows_per_group(sites, [NAME], ["host"], too_many_links, "host_no")
+    links, hosts = all_reusable(
+        exact_pairs(register, first_sites).select("abn", "host").distinct(),
+        count_businesses(register, sites).where(F.col("abn_count").between(2, too_many_links - 1)),
+    )
+    generic = links.groupBy("abn").count().where(F.col("count") >= too_many_links)
+    links = balanced_join(balanced_join(links, hosts, "host", "left_semi"), generic, "abn", "left_anti")
     # Fewer than too_many_links businesses remain per host; a star around one connects them.
-    sites = balanced_join(links, members, "holder").groupBy("host").agg(F.collect_set("abn").alias("abns"))
-    edges = sites.select(F.array_min("abns"), F.explode("abns"))
+    owners = links.groupBy("host").agg(F.collect_list("abn").alias("abns"))
+    edges = owners.select(F.array_min("abns"), F.explode("abns"))
 
-    matched = balanced_join(members, matches.select("holder").distinct(), "holder", "left_semi")
-    return label_components(matched.select("abn"), edges).toDF("abn", "group_id", "group_size")
+    matched = balanced_join(register, titles, NAME, "left_semi").select("abn").distinct()
+    return label_components(matched, edges).toDF("abn", "group_id", "group_size")
 
 
 def spelling_clusters(stages: Stages, max_edits: int = MAX_EDITS) -> DataFrame:

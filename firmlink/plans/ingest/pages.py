@@ -76,10 +76,8 @@ def capped_web_ingest(
     A rerun, also with a larger budget, appends only the pages that the table lacks.
     """
     accepted = first_pages(read_table(spark, data_dir, "wat_records"), budget, domain_text)
-    table = Warehouse(spark, destination)["capped_web"]
-    new = accepted.join(table.read(), list(RECORD_KEY), "left_anti") if table.exists() else accepted
-    table.append(new.withColumn("ingested_at", moment(run_time)), table.next_label("run"))
-    return accepted
+    rows = accepted.withColumn("ingested_at", moment(run_time))
+    return Warehouse(spark, destination)["capped_web"].append_missing(rows, RECORD_KEY).drop("ingested_at")
 
 
 def per_file_capped_ingest(

@@ -98,12 +98,9 @@ def likely_matches_incremental(
     run_time: datetime = RUN_TIME,
     cutoff: datetime = LOAD_CUTOFF,
 ) -> DataFrame:
-    """Append the likely pairs that the loads since ``cutoff`` add to ``likely_matches``, once."""
-    table = Warehouse(spark, destination)["likely_matches"]
-    label = f"since-{cutoff:%Y%m%dT%H%M%S.%f}"
-    if label in table.labels():
-        return table.read_load(label)
-    return table.append(new_likely_pairs(Stages.from_raw(spark, data_dir, run_time), cutoff), label)
+    """The likely pairs that the loads since ``cutoff`` add; ``likely_matches`` gains those it lacks."""
+    pairs = new_likely_pairs(Stages.from_raw(spark, data_dir, run_time), cutoff)
+    return Warehouse(spark, destination)["likely_matches"].append_missing(pairs, PAIR)
 
 
 def presence_snapshot(register: DataFrame, web: DataFrame, before: datetime) -> DataFrame:

@@ -6,38 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlink.defaults import MAX_EDITS, RUN_TIME
+from firmlink.operators.dedup import keep_smallest
 from firmlink.operators.skew import balanced_join
-from firmlink.plans.matching.holders import name_holders, with_holder
+from firmlink.plans.matching.crowds import count_businesses
 from firmlink.plans.models.dimensions import PAGE, similar_names
 from firmlink.plans.models.staging import NAME, Stages
 
 
-def title_candidates(register: DataFrame, name_pairs: DataFrame, max_edits: int) -> DataFrame:
-    """Per matched title: ``best_distance``, an ``abn`` at it, and ``businesses_within``.
-
-    That array counts the distinct businesses at most 0, 1, ... ``max_edits`` edits away.
-    """
-    holders = name_holders(with_holder(register)).withColumnRenamed(NAME, "register_name")
-    reached = (
-        balanced_join(name_pairs, holders.drop("holder"), "register_name")
-        .groupBy(F.col("web_name").alias(NAME), "abn", "businesses")
-        .agg(F.min("name_distance").alias("best_distance"))
-    )
-    within = [
-        F.sum(F.when(F.col("best_distance") <= edits, F.col("businesses")).otherwise(0))
-        for edits in range(max_edits + 1)
-    ]
-    titles = reached.groupBy(NAME).agg(
-        F.min(F.struct("best_distance", "abn")).alias("best"), F.array(*within).alias("businesses_within")
-    )
-    return titles.select(NAME, "best.*", "businesses_within")
-
-
 def best_matches(stages: Stages, max_edits: int = MAX_EDITS) -> DataFrame:
     """Every page as matched, ambiguous or unmatched. Ties are reported, never broken."""
     register, web = stages.select(["abn"], PAGE).stored()
-    titles = title_candidates(register, similar_names(register, web, max_edits), max_edits)
-    count = F.coalesce(F.get("businesses_within", "best_distance"), F.lit(0))
+    name_pairs = similar_names(register, web, max_edits).toDF(NAME, "web_name", "best_distance")
+    candidates = count_businesses(register, name_pairs).withColumnRenamed("web_name", NAME)
+    titles = keep_smallest(candidates, [NAME], ["best_distance", "abn_count", "abn"])
+    count = F.coalesce("abn_count", F.lit(0))
     outcome = F.when(count == 0, "unmatched").when(count == 1, "matched").otherwise("ambiguous")
     return balanced_join(web, titles, NAME, "left").select(
         *PAGE,

@@ -7,14 +7,14 @@ length of even the longest title.
 import re
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlink.defaults import MAX_EDITS, RUN_TIME
 from firmlink.functions.text import digest, words
 from firmlink.operators.dedup import keep_smallest
 from firmlink.operators.edit_join import edit_join
-from firmlink.operators.sizing import computed_once, reusable, spread
+from firmlink.operators.sizing import all_reusable, computed_once, reusable, spread
 from firmlink.operators.skew import balanced_join
 from firmlink.plans.models.dimensions import BUSINESS, PAGE, PAIR, rows_of_name_pairs
 from firmlink.plans.models.staging import NAME, Stages
@@ -45,32 +45,31 @@ def segment_pairs(stages: Stages, max_edits: int = MAX_EDITS) -> DataFrame:
 def mention_pairs(stages: Stages) -> DataFrame:
     """Pairs where the title holds all words of the name in a row, with the first such place.
 
-    A title offers each of its runs of words that is as long as some registered name.
+    Where a title has the opening words of any name, it offers its runs of the lengths that such
+    names have. A common opening ("the trustee") thus costs a few runs, not a pair for each name.
     """
-    register, web = stages.select(BUSINESS, PAGE).stored()
-    phrases = reusable(
-        computed_once(register.select(NAME).distinct(), "words", words(NAME))
-        .select(
-            F.col(NAME).alias("register_name"),
-            F.array_join("words", " ").alias("phrase"),
-            F.size("words").alias("span"),
-        )
-        .where(F.col("span") >= MIN_MENTION_WORDS)
-    )
-    spans = sorted(row.span for row in phrases.select("span").distinct().collect())
-    runs = (
-        computed_once(_titles(web), "words", words(NAME))
-        .withColumn("span", F.explode(F.lit(spans).cast("array<int>")))
-        .where("span <= size(words)")
-        .withColumn("word_no", F.explode(F.expr("sequence(1, size(words) - span + 1)")))
-        .selectExpr("web_name", "word_no", "concat_ws(' ', slice(words, word_no, span)) AS phrase")
+    register, web = stages.select(BUSINESS, PAGE)
+    named = computed_once(register, "words", words(NAME)).where(F.size("words") >= MIN_MENTION_WORDS)
+    phrases = {NAME: F.concat_ws(" ", "words"), "span": F.size("words")}
+    register, web = Stages(named.withColumns(phrases).drop("words"), web).stored()
+    opening = F.substring_index(NAME, " ", MIN_MENTION_WORDS).alias("opening")
+    titles, openings = all_reusable(
+        _titles(web).select("web_name", words(NAME).alias("words")),
+        register.select(opening, "span").distinct(),
     )
+
+    def run(span: int | str) -> Column:
+        return F.concat_ws(" ", F.slice("words", "word_no", span))
+
+    places = titles.withColumn("word_no", F.explode(F.expr("sequence(1, greatest(size(words), 1))")))
+    offered = places.select("web_name", "word_no", run(MIN_MENTION_WORDS).alias("opening"))
+    starts = balanced_join(offered, openings, "opening").drop("opening")
     mentions = (
-        balanced_join(runs, phrases.drop("span"), "phrase")
-        .groupBy("register_name", "web_name")
+        balanced_join(titles, starts, "web_name")
+        .groupBy(run("span").alias("register_name"), "web_name")
         .agg(F.min("word_no").alias("first_word_no"))
     )
-    return _rows(register, web, mentions).select(*PAIR, "first_word_no")
+    return _rows(register.drop("span"), web, mentions).select(*PAIR, "first_word_no")
 
 
 def _titles(web: DataFrame) -> DataFrame:

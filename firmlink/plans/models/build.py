@@ -13,7 +13,6 @@ from firmlink.plans.models.column_tests import declared_tests, run_model_tests
 from firmlink.plans.models.dimensions import company_dimension, likely_dimension, presence_fact
 from firmlink.plans.models.staging import Stages, stage_register, stage_web
 from firmlink.session import together
-from firmlink.sinks.scratch import scratch_scope
 from firmlink.sinks.tables import Warehouse
 from firmlink.sources.landing import Landing
 from firmlink.sources.tables import read_table
@@ -57,10 +56,7 @@ def build_models(
     ]
 
     def build(name: str, model: Callable[[], DataFrame]) -> DataFrame:
-        if warehouse is None:
-            return model()
-        with scratch_scope(spark):
-            return warehouse[name].replace(model())
+        return warehouse.publish(name, model) if warehouse else model()
 
     for layer in layers:
         due = {name: partial(build, name, model) for name, model in layer.items() if name in names}

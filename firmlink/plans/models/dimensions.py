@@ -1,5 +1,6 @@
 """The links between businesses and pages: both dimensions and the presence fact."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,10 +59,12 @@ def likely_pairs(register: DataFrame, web: DataFrame, max_edits: int = MAX_EDITS
     return rows_of_name_pairs(*stages, similar_names(*stages, max_edits))
 
 
-def company_dimension(stages: Stages, run_time: datetime) -> DataFrame:
-    """Businesses with the pages that carry exactly their name."""
-    return exact_pairs(*stages.select(REGISTER_FIELDS, ["url", "industry"])).select(
-        *REGISTER_FIELDS,
+def company_dimension(
+    stages: Stages, run_time: datetime, details: Sequence[str] = REGISTER_FIELDS
+) -> DataFrame:
+    """Businesses, with the register columns ``details``, and the pages that carry exactly their name."""
+    return exact_pairs(*stages.select(details, ["url", "industry"])).select(
+        *details,
         moment(run_time).alias("abr_ingested_at"),
         "url",
         "industry",
@@ -89,8 +92,8 @@ def dim_companies(
     spark: SparkSession, data_dir: str, destination: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Publish the company dimension: businesses with the pages that carry exactly their name."""
-    dimension = company_dimension(Stages.read(spark, data_dir, run_time), run_time)
-    return Warehouse(spark, destination)["dim_companies"].replace(dimension)
+    stages = Stages.read(spark, data_dir, run_time)
+    return Warehouse(spark, destination).publish("dim_companies", lambda: company_dimension(stages, run_time))
 
 
 def dim_companies_likely(
@@ -101,13 +104,17 @@ def dim_companies_likely(
     max_edits: int = MAX_EDITS,
 ) -> DataFrame:
     """Publish the likely-match dimension: businesses with the pages that nearly carry their name."""
-    dimension = likely_dimension(Stages.read(spark, data_dir, run_time), run_time, max_edits)
-    return Warehouse(spark, destination)["dim_companies_likely"].replace(dimension)
+    stages = Stages.read(spark, data_dir, run_time)
+    return Warehouse(spark, destination).publish(
+        "dim_companies_likely", lambda: likely_dimension(stages, run_time, max_edits)
+    )
 
 
 def fact_company_presence(
     spark: SparkSession, data_dir: str, destination: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Publish the presence fact: which business is present at which web address."""
-    dimension = company_dimension(Stages.read(spark, data_dir, run_time), run_time)
-    return Warehouse(spark, destination)["fact_company_presence"].replace(presence_fact(dimension))
+    stages = Stages.read(spark, data_dir, run_time)
+    return Warehouse(spark, destination).publish(
+        "fact_company_presence", lambda: presence_fact(company_dimension(stages, run_time, BUSINESS))
+    )

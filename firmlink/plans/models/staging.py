@@ -140,8 +140,8 @@ def stg_web(
     spark: SparkSession, data_dir: str, destination: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Publish the web stage: one valid, numbered row per address and title."""
-    staged = stage_web(read_table(spark, data_dir, "web_companies"), run_time)
-    return Warehouse(spark, destination)["stg_web"].replace(staged)
+    raw = read_table(spark, data_dir, "web_companies")
+    return Warehouse(spark, destination).publish("stg_web", lambda: stage_web(raw, run_time))
 
 
 def stg_register(
@@ -152,6 +152,7 @@ def stg_register(
     ignore_case: bool = True,
 ) -> DataFrame:
     """Publish the register stage: one valid, numbered row per business number and name."""
-    raw = read_table(spark, data_dir, "register_entities")
-    staged = stage_register(raw, read_table(spark, data_dir, "entity_types"), run_time, ignore_case)
-    return Warehouse(spark, destination)["stg_register"].replace(staged)
+    raw, types = (read_table(spark, data_dir, name) for name in ("register_entities", "entity_types"))
+    return Warehouse(spark, destination).publish(
+        "stg_register", lambda: stage_register(raw, types, run_time, ignore_case)
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from firmlink.defaults import MAX_EDITS, RUN_TIME
 from firmlink.operators.sizing import all_reusable, reusable
 from firmlink.operators.skew import balanced_join
-from firmlink.plans.matching.closest import title_candidates
+from firmlink.plans.matching.crowds import count_businesses
 from firmlink.plans.models.dimensions import closest_distances, rows_of_name_pairs, similar_names
 from firmlink.plans.models.staging import NAME, Stages
 from firmlink.plans.reports.coverage import title_reach
@@ -33,15 +33,17 @@ def gains_per_edit(stages: Stages, max_edits: int = MAX_EDITS) -> DataFrame:
     )
     name_pairs = reusable(similar_names(register, titles, max_edits))
     names = register.groupBy(NAME).agg(F.count("*").alias("businesses"))
+    thresholds = F.explode(F.sequence("name_distance", F.lit(max_edits)))
+    allowed = name_pairs.select("register_name", "web_name", thresholds).toDF(NAME, "web_name", "threshold")
     pairs, matched_rows, matched_titles = together(
         titles.sparkSession,
         lambda: rows_of_name_pairs(names, titles, name_pairs),
         lambda: balanced_join(register, closest_distances(name_pairs, "register_name"), NAME),
-        lambda: title_candidates(register, name_pairs, max_edits).join(titles, NAME),
+        lambda: count_businesses(register, allowed).join(titles.toDF("web_name", "pages"), "web_name"),
     )
     businesses = matched_rows.groupBy("abn").agg(F.min("name_distance").alias("name_distance"))
 
-    distance, within, pages = F.col("name_distance"), F.col("businesses_within"), F.col("pages")
+    distance, threshold, pages = F.col("name_distance"), F.col("threshold"), F.col("pages")
     row_pairs = F.col("businesses") * pages
     parts = [
         per_threshold(pairs, max_edits, pair_count=lambda edits: total_where(distance <= edits, row_pairs)),
@@ -49,8 +51,8 @@ def gains_per_edit(stages: Stages, max_edits: int = MAX_EDITS) -> DataFrame:
         per_threshold(
             matched_titles,
             max_edits,
-            page_count=lambda edits: total_where(within[edits] > 0, pages),
-            ambiguous_pages=lambda edits: total_where(within[edits] > 1, pages),
+            page_count=lambda edits: total_where(threshold == edits, pages),
+            ambiguous_pages=lambda edits: total_where((threshold == edits) & (F.col("abn_count") > 1), pages),
         ),
     ]
     return reduce(lambda summary, part: summary.join(part, "max_distance"), parts)

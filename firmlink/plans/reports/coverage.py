@@ -27,10 +27,10 @@ def absent_businesses(stages: Stages) -> DataFrame:
     """The active rows of the businesses that have no likely match under any of their names."""
     shown = [*BUSINESS, "entity_type", "entity_postcode", "entity_state"]
     register = reusable(stages.register.select(NAME, "entity_status", *shown))
-    found = closest_distances(similar_names(register, stages.web), "register_name")
+    found = similar_names(register, stages.web).withColumnRenamed("register_name", NAME)
     present = balanced_join(register.select("abn", NAME), found, NAME, "left_semi")
     active = register.where(F.col("entity_status") == "ACT").select(*shown)
-    return balanced_join(active, present.select("abn").distinct(), "abn", "left_anti")
+    return balanced_join(active, present, "abn", "left_anti")
 
 
 def unmatched_titles(stages: Stages) -> DataFrame:

@@ -8,45 +8,55 @@ from pyspark.sql import functions as F
 from firmlink.defaults import DIRECTORY_BUSINESSES, RUN_TIME
 from firmlink.operators.sizing import reusable
 from firmlink.operators.skew import balanced_join
-from firmlink.plans.matching.holders import name_holders, with_holder
+from firmlink.plans.matching.crowds import Crowds, count_businesses
 from firmlink.plans.models.dimensions import exact_pairs
 from firmlink.plans.models.staging import NAME, Stages
 from firmlink.plans.reports.coverage import state_code
 
 
-def _most_frequent(column: str) -> Column:
-    """The value with the greatest ``count``; of several, the smallest."""
-    return F.min(F.struct((-F.col("count")).alias("rarity"), column))[column]
-
-
 def company_profiles(stages: Stages) -> DataFrame:
     """Per exactly matched business: its pages and hosts, its main host and its main industry."""
     register, web = stages.select(["abn"], ["url_normalized", "host", "industry"])
-    held = reusable(with_holder(register))
-    pages = reusable(exact_pairs(held.select(NAME, "holder").distinct(), web).drop(NAME))
-
-    hosts = pages.groupBy("holder", "host").agg(F.count_distinct("url_normalized").alias("count"))
-    sites = hosts.groupBy("holder").agg(
-        F.sum("count").alias("page_count"),
-        F.count("*").alias("host_count"),
-        _most_frequent("host").alias("main_host"),
-    )
-    industries = (
-        pages.where(F.col("industry") != "")
-        .groupBy("holder", F.lower("industry").alias("industry"))
-        .count()
-        .groupBy("holder")
-        .agg(_most_frequent("industry").alias("main_industry"))
+    crowds, web = Crowds.split(register), web.withColumn("industry", F.lower("industry"))
+    if crowds.names:
+        web = reusable(web)
+    own, common = reusable(exact_pairs(crowds.others, web).drop(NAME)), crowds.reached(web)
+
+    page = ["crowd", "url_normalized"]
+    own_pages = balanced_join(own.drop("industry").distinct(), common, page, "left_anti")
+    sites = _tally(own_pages, common, crowds.members, "host")
+    is_described = F.col("industry") != ""
+    industries = _tally(own.where(is_described), common.where(is_described), crowds.members, "industry")
+    return sites.toDF("abn", "page_count", "host_count", "main_host").join(
+        industries.select("abn", F.col("main").alias("main_industry")), "abn", "left"
     )
-    profiles = sites.join(industries, "holder", "left")
-    businesses = balanced_join(profiles, held.select("holder", "abn").distinct(), "holder")
-    return businesses.select("abn", "page_count", "host_count", "main_host", "main_industry")
 
 
-def holder_hosts(held: DataFrame, web: DataFrame) -> DataFrame:
-    """Each distinct ``holder`` and ``host`` of the exact matches, with the holder's ``businesses``."""
-    links = exact_pairs(name_holders(held).drop("abn"), web.select(NAME, "host").distinct())
-    return links.select("holder", "host", "businesses").distinct()
+def _tally(own: DataFrame, common: DataFrame, members: DataFrame, column: str) -> DataFrame:
+    """Over each ``abn``'s own rows and its crowd's: the ``rows``, distinct ``values`` and ``main`` one.
+
+    That is the most frequent value, or the smallest of several. It is either the crowd's main
+    value or one to which the business adds rows of its own.
+    """
+
+    def standing(rows: Column) -> Column:
+        return F.struct((-rows).alias("rarity"), column)
+
+    shared, added = F.col("shared"), F.col("count")
+    of_crowds = common.groupBy("crowd", column).agg(F.count("*").alias("shared"))
+    inherited = of_crowds.groupBy("crowd").agg(
+        F.sum(shared).alias("rows"), F.count("*").alias("values"), F.min(standing(shared)).alias("main")
+    )
+    of_own = balanced_join(own.groupBy("abn", "crowd", column).count(), of_crowds, ["crowd", column], "left")
+    parts = of_own.select(
+        "abn",
+        added.alias("rows"),
+        shared.isNull().cast("bigint").alias("values"),
+        standing(added + F.coalesce(shared, F.lit(0))).alias("main"),
+    ).unionByName(balanced_join(members, inherited, "crowd").drop("crowd"))
+    return parts.groupBy("abn").agg(
+        F.sum("rows").alias("rows"), F.sum("values").alias("values"), F.min("main")[column].alias("main")
+    )
 
 
 def host_profiles(stages: Stages, directory_businesses: int = DIRECTORY_BUSINESSES) -> DataFrame:
@@ -60,9 +70,9 @@ def host_profiles(stages: Stages, directory_businesses: int = DIRECTORY_BUSINESS
         .groupBy("host")
         .agg(F.count("*").alias("page_count"), F.count_if("is_matched").alias("matched_pages"))
     )
-    titles = web.groupBy("host").agg(F.count_distinct(NAME).alias("title_count"))
-    links = holder_hosts(with_holder(register), web)
-    businesses = links.groupBy("host").agg(F.sum("businesses").alias("abn_count"))
+    host_titles = web.select(NAME, "host").distinct()
+    titles = host_titles.groupBy("host").agg(F.count("*").alias("title_count"))
+    businesses = count_businesses(register, host_titles)
     hosts = pages.join(titles, "host").join(businesses, "host", "left").fillna({"abn_count": 0})
     is_directory = (F.col("abn_count") >= directory_businesses).alias("is_directory")
     return hosts.select("host", "page_count", "title_count", "matched_pages", "abn_count", is_directory)
@@ -71,16 +81,9 @@ def host_profiles(stages: Stages, directory_businesses: int = DIRECTORY_BUSINESS
 def top_industries(stages: Stages, ranks: int = 10) -> DataFrame:
     """Each state's industries with the most active matched businesses. Ties share a rank."""
     active = stages.register.where(F.col("entity_status") == "ACT")
-    held = with_holder(active.select("abn", NAME, state_code()))
     described = stages.web.where(F.col("industry") != "")
     industries = described.select(NAME, F.lower("industry").alias("industry")).distinct()
-    counts = reusable(
-        exact_pairs(name_holders(held, "entity_state").drop("abn"), industries)
-        .drop(NAME)
-        .distinct()
-        .groupBy("entity_state", "industry")
-        .agg(F.sum("businesses").alias("abn_count"))
-    )
+    counts = reusable(count_businesses(active.select("abn", NAME, state_code()), industries).drop("abn"))
     # Industries are free text and countless, but their distinct counts are few: rank those.
     by_count = Window.partitionBy("entity_state").orderBy(F.desc("abn_count"))
     larger = F.sum("count").over(by_count.rowsBetween(Window.unboundedPreceding, -1))

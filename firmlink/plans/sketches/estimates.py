@@ -1,6 +1,6 @@
 """Distinct counts, overlap and frequent values from Spark's mergeable sketches."""
 
-from datetime import datetime
+from datetime import date, datetime
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from firmlink.defaults import RUN_TIME
 from firmlink.functions.text import has_text, normalized
-from firmlink.functions.times import month_of
+from firmlink.functions.times import moment, month_of
 from firmlink.functions.urls import host
 from firmlink.plans.models.staging import NAME, valid_register, valid_web
 from firmlink.sinks.scratch import materialize
@@ -65,14 +65,22 @@ def monthly_cardinality(summaries: DataFrame) -> DataFrame:
     )
 
 
-def approx_load_cardinality(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+def approx_load_cardinality(
+    spark: SparkSession, data_dir: str, destination: str | None = None, since: date | None = None
+) -> DataFrame:
     """Estimated distinct pages, hosts and titles per load month and to date.
 
-    The summaries are stored as ``monthly_summaries``. Appending those of a later load brings the
-    estimates up to date without reading any earlier row.
+    The summaries are stored as ``monthly_summaries``. Given ``since``, the months before that
+    day's keep their stored summaries, and their rows are not needed.
     """
-    summaries = summarize_months(read_table(spark, data_dir, "web_companies"))
+    raw = read_table(spark, data_dir, "web_companies")
     table = Warehouse(spark, destination)["monthly_summaries"]
+    if since:
+        start = moment(datetime(since.year, since.month, 1))
+        kept = table.read().where(F.col("load_month") < start.cast("date"))
+        summaries = kept.unionByName(summarize_months(raw.where(F.col("ingested_at") >= start)))
+    else:
+        summaries = summarize_months(raw)
     return monthly_cardinality(table.replace(summaries, partition_by=["load_month"]))
 
 

@@ -35,6 +35,9 @@ class Limit:
 # A key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = Limit("spark.firmlink.hotKeyRows", 50_000)
 
+# Reports count the businesses of a name as one crowd if there are more than this.
+CROWD_ROWS = Limit("spark.firmlink.crowdRows", 12)
+
 # A similarity join divides a block that holds more indexed names than this.
 BLOCK_ROWS = Limit("spark.firmlink.blockRows", 1_000)
 

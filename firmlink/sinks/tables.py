@@ -8,7 +8,7 @@ A table takes one writer at a time.
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from firmlink.sinks import files
-from firmlink.sinks.scratch import scratch_path
+from firmlink.sinks.scratch import materialize, scratch_path, scratch_scope
 
 
 class Commit(NamedTuple):
@@ -45,6 +45,15 @@ class Table:
             return self.read_load(label)
         return self._read([self._write(rows, "append", label, partition_by)])
 
+    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add those of ``rows`` whose unique ``key`` the table lacks; return all of ``rows``."""
+        if not self.exists():
+            return self.append(rows, self.next_label("missing"))
+        rows = materialize(rows)
+        missing = rows.join(self.read(), list(key), "left_anti").select(*rows.columns)
+        self.append(missing, self.next_label("missing"))
+        return rows
+
     def labels(self) -> list[str]:
         """The labels of all completed writes, oldest first."""
         return [commit.label for commit in self._commits()]
@@ -123,6 +132,11 @@ class Warehouse:
     def __getitem__(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}")
 
+    def publish(self, name: str, model: Callable[[], DataFrame]) -> DataFrame:
+        """Replace a table by what ``model`` returns, and free the scratch space that this took."""
+        with scratch_scope(self.spark):
+            return self[name].replace(model())
+
     def names(self) -> list[str]:
         """The tables that have a completed write."""
         markers = files.find(self.spark, f"{self.root}/*/commit=*/_SUCCESS")

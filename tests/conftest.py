@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from firmlink.session import BLOCK_ROWS, HOT_KEY_ROWS, TASK_EDGES, build_session
+from firmlink.session import BLOCK_ROWS, CROWD_ROWS, HOT_KEY_ROWS, TASK_EDGES, build_session
 from firmlink.sinks.tables import Table
 from tests import made_up
 
@@ -36,6 +36,7 @@ def cramped(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "Australia/Adelaide")
     session.conf.set(HOT_KEY_ROWS.key, "10")
+    session.conf.set(CROWD_ROWS.key, "3")
     session.conf.set(BLOCK_ROWS.key, "6")
     session.conf.set(TASK_EDGES.key, "60")
     return session

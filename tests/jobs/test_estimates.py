@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from firmlink.defaults import LOAD_CUTOFF
 from firmlink.functions.times import loaded_since
 from firmlink.plans.models.staging import NAME
 from firmlink.plans.sketches.estimates import (
@@ -14,7 +15,7 @@ from firmlink.plans.sketches.estimates import (
     summarize_months,
 )
 from firmlink.sources.tables import read_table
-from tests import by_hand
+from tests import by_hand, made_up
 from tests.comparing import assert_same_rows, stated
 from tests.made_up import MAY
 
@@ -46,6 +47,15 @@ def test_summaries_of_separate_loads_merge(spark, odd_tables):
     assert_same_rows(monthly_cardinality(parts), approx_load_cardinality(spark, odd_tables))
 
 
+def test_a_new_month_needs_no_earlier_rows(spark, odd_tables, tmp_path, destination):
+    timed = [row for row in by_hand.rows_of(odd_tables, "web_companies") if row[-1]]
+    for since in (None, LOAD_CUTOFF.date()):
+        rows = [row for row in timed if (row[-1] >= LOAD_CUTOFF) == bool(since)]
+        load = made_up.write_tables(tmp_path / str(since), web_companies=rows)
+        found = approx_load_cardinality(spark, load, destination, since)
+    assert_same_rows(found, approx_load_cardinality(spark, odd_tables))
+
+
 def test_frequent_titles(spark, tables):
     titles = Counter((row[1] or "").strip(" ").lower() for row in by_hand.rows_of(tables, "web_companies"))
     del titles[""]

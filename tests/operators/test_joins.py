@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from firmlink.operators.incremental import Growth, added_pairs
 from firmlink.operators.sizing import size_bound
-from firmlink.operators.skew import balanced_join
+from firmlink.operators.skew import balanced_join, possible_partners
 from firmlink.operators.time_joins import nearby_join, period_join
 from tests.comparing import assert_same_rows, frame, plan_of
 
@@ -43,6 +43,12 @@ def test_only_a_side_of_known_small_size_is_broadcast(spark):
     assert size_bound(small.select(F.explode(F.sequence(F.lit(0), "id")))) == float("inf")
 
 
+def test_the_key_filter_keeps_all_partners_and_few_strangers(spark):
+    kept = possible_partners(spark.range(100_000), spark.range(0, 100_000, 100), ["id"])
+    assert kept.where("id % 100 = 0").count() == 1_000
+    assert kept.count() < 10_000
+
+
 def test_unknown_join_type_is_refused(spark):
     with pytest.raises(ValueError, match="Join type"):
         balanced_join(spark.range(1), spark.range(1), "id", "full")
