@@ -2,20 +2,22 @@
 
 Cut a name into ``k + 1`` pieces: ``k`` edits leave at least one piece intact, and one can be
 chosen that has moved by no more than the number of pieces before it (Li, Deng, Wang and Feng,
-"Pass-Join", VLDB 2011). Names are therefore blocked by their pieces. What remains of two similar
-names without the piece they share is again within ``k`` edits, so a crowded block is divided
-by cutting those remainders in the same way.
+"Pass-Join", VLDB 2011). So one side offers its pieces as blocks, and the other side probes the
+places to which they could have moved. What remains of two similar names without the piece they
+share is again within ``k`` edits, so a crowded block is divided by cutting those remainders in
+the same way.
 """
 
 import json
 from functools import partial
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.operators.blocking import Blocking
-from firmlink.operators.sizing import broadcast_limit, size_bound, spread
+from firmlink.operators.sizing import broadcast_limit, is_much_larger, size_bound, spread
 from firmlink.session import BLOCK_ROWS
 from firmlink.sinks.scratch import materialize
 
@@ -27,19 +29,34 @@ _MAX_DEPTH = 10
 _MAX_WIDTH = 32
 
 
+class _Place(NamedTuple):
+    """Where a numbered piece lies in a text. A negative offset counts from the end."""
+
+    piece: int
+    width: int
+    offset: int
+
+
 class EditIndex:
-    """The values of a one-column frame, prepared for any number of searches."""
+    """The values of a one-column frame, prepared for any number of searches.
+
+    The side that probes has more than twice the rows of the other. Let the index be ``probing``
+    if it is much smaller than what is searched.
+    """
 
-    def __init__(self, names: DataFrame, max_edits: int):
+    def __init__(self, names: DataFrame, max_edits: int, probing: bool = False):
         if max_edits < 0:
             raise ValueError("The number of edits cannot be negative")
         (self.column,) = names.columns
         self.max_edits = max_edits
+        places = _places_by_length(max_edits, probing)
+        rule = partial(_pieces, places_by_length=places)
+        self._search_rule = partial(_pieces, places_by_length=_places_by_length(max_edits, not probing))
+
         stored = materialize(_described(names))
         indexed = stored.withColumn("state", F.col("name"))
-        rule = partial(_pieces, max_edits=max_edits, probing=False)
         self._blocking = Blocking.fit(indexed, rule, BLOCK_ROWS.of(names.sparkSession), _MAX_DEPTH)
-        most_copies = (max_edits + 1) ** (len(self._blocking.divided) + 1)
+        most_copies = max(map(len, places)) ** (len(self._blocking.divided) + 1)
         is_small = size_bound(stored) * most_copies <= broadcast_limit(stored)
         self._entries = (
             self._blocking.assign(indexed, rule)
@@ -50,15 +67,13 @@ class EditIndex:
     def search(self, names: DataFrame) -> DataFrame:
         """Each distinct pair of an indexed name and one of ``names``, with ``name_distance``."""
         (column,) = names.columns
-        probes = self._blocking.assign(
-            _described(names).withColumn("state", F.col("name")),
-            partial(_pieces, max_edits=self.max_edits, probing=True),
-        )
+        sought = _described(names).withColumn("state", F.col("name"))
         # An edit flips two parity bits, or flips one and changes the length by one.
         changes = "bit_count(parity ^ partner_parity) + abs(length - partner_length)"
         distance = f"if(name = partner, 0, levenshtein(name, partner, {self.max_edits}))"
         return (
-            probes.join(self._entries, "block")
+            self._blocking.assign(sought, self._search_rule)
+            .join(self._entries, "block")
             .where(f"{changes} <= {2 * self.max_edits} AND {distance} >= 0")
             .select("partner", "name")
             .distinct()
@@ -68,31 +83,29 @@ class EditIndex:
 
 
 def edit_join(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame:
-    """Distinct pairs of values of two one-column frames within ``max_edits`` code points."""
-    return EditIndex(left, max_edits).search(right)
+    """Distinct pairs of values of two one-column frames within ``max_edits`` code points.
+
+    Pass the side that is likely to be smaller as ``left``.
+    """
+    return EditIndex(left, max_edits, probing=is_much_larger(right, left)).search(right)
 
 
 def _described(names: DataFrame) -> DataFrame:
     """Each distinct name with its length and its ``parity``, in which every character flips a bit."""
     characters = "array_remove(split(name, ''), '')"
     parity = f"aggregate({characters}, 0L, (bits, letter) -> bits ^ shiftleft(1L, ascii(letter)))"
-    distinct = spread(names.toDF("name").where("name IS NOT NULL").distinct())
+    distinct = spread(names.toDF("name").where("name IS NOT NULL").distinct(), is_shuffled=True)
     # If the parity could be null, the join would compute it a second time just to rule that out.
     return distinct.selectExpr("name", "length(name) AS length", f"coalesce({parity}, 0L) AS parity")
 
 
-def _pieces(rows: DataFrame, max_edits: int, probing: bool) -> DataFrame:
-    """The blocking rule: an indexed text offers its pieces, a probe tries where they could be.
-
-    The places depend on the length alone and are looked up, which keeps the generated code small.
-    """
-    longest = (max_edits + 1) * _MAX_WIDTH + max_edits
-    by_length = [_places(length, max_edits, probing) for length in range(longest + 1)]
-    table = F.from_json(F.lit(json.dumps(by_length)), "array<array<array<int>>>")
-    length = F.length("state")
+def _pieces(rows: DataFrame, places_by_length: list[list[_Place]]) -> DataFrame:
+    """The blocking rule. Looking the places up, not computing them, keeps the generated code small."""
+    table = F.from_json(F.lit(json.dumps(places_by_length)), "array<array<array<int>>>")
+    length, longest = F.length("state"), len(places_by_length) - 1
     places = F.get(table, F.when(length > longest, longest).otherwise(length))
-    piece, width = "get(place, 0)", "get(place, 1)"
-    start = "get(place, 2) + if(get(place, 2) < 0, length(state), 0) + 1"
+    piece, width, offset = (f"get(place, {field})" for field in range(3))
+    start = f"{offset} + if({offset} < 0, length(state), 0) + 1"
     return rows.select("*", F.explode_outer(places).alias("place")).withColumns(
         {
             "key": F.expr(f"xxhash64({piece}, substr(state, {start}, {width}))"),
@@ -101,22 +114,27 @@ def _pieces(rows: DataFrame, max_edits: int, probing: bool) -> DataFrame:
     )
 
 
-def _places(length: int, max_edits: int, probing: bool) -> list[tuple[int, int, int]]:
-    """The number, width and offset of each piece to cut from a text of this length.
+def _places_by_length(max_edits: int, probing: bool) -> list[list[_Place]]:
+    """Where to cut a text of each length. The last entry also holds for all longer texts."""
+    longest = (max_edits + 1) * _MAX_WIDTH + max_edits
+    return [_places(length, max_edits, max_edits if probing else 0) for length in range(longest + 1)]
+
+
+def _places(length: int, max_edits: int, reach: int) -> list[_Place]:
+    """Where a text of this length could hold a piece of a partner up to ``reach`` edits away.
 
-    The last piece is taken from the end, where it cannot move. A text too short to cut has one
-    empty piece, and so meets every text of about its length.
+    The last piece is taken from the end, where it cannot move. A partner too short to cut has
+    one empty piece, and so meets every text of about its length.
     """
-    reach = max_edits if probing else 0
     places = set()
     for partner_length in range(max(length - reach, 0), length + reach + 1):
         width = _piece_width(partner_length, max_edits)
-        places.add((max_edits, width, -width))
+        places.add(_Place(max_edits, width, -width))
         for piece, shift in product(range(max_edits if width else 0), range(-reach, reach + 1)):
             is_affordable = abs(shift) <= piece and abs(length - partner_length - shift) <= max_edits - piece
             offset = piece * width + shift
             if is_affordable and offset + width <= length:
-                places.add((piece, width, offset))
+                places.add(_Place(piece, width, offset))
     return sorted(places)
 
 

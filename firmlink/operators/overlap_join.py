@@ -47,7 +47,7 @@ def jaccard_join(
     That is the number of tokens in both over the number in either. ``tokenize`` must not
     repeat a token.
     """
-    names = spread(_both_sides(left, right))
+    names = spread(_both_sides(left, right), is_shuffled=True)
     hashed = names.withColumn("tokens", F.transform(tokenize(F.col("name")), _hash))
     sets = materialize(hashed.withColumn("mass", F.size("tokens")))
     arranged = _reachable(sets, threshold).withColumn("set", _arranger(sets)("tokens"))

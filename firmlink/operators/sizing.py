@@ -13,7 +13,11 @@ from firmlink.sinks.scratch import materialize
 _READING = {"LogicalRelation", "LocalRelation", "Range", "SubqueryAlias", "Project", "Filter", "Union"}
 _NOT_GROWING = _READING | {"Aggregate", "Deduplicate", "Repartition", "ResolvedHint", "LeftSemi", "LeftAnti"}
 
-_BYTES_PER_CORE = 64 * 2**20
+# With less than this for each core, a scan or the output of a shuffle may leave cores idle.
+_SCAN_BYTES_PER_CORE = 64 * 2**20
+_SHUFFLE_BYTES_PER_CORE = 2**20
+
+_MUCH_LARGER = 8
 
 
 def _has_only(steps: set[str], rows: DataFrame) -> bool:
@@ -34,6 +38,11 @@ def size_bound(rows: DataFrame) -> float:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_much_larger(rows: DataFrame, other: DataFrame) -> bool:
+    """Whether extra work on ``other`` is worth it to save some on ``rows``."""
+    return size_bound(rows) > size_bound(other) * _MUCH_LARGER
+
+
 def broadcast_limit(rows: DataFrame) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -45,15 +54,14 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int | None = None) -> DataFra
     return F.broadcast(rows) if size_bound(rows) <= limit else rows
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, is_shuffled: bool = False) -> DataFrame:
     """Give every core a share of a small input that is about to cost much per row.
 
     A large input has enough splits already and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or size_bound(rows) > cores * _BYTES_PER_CORE:
-        return rows
-    return rows.repartition(cores)
+    enough = cores * (_SHUFFLE_BYTES_PER_CORE if is_shuffled else _SCAN_BYTES_PER_CORE)
+    return rows if rows.isStreaming or size_bound(rows) > enough else rows.repartition(cores)
 
 
 def reusable(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.operators.sizing import broadcast_limit, reusable, size_bound
+from firmlink.operators.sizing import broadcast_limit, is_much_larger, reusable, size_bound
 from firmlink.session import HOT_KEY_ROWS
 
 # Only the heaviest keys are salted, which bounds what is collected and broadcast. Every other
@@ -16,9 +16,6 @@ MAX_HOT_KEYS = 10_000
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
-# Filtering the left side by the right one's keys pays once it is this many times larger.
-_MUCH_LARGER = 8
-
 # A key filter is a table of 64-bit words. At this many bits per key it lets 6% of strangers pass.
 _WORD_BITS = 64
 _WORD_ROW_BYTES = 16
@@ -49,7 +46,7 @@ def balanced_join(
         right = reusable(right)
     if size_bound(right) <= limit:
         return left.join(F.broadcast(right), keys, how)
-    if how in ("inner", "left_semi") and size_bound(left) > size_bound(right) * _MUCH_LARGER:
+    if how in ("inner", "left_semi") and is_much_larger(left, right):
         left = possible_partners(left, right, keys)
     left = reusable(left)
     if how == "inner" and size_bound(left) <= limit:

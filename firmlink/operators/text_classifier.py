@@ -30,11 +30,12 @@ def classify(rows: DataFrame, examples: DataFrame, words: str, label: str, predi
     # A word that all rows have keeps the vocabulary from ever being empty.
     terms = F.array_append(words, "").alias("_terms")
     target = (F.array_position(labels, F.col(label)) - 1).alias("_target")
+    examples = examples.select(terms, target).where("_target >= 0")
     counter = CountVectorizer(
         inputCol="_terms",
         outputCol="_counts",
         vocabSize=MAX_WORDS,
-        minDF=min(MIN_EXAMPLES, sum(sizes.values())),
+        minDF=min(_fewest_examples(examples), sum(sizes.values())),
         binary=True,
     )
     learner = NaiveBayes(
@@ -45,6 +46,13 @@ def classify(rows: DataFrame, examples: DataFrame, words: str, label: str, predi
         probabilityCol="",
         smoothing=0.3,
     )
-    model = Pipeline(stages=[counter, learner]).fit(examples.select(terms, target).where("_target >= 0"))
+    model = Pipeline(stages=[counter, learner]).fit(examples)
     chosen = F.get(labels, F.col("_choice").cast("int")).alias(prediction)
     return model.transform(rows.select("*", terms)).select(*rows.columns, chosen)
+
+
+def _fewest_examples(examples: DataFrame) -> int:
+    """How many examples a word needs for the vocabulary to fit. MLlib would break ties by chance."""
+    counts = examples.select(F.explode(F.array_distinct("_terms")).alias("word")).groupBy("word").count()
+    first_left_out = counts.orderBy(F.desc("count")).offset(MAX_WORDS).first()
+    return max(first_left_out["count"] + 1 if first_left_out else 0, MIN_EXAMPLES)

@@ -20,6 +20,7 @@ from firmlink.plans.learning.evidence import (
 )
 from firmlink.plans.models.dimensions import PAGE, PAIR, likely_pairs
 from firmlink.plans.models.staging import NAME, REGISTER_KEY, Stages
+from firmlink.sinks.scratch import materialize
 from firmlink.sinks.tables import Warehouse
 from firmlink.sources.tables import read_table
 
@@ -79,7 +80,7 @@ def likely_match_scores(
     """
     verdicts = verdicts_before(read_table(spark, data_dir, "match_reviews"), cutoff)
     evidence = pair_evidence() | context_evidence()
-    pairs = pairs_in_context(Stages.read(spark, data_dir, run_time), verdicts)
+    pairs = materialize(pairs_in_context(Stages.read(spark, data_dir, run_time), verdicts))
     weighed = with_spellings(pairs).withColumns(evidence)
     model = LogisticModel.fit(weighed.where("is_match IS NOT NULL"), list(evidence), "is_match")
     model.save(Warehouse(spark, destination)["likely_match_model"])

@@ -73,7 +73,7 @@ def mention_pairs(stages: Stages) -> DataFrame:
 
 
 def _titles(web: DataFrame) -> DataFrame:
-    return spread(web.select(NAME).distinct()).withColumn("web_name", digest(NAME))
+    return spread(web.select(NAME).distinct(), is_shuffled=True).withColumn("web_name", digest(NAME))
 
 
 def _rows(register: DataFrame, web: DataFrame, name_pairs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from math import log, sqrt
 import pytest
 
 from firmlink.functions.text import trigrams, words
-from firmlink.operators.edit_join import edit_join
+from firmlink.operators.edit_join import EditIndex, edit_join
 from firmlink.operators.overlap_join import cosine_join, jaccard_join
 from tests.by_hand import edit_distance
 from tests.comparing import assert_same_rows, frame
@@ -40,6 +40,22 @@ def test_edit_join(any_session, max_edits):
     assert_same_rows(found, [pair for pair in measured if pair[2] <= max_edits])
 
 
+@pytest.mark.parametrize("probing", [False, True])
+def test_either_side_may_probe_at_any_length(any_session, probing):
+    draw = random.Random(4)
+    left = ["".join(draw.choices("abé🌿", k=length)) for length in range(110)]
+    right = {misspelt(name, draw.randrange(4), draw) for name in left * 8}
+    measured = ((a, b, edit_distance(a, b)) for a, b in product(left, right) if abs(len(a) - len(b)) <= 2)
+    indexed, sought = sides(any_session, left, right)
+    found = EditIndex(indexed, 2, probing).search(sought)
+    assert_same_rows(found, [pair for pair in measured if pair[2] <= 2])
+
+
+def test_a_probing_index_divides_its_blocks_without_losing_pairs(cramped):
+    indexed, sought = sides(cramped, *crowded_names(7))
+    assert_same_rows(*(EditIndex(indexed, 2, probing).search(sought) for probing in (True, False)))
+
+
 def test_edits_count_anywhere_in_a_very_long_name(spark):
     name = "".join(random.Random(0).choices("abcdef ", k=5_000))
     close, far = f"x{name[:-1]}", f"{name[:4_000]}xyz{name[4_003:]}"
