@@ -26,6 +26,7 @@ _HELP = {
     "destination": "folder of the stored tables; without it they last only for this run",
     "run_time": "time stamped on the models and after which no registration starts (default: now)",
     "landing": "folder of downloaded files, read instead of the landed files in DATA_DIR",
+    "since": "a day in the first month to summarize anew (default: all months)",
     "database": "JDBC address; FIRMLINK_DB_USER and FIRMLINK_DB_PASSWORD hold the credentials",
 }
 

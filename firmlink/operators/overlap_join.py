@@ -122,9 +122,11 @@ def _weighted(names: DataFrame, tokenize: Tokenizer) -> DataFrame:
     )
     owner = F.when(F.col("place") == 0, F.struct(*names.columns))
     entries = materialize(entries.select("id", "token", owner.alias("owner")))
-    holders = entries.groupBy("token").agg(F.count("*").alias("holders"))
+    # Most tokens are in a single name and need not be looked up.
+    shared = entries.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
     lists = (
-        balanced_join(entries, holders, "token")
+        balanced_join(entries, shared, "token", "left")
+        .fillna({"holders": 1})
         .groupBy("id")
         .agg(
             F.max("owner").alias("owner"),

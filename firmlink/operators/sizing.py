@@ -1,4 +1,8 @@
-"""Decisions that depend on a frame's size and cost: broadcast it, spread it or store it."""
+"""Decisions that depend on a frame's size and cost: broadcast it, spread it or store it.
+
+PySpark has no public call for the size that ``explain("cost")`` prints, so this module, and no
+other, asks the JVM about a frame's plan.
+"""
 
 from functools import partial
 from math import inf

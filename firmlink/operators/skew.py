@@ -38,6 +38,8 @@ def balanced_join(
     if how not in _JOIN_TYPES:
         raise ValueError(f"Join type must be one of {_JOIN_TYPES}, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
+    if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
+        raise TypeError("Keys are hashed, so they must have the same types on both sides")
     limit = broadcast_limit(left)
     if how in ("left_semi", "left_anti"):
         right = right.select(*keys).distinct()

@@ -28,7 +28,9 @@ def with_spellings(pairs: DataFrame) -> DataFrame:
         "title_letters": F.replace("title_core", F.lit(" ")),
         "first_word": F.substring_index("name_core", " ", 1),
     }
-    return pairs.withColumns(cores).withColumns(parts)
+    # Without checks for null, the evidence's generated code stays small enough for the JVM to compile.
+    filled = {name: F.coalesce(core, F.lit("")) for name, core in cores.items()}
+    return pairs.withColumns(filled).withColumns(parts)
 
 
 def pair_evidence() -> dict[str, Column]:

@@ -49,6 +49,19 @@ def test_the_key_filter_keeps_all_partners_and_few_strangers(spark):
     assert kept.count() < 10_000
 
 
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_a_much_larger_side_is_filtered_without_losing_pairs(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "200")
+    left, right = skewed(session, "a", 3_000), skewed(session, "b", 90, offset=20)
+    assert_same_rows(balanced_join(left, right, "key", how), left.join(right, "key", how))
+
+
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="same types"):
+        balanced_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
+
+
 def test_unknown_join_type_is_refused(spark):
     with pytest.raises(ValueError, match="Join type"):
         balanced_join(spark.range(1), spark.range(1), "id", "full")

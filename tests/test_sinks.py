@@ -53,6 +53,12 @@ def test_a_missing_table_and_an_unsafe_label_are_errors(spark, table):
         table.append(spark.range(1), "../elsewhere")
 
 
+def test_sql_reads_stored_tables_by_name(spark, table, destination):
+    table.replace(spark.range(3))
+    Warehouse(spark, destination).create_views()
+    assert_same_rows(spark.sql("SELECT sum(id) FROM numbers"), [(3,)])
+
+
 def test_scratch_lies_in_the_shared_folder_and_a_scope_frees_only_its_own(spark):
     def stored_file() -> Path:
         return Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
