@@ -14,6 +14,10 @@ from firmlink.session import HOT_KEY_ROWS
 # key carries less than this fraction of the work and is left to adaptive skew handling.
 MAX_HOT_KEYS = 10_000
 
+# Cells reach tasks by hash, so only several small ones per task give even loads.
+_CELLS_PER_TASK = 8
+_MAX_CELLS_PER_PARTITION = 32
+
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 # A key filter is a table of 64-bit words. At this many bits per key it lets 6% of strangers pass.
@@ -85,7 +89,7 @@ def _hot_key_grids(
     """The hash of each hot key with the number of slices for each side; None without any."""
     spark = left.sparkSession
     task_rows = HOT_KEY_ROWS.of(spark)
-    max_cells = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    max_cells = _MAX_CELLS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     key = F.xxhash64(*keys).alias("_key")
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
@@ -98,7 +102,7 @@ def _hot_key_grids(
 
     grids = []
     for key_hash, left_rows, right_rows in hot:
-        cells = min(ceil(left_rows * right_rows / task_rows), max_cells)
+        cells = min(ceil(left_rows * right_rows * _CELLS_PER_TASK / task_rows), max_cells)
         lines = min(ceil(sqrt(cells * left_rows / right_rows)), cells) if split_right else cells
         grids.append({"_key": key_hash, "_left_slices": lines, "_right_slices": ceil(cells / lines)})
     return spark.createDataFrame(pa.Table.from_pylist(grids)) if grids else None
