@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from firmlink.sinks.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each text ``node`` of a two-column edge list, its ``component`` and ``component_size``.
+    """Each ``node`` of a two-column edge list, its ``component`` and ``component_size``.
 
     A component is named after its smallest node.
 
@@ -69,9 +69,9 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
 
 def _roots_in_one_task(edges: DataFrame) -> DataFrame:
     def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[str, str] = {}
+        parent: dict[Hashable, Hashable] = {}
 
-        def root(node: str) -> str:
+        def root(node: Hashable) -> Hashable:
             while parent.setdefault(node, node) != node:
                 parent[node] = parent[parent[node]]
                 node = parent[node]
@@ -83,4 +83,4 @@ def _roots_in_one_task(edges: DataFrame) -> DataFrame:
         if parent:
             yield pa.record_batch({"node": list(parent), "root": [root(node) for node in parent]})
 
-    return edges.coalesce(1).mapInArrow(union_find, "node string, root string")
+    return edges.coalesce(1).mapInArrow(union_find, edges.toDF("node", "root").schema)

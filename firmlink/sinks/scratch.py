@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -53,15 +53,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, reader: SparkSession | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Compute ``rows`` once and read them back, in their own session or in ``reader``.
 
     This cuts the lineage like a checkpoint. Being Parquet, the copy also lets each use skip
-    columns and tells the optimizer its true size.
+    columns and tells the optimizer its true size. The columns of ``partition_by`` come last.
     """
     spark = reader or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.options(**_PLAIN_PARQUET).parquet(path)
+    rows.write.options(**_PLAIN_PARQUET).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
