@@ -1,8 +1,9 @@
 """Toxicity by multiple-instance learning: a document is toxic if any of its sentences is.
 
-A sentence offends with probability sigmoid(bias + the weights of its cues), and a document scores
-the noisy-or of its sentences. Training sees document labels only; the sentence scores that
-explain those labels then locate the offence.
+A sentence offends with a probability that rises from 0 along a sigmoid of its cues' summed weights.
+A document scores the noisy-or of its sentences and of a leak, which stands for the offences that no
+cue reveals. So sheer length does not make a document toxic. Training sees document labels only; the
+sentence scores that explain those labels then locate the offence.
 
 Features are hashed words and word beginnings, so that a stem carries over to unseen endings. A cue
 is a feature that is significantly more common in toxic documents. No word list is built in.
@@ -34,7 +35,10 @@ _HARD_BREAKS = [ord(mark) for mark in "\n。！？"]
 _MIN_EVIDENCE = 10.83
 _MIN_LIFT = 3
 
-_START_BIAS = -6.0
+# A sentence whose weights add up to this offends with probability one half.
+_HALFWAY_WEIGHT = 6.0
+
+_START_LEAK = 0.05
 _L1_PENALTY = 0.5
 _STEPS = 300
 _STEP_SIZE = 0.2
@@ -72,7 +76,7 @@ class Sentences:
 class ToxicityModel:
     cues: np.ndarray
     weights: np.ndarray
-    bias: float
+    leak: float
 
     @cached_property
     def _weight_of_feature(self) -> np.ndarray:
@@ -83,12 +87,14 @@ class ToxicityModel:
     def score(self, texts: pa.Array, threshold: float = THRESHOLD) -> tuple[np.ndarray, pa.ListArray]:
         """Each text's score and offending sentences."""
         found = Sentences(texts)
-        logits = self.bias + np.bincount(found.holders, self._weight_of_feature.take(found.features))
-        hazards = np.logaddexp(0, logits)
-        scores, chances = 1 - np.exp(-np.bincount(found.text, hazards, len(texts))), 1 - np.exp(-hazards)
+        hazards = _hazards(np.bincount(found.holders, self._weight_of_feature.take(found.features)))
+        has_words = np.bincount(found.text, minlength=len(texts)) > 0
+        scores = 1 - np.exp(-self.leak * has_words - np.bincount(found.text, hazards, len(texts)))
+        chances = 1 - np.exp(-hazards)
         worst = np.zeros(len(texts))
         np.maximum.at(worst, found.text, chances)
         offends = (scores >= threshold)[found.text] & (chances >= np.minimum(worst, threshold)[found.text])
+        offends &= chances > 0
         spans = as_structs(start=found.start[offends], end=found.end[offends], score=chances[offends])
         return scores, lists_by_owner(spans, found.text[offends], len(texts))
 
@@ -98,7 +104,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 50_00
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Null ids and labels are ignored. Equal texts
     are one example, which is toxic if any of its labels says so. Without a toxic example that has
-    words, the model scores everything near 0.
+    words, the model scores everything 0.
     """
     known = labels.select("doc_id", "toxic").dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
@@ -138,6 +144,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(score(whole_text()) < threshold)
 
 
+def _hazards(weights: np.ndarray) -> np.ndarray:
+    """-log(1 - p) for sentences of these weights. Under noisy-or, hazards add up."""
+    return np.logaddexp(0, weights - _HALFWAY_WEIGHT) - np.logaddexp(0, -_HALFWAY_WEIGHT)
+
+
 def _is_any(points: np.ndarray, marks: list[int]) -> np.ndarray:
     return np.logical_or.reduce([points == mark for mark in marks])
 
@@ -181,30 +192,28 @@ def _bags(examples: DataFrame, cues: np.ndarray) -> pa.Table:
 
 
 def _fit_noisy_or(bags: pa.Table, cue_count: int) -> tuple[np.ndarray, float]:
-    """Maximise the labels' likelihood by projected Adam, with sparse non-negative weights.
-
-    The sentences without a cue all have the bias as their logit, so a bag needs only their number.
-    """
+    """The sparse non-negative weights and the leak that make the labels likeliest, by projected Adam."""
     is_toxic, hits = bags["marked"].to_numpy(), bags["hits"].combine_chunks()
     if not is_toxic.any():
-        return np.zeros(cue_count), -np.inf
+        return np.zeros(cue_count), 0.0
     sentence, cue = (field.to_numpy() for field in hits.flatten().flatten())
     cued, holder = np.unique(pc.list_parent_indices(hits).to_numpy() << 32 | sentence, return_inverse=True)
-    plain = bags["sentences"].to_numpy() - np.bincount(cued >> 32, minlength=len(bags))
-    bag = np.concatenate([cued >> 32, np.arange(len(bags))])
-    copies = np.concatenate([np.ones(len(cued)), plain])
+    bag = cued >> 32
 
-    parameters = np.append(np.zeros(cue_count), _START_BIAS)
-    mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
+    parameters = np.append(np.zeros(cue_count), np.log(_START_LEAK))
+    weights, mean, square = parameters[:-1], np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        logits = parameters[-1] + np.bincount(holder, parameters[cue], len(bag))
-        hazards = np.logaddexp(0, logits)
-        exposure = np.clip(np.bincount(bag, hazards * copies), 1e-12, 50)
-        pull = np.where(is_toxic, -1 / np.expm1(exposure), 1)[bag] * np.exp(logits - hazards) * copies
-        gradient = np.append(np.bincount(cue, pull[holder], cue_count) + _L1_PENALTY, pull.sum())
+        sums, leak = np.bincount(holder, weights[cue]), np.exp(parameters[-1])
+        exposure = np.minimum(leak + np.bincount(bag, _hazards(sums), len(bags)), 50)
+        by_exposure = np.where(is_toxic, -1 / np.expm1(exposure), 1)
+        by_sum = by_exposure[bag] / (1 + np.exp(_HALFWAY_WEIGHT - sums))
+        # The sigmoid is flat near weight 0, so the penalty sets in only once the weights have risen.
+        penalty = _L1_PENALTY * np.clip(6 * step / _STEPS - 1, 0, 1)
+        gradient = np.append(np.bincount(cue, by_sum[holder], cue_count) + penalty, leak * by_exposure.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)
         parameters -= _STEP_SIZE * min(1, 2 * (1 - step / _STEPS)) * direction
-        np.maximum(parameters[:-1], 0, out=parameters[:-1])
-    return parameters[:-1], float(parameters[-1])
+        np.maximum(weights, 0, out=weights)
+        parameters[-1] = max(parameters[-1], -np.log(10 * len(bags)))
+    return weights, float(np.exp(parameters[-1]))
