@@ -59,11 +59,13 @@ class ContentArchive:
         heads = heads.where("address IS NOT NULL")
         uses = heads.groupBy("address").count()
         popular = materialize(uses.where(F.col("count") > HOT_KEY_ROWS.of(self.spark)).select("address"))
-        joined = balanced_join(heads, popular, "address", "left_anti").join(payloads, "address", "left")
-        if not popular.isEmpty():
+        if popular.isEmpty():
+            joined = heads.join(payloads, "address", "left")
+        else:
             # Their heads would crowd one bucket, so these few payloads go to the heads instead.
-            heads, payloads = (balanced_join(side, popular, "address", "left_semi") for side in (heads, payloads))
-            joined = joined.unionByName(balanced_join(heads, payloads, "address", "left"))
+            joined = balanced_join(heads, popular, "address", "left_anti").join(payloads, "address", "left")
+            sides = (balanced_join(side, popular, "address", "left_semi") for side in (heads, payloads))
+            joined = joined.unionByName(balanced_join(*sides, "address", "left"))
 
         is_intact = address_of("payload") == F.col("address")
         payload = F.when(is_intact, F.col("payload")).otherwise(F.raise_error("A payload is lost or damaged"))
