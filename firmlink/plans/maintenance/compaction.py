@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlink.schemas import WEB_FIELDS
-from firmlink.sinks.tables import Warehouse
+from firmlink.sinks.publishing import Publications
 from firmlink.sources.tables import read_table
 
 
@@ -16,8 +16,8 @@ def compact_web(raw: DataFrame) -> DataFrame:
 
 
 def raw_web_compaction(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Store the distinct raw web rows as ``web_compacted``, in one folder per load day."""
+    """Publish the distinct raw web rows as ``web_compacted``, in one folder per load day."""
     rows = compact_web(read_table(spark, data_dir, "web_companies"))
     # Rebalancing gives a small day one file and splits a large day over several tasks.
     by_day = rows.hint("rebalance", "load_date")
-    return Warehouse(spark, destination)["web_compacted"].replace(by_day, partition_by=["load_date"])
+    return Publications(spark, destination).publish("web_compacted", lambda: by_day, ["load_date"])

@@ -3,6 +3,9 @@
 # The two sources by the names that reports use, with their raw tables.
 RAW_TABLES = {"web": "web_companies", "register": "register_entities"}
 
+# The models that hold a copy of each raw table.
+RAW_MODELS = {"web_companies": "raw_web", "register_entities": "raw_register"}
+
 WEB_FIELDS = ("url", "company_name", "industry")
 
 REGISTER_FIELDS = (
@@ -37,6 +40,9 @@ SOURCE_SCHEMAS = {
     "register_records": (
         "record_id bigint, file_name string, xml_text string, landed_at timestamp_ntz"
     ),
+    "register_documents": (
+        "document_id bigint, block_no bigint, landed_at timestamp_ntz, block_bytes binary"
+    ),
     "match_reviews": (
         "review_id bigint, abn string, entity_name string, url string, company_name string,"
         " is_match boolean, reviewed_at timestamp_ntz"

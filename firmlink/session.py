@@ -44,6 +44,9 @@ BLOCK_ROWS = Limit("spark.firmlink.blockRows", 1_000)
 # The most edges that one task holds in memory to finish a graph computation.
 TASK_EDGES = Limit("spark.firmlink.taskEdges", 500_000)
 
+# The most bytes of files that a stream takes in one batch, unless a single file is larger.
+BATCH_BYTES = Limit("spark.firmlink.batchBytes", 32 * 2**30)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; ``spark-submit`` supplies the master if omitted."""

@@ -1,5 +1,6 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
+import re
 from contextlib import closing
 from uuid import uuid4
 
@@ -23,6 +24,36 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def signature(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file at or below ``path`` is added, removed or replaced."""
+    file_system, location = _locate(spark, path)
+    status, content = file_system.getFileStatus(location), file_system.getContentSummary(location)
+    return f"{status.getPath()} {status.getModificationTime()} {content.getFileCount()} {content.getLength()}"
+
+
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches just ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a folder an unused name on the same file system, creating the folder above it."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, path)[1], location):
+        raise OSError(f"Could not move {path} to {target}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file, creating its folder. An existing file is an error."""
     file_system, location = _locate(spark, path)
@@ -37,6 +68,29 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+class Versions:
+    """Clears replaced versions of a table out of its readers' way.
+
+    A version that this very object saw written is deleted. Any other is somebody else's to
+    delete, and is kept in the folder ``history``.
+    """
+
+    def __init__(self, spark: SparkSession, history: str):
+        self.spark = spark
+        self.history = history
+        self._own: set[str] = set()
+
+    def note_written(self, folder: str) -> None:
+        self._own.add(qualified(self.spark, folder))
+
+    def retire(self, folder: str) -> None:
+        if qualified(self.spark, folder) in self._own:
+            file_system, location = _locate(self.spark, folder)
+            file_system.delete(location, True)
+        else:
+            move(self.spark, folder, f"{self.history}/{folder.rpartition('/')[2]}")
+
+
 class TemporaryFolder:
     """A new, uniquely named folder in ``parent``. It goes when the application ends at the latest."""
 

@@ -2,8 +2,8 @@
 
 Every write goes to a new folder below the table's, and counts once Spark has left its
 ``_SUCCESS`` marker there. A table's rows are its last replacement plus the later appends.
-Nothing is renamed or deleted, so this is safe on object stores and for running readers.
-A table takes one writer at a time.
+Once a replacement is complete, the writes before it leave the table's folder, so that a plain
+Parquet reader finds the same rows. A table takes one writer at a time.
 """
 
 import json
@@ -32,12 +32,15 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._versions = files.Versions(spark, f"{path}/_replaced")
 
     def replace(
         self, rows: DataFrame, label: str = "all", partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make ``rows``, which may be derived from this table, its whole content; return it."""
-        return self._read([self._write(rows, "replace", label, partition_by)])
+        commit = self._write(rows, "replace", label, partition_by)
+        self.tidy()
+        return self._read([commit])
 
     def append(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` unless a load with this label is already in; return the stored load."""
@@ -45,29 +48,50 @@ class Table:
             return self.read_load(label)
         return self._read([self._write(rows, "append", label, partition_by)])
 
-    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add those of ``rows`` whose unique ``key`` the table lacks; return all of ``rows``."""
-        if not self.exists():
-            return self.append(rows, self.next_label("missing"))
+    def append_missing(self, rows: DataFrame, key: Sequence[str], kind: str) -> DataFrame:
+        """Add those of ``rows`` whose unique ``key`` no load of this kind has; return all of ``rows``."""
+        if not self.has_loads(kind):
+            return self.append(rows, self.next_label(kind))
         rows = materialize(rows)
-        missing = rows.join(self.read(), list(key), "left_anti").select(*rows.columns)
-        self.append(missing, self.next_label("missing"))
+        self.append(self.missing(rows, key, kind), self.next_label(kind))
         return rows
 
+    def missing(self, rows: DataFrame, key: Sequence[str], kind: str) -> DataFrame:
+        """Those of ``rows`` whose unique ``key`` no load of this kind has."""
+        if not self.has_loads(kind):
+            return rows
+        return rows.join(self.read_loads(kind), list(key), "left_anti").select(*rows.columns)
+
+    def tidy(self) -> None:
+        """Take replaced and unfinished writes out of the table's folder."""
+        if len(folders := files.find(self.spark, f"{self.path}/commit=*")) > 1:
+            for folder in set(folders) - {commit.folder for commit in self.current_commits()}:
+                self._versions.retire(folder)
+
     def labels(self) -> list[str]:
         """The labels of all completed writes, oldest first."""
         return [commit.label for commit in self._commits()]
 
-    def next_label(self, prefix: str) -> str:
-        """A label for a load that has no name of its own."""
-        return f"{prefix}-{self._next_number()}"
+    def next_label(self, kind: str) -> str:
+        """A label for a further load of this kind."""
+        return f"{kind}-{self._next_number()}"
+
+    def has_loads(self, kind: str) -> bool:
+        return bool(self._loads(kind))
 
     def exists(self) -> bool:
         return bool(self._commits())
 
-    def read(self) -> DataFrame:
-        """The table's rows as of now; later writes do not affect the returned frame."""
-        return self._read(self.current_commits())
+    def read(self, schema: str | None = None) -> DataFrame:
+        """The table's rows as of now, with the columns of ``schema`` or else of the last write.
+
+        The returned frame does not see later appends, and must not be used after a replacement.
+        """
+        return self._read(self.current_commits(), schema)
+
+    def read_loads(self, kind: str) -> DataFrame:
+        """The rows of the loads whose label is ``kind``, a hyphen and something more."""
+        return self._read(self._loads(kind))
 
     def read_load(self, label: str) -> DataFrame:
         """The rows that were last written under ``label``."""
@@ -83,9 +107,11 @@ class Table:
         return _since_replacement(self._commits())
 
     def unused_folders(self) -> list[str]:
-        """Replaced and unfinished writes, for a retention job to remove while no job runs."""
-        used = {commit.folder for commit in self.current_commits()}
-        return sorted(set(files.find(self.spark, f"{self.path}/commit=*")) - used)
+        """Earlier runs' replaced and unfinished writes, which a retention job may remove at any time."""
+        return sorted(files.find(self.spark, f"{self._versions.history}/*"))
+
+    def _loads(self, kind: str) -> list[Commit]:
+        return [commit for commit in self.current_commits() if commit.label.startswith(f"{kind}-")]
 
     def _commits(self) -> list[Commit]:
         commits = []
@@ -104,17 +130,21 @@ class Table:
         number = self._next_number()
         folder = f"{self.path}/commit={number:06d}~{mode}~{label}~{uuid4().hex[:8]}"
         files.write_text(self.spark, f"{folder}/_schema.json", rows.schema.json())
+        self._versions.note_written(folder)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("append").partitionBy(*partition_by).parquet(folder)
         return Commit(number, mode, label, folder)
 
-    def _read(self, commits: list[Commit]) -> DataFrame:
+    def _read(self, commits: list[Commit], schema: str | None = None) -> DataFrame:
         if not commits:
             raise FileNotFoundError(f"No completed write in {self.path}")
-        stored = files.read_text(self.spark, f"{commits[-1].folder}/_schema.json")
-        schema = StructType.fromJson(json.loads(stored))
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(commit.folder for commit in commits)).select(*schema.names)
+        if schema:
+            columns = StructType.fromDDL(schema)
+        else:
+            stored = files.read_text(self.spark, f"{commits[-1].folder}/_schema.json")
+            columns = StructType.fromJson(json.loads(stored))
+        reader = self.spark.read.schema(columns).option("basePath", self.path)
+        return reader.parquet(*(commit.folder for commit in commits)).select(*columns.names)
 
 
 def _since_replacement(commits: list[Commit]) -> list[Commit]:
@@ -122,6 +152,33 @@ def _since_replacement(commits: list[Commit]) -> list[Commit]:
     return commits[start:]
 
 
+class KeyedTable:
+    """A table with one row per key, to which a batch costs its own size and not the table's.
+
+    ``combine`` reduces rows to one per key and must give the same in any grouping and order.
+    Batches are appended already combined, and folded into the rest once there are enough.
+    """
+
+    def __init__(self, table: Table, combine: Callable[[DataFrame], DataFrame], max_parts: int = 16):
+        self.table = table
+        self.combine = combine
+        self.max_parts = max_parts
+
+    def upsert(self, rows: DataFrame, label: str) -> None:
+        self.table.append(self.combine(rows), label)
+        if len(self.table.current_commits()) > self.max_parts:
+            self.compact()
+
+    def read(self) -> DataFrame:
+        rows = self.table.read()
+        return self.combine(rows) if len(self.table.current_commits()) > 1 else rows
+
+    def compact(self) -> DataFrame:
+        """Store one row per key and return them."""
+        parts = self.table.current_commits()
+        return self.table.replace(self.read(), parts[-1].label) if len(parts) > 1 else self.read()
+
+
 class Warehouse:
     """A folder of tables. Without a ``root`` it lies in scratch space and ends with the session."""
 
@@ -132,10 +189,10 @@ class Warehouse:
     def __getitem__(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}")
 
-    def publish(self, name: str, model: Callable[[], DataFrame]) -> DataFrame:
+    def publish(self, name: str, model: Callable[[], DataFrame], label: str = "all") -> DataFrame:
         """Replace a table by what ``model`` returns, and free the scratch space that this took."""
         with scratch_scope(self.spark):
-            return self[name].replace(model())
+            return self[name].replace(model(), label)
 
     def names(self) -> list[str]:
         """The tables that have a completed write."""

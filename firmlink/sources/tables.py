@@ -1,10 +1,13 @@
 """Source tables, found by their logical names."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlink.operators.sizing import spread
-from firmlink.schemas import SOURCE_SCHEMAS
-from firmlink.sinks.tables import Warehouse
+from firmlink.schemas import RAW_MODELS, SOURCE_SCHEMAS
+from firmlink.sinks import files
+from firmlink.sinks.tables import Table, Warehouse
 from firmlink.sources.register_xml import parse_register_xml
 
 
@@ -13,14 +16,32 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> Table | None:
+    """A source table as ingestion stores it or, in a folder that has only models, as its raw model."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse[name].exists():
+        return warehouse[name]
+    if name in RAW_MODELS and not files.exists(spark, table_path(data_dir, name)):
+        return warehouse[RAW_MODELS[name]] if warehouse[RAW_MODELS[name]].exists() else None
+    return None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a source table: as ingestion stores it in ``data_dir``, or else from plain Parquet."""
-    stored = Warehouse(spark, data_dir)[name]
-    if stored.exists():
-        return stored.read()
+    """Read the declared columns of a source table: stored in ``data_dir``, or else plain Parquet."""
+    if stored := stored_table(spark, data_dir, name):
+        return stored.read(SOURCE_SCHEMAS[name])
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A label that changes whenever the source table does. A raw model has that of its source."""
+    stored = stored_table(spark, data_dir, name)
+    if stored and not stored.path.endswith(f"/{name}"):
+        return stored.labels()[-1]
+    state = stored.current_commits()[-1].folder if stored else files.signature(spark, table_path(data_dir, name))
+    return sha256(state.encode()).hexdigest()[:16]
+
+
 def read_wat_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unpacked archive records, ready to be parsed on all cores."""
     return spread(read_table(spark, data_dir, "wat_records"))

@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from firmlink.sinks.scratch import scratch_scope
 from firmlink.sinks.tables import Table
 
+# The kind of load that a stream's batches are in a table.
+BATCH_LOADS = "batch"
+
 # Without watermarks, state grows with the data, so it belongs on disk and not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,7 +38,7 @@ def start_batches(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            write(batch, f"batch-{batch_id}")
+            write(batch, f"{BATCH_LOADS}-{batch_id}")
 
     writer = rows.writeStream.foreachBatch(write_batch).outputMode(output_mode)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
@@ -54,30 +57,3 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     finally:
         for key in missing:
             spark.conf.unset(key)
-
-
-class KeyedTable:
-    """A table with one row per key, to which a batch costs its own size and not the table's.
-
-    ``combine`` reduces rows to one per key and must give the same in any grouping and order.
-    Batches are appended already combined, and folded into the rest once there are enough.
-    """
-
-    def __init__(self, table: Table, combine: Callable[[DataFrame], DataFrame], max_parts: int = 16):
-        self.table = table
-        self.combine = combine
-        self.max_parts = max_parts
-
-    def upsert(self, rows: DataFrame, label: str) -> None:
-        self.table.append(self.combine(rows), label)
-        if len(self.table.current_commits()) > self.max_parts:
-            self.compact()
-
-    def read(self) -> DataFrame:
-        rows = self.table.read()
-        return self.combine(rows) if len(self.table.current_commits()) > 1 else rows
-
-    def compact(self) -> DataFrame:
-        """Store one row per key and return them."""
-        parts = self.table.current_commits()
-        return self.table.replace(self.read(), parts[-1].label) if len(parts) > 1 else self.read()

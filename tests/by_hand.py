@@ -153,6 +153,20 @@ def sound_records(data_dir: str) -> Iterator[tuple]:
             yield record_id, root, landed_at
 
 
+def whole_documents(data_dir: str) -> dict[int, bytes]:
+    documents = {}
+    for document_id, _, _, content in sorted(set(rows_of(data_dir, "register_documents"))):
+        documents[document_id] = documents.get(document_id, b"") + content
+    return documents
+
+
+def document_records(data_dir: str) -> Iterator[tuple[int, ElementTree.Element | None]]:
+    """Each document's id with each of its records, or None for a malformed one."""
+    for document_id, content in whole_documents(data_dir).items():
+        for text in re.findall(rb"(?s)<ABR[\s>].*?(?:</ABR\s*>|\Z)", content):
+            yield document_id, xml_root(text)
+
+
 def is_valid_business(row: tuple) -> bool:
     number, name, _, status, _, postcode, _, start = (value or "" for value in row[:8])
     try:

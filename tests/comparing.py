@@ -1,14 +1,14 @@
 """Comparing a job's result with what it should be."""
 
-import io
+import re
 from collections import Counter
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from functools import cache
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,9 +25,18 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """What ``explain("formatted")`` prints. Capturing that would not work from several threads."""
+    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def assert_scalable(plan: str) -> None:
+    """No step pairs everything with everything, and no window takes all rows in one partition."""
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert not re.search(r"windowspecdefinition\((?:[^,]* (?:ASC|DESC) NULLS|specifiedwindowframe)", plan)
 
 
 def bag(rows: Iterable[Iterable] | DataFrame | pa.Table) -> Counter:

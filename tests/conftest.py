@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from firmlink.session import BLOCK_ROWS, CROWD_ROWS, HOT_KEY_ROWS, TASK_EDGES, build_session
 from firmlink.sinks.tables import Table
@@ -102,3 +103,16 @@ def run_until(monkeypatch):
             action()
 
     return run
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of everything that the test writes as Parquet, scratch copies included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans

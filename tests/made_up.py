@@ -3,6 +3,7 @@
 import gzip
 import io
 import json
+import os
 import random
 import zipfile
 from collections.abc import Iterable, Mapping
@@ -41,6 +42,25 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def add_file(data_dir: str, name: str, rows: Iterable[tuple]) -> Path:
+    """Add a file to a source table, which becomes a folder if it is an empty single file."""
+    folder = Path(table_path(data_dir, name))
+    if folder.is_file():
+        folder.unlink()
+        folder.mkdir()
+    file = folder / f"{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(source_table(name, rows), file)
+    return file
+
+
+def spoil(file: Path, keep: slice = slice(0)) -> None:
+    """Overwrite a file, but for ``keep``, without changing its size or time: reading it then shows."""
+    before, content = file.stat(), bytearray(b"\xff" * file.stat().st_size)
+    content[keep] = file.read_bytes()[keep]
+    file.write_bytes(content)
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def business(number: int, name: str, loaded_at: datetime | None = MAY, status: str = "ACT") -> tuple:
     return f"{number:011d}", name, "Trust", status, "", "0800", "NT", "20010203", loaded_at
 
@@ -79,14 +99,22 @@ def register_xml(number: int, name: str, status: str = "ACT", others: Iterable[s
     )
 
 
-def zipped(members: Mapping[str, str]) -> bytes:
+def zipped(members: Mapping[str, str], method: int = zipfile.ZIP_DEFLATED) -> bytes:
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(content, "w", method) as archive:
         for name, text in members.items():
             archive.writestr(name, text)
     return content.getvalue()
 
 
+def in_blocks(document_id: int, text: str, size: int) -> list[tuple]:
+    """A document's rows in ``register_documents``, backwards and with every third one repeated."""
+    content = text.encode()
+    starts = range(0, max(len(content), 1), size)
+    rows = [(document_id, number, MAY, content[at : at + size]) for number, at in enumerate(starts, start=1)]
+    return rows[::-1] + rows[::3]
+
+
 def misspelt(text: str, edits: int, draw: random.Random, letters: str = "abeé🌿 ") -> str:
     for _ in range(edits):
         at = draw.randint(0, len(text))
@@ -139,6 +167,17 @@ _BAD_URLS = [
 ]
 _INDUSTRIES = [None, "", "Retail", " retail ", "Mining - Energy", "Pipes in NT 0800", "a & b", "Café"]
 _BAD_DATES = [None, "", "20250701", "20230229", "00000101", "2001-0203", "2001-2-3", "20010203\n"]
+_RECORD = register_xml(1, "Café 公司 🌿 & Co")
+_DOCUMENTS = [
+    f"\ufeff<?xml version='1.0'?>\r\n<T><ABRSource>x</ABRSource>{_RECORD}\r\n<U>{_RECORD * 2}</U></T>",
+    "<T>" + _RECORD.replace("ABR>", "ABR\n>") + _RECORD.replace("<ABN ", "<ABRSource/><ABN ") + "</T>",
+    f"<T>{_RECORD.replace('&amp;', '&')}{_RECORD}{_RECORD.replace('</State>', '')}{_RECORD}</T>",
+    *(f"<T>{_RECORD}{_RECORD[:-cut]}" for cut in (1, 5, 6, 40)),
+    _RECORD,
+    "<T/>",
+    "503 unavailable",
+    "",
+]
 
 
 def odd_rows() -> dict[str, list[tuple]]:
@@ -231,4 +270,7 @@ def odd_rows() -> dict[str, list[tuple]]:
         "match_reviews": [
             (number, *draw.choice(pairs), draw.choice([True, False, None]), time()) for number in range(150)
         ],
+        "register_documents": [
+            row for number, text in enumerate(_DOCUMENTS) for row in in_blocks(number, text, 7 + 31 * number)
+        ],
     }

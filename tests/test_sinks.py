@@ -3,14 +3,20 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from firmlink.sinks.database import Database, embedded_database
+from firmlink.sinks.publishing import Publications
 from firmlink.sinks.scratch import materialize, scratch_scope
 from firmlink.sinks.tables import Warehouse
 from tests.comparing import assert_same_rows
 
 
+def failing_rows(spark):
+    return spark.range(9).selectExpr("if(id < 8, id, raise_error('failure made up for the test')) AS id")
+
+
 @pytest.fixture
 def table(spark, destination):
     return Warehouse(spark, destination)["numbers"]
@@ -25,19 +31,40 @@ def test_a_load_is_appended_once(spark, table):
     assert table.read_before("first").isEmpty()
 
 
-def test_a_replacement_may_read_the_table_and_leaves_readers_alone(spark, table):
-    before = table.replace(spark.range(3))
+def test_a_replacement_may_read_the_table_and_is_all_that_a_plain_reader_finds(spark, table):
+    table.replace(spark.range(3))
     table.replace(table.read().where("id > 0"))
     assert_same_rows(table.read(), zip([1, 2]))
-    assert before.count() == 3
-    assert len(table.unused_folders()) == 1
+    assert_same_rows(pq.read_table(table.path, columns=["id"]), zip([1, 2]))
+    assert table.unused_folders() == []
+
+
+def test_what_an_earlier_run_wrote_is_set_aside_and_not_deleted(spark, table, destination):
+    table.replace(spark.range(3))
+    Warehouse(spark, destination)["numbers"].replace(spark.range(1))
+    assert_same_rows(pq.read_table(table.path, columns=["id"]), [(0,)])
+    (earlier,) = table.unused_folders()
+    assert spark.read.parquet(earlier).count() == 3
+
+
+def test_a_publication_is_replaced_whole_or_not_at_all(spark, destination):
+    published = Publications(spark, destination)
+    published.publish("numbers", lambda: spark.range(9))
+    published.publish("numbers", lambda: spark.range(2))
+    with pytest.raises(Exception, match="failure made up for the test"):
+        published.publish("numbers", lambda: failing_rows(spark))
+    assert_same_rows(pq.read_table(published.path("numbers")), zip(range(2)))
+
+
+def test_an_empty_partitioned_publication_names_its_columns(spark, destination):
+    Publications(spark, destination).publish("days", lambda: spark.range(0).selectExpr("id", "1 AS day"), ["day"])
+    assert spark.read.parquet(f"{destination}/days").columns == ["id", "day"]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.replace(spark.range(3))
-    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('failure made up for the test')) AS id")
     with pytest.raises(Exception, match="failure made up for the test"):
-        table.replace(failing)
+        table.replace(failing_rows(spark))
     assert_same_rows(table.read(), zip(range(3)))
 
 
