@@ -1,6 +1,7 @@
 """Pages described by the JSON payloads of web-archive metadata (WAT) records."""
 
 import re
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,18 +10,21 @@ from firmlink.defaults import DOMAIN_TEXT
 from firmlink.functions.text import stripped
 from firmlink.operators.sizing import computed_once
 
-PAYLOAD_SCHEMA = """struct<Envelope: struct<
+PAYLOAD_FIELDS = """Envelope: struct<
     `WARC-Header-Metadata`: struct<`WARC-Target-URI`: string>,
     `Payload-Metadata`: struct<`HTTP-Response-Metadata`: struct<`HTML-Metadata`: struct<
         Head: struct<Title: string, Metas: array<struct<name: string, content: string>>>
     >>>
->>"""
+>"""
 _URL_PATH = "Envelope.`WARC-Header-Metadata`.`WARC-Target-URI`"
 _HEAD_PATH = "Envelope.`Payload-Metadata`.`HTTP-Response-Metadata`.`HTML-Metadata`.Head"
 
 # The meta tags whose content stands for a page's industry.
 INDUSTRY_TAGS = ("description", "industry")
 
+# A name that no payload can hold, because it is drawn after they have landed.
+_OWN_NAME = f"x{uuid4().hex[:16]}"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -37,20 +41,20 @@ def parse_payloads(records: DataFrame) -> DataFrame:
 
     A record is parsed if it describes a page and its payload is one well-formed JSON object.
     """
-    # Spark ignores whatever follows the first JSON value. Inside a wrapper, that is an error.
-    wrapped = F.concat(F.lit('{"values":['), "payload", F.lit('],"closed":true}'))
-    schema = f"values array<{PAYLOAD_SCHEMA}>, closed boolean, problem string"
+    # Spark ignores whatever follows the first JSON value. So the payload goes into a list with a
+    # marker, and that list must come out as exactly one object and the marker.
+    wrapped = F.concat(F.lit(f'{{"{_OWN_NAME}":['), "payload", F.lit(f',{{"{_OWN_NAME}":true}}]}}'))
+    schema = f"{_OWN_NAME} array<struct<{PAYLOAD_FIELDS}, {_OWN_NAME}: boolean>>, problem string"
     parsed = F.from_json(F.when(is_page_record(), wrapped), schema, _STRICT_JSON)
 
-    is_one_object = F.expr(
-        "_json.closed AND size(_json.values) = 1 AND get(_json.values, 0) IS NOT NULL"
-    )
+    page, marker = (F.get(f"_json.{_OWN_NAME}", place) for place in range(2))
+    is_one_object = page.isNotNull() & marker[_OWN_NAME]
     # A value of an unexpected type is reported like bad syntax, but loses only itself.
     has_sound_syntax = F.col("_json.problem").isNull() | F.try_parse_json(wrapped).isNotNull()
     return (
         computed_once(records, "_json", parsed)
         .withColumn("is_parsed", (is_one_object & has_sound_syntax).eqNullSafe(True))
-        .withColumn("_page", F.expr("if(is_parsed, get(_json.values, 0), NULL)"))
+        .withColumn("_page", F.when(F.col("is_parsed"), page))
         .withColumns(
             {
                 "url": F.col(f"_page.{_URL_PATH}"),

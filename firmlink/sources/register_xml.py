@@ -1,6 +1,7 @@
 """Business records in the register's XML, read with Spark's XML parser and a declared schema."""
 
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +51,18 @@ RECORD_SCHEMA = f"""struct<
     OtherEntity: array<struct<{_NAMES}>>
 >"""
 
-_DECLARATION = r"^\x{FEFF}?(?:<\?xml\s[^>]*>)?"
+# Comments and processing instructions, which may stand in the middle of a value.
+_REMARK = r"(?><!--.*?-->|<\?.*?\?>)"
+_CDATA_OR_REMARK = rf"(?s)(<!\[CDATA\[.*?]]>)|{_REMARK}"
+
+# What may open a document but not an element. The group holds the remarks before the document type.
+_PROLOG = (
+    r"(?s)\A\x{FEFF}?(?:<\?xml\s[^>]*>)?"
+    rf"(?:((?:\s|{_REMARK})*+)<!DOCTYPE\s[^\[>]*+(?:\[.*?]\s*)?>)?"
+)
+
+# An element that no record can close, because its name is drawn after they have landed.
+_WRAPPER = f"x{uuid4().hex[:16]}"
 
 
 def parse_register_xml(records: DataFrame) -> DataFrame:
@@ -58,35 +70,38 @@ def parse_register_xml(records: DataFrame) -> DataFrame:
 
     The values of a record that is not one well-formed element mean nothing.
     """
-    # Spark checks neither the name of the root element nor what follows it. A wrapper shows both.
     text = F.col("xml_text")
-    body = F.when(text.startswith(f"<{RECORD_TAG}"), text).otherwise(
-        F.regexp_replace(text, _DECLARATION, "")
-    )
-    parsed = F.from_xml(
-        F.concat(F.lit("<wrapper>"), body, F.lit("</wrapper>")),
-        f"{RECORD_TAG} array<{RECORD_SCHEMA}>, _VALUE string, stray string, problem string",
-        {"columnNameOfCorruptRecord": "problem", "wildcardColName": "stray"},
-    )
-    found = F.col(f"_xml.{RECORD_TAG}")
+    body = F.when(text.startswith(f"<{RECORD_TAG}"), text).otherwise(F.regexp_replace(text, _PROLOG, "$1"))
     is_alone = F.coalesce("_xml._VALUE", "_xml.stray", "_xml.problem").isNull()
-    return (
-        computed_once(records, "_xml", parsed)
-        .withColumn("is_well_formed", ((F.size(found) == 1) & is_alone).eqNullSafe(True))
-        .withColumns(_columns(F.get(found, 0)))
-        .drop("_xml")
-    )
+    is_well_formed = ((F.size(f"_xml.{RECORD_TAG}") == 1) & is_alone).eqNullSafe(True)
+    checked = computed_once(records, "_xml", _parsed(body)).withColumn("is_well_formed", is_well_formed)
+
+    # Of a value with a remark in it, Spark keeps only the last part. Such rare records are read again.
+    has_remark = F.col("is_well_formed") & (body.contains("<!--") | body.contains("<?"))
+    whole = F.when(has_remark, _parsed(F.regexp_replace(body, _CDATA_OR_REMARK, "$1"))).otherwise(F.col("_xml"))
+    read = computed_once(checked, "_record", F.get(whole[RECORD_TAG], 0))
+    return read.withColumns(_columns(F.col("_record"))).drop("_xml", "_record")
 
 
 def read_register_xml(spark: SparkSession, path: str) -> DataFrame:
-    """The raw register columns of every record in the unzipped ``.xml`` files below ``path``."""
+    """Every record of the ``.xml`` files below ``path``: the raw columns and ``is_well_formed``."""
     records = (
-        spark.read.schema(StructType.fromDDL(RECORD_SCHEMA))
-        .options(pathGlobFilter="*.xml", recursiveFileLookup=True, mode="DROPMALFORMED")
+        spark.read.schema(StructType.fromDDL(RECORD_SCHEMA).add("problem", "string"))
+        .options(pathGlobFilter="*.xml", recursiveFileLookup=True, columnNameOfCorruptRecord="problem")
         .xml(path, rowTag=RECORD_TAG)
     )
     columns = _columns(F.struct("*"))
-    return records.select(*(columns[name].alias(name) for name in REGISTER_FIELDS))
+    fields = (columns[name].alias(name) for name in REGISTER_FIELDS)
+    return records.select(*fields, F.col("problem").isNull().alias("is_well_formed"))
+
+
+def _parsed(body: Column) -> Column:
+    """Spark checks neither the name of the root element nor what follows it. A wrapper shows both."""
+    return F.from_xml(
+        F.concat(F.lit(f"<{_WRAPPER}>"), body, F.lit(f"</{_WRAPPER}>")),
+        f"{RECORD_TAG} array<{RECORD_SCHEMA}>, _VALUE string, stray string, problem string",
+        {"columnNameOfCorruptRecord": "problem", "wildcardColName": "stray"},
+    )
 
 
 def _columns(record: Column) -> dict[str, Column]:
