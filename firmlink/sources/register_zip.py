@@ -8,6 +8,7 @@ import gzip
 import io
 import lzma
 import shutil
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -32,6 +33,10 @@ RECORD = "record"
 _PLACES = [tuple(FIELD_PLACES.get(name, ())) for name in REGISTER_FIELDS]
 _NO_FIELDS = (None,) * len(REGISTER_FIELDS)
 
+# A member's header ends with the lengths of its name and its extra field, which follow it.
+_LOCAL_HEADER = "<26xHH"
+_GZIP_HEADER = b"\x1f\x8b\x08" + bytes(7)
+
 # What damaged, encrypted or unusually compressed ZIP data raises.
 _ZIP_ERRORS = (
     zipfile.BadZipFile,
@@ -79,24 +84,36 @@ def _members(content: bytes) -> Iterator[tuple[int, str | None, bytes | None]]:
     yield 0, ARCHIVE, None
     for position, member in enumerate(archive.infolist(), start=1):
         if member.filename.endswith(".xml"):
-            packed = io.BytesIO()
             try:
-                with archive.open(member) as source, gzip.open(packed, "wb", 1) as target:
-                    shutil.copyfileobj(source, target)
+                packed = _as_gzip(content, archive, member)
             except _ZIP_ERRORS:
                 yield position, MALFORMED_MEMBER, None
             else:
-                yield position, None, packed.getvalue()
+                yield position, None, packed
         elif not member.is_dir():
             yield position, OTHER_MEMBER, None
 
 
+def _as_gzip(content: bytes, archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> bytes:
+    """A deflated member is only framed anew, which leaves all real work to the task that parses it."""
+    with archive.open(member) as source:
+        if member.compress_type == zipfile.ZIP_DEFLATED:
+            names = struct.unpack_from(_LOCAL_HEADER, content, member.header_offset)
+            start = member.header_offset + struct.calcsize(_LOCAL_HEADER) + sum(names)
+            checks = struct.pack("<II", member.CRC, member.file_size % 2**32)
+            return _GZIP_HEADER + content[start : start + member.compress_size] + checks
+        packed = io.BytesIO()
+        with gzip.open(packed, "wb", 1) as target:
+            shutil.copyfileobj(source, target)
+        return packed.getvalue()
+
+
 def _records(packed: bytes) -> Iterator[tuple]:
     """The member and its records. A first pass checks it, so that a malformed one gives none."""
     checker = ElementTree.XMLParser(target=object())
     try:
         ElementTree.parse(gzip.open(io.BytesIO(packed)), checker)
-    except (ElementTree.ParseError, LookupError, ValueError):
+    except (ElementTree.ParseError, LookupError, *_ZIP_ERRORS):
         yield MALFORMED_MEMBER, *_NO_FIELDS
         return
     yield XML_MEMBER, *_NO_FIELDS
