@@ -14,12 +14,16 @@ from firmlink.functions.times import moment
 from firmlink.operators.sizing import broadcast_if_small
 from firmlink.schemas import RAW_TABLES, REGISTER_FIELDS, WEB_FIELDS
 from firmlink.session import together
-from firmlink.sinks.scratch import materialize
+from firmlink.sinks.files import qualified
+from firmlink.sinks.ledgers import pending_loads
+from firmlink.sinks.scratch import materialize, scratch_path, scratch_scope
 from firmlink.sinks.tables import Table, Warehouse
 from firmlink.sources import register_zip
 from firmlink.sources.crawls import crawl_ids, listed_files, read_path_lists
 from firmlink.sources.landing import Landing
 from firmlink.sources.pages import extract_pages
+from firmlink.sources.parts import only_parts, part_id
+from firmlink.sources.register_documents import land_documents, read_documents
 from firmlink.sources.tables import read_table
 from firmlink.sources.warc import scan_warc_files
 
@@ -28,6 +32,9 @@ log = logging.getLogger(__name__)
 # The label of the rows that a raw table held before its first ingestion.
 EXISTING_ROWS = "existing"
 
+# The kind of load by which unzipped documents enter the raw register table, with their id.
+DOCUMENT_LOADS = "documents"
+
 # Broadcasting file names is worth far more than usual: the other side is the files' contents.
 _MAX_NAME_BYTES = 64 * 2**20
 
@@ -45,7 +52,7 @@ def load_web(
     landed = landing.wat_files.select("wat_path").join(listed, "wat_path", "left_semi")
     table = warehouse["web_companies"]
     counts = Counter(listed_files=listed.count(), written_rows=0)
-    for label, files in _pending_loads(landing.wat_files, landed, warehouse["web_files"], table):
+    for label, files in _pending_files(landing.wat_files, landed, warehouse["web_files"], table):
         pages = extract_pages(scan_warc_files(files.select("wat_path", "file_bytes")), domain_text)
         rows = pages.select(*WEB_FIELDS, moment(run_time).alias("ingested_at"))
         counts["written_rows"] += table.append(rows, label).count()
@@ -65,7 +72,7 @@ def load_register(landing: Landing, warehouse: Warehouse, run_time: datetime) ->
         "records": entry == register_zip.RECORD,
     }
     counts = Counter(dict.fromkeys(measures, 0))
-    for label, files in _pending_loads(archives, archives.select("archive_name"), ledger, table):
+    for label, files in _pending_files(archives, archives.select("archive_name"), ledger, table):
         seen = Observation()
         entries = register_zip.scan_register_archives(files).observe(
             seen, *(F.count_if(condition).alias(name) for name, condition in measures.items())
@@ -77,32 +84,51 @@ def load_register(landing: Landing, warehouse: Warehouse, run_time: datetime) ->
     return counts
 
 
-def adopt_raw_tables(warehouse: Warehouse, data_dir: str) -> None:
-    """Start each raw table that the warehouse lacks as a copy of the one in ``data_dir``."""
+def load_documents(blocks: DataFrame, warehouse: Warehouse, run_time: datetime) -> Counter:
+    """Land the documents that are not loaded yet and append their well-formed records; return counts."""
+    spark, table = warehouse.spark, warehouse["register_entities"]
+    delivered = blocks.select("document_id").distinct()
+    counts = Counter(documents=0, written_rows=0, malformed_records=0)
+    for label, pending in _pending_files(blocks, delivered, warehouse["loaded_documents"], table, DOCUMENT_LOADS):
+        with scratch_scope(spark):
+            folder, seen = scratch_path(spark), Observation()
+            land_documents(pending, folder)
+            records = read_documents(spark, folder).observe(
+                seen,
+                F.count_if("is_well_formed").alias("written_rows"),
+                F.count_if(~F.col("is_well_formed")).alias("malformed_records"),
+            )
+            rows = records.where("is_well_formed").withColumn("ingested_at", moment(run_time))
+            table.append(rows.select("document_id", *REGISTER_FIELDS, "ingested_at"), label)
+        counts.update(seen.get, documents=warehouse["loaded_documents"].read_load(label).count())
+    log.info("Document ingestion: %s", dict(counts))
+    return counts
 
-    def adopt(name: str) -> None:
-        if not warehouse[name].exists():
-            warehouse[name].append(read_table(warehouse.spark, data_dir, name), EXISTING_ROWS)
 
-    together(warehouse.spark, *(partial(adopt, name) for name in RAW_TABLES.values()))
+def adopt_raw_table(warehouse: Warehouse, data_dir: str, name: str) -> None:
+    """Copy the rows of the raw table in ``data_dir`` into the warehouse's, unless they are in."""
+    spark, table = warehouse.spark, warehouse[name]
+    is_own_source = table.exists() and qualified(spark, data_dir) == qualified(spark, warehouse.root)
+    if not is_own_source and EXISTING_ROWS not in table.labels():
+        table.append(read_table(spark, data_dir, name), EXISTING_ROWS)
 
 
-def _pending_loads(
-    files: DataFrame, wanted: DataFrame, ledger: Table, table: Table
-) -> Iterator[tuple[str, DataFrame]]:
-    """The label and the files of each load that ``table`` still lacks.
+def adopt_raw_tables(warehouse: Warehouse, data_dir: str) -> None:
+    """:func:`adopt_raw_table` for both sources."""
+    copies = (partial(adopt_raw_table, warehouse, data_dir, name) for name in RAW_TABLES.values())
+    together(warehouse.spark, *copies)
 
-    A load's file names enter the ledger before its rows enter the table under the same label. A
-    restart therefore finishes exactly that load, even if more files have landed meanwhile.
-    """
-    new = wanted.join(ledger.read(), wanted.columns, "left_anti") if ledger.exists() else wanted
-    if not ledger.exists() or not new.isEmpty():
-        ledger.append(new, ledger.next_label("files"))
-    finished = set(table.labels())
-    for label in ledger.labels():
-        if label not in finished:
-            names = broadcast_if_small(ledger.read_load(label), _MAX_NAME_BYTES)
-            yield label, files.join(names, wanted.columns, "left_semi")
+
+def _pending_files(
+    files: DataFrame, wanted: DataFrame, ledger: Table, table: Table, kind: str = "files"
+) -> Iterator[tuple[str, DataFrame]]:
+    """The label and the landed files of each pending load. Names are read first, contents after."""
+    for label, names in pending_loads(wanted, ledger, table, kind):
+        names, candidates = broadcast_if_small(names, _MAX_NAME_BYTES), files
+        if len(files.inputFiles()) > 1:
+            places = files.select(*names.columns, part_id()).join(names, names.columns, "left_semi")
+            candidates = only_parts(files, places)
+        yield label, candidates.join(names, names.columns, "left_semi")
 
 
 def ingest_web_archives(
@@ -133,6 +159,15 @@ def ingest_register_archives(
     return warehouse["register_entities"].read().select(*REGISTER_FIELDS)
 
 
+def ingest_register_documents(
+    spark: SparkSession, data_dir: str, destination: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Load unzipped XML documents of any size into the raw register table; return their rows."""
+    warehouse = Warehouse(spark, destination)
+    load_documents(read_table(spark, data_dir, "register_documents"), warehouse, run_time)
+    return warehouse["register_entities"].read_loads(DOCUMENT_LOADS).drop("ingested_at")
+
+
 def ingest_all_sources(
     spark: SparkSession,
     data_dir: str,

@@ -13,7 +13,7 @@ from firmlink.operators.ranking import first_rows, first_rows_per_group, with_ro
 from firmlink.operators.sizing import spread
 from firmlink.schemas import WEB_FIELDS
 from firmlink.sinks.scratch import materialize
-from firmlink.sinks.tables import Warehouse
+from firmlink.sinks.tables import Table, Warehouse
 from firmlink.sources.pages import extract_pages, is_page_record, parse_payloads
 from firmlink.sources.tables import read_table, read_wat_records
 from firmlink.sources.warc import scan_warc_files
@@ -21,6 +21,9 @@ from firmlink.sources.warc import scan_warc_files
 # Rows that agree in these are deliveries of the same record.
 RECORD_KEY = ("wat_path", "record_no")
 
+# The kind of load by which pages of unpacked records enter the raw web table, with their key.
+RECORD_LOADS = "records"
+
 # A budget is first sought in this many records per page, then in that many times more.
 _WIDENING = 4
 
@@ -49,6 +52,18 @@ def first_pages(records: DataFrame, budget: int, domain_text: str = DOMAIN_TEXT)
     return first_rows(distinct_pages(spread(records), domain_text), RECORD_KEY, budget)
 
 
+def load_in_runs(records: DataFrame, raw: Table, budget: int, domain_text: str = DOMAIN_TEXT) -> None:
+    """Append all pages that the raw web table lacks, by file and position, ``budget`` at a time."""
+    if budget < 1:
+        raise ValueError("A run must be allowed at least one page")
+    pages = extract_pages(records, domain_text).withColumnRenamed("landed_at", "ingested_at")
+    pages = pages.select(*RECORD_KEY, *WEB_FIELDS, "ingested_at").distinct()
+    pending = with_row_numbers(raw.missing(pages, RECORD_KEY, RECORD_LOADS).orderBy(*RECORD_KEY), "place", 0)
+    runs = materialize(pending.withColumn("run", F.expr(f"place div {budget:d}")), partition_by=["run"])
+    for run in range(ceil(pending.count() / budget)):
+        raw.append(runs.where(F.col("run") == run).select(*pages.columns), raw.next_label(RECORD_LOADS))
+
+
 def wat_record_scan(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Unpack every landed archive file into the table ``archive_records``.
 
@@ -71,13 +86,14 @@ def capped_web_ingest(
     budget: int = 50_000,
     domain_text: str = DOMAIN_TEXT,
 ) -> DataFrame:
-    """Take pages file by file until ``budget`` is used up, and append them to ``capped_web``.
+    """Take pages file by file until ``budget`` is used up, and append them to the raw web table.
 
     A rerun, also with a larger budget, appends only the pages that the table lacks.
     """
     accepted = first_pages(read_table(spark, data_dir, "wat_records"), budget, domain_text)
     rows = accepted.withColumn("ingested_at", moment(run_time))
-    return Warehouse(spark, destination)["capped_web"].append_missing(rows, RECORD_KEY).drop("ingested_at")
+    raw = Warehouse(spark, destination)["web_companies"]
+    return raw.append_missing(rows, RECORD_KEY, RECORD_LOADS).drop("ingested_at")
 
 
 def per_file_capped_ingest(

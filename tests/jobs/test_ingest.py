@@ -10,7 +10,9 @@ from firmlink.plans.ingest.crawls import crawl_progress, wat_download_list
 from firmlink.plans.ingest.loads import (
     ingest_all_sources,
     ingest_register_archives,
+    ingest_register_documents,
     ingest_web_archives,
+    load_documents,
     load_register,
     load_web,
 )
@@ -40,6 +42,20 @@ def test_register_archives(spark, tables):
     assert_same_rows(ingest_register_archives(spark, tables), by_hand.ingested_businesses(tables))
 
 
+def test_documents_are_loaded_once_and_counted(spark, tables, destination, run_until):
+    records = list(by_hand.document_records(tables))
+    expected = [(number, *by_hand.register_fields(root)) for number, root in records if root is not None]
+    run_until("register_entities", lambda: ingest_register_documents(spark, tables, destination))
+    counts = load_documents(read_table(spark, tables, "register_documents"), Warehouse(spark, destination), RUN_TIME)
+    assert counts == Counter(
+        documents=len(by_hand.whole_documents(tables)),
+        written_rows=len(expected),
+        malformed_records=len(records) - len(expected),
+    )
+    ingest_register_archives(spark, tables, destination)
+    assert_same_rows(ingest_register_documents(spark, tables, destination), expected)
+
+
 def test_record_scan(spark, tables):
     expected = [
         (path, number, *record)
@@ -98,7 +114,7 @@ def test_a_growing_budget_appends_each_page_once(spark, odd_tables, destination)
     pages = sorted(bag(stated("wat_page_extract", odd_tables)))
     for budget in (0, 5, 5, 70, 1_000):
         assert_same_rows(capped_web_ingest(spark, odd_tables, destination, budget=budget), pages[:budget])
-        stored = Warehouse(spark, destination)["capped_web"].read()
+        stored = Warehouse(spark, destination)["web_companies"].read()
         assert_same_rows(stored.drop("ingested_at"), pages[:budget])
 
 
@@ -135,6 +151,14 @@ def test_a_stopped_or_repeated_run_loads_each_file_once(spark, odd_tables, desti
         assert report[source] == [len(before), len(new), len(before + new)]
 
 
+def test_starting_rows_are_adopted_also_after_an_earlier_load(spark, odd_tables, destination):
+    loaded = ingest_web_archives(spark, odd_tables, destination).count()
+    before = len(by_hand.rows_of(odd_tables, "web_companies"))
+    for source in (odd_tables, destination):
+        report = ingest_all_sources(spark, source, destination, landing=Landing.from_tables(spark, odd_tables))
+        assert_same_rows(report.where("raw_table = 'web'"), [("web", before, loaded, before + loaded)])
+
+
 def test_a_folder_of_downloads_is_loaded_as_it_grows(spark, tmp_path, empty_tables, destination):
     root = tmp_path / "landing"
     crawl = root / "crawl-data/CC-MAIN-2025-07"
@@ -150,3 +174,6 @@ def test_a_folder_of_downloads_is_loaded_as_it_grows(spark, tmp_path, empty_tabl
         landing = Landing.from_folder(spark, str(root))
         report = ingest_all_sources(spark, empty_tables, destination, landing=landing)
         assert_same_rows(report, [(source, 0, count, count) for source in RAW_TABLES])
+        # A checksum made up for the test, so that Spark would fail if it read a loaded file again.
+        for file in (root / path, root / f"{count}.zip"):
+            file.with_name(f".{file.name}.crc").write_bytes(b"crc\0\0\0\2\0" + bytes(64))

@@ -1,16 +1,19 @@
 """Readers on sound and damaged input. All damage is made up for these tests."""
 
 import gzip
+import zipfile
+import zlib
 
-from firmlink.schemas import REGISTER_FIELDS
+from firmlink.schemas import REGISTER_FIELDS, SOURCE_SCHEMAS
 from firmlink.sources import register_zip
 from firmlink.sources.crawls import listed_files, read_path_lists
 from firmlink.sources.pages import extract_pages
+from firmlink.sources.register_documents import land_documents, read_documents
 from firmlink.sources.register_xml import parse_register_xml, read_register_xml
 from firmlink.sources.warc import scan_warc_files
 from tests import by_hand
 from tests.comparing import assert_same_rows, frame
-from tests.made_up import payload, register_xml, warc_record, zipped
+from tests.made_up import in_blocks, payload, register_xml, warc_record, zipped
 
 URL = "https://a.au.example/"
 
@@ -57,6 +60,7 @@ def test_pages_come_only_from_well_formed_objects(spark):
         payload(URL, None, tags): (URL, "", ""),
     }
     broken = [sound[:-1], f"{sound}}}", f"{sound},{sound}", f"[{sound}]", sound.replace('"', "'"), None]
+    broken += [f'{sound}],"x":[1', f'{sound},null],"x":[1', f"{sound}]}}", f"{sound},", ""]
     texts = [*kept, *broken, payload(URL.upper()), payload(None, ".au")]
     records = frame(spark, [("metadata", text) for text in texts], "warc_type string, payload string")
     assert_same_rows(extract_pages(records).select("url", "company_name", "industry"), kept.values())
@@ -78,6 +82,8 @@ XML_RECORDS = [
     "<ABR><ABN status=' ACT '/><MainEntity/></ABR>",
     SOUND.replace("NAME", "\xa0A &amp; B &#233; <![CDATA[<C>]]> D "),
     SOUND.replace("NAME", "null"),
+    SOUND.replace("NAME", "A <!-- c --> B"),
+    SOUND.replace("NAME", "A<?note <![CDATA[ ?>B <![CDATA[<!-- kept -->]]>"),
     SOUND.replace("<MainEntity>", "<MainEntity><NonIndividualName/>"),
     SOUND.replace("<NonIndividualName>", "<NonIndividualName><NonIndividualNameText/>"),
     SOUND.replace("<AddressDetails>", "<AddressDetails><State>WA</State></AddressDetails><AddressDetails>"),
@@ -89,14 +95,29 @@ DOCUMENT = f"<?xml version='1.0'?><Transfer><Part>{''.join(XML_RECORDS)}</Part><
 
 def test_unpacked_xml_records(spark):
     malformed = [None, "", SOUND[:-1], SOUND * 2, f"{SOUND}x", "<Other/>", SOUND.replace("NAME", "A & B")]
-    parsed = parse_register_xml(frame(spark, zip(XML_RECORDS + malformed), "xml_text string"))
-    assert_same_rows(parsed.where("is_well_formed").select(*REGISTER_FIELDS), XML_ROWS)
+    malformed += [f"{SOUND}</wrapper>junk", f"{SOUND}<!--", SOUND.replace("NAME", "&am<!-- -->p;")]
+    malformed += [SOUND.replace("NAME", "<!-- a -- b -->"), f"{SOUND}<!DOCTYPE ABR>"]
+    prologs = ["<!DOCTYPE ABR>", "<?xml version='1.0'?>\n<!-- c --><!DOCTYPE ABR [<!ELEMENT ABR ANY>]>\n"]
+    texts = [*XML_RECORDS, *(f"{prolog}{SOUND}<!-- c -->" for prolog in prologs), *malformed]
+    parsed = parse_register_xml(frame(spark, zip(texts), "xml_text string"))
+    assert_same_rows(parsed.where("is_well_formed").select(*REGISTER_FIELDS), XML_ROWS + XML_ROWS[:1] * 2)
 
 
 def test_a_folder_of_xml_files(spark, tmp_path):
     for name in ("a.xml", "b.txt"):
-        (tmp_path / name).write_text(DOCUMENT, encoding="utf-8")
-    assert_same_rows(read_register_xml(spark, str(tmp_path)), XML_ROWS)
+        (tmp_path / name).write_text(f"<T>{SOUND}{SOUND.replace('NAME', '&')}</T>", encoding="utf-8")
+    records = read_register_xml(spark, str(tmp_path)).collect()
+    assert [row[:-1] for row in records if row.is_well_formed] == XML_ROWS[:1] and len(records) == 2
+
+
+def test_a_landed_document_keeps_its_bytes_and_is_read_by_many_tasks(spark, tmp_path):
+    session, folder = spark.newSession(), tmp_path / "landed"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "301")
+    land_documents(frame(session, in_blocks(5, DOCUMENT, 11), SOURCE_SCHEMAS["register_documents"]), str(folder))
+    (file,) = folder.glob("document_id=5/part-*")
+    assert file.read_bytes().startswith(DOCUMENT.encode()) and by_hand.xml_root(file.read_bytes()) is not None
+    records = read_documents(session, str(folder)).select(*REGISTER_FIELDS, "is_well_formed")
+    assert_same_rows(records, [(*row, True) for row in XML_ROWS])
 
 
 def test_zip_members_count_only_if_well_formed_throughout(spark):
@@ -104,3 +125,11 @@ def test_zip_members_count_only_if_well_formed_throughout(spark):
     archives = frame(spark, [("a", zipped(members))], "archive_name string, file_bytes binary")
     entries = register_zip.scan_register_archives(archives)
     assert_same_rows(entries.where(entries.entry == register_zip.RECORD).select(*REGISTER_FIELDS), XML_ROWS)
+
+
+def test_zip_members_of_any_method_are_read_and_checked(spark):
+    members, checksum = {"a.xml": DOCUMENT}, zlib.crc32(DOCUMENT.encode()).to_bytes(4, "little")
+    archives = {str(method): zipped(members, method) for method in (zipfile.ZIP_STORED, zipfile.ZIP_BZIP2)}
+    archives["wrong checksum"] = zipped(members).replace(checksum, bytes(4))
+    entries = register_zip.scan_register_archives(frame(spark, archives.items(), "archive_name string, file_bytes binary"))
+    assert_same_rows(entries.where(entries.entry == register_zip.RECORD).select(*REGISTER_FIELDS), XML_ROWS * 2)
