@@ -14,11 +14,13 @@ Which blocks are divided then decides only its speed, never its result.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.operators.skew import balanced_join
+from firmlink.operators.skew import balanced_join, grid_join, hot_key_grids
+from firmlink.session import HOT_KEY_ROWS
 from firmlink.sinks.scratch import materialize
 
 Rule = Callable[[DataFrame], DataFrame]
@@ -32,12 +34,23 @@ _SHOWN_ROWS = 50
 # A further depth costs every name something, so it is added only for a block this overfull.
 _TOLERANCE = 10
 
+# Most candidates are dismissed at once. About this many cost as much as one joined row.
+_CANDIDATES_PER_ROW = 20
+
+
+class Side(NamedTuple):
+    """The entries of one side in their blocks, and those of a sample of its names."""
+
+    entries: DataFrame
+    shown: DataFrame
+
 
 @dataclass(frozen=True)
 class Blocking:
-    """The blocks that are divided at each depth."""
+    """The blocks that are divided at each depth, and the share of names that shows their sizes."""
 
     divided: tuple[Crowded, ...]
+    share: float
 
     @classmethod
     def fit(cls, indexed: DataFrame, rule: Rule, capacity: int, max_depth: int) -> "Blocking":
@@ -56,7 +69,7 @@ class Blocking:
             if max(largest.values(), default=0) <= capacity * _TOLERANCE:
                 break
             shown = _further_division(shown, rule, divided[-1])
-        return cls(tuple(divided))
+        return cls(tuple(divided), share)
 
     def assign(self, rows: DataFrame, rule: Rule) -> DataFrame:
         """Each of ``rows`` once for every ``block`` that ``rule`` puts it in."""
@@ -65,6 +78,19 @@ class Blocking:
             rows = _further_division(rows, rule, crowded)
         return rows.drop("state")
 
+    def side(self, rows: DataFrame, rule: Rule) -> Side:
+        """``rows``, which should be stored, prepared for :meth:`join`."""
+        return Side(self.assign(rows, rule), self.assign(rows.sample(self.share, seed=0), rule))
+
+    def join(self, left: Side, right: Side) -> DataFrame:
+        """The entries that share a block. A block that many pairs meet in is split over tasks.
+
+        Dividing bounds a block on the indexed side only; the other side may still crowd into it.
+        """
+        task_pairs = HOT_KEY_ROWS.of(left.entries.sparkSession) * _CANDIDATES_PER_ROW
+        grids = hot_key_grids(left.shown, right.shown, ["block"], max(task_pairs * self.share**2, 1))
+        return grid_join(left.entries, right.entries, ["block"], grids)
+
 
 def _first_division(rows: DataFrame, rule: Rule) -> DataFrame:
     return rule(rows).where("key IS NOT NULL").selectExpr(*rows.columns, "key AS block")

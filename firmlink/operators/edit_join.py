@@ -16,8 +16,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.operators.blocking import Blocking
-from firmlink.operators.sizing import broadcast_limit, is_much_larger, size_bound, spread
+from firmlink.operators.blocking import Blocking, Side
+from firmlink.operators.sizing import all_reusable, broadcast_limit, is_much_larger, size_bound, spread
+from firmlink.operators.skew import possible_partners
 from firmlink.session import BLOCK_ROWS
 from firmlink.sinks.scratch import materialize
 
@@ -41,39 +42,49 @@ class EditIndex:
     """The values of a one-column frame, prepared for any number of searches.
 
     The side that probes has more than twice the rows of the other. Let the index be ``probing``
-    if it is much smaller than what is searched.
+    if it is much smaller than what is searched. An index that is ``reused`` stores its entries, and
+    each search then moves only those in the blocks that it probes.
     """
 
-    def __init__(self, names: DataFrame, max_edits: int, probing: bool = False):
+    def __init__(self, names: DataFrame, max_edits: int, probing: bool = False, reused: bool = False):
         if max_edits < 0:
             raise ValueError("The number of edits cannot be negative")
         (self.column,) = names.columns
         self.max_edits = max_edits
+        self._is_reused = reused
         places = _places_by_length(max_edits, probing)
         rule = partial(_pieces, places_by_length=places)
         self._search_rule = partial(_pieces, places_by_length=_places_by_length(max_edits, not probing))
 
-        stored = materialize(_described(names))
-        indexed = stored.withColumn("state", F.col("name"))
+        stored = materialize(_described(names).toDF("partner", "partner_length", "partner_parity"))
+        indexed = stored.withColumn("state", F.col("partner"))
         self._blocking = Blocking.fit(indexed, rule, BLOCK_ROWS.of(names.sparkSession), _MAX_DEPTH)
-        most_copies = max(map(len, places)) ** (len(self._blocking.divided) + 1)
-        is_small = size_bound(stored) * most_copies <= broadcast_limit(stored)
-        self._entries = (
-            self._blocking.assign(indexed, rule)
-            .selectExpr("block", "name AS partner", "length AS partner_length", "parity AS partner_parity")
-            .hint("broadcast" if is_small else "merge")
-        )
+        self._side = self._blocking.side(indexed, rule)
+        size = size_bound(stored) * max(map(len, places)) ** (len(self._blocking.divided) + 1)
+        if reused:
+            self._side = Side(*all_reusable(self._side.entries, self._side.shown.select("block")))
+            size = min(size, size_bound(stored) * self._side.entries.count() / max(stored.count(), 1))
+        self._is_small = size <= broadcast_limit(stored)
+
+    def candidates(self, names: DataFrame) -> DataFrame:
+        """Each of ``names`` with every indexed ``partner`` in each block that they share."""
+        sought = _described(names) if self._is_small else materialize(_described(names))
+        sought = sought.withColumn("state", F.col("name"))
+        if self._is_small:
+            return self._blocking.assign(sought, self._search_rule).join(F.broadcast(self._side.entries), "block")
+        probes, side = self._blocking.side(sought, self._search_rule), self._side
+        if self._is_reused:
+            side = side._replace(entries=possible_partners(side.entries, probes.entries, ["block"]))
+        return self._blocking.join(probes, side)
 
     def search(self, names: DataFrame) -> DataFrame:
         """Each distinct pair of an indexed name and one of ``names``, with ``name_distance``."""
         (column,) = names.columns
-        sought = _described(names).withColumn("state", F.col("name"))
         # An edit flips two parity bits, or flips one and changes the length by one.
         changes = "bit_count(parity ^ partner_parity) + abs(length - partner_length)"
         distance = f"if(name = partner, 0, levenshtein(name, partner, {self.max_edits}))"
         return (
-            self._blocking.assign(sought, self._search_rule)
-            .join(self._entries, "block")
+            self.candidates(names)
             .where(f"{changes} <= {2 * self.max_edits} AND {distance} >= 0")
             .select("partner", "name")
             .distinct()

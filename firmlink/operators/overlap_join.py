@@ -6,7 +6,7 @@ Similarity Search", WWW 2007). Names are therefore blocked by the first token th
 crowded block is divided by the next one they share. Both joins are exact.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.functions.text import digest
-from firmlink.operators.blocking import Blocking, Rule
+from firmlink.operators.blocking import Blocking, Rule, Side
 from firmlink.operators.sizing import computed_once, spread
 from firmlink.operators.skew import balanced_join
 from firmlink.session import BLOCK_ROWS
@@ -58,7 +58,7 @@ def jaccard_join(
     most_different = F.expr("a.mass + b.mass") * ((1 - threshold) / (1 + threshold) + _MARGIN)
     least_different = F.expr(" + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _PARITY_WORDS))
     candidates = (
-        _meetings(ordered, threshold, rule, BLOCK_ROWS.of(left.sparkSession))
+        _meetings(ordered, threshold, rule, BLOCK_ROWS.of(left.sparkSession), _PARITY_WORDS)
         .where(least_different <= most_different)
         .selectExpr("a.name AS a", "b.name AS b", "a.mass + b.mass AS total")
         .distinct()
@@ -95,7 +95,7 @@ def cosine_join(
     )
     score = F.expr(f"least({shared} / sqrt(a.mass * b.mass), 1D)")
     return (
-        computed_once(_meetings(ordered, share, rule, capacity), "score", score)
+        computed_once(_meetings(ordered, share, rule, capacity, ["tokens", "masses"]), "score", score)
         .where(F.col("score") >= threshold)
         .select("a.name", "b.name", "score")
         .toDF(*left.columns, *right.columns, "score")
@@ -173,19 +173,21 @@ def _reachable(sets: DataFrame, share: float) -> DataFrame:
     return sets.where((F.col("mass") > 0) & (F.col("mass") * (share - _MARGIN) <= heaviest))
 
 
-def _meetings(sets: DataFrame, share: float, rule: Rule, capacity: int) -> DataFrame:
+def _meetings(sets: DataFrame, share: float, rule: Rule, capacity: int, details: Sequence[str]) -> DataFrame:
     """Left sets ``a`` and right sets ``b`` that may have ``share`` of each one's mass in common."""
+    carried = ("name", "mass", *details)
     slack = F.col("mass") * (1 - share + _MARGIN)
     sets = sets.withColumn("state", F.struct(F.lit(0).alias("next"), slack.alias("slack")))
-    indexed = materialize(sets.where("is_left"))
-    blocking = Blocking.fit(indexed, rule, capacity, _MAX_DEPTH)
-    entries, probes = (blocking.assign(side, rule) for side in (indexed, sets.where("is_right")))
+    sets = materialize(sets)
+    blocking = Blocking.fit(sets.where("is_left"), rule, capacity, _MAX_DEPTH)
+
+    def side(flag: str, name: str) -> Side:
+        entries, shown = blocking.side(sets.where(flag), rule)
+        return Side(entries.select("block", F.struct(*carried).alias(name)), shown)
+
     masses = F.col("a.mass"), F.col("b.mass")
-    return (
-        probes.alias("b")
-        .join(entries.hint("merge").alias("a"), "block")
-        .where(F.least(*masses) >= F.greatest(*masses) * (share - _MARGIN))
-    )
+    pairs = blocking.join(side("is_right", "b"), side("is_left", "a"))
+    return pairs.where(F.least(*masses) >= F.greatest(*masses) * (share - _MARGIN))
 
 
 def _next_token(rows: DataFrame, last: str, skipped: str) -> DataFrame:

@@ -4,6 +4,7 @@ PySpark has no public call for the size that ``explain("cost")`` prints, so this
 other, asks the JVM about a frame's plan.
 """
 
+from collections.abc import Sequence
 from functools import partial
 from math import inf
 
@@ -42,6 +43,13 @@ def size_bound(rows: DataFrame) -> float:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_unique(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether the plan proves that no two rows agree in ``keys``, as after grouping by them."""
+    proven = rows._jdf.queryExecution().optimizedPlan().distinctKeys().toSeq()
+    sets = (proven.apply(position).toSeq() for position in range(proven.size()))
+    return any(all(columns.apply(at).name() in keys for at in range(columns.size())) for columns in sets)
+
+
 def is_much_larger(rows: DataFrame, other: DataFrame) -> bool:
     """Whether extra work on ``other`` is worth it to save some on ``rows``."""
     return size_bound(rows) > size_bound(other) * _MUCH_LARGER

@@ -1,18 +1,26 @@
 """An equi-join that stays balanced when a few keys hold much of either side."""
 
 from collections.abc import Sequence
-from math import ceil, sqrt
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.operators.sizing import broadcast_limit, is_much_larger, reusable, size_bound
+from firmlink.operators.sizing import (
+    broadcast_if_small,
+    broadcast_limit,
+    is_much_larger,
+    is_unique,
+    reusable,
+    size_bound,
+)
 from firmlink.session import HOT_KEY_ROWS
+from firmlink.sinks.scratch import materialize
 
-# Only the heaviest keys are salted, which bounds what is collected and broadcast. Every other
-# key carries less than this fraction of the work and is left to adaptive skew handling.
-MAX_HOT_KEYS = 10_000
+# The table of hot keys is broadcast up to this size, which holds some four million of them.
+_MAX_GRID_BYTES = 64 * 2**20
+
+# If a row can meet more broadcast partners than this, its side is first dealt over all tasks.
+_MAX_FAN_OUT = 100
 
 # Cells reach tasks by hash, so only several small ones per task give even loads.
 _CELLS_PER_TASK = 8
@@ -33,8 +41,7 @@ def balanced_join(
 
     A side whose size is within Spark's broadcast threshold is broadcast. Otherwise a much larger
     left side first sheds most of the rows that the join would drop. The keys are then counted,
-    and each hot key is laid out as a grid of tasks: a row of one side picks a line of the grid
-    and is copied along it, so every pair meets in exactly one cell.
+    and the hot ones are split by :func:`grid_join`.
 
     Pass the side that is likely to be smaller as ``right``: it is measured first, and if it
     fits, ``left`` is neither stored nor shuffled.
@@ -48,23 +55,58 @@ def balanced_join(
     if how in ("left_semi", "left_anti"):
         right = right.select(*keys).distinct()
 
+    may_multiply = how == "inner" and not is_unique(right, keys)
     if size_bound(right) > limit:
         right = reusable(right)
     if size_bound(right) <= limit:
+        if may_multiply:
+            right = reusable(right)
+            left = _ready_for(left, right, keys)
         return left.join(F.broadcast(right), keys, how)
     if how in ("inner", "left_semi") and is_much_larger(left, right):
         left = possible_partners(left, right, keys)
     left = reusable(left)
     if how == "inner" and size_bound(left) <= limit:
-        return F.broadcast(left).join(right, keys, how)
+        return F.broadcast(left).join(_ready_for(right, left, keys), keys, how)
+    grids = hot_key_grids(left, right, keys, HOT_KEY_ROWS.of(left.sparkSession), split_right=how == "inner")
+    return grid_join(left, right, keys, grids, how)
 
-    grids = _hot_key_grids(left, right, keys, split_right=how == "inner")
-    if grids is None:
-        return left.join(right, keys, how)
-    salts = ["_left_salt", "_right_salt"]
-    salted_left = _salted(left, keys, grids, own="left", other="right")
-    salted_right = _salted(right, keys, grids, own="right", other="left")
-    return salted_left.join(salted_right, keys + salts, how).drop(*salts)
+
+def hot_key_grids(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], task_pairs: float, split_right: bool = True
+) -> DataFrame:
+    """A table of every key with more than ``task_pairs`` pairs, and of its slices on either side."""
+    max_cells = _MAX_CELLS_PER_PARTITION * _partitions(left)
+    key = F.xxhash64(*keys).alias("_key")
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    counts = sides.groupBy("_key").agg(
+        F.greatest(F.count_if("is_left"), F.lit(1.0)).alias("left_rows"),
+        F.greatest(F.count_if(~F.col("is_left")), F.lit(1.0)).alias("right_rows"),
+    )
+    pairs, shape = F.col("left_rows") * F.col("right_rows"), F.col("left_rows") / F.col("right_rows")
+    cells = F.ceil(F.least(pairs * _CELLS_PER_TASK / task_pairs, F.lit(max_cells)))
+    lines = F.least(F.ceil(F.sqrt(cells * shape)), cells) if split_right else cells
+    slices = lines.cast("int").alias("_left_slices"), F.ceil(cells / lines).cast("int").alias("_right_slices")
+    return materialize(counts.where(pairs > task_pairs).select("_key", *slices))
+
+
+def grid_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], grids: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """The rows of the plain join, whatever ``grids`` says; it only decides where they are formed.
+
+    Each listed key is laid out as a grid of tasks. A row of one side picks a line of the grid and
+    is copied along it, so every pair meets in exactly one cell.
+    """
+    if grids.isEmpty():
+        return left.join(right.hint("merge"), list(keys), how)
+    grids, salts = broadcast_if_small(grids, _MAX_GRID_BYTES), ["_left_salt", "_right_salt"]
+    # A stated number of tasks keeps Spark from merging cells that are small in bytes but not in pairs.
+    left, right = (
+        _salted(rows, keys, grids, own, other).repartition(_partitions(rows), *keys, *salts)
+        for rows, own, other in ((left, "left", "right"), (right, "right", "left"))
+    )
+    return left.join(right.hint("merge"), [*keys, *salts], how).drop(*salts)
 
 
 def possible_partners(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -83,37 +125,25 @@ def possible_partners(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     return left.join(key_filter, (word == F.col("_word")) & (F.getbit("_set", bit) == 1), "left_semi")
 
 
-def _hot_key_grids(
-    left: DataFrame, right: DataFrame, keys: list[str], split_right: bool
-) -> DataFrame | None:
-    """The hash of each hot key with the number of slices for each side; None without any."""
-    spark = left.sparkSession
-    task_rows = HOT_KEY_ROWS.of(spark)
-    max_cells = _MAX_CELLS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    key = F.xxhash64(*keys).alias("_key")
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    counts = sides.groupBy("_key").agg(
-        F.greatest(F.count_if("is_left"), F.lit(1)).alias("left_rows"),
-        F.greatest(F.count_if(~F.col("is_left")), F.lit(1)).alias("right_rows"),
-    )
-    work = F.col("left_rows").cast("double") * F.col("right_rows")
-    hot = counts.where(work > task_rows).orderBy(work.desc()).limit(MAX_HOT_KEYS).collect()
 
-    grids = []
-    for key_hash, left_rows, right_rows in hot:
-        cells = min(ceil(left_rows * right_rows * _CELLS_PER_TASK / task_rows), max_cells)
-        lines = min(ceil(sqrt(cells * left_rows / right_rows)), cells) if split_right else cells
-        grids.append({"_key": key_hash, "_left_slices": lines, "_right_slices": ceil(cells / lines)})
-    return spark.createDataFrame(pa.Table.from_pylist(grids)) if grids else None
+def _ready_for(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows``, dealt evenly if the broadcast ``partners`` may multiply some of them greatly."""
+    # They are few enough to broadcast, so one task counts them, without a shuffle.
+    crowded = partners.select(*keys).coalesce(1).groupBy(*keys).agg(F.count("*").alias("_partners"))
+    if crowded.where(F.col("_partners") > _MAX_FAN_OUT).isEmpty():
+        return rows
+    return rows.repartition(_partitions(rows))
 
 
-def _salted(rows: DataFrame, keys: list[str], grids: DataFrame, own: str, other: str) -> DataFrame:
+def _salted(rows: DataFrame, keys: Sequence[str], grids: DataFrame, own: str, other: str) -> DataFrame:
     """Salt by the row's content, so that a retried task sends it to the same cell again."""
     own_slices = F.coalesce(f"_{own}_slices", F.lit(1))
     other_slices = F.coalesce(f"_{other}_slices", F.lit(1))
     salt = F.coalesce(F.when(own_slices > 1, F.pmod(F.xxhash64(*rows.columns), own_slices)), F.lit(0))
-    marked = rows.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(grids), "_key", "left")
+    marked = rows.withColumn("_key", F.xxhash64(*keys)).join(grids, "_key", "left")
     return marked.select(
         *rows.columns,
         salt.alias(f"_{own}_salt"),

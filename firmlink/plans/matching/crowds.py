@@ -15,18 +15,16 @@ from firmlink.plans.models.dimensions import exact_pairs
 from firmlink.plans.models.staging import NAME
 from firmlink.session import CROWD_ROWS
 
-# Only the most common names get a crowd. The businesses of the others are paired one by one.
-MAX_CROWDS = 1_000
-
 
 class Crowds(NamedTuple):
-    """The register rows, split by the common ``names``.
+    """The register rows, split by the table of common ``names``; ``exist`` tells if it has any.
 
     ``members`` has each business with such a name once, with the most common one as ``crowd``.
     ``others`` has all remaining rows, with their business's ``crowd`` or null.
     """
 
-    names: list[str]
+    exist: bool
+    names: DataFrame
     members: DataFrame
     others: DataFrame
 
@@ -34,19 +32,18 @@ class Crowds(NamedTuple):
     def split(cls, register: DataFrame) -> "Crowds":
         """Split distinct rows whose columns, apart from the name, identify a business."""
         register, business = reusable(register), register.drop(NAME).columns
-        sizes = register.groupBy(NAME).count().where(F.col("count") > CROWD_ROWS.of(register.sparkSession))
-        names = [name for name, _ in sizes.orderBy(F.desc("count"), NAME).take(MAX_CROWDS)]
-        crowd = F.min_by(NAME, F.array_position(F.lit(names).cast("array<string>"), F.col(NAME)))
-        members = register.where(F.col(NAME).isin(names)).groupBy(*business).agg(crowd.alias("crowd"))
-        if not names:
-            return cls(names, members, register.withColumn("crowd", F.lit(None).cast("string")))
-        members = reusable(members)
+        names = reusable(register.groupBy(NAME).count().where(F.col("count") > CROWD_ROWS.of(register.sparkSession)))
+        if names.isEmpty():
+            others = register.withColumn("crowd", F.lit(None).cast("string"))
+            return cls(False, names.where("false"), others.drop(NAME).where("false"), others)
+        crowd = F.min(F.struct(-F.col("count"), NAME))[NAME].alias("crowd")
+        members = reusable(balanced_join(register, names, NAME).groupBy(*business).agg(crowd))
         marked = balanced_join(register, members, business, "left")
-        return cls(names, members, marked.where(~F.col("crowd").eqNullSafe(F.col(NAME))))
+        return cls(True, names, members, marked.where(~F.col("crowd").eqNullSafe(F.col(NAME))))
 
     def reached(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` that have a common name, with that name as ``crowd``."""
-        return rows.where(F.col(NAME).isin(self.names)).withColumnRenamed(NAME, "crowd")
+        return balanced_join(rows, self.names, NAME, "left_semi").withColumnRenamed(NAME, "crowd")
 
 
 def count_businesses(register: DataFrame, targets: DataFrame) -> DataFrame:
@@ -56,11 +53,11 @@ def count_businesses(register: DataFrame, targets: DataFrame) -> DataFrame:
     smallest ``abn``.
     """
     groups, crowds = register.drop(NAME, "abn").columns, Crowds.split(register)
-    if crowds.names:
+    if crowds.exist:
         targets = reusable(targets)
     counted = exact_pairs(crowds.others, targets).drop(NAME).distinct().withColumn("abn_count", F.lit(1))
     totals = F.sum("abn_count").alias("abn_count"), F.min("abn").alias("abn")
-    if crowds.names:
+    if crowds.exist:
         common = crowds.reached(targets)
         sizes = crowds.members.withColumn("abn_count", F.lit(1)).groupBy("crowd", *groups).agg(*totals)
         alone = balanced_join(counted, common, common.columns, "left_anti")

@@ -18,7 +18,7 @@ def company_profiles(stages: Stages) -> DataFrame:
     """Per exactly matched business: its pages and hosts, its main host and its main industry."""
     register, web = stages.select(["abn"], ["url_normalized", "host", "industry"])
     crowds, web = Crowds.split(register), web.withColumn("industry", F.lower("industry"))
-    if crowds.names:
+    if crowds.exist:
         web = reusable(web)
     own, common = reusable(exact_pairs(crowds.others, web).drop(NAME)), crowds.reached(web)
 

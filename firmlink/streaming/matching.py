@@ -59,7 +59,7 @@ def start_likely_match(
 ) -> StreamingQuery:
     """Append to ``likely_links`` the staged businesses that arriving web rows nearly name."""
     businesses = reusable(register.select(NAME, *BUSINESS))
-    index = EditIndex(businesses.select(NAME).toDF("register_name"), max_edits)
+    index = EditIndex(businesses.select(NAME).toDF("register_name"), max_edits, reused=True)
 
     def link(pages: DataFrame) -> DataFrame:
         name_pairs = index.search(pages.select(NAME).toDF("web_name"))

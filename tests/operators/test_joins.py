@@ -11,7 +11,7 @@ from firmlink.operators.incremental import Growth, added_pairs
 from firmlink.operators.sizing import size_bound
 from firmlink.operators.skew import balanced_join, possible_partners
 from firmlink.operators.time_joins import nearby_join, period_join
-from tests.comparing import assert_same_rows, frame, plan_of
+from tests.comparing import assert_same_rows, frame, plan_of, rows_per_task
 
 
 def skewed(spark, column: str, count: int, offset: int = 0):
@@ -33,10 +33,15 @@ def test_a_key_hot_on_both_sides_is_shared_by_all_tasks(cramped):
             session.conf.set(key, value)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     joined = balanced_join(skewed(session, "a", 900), skewed(session, "b", 900), "key")
-    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    sizes = rows_per_task(joined)
     assert max(sizes) < sum(sizes) / 3
 
 
+def test_a_small_input_with_many_pairs_leaves_the_task_that_read_it(spark):
+    rows = frame(spark, [(0, number) for number in range(400)], "key int, a int").coalesce(1)
+    assert max(rows_per_task(balanced_join(rows, rows.toDF("key", "b"), "key"))) <= 400**2 / 6
+
+
 def test_only_a_side_of_known_small_size_is_broadcast(spark):
     small = spark.range(10)
     assert "BroadcastHashJoin" in plan_of(balanced_join(spark.range(10**10), small, "id"))

@@ -11,7 +11,7 @@ from firmlink.functions.text import trigrams, words
 from firmlink.operators.edit_join import EditIndex, edit_join
 from firmlink.operators.overlap_join import cosine_join, jaccard_join
 from tests.by_hand import edit_distance
-from tests.comparing import assert_same_rows, frame
+from tests.comparing import assert_same_rows, frame, rows_per_task
 from tests.made_up import misspelt
 
 
@@ -56,6 +56,21 @@ def test_a_probing_index_divides_its_blocks_without_losing_pairs(cramped):
     assert_same_rows(*(EditIndex(indexed, 2, probing).search(sought) for probing in (True, False)))
 
 
+@pytest.mark.parametrize("reused", [False, True])
+def test_a_block_that_only_the_probes_crowd_is_shared_by_all_tasks(spark, reused):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+
+    def names(count: int, sharing: int):
+        name = f"if(id < {sharing}, 'welcome to', left(sha1(string(id)), 10)) || left(md5(string(id)), 20)"
+        return session.range(count).selectExpr(f"{name} AS name")
+
+    index = EditIndex(names(3_000, 700).toDF("indexed"), 2, reused=reused)
+    sizes = rows_per_task(index.candidates(names(40_000, 20_000)))
+    assert sum(sizes) > 700 * 20_000 and max(sizes) < sum(sizes) / 4
+    assert index.search(names(40_000, 20_000)).count() == 700
+
+
 def test_edits_count_anywhere_in_a_very_long_name(spark):
     name = "".join(random.Random(0).choices("abcdef ", k=5_000))
     close, far = f"x{name[:-1]}", f"{name[:4_000]}xyz{name[4_003:]}"
