@@ -9,31 +9,33 @@ from pyspark.sql import functions as F
 
 from firmlink.defaults import CRAWL_YEAR, DOMAIN_TEXT, RUN_TIME
 from firmlink.plans.ingest.loads import adopt_raw_tables, load_register, load_web
-from firmlink.plans.models.column_tests import declared_tests, run_model_tests
+from firmlink.plans.models.column_tests import declared_tests, run_model_tests, run_tests_from_stages
 from firmlink.plans.models.dimensions import company_dimension, likely_dimension, presence_fact
-from firmlink.plans.models.staging import Stages, stage_register, stage_web
+from firmlink.plans.models.staging import Stages, model_versions, stage_register, stage_web
+from firmlink.schemas import RAW_MODELS
 from firmlink.session import together
 from firmlink.sinks.tables import Warehouse
 from firmlink.sources.landing import Landing
 from firmlink.sources.tables import read_table
 
 MODEL_SOURCES = ("web_companies", "register_entities", "entity_types")
-RAW_MODELS = ("raw_web", "raw_register")
 DERIVED_MODELS = ("stg_web", "stg_register", "dim_companies", "dim_companies_likely", "fact_company_presence")
-MODELS = RAW_MODELS + DERIVED_MODELS
+MODELS = (*RAW_MODELS.values(), *DERIVED_MODELS)
+
+# Given a model's name and a function that builds it, stores the model and reads it back.
+Store = Callable[[str, Callable[[], DataFrame]], DataFrame]
 
 
 def build_models(
     sources: Mapping[str, DataFrame],
     run_time: datetime,
-    warehouse: Warehouse | None = None,
+    store: Store | None = None,
     names: Collection[str] = MODELS,
 ) -> dict[str, DataFrame]:
     """Build the models ``names``, layer by layer and the models of a layer at the same time.
 
     ``sources`` holds the ``MODEL_SOURCES``, and ``names`` must include what its models read. With
-    a ``warehouse``, each model replaces its table there and the next layer reads that table.
-    Without one, the models are views.
+    a ``store``, the next layer reads each model as it was stored. Without one, the models are views.
     """
     web, register, entity_types = (sources[name] for name in MODEL_SOURCES)
     spark, built = web.sparkSession, {}
@@ -56,7 +58,7 @@ def build_models(
     ]
 
     def build(name: str, model: Callable[[], DataFrame]) -> DataFrame:
-        return warehouse.publish(name, model) if warehouse else model()
+        return store(name, model) if store else model()
 
     for layer in layers:
         due = {name: partial(build, name, model) for name, model in layer.items() if name in names}
@@ -64,6 +66,19 @@ def build_models(
     return built
 
 
+def store_models(
+    data_dir: str, run_time: datetime, warehouse: Warehouse, names: Collection[str] = MODELS
+) -> dict[str, DataFrame]:
+    """Build models into the warehouse, noting what the raw models and stages were built from."""
+    spark = warehouse.spark
+    versions = model_versions(spark, data_dir, run_time, *RAW_MODELS.values(), "stg_web", "stg_register")
+
+    def store(name: str, model: Callable[[], DataFrame]) -> DataFrame:
+        return warehouse.publish(name, model, versions.get(name, "all"))
+
+    return build_models(read_sources(spark, data_dir), run_time, store, names)
+
+
 def read_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The tables in ``folder`` that the models are built from."""
     return {name: read_table(spark, folder, name) for name in MODEL_SOURCES}
@@ -86,7 +101,7 @@ def build_all_models(
 
     Spark SQL can then read each model by its name for the rest of the session.
     """
-    models = build_models(read_sources(spark, data_dir), run_time, Warehouse(spark, destination))
+    models = store_models(data_dir, run_time, Warehouse(spark, destination))
     for name, rows in models.items():
         rows.createOrReplaceTempView(name)
     sizes = (
@@ -108,7 +123,8 @@ def check_all_models(spark: SparkSession, data_dir: str, run_time: datetime = RU
     warehouse, tested = Warehouse(spark, data_dir), declared_tests().keys()
     if all(warehouse[name].exists() for name in tested):
         return run_model_tests({name: warehouse[name].read() for name in tested})
-    return run_model_tests(build_models(read_sources(spark, data_dir), run_time, names=tested))
+    stages = build_models(read_sources(spark, data_dir), run_time, names=("stg_register", "stg_web"))
+    return run_tests_from_stages(**stages, run_time=run_time)
 
 
 def landed_files_to_presence(
@@ -133,6 +149,6 @@ def landed_files_to_presence(
         lambda: load_register(landing, warehouse, run_time),
         lambda: warehouse["entity_types"].replace(read_table(spark, data_dir, "entity_types")),
     )
-    models = build_models(read_sources(spark, warehouse.root), run_time, warehouse, DERIVED_MODELS)
+    models = store_models(warehouse.root, run_time, warehouse, DERIVED_MODELS)
     warehouse["model_tests"].replace(run_model_tests(models))
     return models["fact_company_presence"]

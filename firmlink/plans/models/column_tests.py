@@ -1,13 +1,20 @@
 """The column tests declared for the models. A failure is reported and removes nothing."""
 
 from collections.abc import Mapping
+from datetime import datetime
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.functions.rules import STATUSES
 from firmlink.operators.checks import Check, accepted_values, not_null, run_checks, unique
+from firmlink.operators.sizing import reusable
+from firmlink.plans.models.dimensions import company_dimension, presence_fact
+from firmlink.plans.models.staging import Stages
+
+_PAIR_MODELS = ("dim_companies", "fact_company_presence")
 
 
 def declared_tests() -> dict[str, list[Check]]:
@@ -37,3 +44,27 @@ def run_model_tests(models: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, outcomes).select(
         "model", "column_name", F.col("check_name").alias("test_name"), "failures", "passed"
     )
+
+
+def run_tests_from_stages(stg_register: DataFrame, stg_web: DataFrame, run_time: datetime) -> DataFrame:
+    """:func:`run_model_tests` with just those rows of the dimension and the fact that can fail.
+
+    Their tests count nulls in columns that the join takes over unchanged. So only the pairs with
+    such a null on either side are formed, once for both models, however common a name is.
+    """
+    tests = declared_tests()
+    tested = {column for model in _PAIR_MODELS for check in tests[model] for column in check.columns}
+
+    def has_null(rows: DataFrame) -> Column:
+        return reduce(or_, (F.col(name).isNull() for name in tested.intersection(rows.columns)))
+
+    register, web = Stages.from_models(stg_register, stg_web)
+    suspects = (
+        Stages(register.where(has_null(register)), web),
+        Stages(register.where(~has_null(register)), web.where(has_null(web))),
+    )
+    pairs = (company_dimension(sides, run_time) for sides in suspects if not any(map(DataFrame.isEmpty, sides)))
+    no_pairs = company_dimension(Stages(register.where("false"), web.where("false")), run_time)
+    dimension = reusable(reduce(DataFrame.union, pairs, no_pairs))
+    models = {"stg_register": stg_register, "stg_web": stg_web}
+    return run_model_tests(models | dict(zip(_PAIR_MODELS, (dimension, presence_fact(dimension)))))

@@ -16,14 +16,18 @@ from firmlink.operators.dedup import keep_greatest, keep_smallest
 from firmlink.operators.ranking import with_row_numbers
 from firmlink.operators.sizing import all_reusable
 from firmlink.operators.skew import balanced_join
-from firmlink.schemas import REGISTER_FIELDS, WEB_FIELDS
+from firmlink.schemas import RAW_TABLES, REGISTER_FIELDS, WEB_FIELDS
 from firmlink.sinks.tables import Warehouse
-from firmlink.sources.tables import read_table
+from firmlink.sources.tables import read_table, table_version
 
 NAME = "name_normalized"
 WEB_KEY = ("url_normalized", NAME)
 REGISTER_KEY = ("abn", NAME)
 
+# Of the raw rows with one key, the smallest by these columns survives.
+WEB_ORDER = ("ingested_at", *WEB_FIELDS)
+REGISTER_ORDER = ("ingested_at", *REGISTER_FIELDS)
+
 
 def valid_web(raw: DataFrame) -> DataFrame:
     """The raw web rows that pass all rules, with ``url_normalized`` and ``name_normalized``."""
@@ -38,17 +42,31 @@ def valid_register(raw: DataFrame, run_time: datetime) -> DataFrame:
 
 def web_survivors(raw: DataFrame) -> DataFrame:
     """The earliest valid row of each address and title, cleaned, with its own load time."""
-    survivors = keep_smallest(valid_web(raw), WEB_KEY, ["ingested_at", *WEB_FIELDS])
-    return survivors.withColumns({name: F.trim(name) for name in ("company_name", "industry")})
+    return cleaned_web(keep_smallest(valid_web(raw), WEB_KEY, WEB_ORDER))
 
 
 def register_survivors(raw: DataFrame, run_time: datetime) -> DataFrame:
     """The earliest valid row of each number and name, cleaned, with its own load time."""
-    valid = valid_register(raw, run_time)
+    return cleaned_register(keep_smallest(valid_register(raw, run_time), REGISTER_KEY, REGISTER_ORDER))
+
+
+def cleaned_web(survivors: DataFrame) -> DataFrame:
+    return survivors.withColumns({name: F.trim(name) for name in ("company_name", "industry")})
+
+
+def cleaned_register(survivors: DataFrame) -> DataFrame:
     trimmed = {name: F.trim(name) for name in ("entity_name", "entity_address", "entity_state")}
-    return keep_smallest(valid, REGISTER_KEY, ["ingested_at", *REGISTER_FIELDS]).withColumns(
-        trimmed | {"entity_type": normalized("entity_type")}
-    )
+    return survivors.withColumns(trimmed | {"entity_type": normalized("entity_type")})
+
+
+def model_versions(spark: SparkSession, data_dir: str, run_time: datetime, *models: str) -> dict[str, str]:
+    """For raw and stage models, the label that says what each would now be built from."""
+
+    def version(model: str) -> str:
+        source = table_version(spark, data_dir, RAW_TABLES[model.partition("_")[2]])
+        return f"{source}.{run_time.date()}" if model == "stg_register" else source
+
+    return {model: version(model) for model in models}
 
 
 def latest_per_business(raw: DataFrame, run_time: datetime) -> DataFrame:
@@ -107,10 +125,11 @@ class Stages(NamedTuple):
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, run_time: datetime) -> "Stages":
-        """The stage models if they are stored in ``data_dir``, and else its raw tables, staged."""
-        models = [Warehouse(spark, data_dir)[name] for name in ("stg_register", "stg_web")]
-        if all(model.exists() for model in models):
-            return cls.from_models(*(model.read() for model in models))
+        """The raw tables in ``data_dir``, staged. Stored stages serve only while they are current."""
+        models = {name: Warehouse(spark, data_dir)[name] for name in ("stg_register", "stg_web")}
+        stored = {name: model.labels()[-1] for name, model in models.items() if model.exists()}
+        if stored and stored == model_versions(spark, data_dir, run_time, *models):
+            return cls.from_models(*(model.read() for model in models.values()))
         return cls.from_raw(spark, data_dir, run_time)
 
     @classmethod
@@ -141,7 +160,8 @@ def stg_web(
 ) -> DataFrame:
     """Publish the web stage: one valid, numbered row per address and title."""
     raw = read_table(spark, data_dir, "web_companies")
-    return Warehouse(spark, destination).publish("stg_web", lambda: stage_web(raw, run_time))
+    (version,) = model_versions(spark, data_dir, run_time, "stg_web").values()
+    return Warehouse(spark, destination).publish("stg_web", lambda: stage_web(raw, run_time), version)
 
 
 def stg_register(
@@ -153,6 +173,7 @@ def stg_register(
 ) -> DataFrame:
     """Publish the register stage: one valid, numbered row per business number and name."""
     raw, types = (read_table(spark, data_dir, name) for name in ("register_entities", "entity_types"))
+    (version,) = model_versions(spark, data_dir, run_time, "stg_register").values()
     return Warehouse(spark, destination).publish(
-        "stg_register", lambda: stage_register(raw, types, run_time, ignore_case)
+        "stg_register", lambda: stage_register(raw, types, run_time, ignore_case), version
     )

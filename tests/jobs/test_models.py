@@ -1,7 +1,9 @@
 """Building, storing and testing the models."""
 
 from datetime import datetime
+from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 
 from firmlink.defaults import RUN_TIME
@@ -15,14 +17,17 @@ from firmlink.plans.models.build import (
     check_all_models,
     landed_files_to_presence,
 )
+from firmlink.plans.models.column_tests import run_tests_from_stages
 from firmlink.plans.models.dimensions import dim_companies, fact_company_presence
-from firmlink.plans.models.staging import stg_register
+from firmlink.plans.models.publication import publish_models
+from firmlink.plans.models.staging import Stages, stg_register, stg_web
 from firmlink.plans.models.typed import publish_with_constraints, register_constraints, register_typed_load
 from firmlink.plans.reports.coverage import presence_coverage
 from firmlink.plans.reports.profiles import host_profile
+from firmlink.sinks import files
 from firmlink.sinks.tables import Warehouse
 from tests import by_hand, made_up
-from tests.comparing import assert_same_rows, stated
+from tests.comparing import assert_same_rows, assert_scalable, stated
 
 
 def test_a_stopped_and_repeated_build_stores_every_model_once(spark, odd_tables, destination, run_until):
@@ -42,6 +47,67 @@ def test_later_jobs_read_the_stored_models(spark, odd_tables, destination):
         assert_same_rows(job(spark, destination), stated(job.__name__, odd_tables))
 
 
+def test_stored_stages_serve_only_while_they_are_current(spark, tmp_path, destination):
+    tables = made_up.write_tables(tmp_path, register_entities=[made_up.business(1, "Mulga")])
+    made_up.add_file(tables, "web_companies", [made_up.page("a", "Mulga")])
+    for folder in (destination, tables):
+        build_all_models(spark, tables, folder)
+        assert "/stg_web/" in Stages.read(spark, folder, RUN_TIME).web.inputFiles()[0]
+        assert dim_companies(spark, folder, run_time=datetime(2000, 1, 1)).isEmpty()
+    made_up.add_file(tables, "web_companies", [made_up.page("b", "Mulga")])
+    assert dim_companies(spark, tables).count() == 2
+
+
+def test_planted_faults_fail_their_tests(spark, tmp_path):
+    register = [made_up.business(1, "Mulga"), made_up.business(2, "Mulga", status="CAN"), made_up.business(3, "Karri")]
+    web = [made_up.page(site, "Mulga") for site in "abc"]
+    tables = made_up.write_tables(tmp_path, register_entities=register, web_companies=web)
+    # The faults are made up for the test: staging itself lets none of them through.
+    faulty_register = stg_register(spark, tables).replace({register[0][0]: None, "Karri": None, "CAN": "OFF"})
+    faulty_web = stg_web(spark, tables).replace({web[0][0]: None}, subset="url")
+    expected = [
+        ("stg_web", "url", "not_null", 1),
+        ("stg_register", "abn", "not_null", 1),
+        ("stg_register", "entity_name", "not_null", 1),
+        ("stg_register", "entity_status", "accepted_values", 1),
+        *((model, "abn", "not_null", 3) for model in ("dim_companies", "fact_company_presence")),
+        *((model, "url", "not_null", 2) for model in ("dim_companies", "fact_company_presence")),
+    ]
+    outcomes = run_tests_from_stages(faulty_register, faulty_web, RUN_TIME)
+    assert_same_rows(outcomes.where("NOT passed").drop("passed"), expected)
+
+
+def test_every_step_of_the_whole_run_scales(cramped, odd_tables, written_plans):
+    landed_files_to_presence(cramped, odd_tables)
+    assert len(written_plans) > 15
+    for plan in written_plans:
+        assert_scalable(plan)
+        assert "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize("source", ["odd_tables", "empty_tables"])
+def test_any_reader_finds_just_the_current_published_models(spark, request, source, destination, monkeypatch):
+    tables, move, moves = request.getfixturevalue(source), files.move, count()
+
+    def move_or_stop(*arguments):
+        if next(moves) >= len(MODELS) + 1:
+            raise InterruptedError("stopped for the test")
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", move_or_stop)
+        publish_models(spark, tables, destination)
+    found, expected = publish_models(spark, tables, destination), []
+    types = {"string": "string", "int32": "int", "int64": "bigint", "timestamp[us]": "timestamp_ntz"}
+    for model in MODELS:
+        rows = pq.read_table(f"{destination}/{model}")
+        assert_same_rows(rows.select([name for name in rows.column_names if name != "auto_id"]), stated(model, tables))
+        for number, (name, values) in enumerate(zip(rows.column_names, rows.columns), start=1):
+            figures = len(values), values.null_count, len(values.drop_null().unique())
+            expected.append((model, name, number, types[str(values.type)], *figures))
+    assert_same_rows(found, expected)
+
+
 def test_the_whole_run_models_old_and_landed_rows(spark, odd_tables, destination, tmp_path, run_until):
     run_until("stg_web", lambda: landed_files_to_presence(spark, odd_tables, destination))
     fact = landed_files_to_presence(spark, odd_tables, destination)

@@ -6,7 +6,7 @@ import pytest
 
 from firmlink.catalog import jobs
 from firmlink.statements import statement_files
-from tests.comparing import assert_same_table, stated
+from tests.comparing import assert_same_table, assert_scalable, plan_of, stated
 
 SETTINGS = {
     "given tables": ("spark", "small_tables"),
@@ -22,7 +22,8 @@ def outcomes(request):
     names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
 
     def run(name: str):
-        return jobs()[name](spark, data_dir).toArrow()
+        result = jobs()[name](spark, data_dir)
+        return result.toArrow(), plan_of(result)
 
     pool = ThreadPoolExecutor(4)
     yield data_dir, {name: pool.submit(run, name) for name in dict.fromkeys(names)}
@@ -32,7 +33,8 @@ def outcomes(request):
 @pytest.mark.parametrize("name", sorted(jobs().keys() & statement_files().keys()))
 def test_job_equals_its_statement(outcomes, name):
     data_dir, results = outcomes
-    found = results[name].result()
+    found, plan = results[name].result()
+    assert_scalable(plan)
     if "auto_id" in found.column_names:
         assert sorted(found["auto_id"].to_pylist()) == list(range(1, len(found) + 1))
         found = found.drop_columns("auto_id")
