@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_smallest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The keys with their smallest ``order`` values: nulls first, text by code point."""
-    return _keep(F.min, rows, keys, order)
+def keep_smallest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
+    """The keys with their smallest ``order`` values (nulls first, text by code point) and ``totals``."""
+    return _keep(F.min, rows, keys, order, **totals)
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -21,10 +21,15 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def _keep(
-    pick: Callable[[Column], Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    pick: Callable[[Column], Column],
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    **totals: Column,
 ) -> DataFrame:
     values = F.struct(*(name for name in order if name not in keys))
     # Spark sorts to aggregate structs, and sorts fastest when the first eight bytes differ.
     # Addresses all begin alike; their hashes do not.
     groups = rows.groupBy(F.xxhash64(*keys), *keys)
-    return groups.agg(pick(values).alias("_kept")).select(*keys, "_kept.*")
+    kept = groups.agg(pick(values).alias("_kept"), *(total.alias(name) for name, total in totals.items()))
+    return kept.select(*keys, "_kept.*", *totals)

@@ -10,8 +10,19 @@ from firmlink.defaults import FIRST_MONTH, FIRST_SNAPSHOT, LOAD_CUTOFF, RUN_TIME
 from firmlink.functions.times import loaded_since, moment, month_of
 from firmlink.operators.dedup import keep_greatest
 from firmlink.operators.incremental import Growth, added_pairs
+from firmlink.operators.skew import balanced_join
+from firmlink.plans.maintenance.stages import deliveries, register_stage, web_stage
 from firmlink.plans.models.dimensions import BUSINESS, PAGE, PAIR, exact_pairs, likely_pairs
-from firmlink.plans.models.staging import NAME, REGISTER_KEY, WEB_KEY, Stages, valid_register, valid_web
+from firmlink.plans.models.staging import (
+    NAME,
+    REGISTER_KEY,
+    WEB_KEY,
+    Stages,
+    cleaned_register,
+    cleaned_web,
+    valid_register,
+    valid_web,
+)
 from firmlink.session import together
 from firmlink.sinks.scratch import materialize, scratch_scope
 from firmlink.sinks.tables import Table, Warehouse
@@ -20,25 +31,27 @@ from firmlink.sources.tables import read_table
 _LINK = ["abn", "url_normalized"]
 
 
-def apply_month(warehouse: Warehouse, month: date, register: DataFrame, web: DataFrame) -> None:
-    """Store the unseen ones of a month's distinct staging keys, then the matches they complete.
+def apply_month(warehouse: Warehouse, label: str, month: date, register: DataFrame, web: DataFrame) -> None:
+    """Store those of a month's distinct keys that were not known by then, and the pairs they complete.
 
-    Each of the three writes happens once per month, so a stopped month can be applied again.
+    Each of the three writes happens once per ``label``, so a stopped month can be applied again.
     """
-    label = month.isoformat()
 
-    def remember(table: Table, keys: DataFrame) -> Growth:
-        unseen = keys.join(table.read(), keys.columns, "left_anti") if table.exists() else keys
-        new = table.append(unseen, label)
+    def remember(table: Table, keys: DataFrame, since: str) -> Growth:
+        if table.exists():
+            known = table.read().where(F.col(since) <= _day(month))
+            keys = keys.join(balanced_join(known, keys, keys.columns, "left_semi"), keys.columns, "left_anti")
+        new = table.append(keys.withColumn(since, _day(month)), label)
         return Growth(table.read_before(label), new)
 
     sides = together(
         warehouse.spark,
-        partial(remember, warehouse["register_keys"], register),
-        partial(remember, warehouse["web_keys"], web),
+        partial(remember, warehouse["register_keys"], register, "registered_since"),
+        partial(remember, warehouse["web_keys"], web, "online_since"),
     )
-    pairs = added_pairs(exact_pairs, *sides).select("abn", NAME, "url_normalized")
-    warehouse["presence"].append(pairs.withColumn("added_month", _day(month)), label)
+    added_month = F.greatest("registered_since", "online_since").alias("added_month")
+    pairs = added_pairs(exact_pairs, *sides).select("abn", NAME, "url_normalized", added_month)
+    warehouse["presence"].append(pairs, label)
 
 
 def presence_incremental(
@@ -48,33 +61,33 @@ def presence_incremental(
     run_time: datetime = RUN_TIME,
     first_month: date = FIRST_MONTH,
 ) -> DataFrame:
-    """Grow the table ``presence`` of exact matches month by month, from the first unfinished one.
+    """Grow the table ``presence`` of exact matches by the raw rows not yet applied, month by month.
 
-    Rows without a time, or from before ``first_month``, belong to that month. Rows that arrive
-    after their month was applied join the next month that is.
+    Rows without a time, or from before ``first_month``, belong to that month. A late row counts
+    for its own month. If that shows a pair to be older than was known, the pair is appended again,
+    and its earliest month holds.
     """
-    warehouse, loads = Warehouse(spark, destination), Warehouse(spark)
+    warehouse = Warehouse(spark, destination)
     load_month = F.greatest(month_of("ingested_at"), _day(first_month))
 
-    def by_first_month(name: str, valid: DataFrame, key: tuple[str, ...]) -> DataFrame:
-        keys = valid.groupBy(*key).agg(F.min(load_month).alias("month"))
-        return loads[name].replace(keys, partition_by=["month"])
-
-    valid_businesses, valid_pages = _valid_rows(spark, data_dir, run_time)
-    register, web = together(
-        spark,
-        partial(by_first_month, "register", valid_businesses, REGISTER_KEY),
-        partial(by_first_month, "web", valid_pages, WEB_KEY),
-    )
-    found = register.select("month").union(web.select("month")).distinct().collect()
-    finished = max(warehouse["presence"].labels(), default="")
-    months = sorted({first_month, *(row.month for row in found)})
-    pending = [month for month in months if month.isoformat() > finished]
-    for month in pending:
-        is_due = F.col("month").between(_day(first_month if month == pending[0] else month), _day(month))
-        with scratch_scope(spark):
-            apply_month(warehouse, month, *(keys.where(is_due).drop("month") for keys in (register, web)))
-    return warehouse["presence"].read()
+    def by_first_month(valid: DataFrame, key: tuple[str, ...]) -> DataFrame:
+        return materialize(valid.groupBy(*key).agg(F.min(load_month).alias("month")), partition_by=["month"])
+
+    for delivery in deliveries(warehouse, "presence", data_dir, run_time):
+        register, web = together(
+            spark,
+            partial(by_first_month, delivery.register, REGISTER_KEY),
+            partial(by_first_month, delivery.web, WEB_KEY),
+        )
+        found = register.select("month").union(web.select("month")).distinct().collect()
+        finished = warehouse["presence"].labels()
+        for month in sorted({row.month for row in found} | (set() if finished else {first_month})):
+            if (label := f"{delivery.label}.{month}") not in finished:
+                due = (keys.where(F.col("month") == _day(month)).drop("month") for keys in (register, web))
+                with scratch_scope(spark):
+                    apply_month(warehouse, label, month, *due)
+    pairs = warehouse["presence"].read().groupBy("abn", NAME, "url_normalized")
+    return pairs.agg(F.min("added_month").alias("added_month"))
 
 
 def new_likely_pairs(stages: Stages, cutoff: datetime) -> DataFrame:
@@ -98,9 +111,22 @@ def likely_matches_incremental(
     run_time: datetime = RUN_TIME,
     cutoff: datetime = LOAD_CUTOFF,
 ) -> DataFrame:
-    """The likely pairs that the loads since ``cutoff`` add; ``likely_matches`` gains those it lacks."""
-    pairs = new_likely_pairs(Stages.from_raw(spark, data_dir, run_time), cutoff)
-    return Warehouse(spark, destination)["likely_matches"].append_missing(pairs, PAIR)
+    """The likely pairs that the loads since ``cutoff`` add; ``likely_matches`` gains those it lacks.
+
+    The stages stay stored, so a run reads only new raw files, and without any it matches nothing.
+    """
+    warehouse = Warehouse(spark, destination)
+    register, web = register_stage(warehouse["likely_register"]), web_stage(warehouse["likely_web"])
+    for label, businesses, pages in deliveries(warehouse, "likely", data_dir, run_time):
+        together(spark, partial(register.upsert, businesses, label), partial(web.upsert, pages, label))
+
+    latest, matches = warehouse["latest_likely_matches"], warehouse["likely_matches"]
+    label = f"pairs-{web.table.labels()[-1]}.{cutoff:%Y%m%d%H%M%S%f}"
+    if label not in latest.labels()[-1:]:
+        stages = Stages(cleaned_register(register.read()), cleaned_web(web.read()))
+        warehouse.publish("latest_likely_matches", lambda: new_likely_pairs(stages, cutoff), label)
+    matches.append(matches.missing(latest.read(), PAIR, "pairs"), label)
+    return latest.read()
 
 
 def presence_snapshot(register: DataFrame, web: DataFrame, before: datetime) -> DataFrame:

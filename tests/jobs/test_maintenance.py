@@ -63,14 +63,38 @@ def test_monthly_matching_resumes_at_the_unfinished_month(spark, odd_tables, des
     assert presence.current_commits()[:2] == finished
 
 
-def test_a_row_that_misses_its_month_joins_the_next(spark, tmp_path, destination):
-    register, web = [made_up.business(1, "Mulga")], [made_up.page("a", "Mulga")]
-    later = [made_up.page("late", "Mulga", datetime(2025, 2, 1)), made_up.page("b", "Karri", LOAD_CUTOFF)]
-    for name, pages in {"may": web, "june": web + later}.items():
-        tables = made_up.write_tables(tmp_path / name, register_entities=register, web_companies=pages)
-        found = presence_incremental(spark, tables, destination)
-    expected = [(web[0][0], date(2025, 5, 1)), (later[0][0], date(2025, 6, 1))]
-    assert_same_rows(found.select("url_normalized", "added_month"), expected)
+def test_late_rows_count_at_once_and_for_their_own_month(spark, tmp_path, destination):
+    tables = made_up.write_tables(tmp_path, register_entities=[made_up.business(1, "Mulga", datetime(2025, 3, 9))])
+    deliveries = [
+        ([made_up.page("a", "Mulga")], {"a": 5}),
+        ([made_up.page("b", "Mulga"), made_up.page("c", "Mulga", datetime(2025, 2, 1))], {"a": 5, "b": 5, "c": 3}),
+        ([made_up.page("a", "Mulga", datetime(2025, 4, 30))], {"a": 4, "b": 5, "c": 3}),
+    ]
+    for pages, months in deliveries:
+        made_up.add_file(tables, "web_companies", pages)
+        found = presence_incremental(spark, tables, destination).select("url_normalized", "added_month")
+        expected = [(f"https://{site}.au.example/", date(2025, month, 1)) for site, month in months.items()]
+        assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("job", [presence_incremental, likely_matches_incremental])
+def test_applied_rows_are_not_read_again(spark, tmp_path, destination, job):
+    tables = made_up.write_tables(tmp_path, register_entities=[made_up.business(1, "Mulga", LOAD_CUTOFF)])
+    applied = made_up.add_file(tables, "web_companies", [made_up.page("a", "Mulga")])
+    job(spark, tables, destination)
+    made_up.spoil(applied, keep=slice(-pq.read_metadata(applied).serialized_size - 8, None))
+    written = set(Path(destination).rglob("*"))
+    assert job(spark, tables, destination).count() == 1
+    assert set(Path(destination).rglob("*")) == written
+    made_up.add_file(tables, "web_companies", [made_up.page("b", "Mulga")])
+    assert job(spark, tables, destination).count() == 2
+
+
+def test_a_registration_is_matched_once_it_has_started(spark, tmp_path, destination):
+    register, web = [made_up.business(1, "Mulga", None)], [made_up.page("a", "Mulga", None)]
+    tables = made_up.write_tables(tmp_path, register_entities=register, web_companies=web)
+    counts = [presence_incremental(spark, tables, destination, datetime(2001, 2, day)).count() for day in (2, 3)]
+    assert counts == [0, 1]
 
 
 def test_new_likely_matches_are_appended_once(spark, odd_tables, destination):
@@ -89,8 +113,10 @@ def test_a_synced_table_holds_just_the_current_links(spark, odd_tables, destinat
 
 
 def test_compaction_divides_by_day_and_can_be_repeated(spark, odd_tables, destination):
-    compacted = raw_web_compaction(spark, odd_tables, destination)
+    compacted = raw_web_compaction(spark, odd_tables, destination).toArrow()
     assert_same_rows(raw_web_compaction(spark, odd_tables, destination), compacted)
-    assert_same_rows(compact_web(Warehouse(spark, destination)["web_compacted"].read()), compacted)
-    folders = {Path(file).parent.name for file in compacted.inputFiles()}
+    plain = spark.read.parquet(f"{destination}/web_compacted")
+    assert_same_rows(plain.select(*compacted.column_names), compacted)
+    assert_same_rows(compact_web(plain), compacted)
+    folders = {Path(file).parent.name for file in plain.inputFiles()}
     assert {"load_date=2025-01-01", "load_date=__HIVE_DEFAULT_PARTITION__"} <= folders
