@@ -8,37 +8,60 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmlink.operators.sizing import size_bound
 from firmlink.schemas import SOURCE_SCHEMAS
-from firmlink.sinks.tables import Warehouse
-from firmlink.sources.tables import read_table, table_path
+from firmlink.session import BATCH_BYTES
+from firmlink.sinks import files
+from firmlink.sinks.ledgers import pending_loads
+from firmlink.sinks.tables import Table, Warehouse
+from firmlink.sources.parts import only_parts, part_id
+from firmlink.sources.tables import read_table, stored_table, table_path
 
 BATCHES = 3
 
 # A batch is cut into a file per core, unless they would be smaller than this.
 _MIN_FILE_BYTES = 128 * 2**10
 
+# Spark would skip a file that is a week older than the newest. Late files count, however old.
+_MAX_FILE_AGE = "36500d"
 
-def watch_folder(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
-    """The rows of the Parquet files that land in ``folder``, as the source table ``name``."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+def watch_folder(spark: SparkSession, folder: str, name: str, batch_bytes: int | None = None) -> DataFrame:
+    """The rows of the Parquet files that land below ``folder``, as the source table ``name``.
+
+    A batch takes files up to ``batch_bytes`` and the session's own limit, but at least one.
+    """
+    limit = BATCH_BYTES.of(spark)
+    options = {"maxBytesPerTrigger": min(batch_bytes or limit, limit), "maxFileAge": _MAX_FILE_AGE}
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).options(**options)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def stream_table(data_dir: str, name: str, warehouse: Warehouse, batches: int = BATCHES) -> DataFrame:
-    """All rows of a source table, unchanged, as a stream of about ``batches`` batches.
+    """All rows of a source table, unchanged, as a stream. Each start sees what has been added.
 
-    A batch is a set of files. A plain Parquet folder with enough files is read where it lies. Any
-    other table is first copied, once per warehouse, so that a restarted stream finds the same files.
+    A batch is a set of files with at most about a ``batches``-th of the table. A Parquet folder is
+    watched where it lies, whatever its number of files. A single file cannot be watched, and a
+    stored table may hold unfinished writes, so what is new in those is first copied to the warehouse.
     """
     spark = warehouse.spark
     rows, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
     copy = warehouse[f"{name}_arrivals"]
-    needs_copy = Warehouse(spark, data_dir)[name].exists() or len(rows.inputFiles()) < max(batches, 2)
-    if needs_copy and not copy.exists():
-        worthwhile = max(size_bound(rows) // (batches * _MIN_FILE_BYTES), 1)
-        copy.replace(rows.repartition(batches * min(worthwhile, spark.sparkContext.defaultParallelism)))
-    if copy.exists():
-        rows, folder = copy.read(), copy.current_commits()[0].folder
-    return watch_folder(spark, folder, name, ceil(len(rows.inputFiles()) / batches))
+    if copy.exists() or stored_table(spark, data_dir, name) or not files.is_folder(spark, folder):
+        _copy_new_parts(rows, warehouse[f"{name}_arrived_parts"], copy, batches)
+        rows, folder = copy.read(), copy.path
+    size, file_count = size_bound(rows), max(len(rows.inputFiles()), 1)
+    return watch_folder(spark, folder, name, ceil(size / batches + size / file_count / 2))
+
+
+def _copy_new_parts(source: DataFrame, ledger: Table, copy: Table, batches: int) -> None:
+    parts = source.select(part_id()).distinct()
+    for label, new_parts in pending_loads(parts, ledger, copy):
+        # Once a copied file has been rewritten, only the rows themselves tell which are new.
+        is_rewritten = copy.exists() and not ledger.read().join(parts, "part", "left_anti").isEmpty()
+        rows = source.exceptAll(copy.read()) if is_rewritten else only_parts(source, new_parts)
+        worthwhile = max(size_bound(source) // (batches * _MIN_FILE_BYTES), 1)
+        file_count = batches * min(worthwhile, source.sparkSession.sparkContext.defaultParallelism)
+        copy.append(rows if new_parts.count() >= file_count else rows.repartition(file_count), label)
+    copy.tidy()
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:

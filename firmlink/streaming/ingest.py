@@ -8,26 +8,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firmlink.defaults import DOMAIN_TEXT, RUN_TIME
 from firmlink.functions.rules import failed_rules, register_rules
+from firmlink.plans.ingest.loads import adopt_raw_table
+from firmlink.plans.ingest.pages import load_in_runs
 from firmlink.plans.maintenance.merges import latest_records
-from firmlink.plans.models.staging import NAME, valid_web
+from firmlink.plans.maintenance.stages import catch_up_web_stage, web_stage
+from firmlink.plans.models.staging import NAME, cleaned_web, valid_web
 from firmlink.schemas import REGISTER_FIELDS, WEB_FIELDS
 from firmlink.sinks.scratch import materialize
-from firmlink.sinks.tables import Warehouse
+from firmlink.sinks.tables import KeyedTable, Warehouse
 from firmlink.sources.pages import extract_pages
 from firmlink.sources.register_xml import parse_register_xml
+from firmlink.sources.tables import read_wat_records
 from firmlink.sources.warc import scan_warc_files
 from firmlink.streaming.arrivals import BATCHES, stream_table
-from firmlink.streaming.batches import KeyedTable, start_batches
+from firmlink.streaming.batches import BATCH_LOADS, start_batches
 
 
 def start_wat_ingest(
     files: DataFrame, warehouse: Warehouse, interval: str | None = None, domain_text: str = DOMAIN_TEXT
 ) -> StreamingQuery:
-    """Append the pages of arriving archive files to ``streamed_pages``."""
+    """Append the pages of arriving archive files to the raw web table."""
     pages = extract_pages(scan_warc_files(files), domain_text).select(
         "wat_path", *WEB_FIELDS, F.col("landed_at").alias("ingested_at")
     )
-    table = warehouse["streamed_pages"]
+    table = warehouse["web_companies"]
     return start_batches(pages, table.append, table, interval)
 
 
@@ -91,7 +95,7 @@ def stream_wat_ingest(
     warehouse = Warehouse(spark, destination)
     files = stream_table(data_dir, "wat_files", warehouse, batches)
     start_wat_ingest(files, warehouse).awaitTermination()
-    return warehouse["streamed_pages"].read()
+    return warehouse["web_companies"].read_loads(BATCH_LOADS)
 
 
 def stream_register_upsert(
@@ -116,3 +120,26 @@ def stream_web_stage(
     raw = stream_table(data_dir, "web_companies", warehouse, batches)
     start_web_stage(raw, warehouse).awaitTermination()
     return page_sightings(warehouse).compact()
+
+
+def incremental_ingest_to_stage(
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    budget: int = 50_000,
+    batches: int = BATCHES,
+) -> DataFrame:
+    """Feed arriving files and unpacked records into the raw web table, and keep its stage current.
+
+    Records go in by runs of ``budget`` pages. After each loader, the stage takes in just the raw
+    rows that it has not seen. Returns each staged page with its number of valid raw rows.
+    """
+    warehouse = Warehouse(spark, destination)
+    adopt_raw_table(warehouse, data_dir, "web_companies")
+    start_wat_ingest(stream_table(data_dir, "wat_files", warehouse, batches), warehouse).awaitTermination()
+    catch_up_web_stage(warehouse)
+    load_in_runs(read_wat_records(spark, data_dir), warehouse["web_companies"], budget)
+    catch_up_web_stage(warehouse)
+    return cleaned_web(web_stage(warehouse["current_web_stage"]).read()).select(
+        *WEB_FIELDS, "url_normalized", F.col(NAME).alias("company_name_normalized"), "row_count"
+    )

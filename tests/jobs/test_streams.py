@@ -1,14 +1,20 @@
 """A stream that is stopped and resumed ends with the same table as one that never was."""
 
+import os
+from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from firmlink.sinks.tables import Warehouse
+from firmlink.plans.ingest.pages import capped_web_ingest
+from firmlink.plans.models.staging import stg_web
+from firmlink.session import BATCH_BYTES
+from firmlink.sinks.tables import KeyedTable, Warehouse
 from firmlink.streaming.arrivals import BATCHES, watch_folder
-from firmlink.streaming.batches import KeyedTable
 from firmlink.streaming.ingest import (
+    incremental_ingest_to_stage,
     page_sightings,
     start_web_stage,
     stream_register_upsert,
@@ -18,7 +24,7 @@ from firmlink.streaming.ingest import (
 from firmlink.streaming.matching import stream_exact_match, stream_likely_match, stream_two_sided_match
 from firmlink.streaming.monitoring import stream_daily_quality
 from tests import by_hand, made_up
-from tests.comparing import assert_same_rows, stated
+from tests.comparing import assert_same_rows, bag, stated
 
 # Each stream with an SQL statement, and the last table that its batches write.
 STATED_STREAMS = {
@@ -79,6 +85,75 @@ def test_a_running_stream_takes_files_as_they_land(spark, tmp_path):
     query.stop()
 
 
+@pytest.mark.parametrize("source", ["folder of 1", "folder of 3", "stored table", "rewritten file"])
+def test_rows_that_land_between_two_runs_arrive_exactly_once(spark, tmp_path, destination, source):
+    tables, landed = made_up.write_tables(tmp_path), []
+
+    def land() -> None:
+        rows = [made_up.page("a", "Mulga"), made_up.page(f"s{len(landed)}", "Karri")]
+        landed.extend(rows)
+        if source == "stored table":
+            raw = Warehouse(spark, tables)["web_companies"]
+            raw.append(spark.createDataFrame(made_up.source_table("web_companies", rows)), raw.next_label("load"))
+        elif source == "rewritten file":
+            made_up.write_tables(tmp_path, web_companies=landed)
+        else:
+            # Each file looks older than the last by more than the week that Spark allows by default.
+            os.utime(made_up.add_file(tables, "web_companies", rows), (0, 10**9 - 10**6 * len(landed)))
+
+    for deliveries in (3 if source == "folder of 3" else 1, 1, 0):
+        for _ in range(deliveries):
+            land()
+        found = stream_web_stage(spark, tables, destination).select("url_normalized", "row_count")
+        assert_same_rows(found, Counter(url for url, *_ in landed).items())
+
+
+def test_a_batch_is_bounded_in_bytes(spark, tmp_path, destination):
+    session, tables = spark.newSession(), made_up.write_tables(tmp_path)
+    sizes = [made_up.add_file(tables, "web_companies", [made_up.page("a", "A")]).stat().st_size for _ in range(4)]
+    session.conf.set(BATCH_BYTES.key, 2 * max(sizes))
+    stream_daily_quality(session, tables, destination, batches=1)
+    assert len(list(Path(destination).glob("daily_quality/_checkpoint/commits/[0-9]"))) == 2
+    assert len(list(Path(destination).rglob("commit=*"))) == 1
+
+
+def test_streamed_and_budgeted_pages_reach_the_stage(spark, tmp_path, destination):
+    streamed, budgeted = (made_up.payload(f"https://{name}.au.example/", name) for name in ("Mulga", "Karri"))
+    tables = made_up.write_tables(
+        tmp_path,
+        wat_files=[("w", made_up.MAY, made_up.warc_record(streamed))],
+        wat_records=[("r", 1, "metadata", budgeted, made_up.MAY)],
+    )
+    capped_web_ingest(spark, tables, destination)
+    assert stream_wat_ingest(spark, tables, destination).count() == 1
+    assert_same_rows(stg_web(spark, destination).select("company_name"), [("Mulga",), ("Karri",)])
+
+
+def test_both_loaders_keep_one_stage_current(spark, tables, destination, tmp_path, run_until):
+    landing_times = {tuple(row[:2]): row[-1] for row in by_hand.rows_of(tables, "wat_records")}
+    raw = by_hand.rows_of(tables, "web_companies")
+    raw += [(*row[2:], landing_times[row[:2]]) for row in bag(stated("wat_page_extract", tables))]
+    for _, landed_at, content in by_hand.rows_of(tables, "wat_files"):
+        raw += [(*page, landed_at) for page in by_hand.archive_pages(content)]
+    whole = made_up.write_tables(tmp_path / "whole", web_companies=raw)
+    counts = {row[:2]: row[2] for row in bag(stated("stream_web_stage", whole))}
+    expected = [(*row[:3], *row[4:], counts[row[4:]]) for row in bag(stated("stg_web", whole))]
+
+    if raw:
+        run_until("web_companies", lambda: incremental_ingest_to_stage(spark, tables, destination, 100), nth=6)
+    assert_same_rows(incremental_ingest_to_stage(spark, tables, destination, 700), expected)
+
+
+def test_a_late_row_with_an_earlier_time_replaces_the_survivor(spark, tmp_path, destination):
+    tables = made_up.write_tables(tmp_path, web_companies=[made_up.page("a", "MULGA")])
+    made_up.add_file(tables, "wat_files", [])
+    incremental_ingest_to_stage(spark, tables, destination)
+    late = made_up.warc_record(made_up.payload("https://a.au.example/", "Mulga"))
+    made_up.add_file(tables, "wat_files", [("w", datetime(2025, 1, 1), late)])
+    found = incremental_ingest_to_stage(spark, tables, destination)
+    assert_same_rows(found.select("company_name", "row_count"), [("Mulga", 2)])
+
+
 def test_a_keyed_table_folds_its_parts(spark):
     table = KeyedTable(Warehouse(spark)["numbers"], lambda rows: rows.distinct(), max_parts=2)
     for number in range(4):
