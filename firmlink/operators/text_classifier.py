@@ -1,58 +1,62 @@
-"""Labelling rows by their words, with MLlib's naive Bayes."""
+"""Labelling rows by their words with naive Bayes. The model is a table, of any size."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The model knows the most frequent labels and words. Their product bounds its size, here to
-# 32 MB, whatever the number of examples.
-MAX_LABELS = 200
-MAX_WORDS = 20_000
+from firmlink.functions.text import digest
+from firmlink.operators.sizing import all_reusable, reusable
+from firmlink.operators.skew import balanced_join
+from firmlink.sinks.scratch import materialize
 
-# A word in fewer examples says more about those examples than about their label.
-MIN_EXAMPLES = 3
+# Every word counts as seen this often with every label, on top of its examples.
+SMOOTHING = 0.1
+
+
+def word_evidence(examples: DataFrame, words: str, label: str) -> DataFrame:
+    """A row for each ``word`` and ``label`` that occur together, with three logarithms.
+
+    A row with n known words scores ``prior + n * unseen`` for a label, plus the ``gain`` of each word
+    that was seen with it. So the words that were not need no rows. One row of each word ``is_first``.
+    """
+    occurrences = examples.select(F.explode(F.array_distinct(words)).alias("word"), F.col(label).alias("label"))
+    counts, priors = all_reusable(
+        occurrences.groupBy("word", "label").count(),
+        examples.groupBy(F.col(label).alias("label")).agg(F.log(F.count("*")).alias("prior")),
+    )
+    vocabulary = counts.select("word").distinct().count()
+    unseen = F.log(SMOOTHING / (F.sum("count") + SMOOTHING * vocabulary))
+    labels = counts.groupBy("label").agg(unseen.alias("unseen")).join(priors, "label")
+    is_first = F.col("label") == F.min("label").over(Window.partitionBy("word"))
+    gain = F.log1p(F.col("count") / SMOOTHING)
+    gains = counts.select("word", "label", gain.alias("gain"), is_first.alias("is_first"))
+    return materialize(balanced_join(gains, labels, "label", "left"))
 
 
 def classify(rows: DataFrame, examples: DataFrame, words: str, label: str, prediction: str) -> DataFrame:
     """Add to ``rows`` the ``label`` that ``examples`` suggest for the array ``words``.
 
-    The prediction is null only if there are no examples. ``examples`` are read several times;
-    ``rows`` are read once and not shuffled.
+    It is the likeliest of the labels that share a word with the row, or the commonest label if none
+    does, and null only if there are no examples. Rows with the same words are scored once.
     """
-    frequent = examples.groupBy(label).count().orderBy(F.desc("count"), label).limit(MAX_LABELS)
-    sizes = dict(frequent.collect())
-    labels = F.lit(list(sizes)).cast("array<string>")
-    if len(sizes) < 2:
-        return rows.withColumn(prediction, F.get(labels, 0))
-
-    # A word that all rows have keeps the vocabulary from ever being empty.
-    terms = F.array_append(words, "").alias("_terms")
-    target = (F.array_position(labels, F.col(label)) - 1).alias("_target")
-    examples = examples.select(terms, target).where("_target >= 0")
-    counter = CountVectorizer(
-        inputCol="_terms",
-        outputCol="_counts",
-        vocabSize=MAX_WORDS,
-        minDF=min(_fewest_examples(examples), sum(sizes.values())),
-        binary=True,
+    bag = F.sort_array(F.array_distinct(words))
+    rows = reusable(rows).withColumn("_bag", digest(F.to_json(bag)))
+    bags = rows.select("_bag", bag.alias("words")).distinct().select("_bag", F.explode("words").alias("word"))
+
+    support = balanced_join(bags, word_evidence(examples, words, label), "word").groupBy("_bag", "label")
+    support = support.agg(
+        F.max("prior").alias("prior"),
+        F.max("unseen").alias("unseen"),
+        F.sum("gain").alias("gain"),
+        F.count_if("is_first").alias("known"),
     )
-    learner = NaiveBayes(
-        featuresCol="_counts",
-        labelCol="_target",
-        predictionCol="_choice",
-        rawPredictionCol="",
-        probabilityCol="",
-        smoothing=0.3,
+    scored = support.groupBy("_bag").agg(
+        F.sum("known").alias("known"),
+        F.collect_list(F.struct("label", "prior", "unseen", "gain")).alias("labels"),
     )
-    model = Pipeline(stages=[counter, learner]).fit(examples)
-    chosen = F.get(labels, F.col("_choice").cast("int")).alias(prediction)
-    return model.transform(rows.select("*", terms)).select(*rows.columns, chosen)
-
+    # Rounding keeps the order of a sum from deciding a tie.
+    best = "array_min(transform(labels, l -> (-round(l.prior + known * l.unseen + l.gain, 9), l.label AS label)))"
+    choices = scored.select("_bag", F.expr(best)["label"].alias(prediction))
 
-def _fewest_examples(examples: DataFrame) -> int:
-    """How many examples a word needs for the vocabulary to fit. MLlib would break ties by chance."""
-    counts = examples.select(F.explode(F.array_distinct("_terms")).alias("word")).groupBy("word").count()
-    first_left_out = counts.orderBy(F.desc("count")).offset(MAX_WORDS).first()
-    return max(first_left_out["count"] + 1 if first_left_out else 0, MIN_EXAMPLES)
+    commonest = examples.groupBy(label).count().agg(F.min(F.struct(-F.col("count"), label))[label]).first()[0]
+    labelled = balanced_join(rows, choices, "_bag", "left").drop("_bag")
+    return labelled.withColumn(prediction, F.coalesce(prediction, F.lit(commonest)))

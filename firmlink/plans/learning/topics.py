@@ -7,12 +7,13 @@ the nearest cluster.
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlink.functions.text import has_text, letter_words, normalized
 from firmlink.functions.urls import host
+from firmlink.operators.ranking import first_rows_per_group
 from firmlink.operators.sizing import all_reusable, spread
 from firmlink.operators.skew import balanced_join
 from firmlink.sinks.scratch import materialize
@@ -24,24 +25,25 @@ STATE_CODES = ("act", "nsw", "nt", "qld", "sa", "tas", "vic", "wa")
 # The theme of descriptions without any telling word.
 NO_THEME = "other"
 
-# The size of the model's vocabulary, and so the most words that stand for one site.
-MAX_WORDS = 2_000
+# Every telling word is hashed to one of this many features each, up to a total that bounds the centres.
+_FEATURES_PER_WORD = 64
+_MAX_FEATURES = 2**16
 
 # A word is telling if it recurs on a site this many times more often than chance would have it.
 _MIN_RECURRENCE = 1.5
 
-# This share of the sites, those with the fewest words, is too terse to show what goes together.
-_TERSE_SITES = 0.75
-
 # Clusters whose centres have at least this cosine are about the same trade.
 _SAME_THEME = 0.5
 
+# A site weighs its number of telling words up to this, so that no directory outweighs a trade.
+_FULL_WEIGHT = 8
+
 _NAME_WORDS = 3
 _SEED = 7
 
 
-def telling_words(site_words: DataFrame, site_sizes: DataFrame, descriptions: DataFrame) -> list[str]:
-    """The most widespread words that keep to certain sites, unlike sales talk such as "friendly"."""
+def telling_words(site_words: DataFrame, site_sizes: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """Every ``word`` that keeps to certain sites, unlike sales talk such as "friendly"."""
     uses, others = F.col("uses"), F.col("size") - 1
     on_sites = (
         balanced_join(site_words, site_sizes, "host")
@@ -58,8 +60,7 @@ def telling_words(site_words: DataFrame, site_sizes: DataFrame, descriptions: Da
     by_chance = F.col("in_others") / descriptions.agg(F.sum("sites")).scalar() * F.col("chances")
     # A word that had no chance to recur gets the benefit of the doubt.
     recurrence = (F.col("repeats") + 2) / (by_chance + 1)
-    telling = on_sites.join(anywhere, "word").where(recurrence >= _MIN_RECURRENCE)
-    return [row.word for row in telling.orderBy(F.desc("sites"), "word").limit(MAX_WORDS).collect()]
+    return on_sites.join(anywhere, "word").where(recurrence >= _MIN_RECURRENCE).select("word")
 
 
 def description_themes(raw: DataFrame, themes: int = 20) -> DataFrame:
@@ -81,43 +82,49 @@ def description_themes(raw: DataFrame, themes: int = 20) -> DataFrame:
         .agg(F.count("*").alias("uses")),
     )
     site_sizes = uses.groupBy("host").agg(F.count("*").alias("size"))
-    vocabulary = telling_words(site_words, site_sizes, descriptions)
-
-    is_telling = F.arrays_overlap("words", F.lit(vocabulary).cast("array<string>"))
-    rest = descriptions.where(~is_telling).select("industry", "row_count")
-    rest = rest.withColumns({"theme_id": F.lit(0), "theme": F.lit(NO_THEME)})
-    if not vocabulary:
-        return rest
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    known_words = site_words.where(F.col("word").isin(vocabulary))
-    sites = materialize(known_words.groupBy("host").agg(F.collect_list("word").alias("words")))
-    enough_words = sites.agg(F.percentile_approx(F.size("words"), _TERSE_SITES)).first()[0]
-    wordy_sites = counter.transform(sites.where(F.size("words") >= enough_words))
-    model = KMeans(k=themes, seed=_SEED, distanceMeasure="cosine", initSteps=4).fit(wordy_sites)
-    centres, theme_of_cluster = _distinct_centres(np.array(model.clusterCenters()))
-    names = F.lit([_theme_name(centre, vocabulary) for centre in centres])
-    theme = F.get(F.lit(theme_of_cluster), "prediction")
-    themed = model.transform(counter.transform(descriptions.where(is_telling))).withColumns(
-        {"theme_id": theme + 1, "theme": F.get(names, theme)}
-    )
-    return themed.select(*rest.columns).union(rest)
+    vocabulary = materialize(telling_words(site_words, site_sizes, descriptions))
+    counted = descriptions.select("industry", "row_count")
+    if not (word_count := vocabulary.count()):
+        return counted.withColumns({"theme_id": F.lit(0), "theme": F.lit(NO_THEME)})
+
+    features = min(word_count * _FEATURES_PER_WORD, _MAX_FEATURES)
+    hasher = HashingTF(numFeatures=features, binary=True, inputCol="slots", outputCol="features")
+    # Words are gathered by slots, so that even a site with a third of all words stays small.
+    slots = F.collect_set(F.pmod(F.xxhash64("word"), F.lit(16 * _MAX_FEATURES))).alias("slots")
+    site_words = materialize(balanced_join(site_words, vocabulary, "word", "left_semi"))
+    sites = materialize(site_words.groupBy("host").agg(slots).withColumn("weight", F.size("slots")))
+    # A site with more words shows better what goes together, and so weighs more.
+    clustering = KMeans(k=themes, seed=_SEED, distanceMeasure="cosine", initSteps=4, weightCol="weight")
+    model = clustering.fit(hasher.transform(sites.withColumn("weight", F.least("weight", F.lit(_FULL_WEIGHT)))))
+    theme_id = F.get(F.lit(_merged_clusters(np.array(model.clusterCenters()))), "prediction") + 1
+
+    def themed(rows: DataFrame, key: str) -> DataFrame:
+        return model.transform(hasher.transform(rows)).select(key, theme_id.alias("theme_id"))
+
+    names = _theme_names(balanced_join(site_words, themed(sites, "host"), "host", "left"))
+    used = descriptions.select("industry", F.explode("words").alias("word"))
+    told = balanced_join(used, vocabulary, "word", "left_semi").groupBy("industry").agg(slots)
+    assigned = counted.join(themed(told, "industry"), "industry", "left")
+    named = balanced_join(assigned, names, "theme_id", "left").fillna({"theme_id": 0, "theme": NO_THEME})
+    return named.select(*counted.columns, "theme_id", "theme")
 
 
 def _words() -> Column:
     return F.array_distinct(letter_words("industry"))
 
 
-def _distinct_centres(centres: np.ndarray) -> tuple[list[np.ndarray], list[int]]:
-    """Merge each unit centre with the first one like it; return the merged ones and where each went."""
+def _merged_clusters(centres: np.ndarray) -> list[int]:
+    """Each cluster's theme, from 0. A unit centre shares that of the first one like it."""
     first_alike = (centres @ centres.T >= _SAME_THEME).argmax(axis=1)
-    kept, places = np.unique(first_alike, return_inverse=True)
-    return [centres[first_alike == first].sum(axis=0) for first in kept], places.tolist()
+    return np.unique(first_alike, return_inverse=True)[1].tolist()
 
 
-def _theme_name(centre: np.ndarray, vocabulary: list[str]) -> str:
-    leading = np.argsort(-centre, kind="stable")[:_NAME_WORDS]
-    return ", ".join(vocabulary[place] for place in leading if centre[place] > 0)
+def _theme_names(site_words: DataFrame) -> DataFrame:
+    """Each ``theme_id`` with the words that most of its sites use as its ``theme``."""
+    spread_of_words = site_words.groupBy("theme_id", "word").agg((-F.count("*")).alias("minus_sites"))
+    leading = first_rows_per_group(spread_of_words, ["theme_id"], ["minus_sites", "word"], _NAME_WORDS, "place")
+    ordered = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return materialize(leading.groupBy("theme_id").agg(F.array_join(ordered, ", ").alias("theme")))
 
 
 def industry_topics(spark: SparkSession, data_dir: str, themes: int = 20) -> DataFrame:

@@ -2,24 +2,33 @@
 
 import random
 from collections import Counter
-from itertools import permutations
+from itertools import permutations, product
 
 import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from firmlink.defaults import TRAINING_CUTOFF
+from firmlink.defaults import RUN_TIME, TRAINING_CUTOFF
+from firmlink.functions.times import loaded_since, moment
 from firmlink.operators.logistic import LogisticModel
+from firmlink.operators.text_classifier import classify
 from firmlink.plans.learning.evidence import pair_evidence
-from firmlink.plans.learning.labels import entity_type_suggestions, industry_classifier
+from firmlink.plans.learning.labels import (
+    entity_type_suggestions,
+    industry_classifier,
+    predict_industries,
+    suggest_types,
+)
 from firmlink.plans.learning.linkage import COMPARISONS, unsupervised_linkage
 from firmlink.plans.learning.match_model import likely_match_scores, match_model_holdout
 from firmlink.plans.learning.topics import industry_topics
 from firmlink.plans.models.dimensions import PAIR
+from firmlink.plans.models.staging import register_survivors
 from firmlink.sinks.tables import Warehouse
-from firmlink.sources.tables import table_path
+from firmlink.sources.tables import read_table, table_path
 from tests import by_hand, made_up
-from tests.comparing import assert_same_rows, stated
+from tests.comparing import assert_same_rows, frame, stated
 
 
 def area_under_curve(scored: pd.DataFrame) -> float:
@@ -94,6 +103,55 @@ def test_types_of_held_out_businesses(spark, large_tables):
     assert (held_out.suggested_type == held_out.entity_type).mean() > commonest_share + 0.15
 
 
+@pytest.mark.parametrize(("labels", "words"), [(400, 400), (2, 21_000)])
+def test_a_classifier_knows_every_label_and_word(spark, labels, words):
+    rows = spark.range(words).selectExpr("array(concat('w', id), 'common') AS words", f"string(id % {labels}) AS kind")
+    assert classify(rows, rows, "words", "kind", "guess").where("guess = kind").count() == words
+
+
+def test_unknown_words_get_the_commonest_label(spark):
+    examples = frame(spark, [(["a"], "rare"), (["b"], "usual"), ([], "usual")], "words array<string>, kind string")
+    rows = frame(spark, [(["a", "z"],), (["z"],), ([],), (None,)], "words array<string>")
+    assert_same_rows(classify(rows, examples, "words", "kind", "guess").select("guess"), zip(["rare"] + ["usual"] * 3))
+
+
+def test_later_industry_tags_change_no_prediction(spark, small_tables):
+    records = read_table(spark, small_tables, "wat_records")
+    forged = F.regexp_replace("payload", r'(?i)("name": ?"industry", ?"content": ?")', "$1forged ")
+    altered = records.withColumn("payload", F.when(F.col("landed_at") >= moment(TRAINING_CUTOFF), forged).otherwise(F.col("payload")))
+    before, after = (predict_industries(rows, TRAINING_CUTOFF) for rows in (records, altered))
+    assert not after.where("declared_industry LIKE 'forged%'").isEmpty()
+    assert_same_rows(after.drop("declared_industry"), before.drop("declared_industry"))
+
+
+def test_held_out_types_change_no_suggestion(spark, odd_tables):
+    staged = register_survivors(read_table(spark, odd_tables, "register_entities"), RUN_TIME)
+    is_changed = loaded_since(TRAINING_CUTOFF) & F.col("entity_type").isin("trust", "company")
+    altered = staged.withColumn("entity_type", F.when(is_changed, "fund").otherwise(F.col("entity_type")))
+    types = read_table(spark, odd_tables, "entity_types")
+    assert not staged.where(is_changed).isEmpty()
+    assert_same_rows(*(suggest_types(rows, types, TRAINING_CUTOFF).drop("entity_type") for rows in (staged, altered)))
+
+
+def test_later_verdicts_change_no_likely_score(spark, odd_tables, tmp_path):
+    rows = {name: by_hand.rows_of(odd_tables, name) for name in ("web_companies", "register_entities", "match_reviews")}
+    rows["match_reviews"] = [
+        (*pair, verdict if time < TRAINING_CUTOFF else not verdict, time) for *pair, verdict, time in rows["match_reviews"]
+    ]
+    scores = (likely_match_scores(spark, tables) for tables in (odd_tables, made_up.write_tables(tmp_path, **rows)))
+    assert_same_rows(*scores)
+
+
+def test_a_trade_of_terse_sites_gets_a_theme_among_thousands_of_words(spark, tmp_path):
+    jargon = ["".join(letters) for letters in product("bcdfgkq", repeat=4)]
+    wordy = [(f"w{site}", " ".join(jargon)) for site in range(12)]
+    terse = [(f"{trade}{site}", trade) for trade in ("farrier", "cooper") for site in range(8)]
+    pages = [made_up.page(site, "Home", industry=f"{text} {number}") for site, text in wordy + terse for number in range(4)]
+    found = as_pandas(industry_topics(spark, made_up.write_tables(tmp_path, web_companies=pages), themes=3))
+    assert found.theme_id.nunique() == 3 and found.theme_id.min() > 0
+    assert set(found.theme[found.industry.str.startswith("farrier")]) == {"farrier"}
+
+
 def test_themes_keep_trades_apart(spark, tmp_path):
     trades = [("pipes", "drains", "taps"), ("bread", "cakes", "pies"), ("wills", "deeds", "trials")]
     draw, praise = random.Random(0), ["Friendly", "Local", "Prompt"]
