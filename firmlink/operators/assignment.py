@@ -40,7 +40,7 @@ def greedy_assignment(candidates: DataFrame, left: str, right: str, order: Seque
     order = [*order, *ends]
     remaining = materialize(candidates.select(*order))
     size = remaining.count()
-    chosen = [materialize(_best_at_both_ends(remaining, ends, order))]
+    chosen = [materialize(best_at_both_ends(remaining, ends, order))]
     while True:
         for end in ends:
             remaining = balanced_join(remaining, chosen[-1].select(end), end, "left_anti")
@@ -52,10 +52,11 @@ def greedy_assignment(candidates: DataFrame, left: str, right: str, order: Seque
         if size > size_before * _STALLED:
             chosen.append(materialize(_walk(_leading(remaining, ends, order, task_edges), ends, order)))
         else:
-            chosen.append(materialize(_best_at_both_ends(remaining, ends, order)))
+            chosen.append(materialize(best_at_both_ends(remaining, ends, order)))
 
 
-def _best_at_both_ends(edges: DataFrame, ends: tuple[str, str], order: list[str]) -> DataFrame:
+def best_at_both_ends(edges: DataFrame, ends: tuple[str, str], order: list[str]) -> DataFrame:
+    """The edges that no other edge at either end ranks before."""
     best_of_left, best_of_right = (keep_smallest(edges, [end], order) for end in ends)
     return best_of_left.join(best_of_right, list(ends), "left_semi")
 

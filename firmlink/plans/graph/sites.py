@@ -6,23 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlink.defaults import RUN_TIME
-from firmlink.operators.assignment import greedy_assignment
-from firmlink.plans.models.dimensions import likely_pairs
-from firmlink.plans.models.staging import Stages
+from firmlink.operators.block_assignment import assign_with_crowds
+from firmlink.operators.sizing import reusable
+from firmlink.operators.skew import balanced_join
+from firmlink.plans.matching.crowds import Crowds
+from firmlink.plans.models.dimensions import exact_pairs, similar_names
+from firmlink.plans.models.staging import NAME, Stages
 
 
 def assign_sites(stages: Stages) -> DataFrame:
-    """Pairs of ``abn`` and ``host``, taken by closest name first and then by most pages."""
+    """Pairs of ``abn`` and ``host``, taken by closest name first and then by most pages.
+
+    The sites that a common name reaches are offered once to all businesses of that name. A business
+    gets candidates of its own only where its other names add a page or come closer.
+    """
     register, web = stages.select(["abn"], ["url_normalized", "host"])
-    candidates = (
-        likely_pairs(register, web.where(F.col("host") != ""))
-        .groupBy("abn", "host")
-        .agg(
+    register, web = Stages(register, web.where(F.col("host") != "")).stored()
+    reach = balanced_join(web.withColumnRenamed(NAME, "web_name"), similar_names(register, web), "web_name")
+    reach = reusable(reach.drop("web_name").withColumnRenamed("register_name", NAME))
+
+    def evidence(pages: DataFrame, *owner: str) -> DataFrame:
+        return pages.groupBy(*owner, "host").agg(
             F.min("name_distance").alias("best_distance"),
             (-F.count_distinct("url_normalized")).alias("minus_pages"),
         )
+
+    crowds = Crowds.split(register)
+    common, own = crowds.reached(reach), exact_pairs(crowds.others, reach)
+    offers = reusable(evidence(common, "crowd"))
+    if crowds.exist:
+        page = ["crowd", "url_normalized"]
+        own = balanced_join(own, common.groupBy(*page).agg(F.lit(True).alias("is_shared")), page, "left")
+        own = own.withColumn("url_normalized", F.when(F.col("is_shared").isNull(), F.col("url_normalized")))
+    shared = offers.toDF("crowd", "host", "shared_distance", "minus_shared")
+    candidates = balanced_join(evidence(own, "abn", "crowd"), shared, ["crowd", "host"], "left")
+    candidates = candidates.where("minus_pages < 0 OR best_distance < shared_distance").withColumns(
+        {
+            "best_distance": F.least("best_distance", "shared_distance"),
+            "minus_pages": F.col("minus_pages") + F.coalesce("minus_shared", F.lit(0)),
+        }
     )
-    chosen = greedy_assignment(candidates, "abn", "host", ["best_distance", "minus_pages"])
+    order = ["best_distance", "minus_pages"]
+    chosen = assign_with_crowds(candidates, crowds.members, offers, "abn", "host", order)
     return chosen.select("abn", "host", "best_distance", (-F.col("minus_pages")).alias("page_count"))
 
 

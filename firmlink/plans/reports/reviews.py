@@ -1,20 +1,28 @@
-"""Manual reviews: what their verdicts say about the match rule, and which pairs to check next."""
+"""Manual reviews: what they say about the match rule, which pairs to check next, and which links stand."""
 
+from collections import Counter
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlink.defaults import RUN_TIME
+from firmlink.defaults import MAX_EDITS, RUN_TIME
 from firmlink.functions.text import digest, normalized
 from firmlink.operators.dedup import keep_greatest
 from firmlink.operators.ranking import first_rows_per_group
-from firmlink.operators.sizing import reusable
+from firmlink.operators.sizing import broadcast_if_small, computed_once
+from firmlink.operators.skew import balanced_join
 from firmlink.plans.models.dimensions import BUSINESS, PAGE, PAIR, likely_pairs
 from firmlink.plans.models.staging import Stages
 from firmlink.plans.reports.thresholds import per_threshold
+from firmlink.sinks.publishing import Publications
+from firmlink.sinks.scratch import materialize
 from firmlink.sources.tables import read_table
 
+# Broadcasting the verdicts is worth more than usual: the other side is every pair.
+_MAX_VERDICT_BYTES = 64 * 2**20
+
 
 def _pair_key() -> dict[str, Column]:
     """A pair is the same whatever the case and padding of its names and address."""
@@ -25,11 +33,14 @@ def _decided(reviews: DataFrame) -> DataFrame:
     return reviews.where(F.col("is_match").isNotNull())
 
 
+def _latest_verdicts(reviews: DataFrame) -> DataFrame:
+    return keep_greatest(_decided(reviews).withColumns(_pair_key()), PAIR, ["reviewed_at", "review_id", "is_match"])
+
+
 def evaluate_thresholds(reviews: DataFrame, max_edits: int = 5) -> DataFrame:
     """Hits, misses, precision and recall of each threshold against each pair's latest verdict."""
-    verdicts = keep_greatest(
-        _decided(reviews).withColumns(_pair_key()), PAIR, ["reviewed_at", "review_id", "is_match"]
-    ).withColumn("distance", F.levenshtein("entity_name", "company_name", max_edits))
+    distance = F.levenshtein("entity_name", "company_name", max_edits)
+    verdicts = _latest_verdicts(reviews).withColumn("distance", distance)
     is_match = F.col("is_match")
 
     def is_predicted(edits: int) -> Column:
@@ -54,18 +65,59 @@ def sample_unreviewed(pairs: DataFrame, reviews: DataFrame, size: int = 100) ->
 
     The draw needs no random numbers, so an auditor can repeat it with any tool. ``sample_weight``
     scales findings in the sample up to the stratum.
+
+    The pairs are never stored or sorted. A first pass counts them by the leading bits of their
+    digest, which shows how small a drawn digest must be, and a second pass lets just those through.
     """
     lot = digest(F.concat_ws("|", *_pair_key().values())).alias("lot")
-    decided = _decided(reviews).select(lot).distinct()
-    undecided = reusable(pairs.select(*PAIR, "name_distance", lot).join(decided, "lot", "left_anti"))
-    strata = undecided.groupBy("name_distance").agg(F.count("*").alias("stratum_size"))
-    drawn = first_rows_per_group(undecided, ["name_distance"], ["lot", "entity_name", "url"], size, "draw")
+    decided = broadcast_if_small(materialize(_decided(reviews).select(lot).distinct()), _MAX_VERDICT_BYTES)
+    undecided = computed_once(pairs.select(*PAIR, "name_distance"), "lot", lot).join(decided, "lot", "left_anti")
+    magnitude = F.ceil(F.log2(F.conv(F.hex(F.substring("lot", 1, 6)), 16, 10).cast("long") + 1))
+
+    sizes, limits = Counter(), {}
+    for distance, bits, count in sorted(undecided.groupBy("name_distance", magnitude).count().collect()):
+        if sizes[distance] < size:
+            limits[distance] = bits
+        sizes[distance] += count
+
+    def of_stratum(values: Mapping[int, int]) -> Column:
+        listed = [values.get(distance, 0) for distance in range(max(values, default=0) + 1)]
+        return F.get(F.lit(listed).cast("array<long>"), F.col("name_distance"))
+
+    smallest = undecided.where(magnitude <= of_stratum(limits))
+    drawn = first_rows_per_group(smallest, ["name_distance"], ["lot", "entity_name", "url"], size, "draw")
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
-    return drawn.join(strata, "name_distance").select(
+    return drawn.withColumn("stratum_size", of_stratum(sizes)).select(
         *PAIR, "name_distance", "stratum_size", weight.alias("sample_weight")
     )
 
 
+def decide_links(stages: Stages, reviews: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """Each likely or reviewed pair of staged rows, with the ``decision`` that stands for it.
+
+    A pair's latest verdict makes it confirmed or rejected. Without one, it is exact or pending.
+    """
+    register, web = stages.select(BUSINESS, PAGE).stored()
+    verdicts = _latest_verdicts(reviews).select(*PAIR, "review_id", "is_match")
+    # Each join puts the staged spelling in the place of the normalized one.
+    for staged, columns in ((register, BUSINESS), (web, PAGE)):
+        spelt = staged.select(*(_pair_key()[name].alias(name) for name in columns), F.struct(*columns).alias("staged"))
+        verdicts = balanced_join(spelt, verdicts, columns).drop(*columns).select("*", "staged.*").drop("staged")
+    verdicts = materialize(verdicts)
+
+    likely = likely_pairs(register, web, max_edits).select(*PAIR, "name_distance")
+    likely = likely.join(broadcast_if_small(verdicts, _MAX_VERDICT_BYTES), list(PAIR), "left")
+    unlikely = verdicts.where(F.levenshtein(normalized("entity_name"), normalized("company_name"), max_edits) < 0)
+    decision = (
+        F.when(F.col("is_match"), "confirmed")
+        .when(~F.col("is_match"), "rejected")
+        .when(F.col("name_distance") == 0, "exact")
+        .otherwise("pending")
+    )
+    pairs = likely.unionByName(unlikely, allowMissingColumns=True)
+    return pairs.select(*PAIR, "name_distance", "review_id", decision.alias("decision"))
+
+
 def match_rule_evaluation(spark: SparkSession, data_dir: str, max_edits: int = 5) -> DataFrame:
     """Precision and recall of each edit-distance threshold against the manual verdicts."""
     return evaluate_thresholds(read_table(spark, data_dir, "match_reviews"), max_edits)
@@ -77,3 +129,14 @@ def review_sample(
     """A repeatable sample of the undecided likely matches at each edit distance."""
     pairs = likely_pairs(*Stages.read(spark, data_dir, run_time).select(BUSINESS, PAGE))
     return sample_unreviewed(pairs, read_table(spark, data_dir, "match_reviews"), size)
+
+
+def reviewed_presence(
+    spark: SparkSession, data_dir: str, destination: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Let manual verdicts overrule the matches, and publish the confirmed and exact ``accepted_links``."""
+    stages, reviews = Stages.read(spark, data_dir, run_time), read_table(spark, data_dir, "match_reviews")
+    published = Publications(spark, destination)
+    decisions = published.publish("link_decisions", lambda: decide_links(stages, reviews))
+    published.publish("accepted_links", lambda: decisions.where("decision IN ('confirmed', 'exact')"))
+    return decisions

@@ -1,17 +1,25 @@
 """Reports stay quick when one name is common on both sides. Its 400 million pairs are never formed."""
 
-from hashlib import md5
+from hashlib import md5, sha256
+from itertools import product
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from firmlink.plans.graph.groups import company_groups
+from firmlink.plans.graph.sites import one_site_per_company
+from firmlink.plans.models.build import check_all_models
 from firmlink.plans.reports.ambiguity import match_distance_summary, name_fanout
 from firmlink.plans.reports.profiles import company_web_profile, host_profile, top_industries_by_state
+from firmlink.plans.reports.reviews import review_sample
+from firmlink.sinks.scratch import scratch_path, scratch_scope
 from tests import made_up
 from tests.comparing import assert_same_rows
 
 SIZE = 20_000
 NUMBERS = [f"{number:011d}" for number in range(SIZE)]
+HOSTS = sorted(f"s{number}.au.example" for number in range(SIZE))
 
 
 @pytest.fixture(scope="module")
@@ -32,9 +40,26 @@ EXPECTED = {
     company_web_profile: [(number, SIZE, SIZE, "s0.au.example", "retail") for number in NUMBERS],
     company_groups: [(number, number, 1) for number in NUMBERS],
     top_industries_by_state: [("NT", "retail", SIZE, 1)],
+    one_site_per_company: [(number, host, 0, 1) for number, host in zip(NUMBERS, HOSTS)],
 }
 
 
 @pytest.mark.parametrize("job", EXPECTED)
 def test_report(spark, tables, job):
     assert_same_rows(job(spark, tables), EXPECTED[job])
+
+
+def test_model_tests(spark, tables):
+    failed = check_all_models(spark, tables).where("NOT passed")
+    assert_same_rows(failed, [("stg_register", "abn", "unique", SIZE, False)])
+
+
+def test_a_review_sample_hashes_every_pair_but_stores_none(spark, tmp_path):
+    register, web = [made_up.business(n, "Home") for n in range(500)], [made_up.page(f"s{n}", "Home") for n in range(500)]
+    pairs = [(business[0], "Home", page[0], "Home") for business, page in product(register, web)]
+    drawn = sorted(pairs, key=lambda pair: sha256("|".join(pair).lower().encode()).digest())[:100]
+    with scratch_scope(spark):
+        found = review_sample(spark, made_up.write_tables(tmp_path, register_entities=register, web_companies=web))
+        assert_same_rows(found, [(*pair, 0, len(pairs), len(pairs) / 100) for pair in drawn])
+        stored = Path(scratch_path(spark)).parent.rglob("*.parquet")
+        assert sum(pq.read_metadata(file).num_rows for file in stored) < 5_000

@@ -3,9 +3,12 @@
 import re
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
+
 from firmlink.plans.graph.sites import one_site_per_company
 from firmlink.plans.matching.names import other_name_match
-from tests import by_hand
+from firmlink.plans.reports.reviews import reviewed_presence
+from tests import by_hand, made_up
 from tests.comparing import assert_same_rows, stated
 
 
@@ -32,3 +35,31 @@ def test_one_site_per_company(any_session, odd_tables):
     candidates = [(*ends, min(distances[ends]), len(pages[ends])) for ends in pages]
     expected = by_hand.greedy(sorted(candidates, key=lambda row: (row[2], -row[3], row)))
     assert_same_rows(one_site_per_company(any_session, odd_tables), expected)
+
+
+def test_the_latest_verdict_overrules_the_match_and_its_published_link(spark, tmp_path, destination):
+    titles = {"exact": "Mulga", "near": "Mulgas", "far": "Our Shop", "doubted": "MULGA"}
+    pages = {site: made_up.page(site, title) for site, title in titles.items()}
+    number, *_ = business = made_up.business(1, "Mulga")
+    tables = made_up.write_tables(tmp_path, register_entities=[business], web_companies=pages.values())
+
+    def review(review_id: int, site: str, verdict: bool | None) -> tuple:
+        return review_id, number, " mulga", pages[site][0].upper(), titles[site], verdict, made_up.MAY
+
+    def accepted() -> set[str]:
+        return set(pq.read_table(f"{destination}/accepted_links")["company_name"].to_pylist())
+
+    made_up.add_file(tables, "match_reviews", [review(1, "far", True), review(2, "doubted", True)])
+    reviewed_presence(spark, tables, destination)
+    assert accepted() == {"Mulga", "Our Shop", "MULGA"}
+
+    made_up.add_file(tables, "match_reviews", [review(3, "doubted", False), review(4, "far", None)])
+    found = reviewed_presence(spark, tables, destination).drop("abn", "entity_name", "url")
+    expected = [
+        ("Mulga", 0, None, "exact"),
+        ("Mulgas", 1, None, "pending"),
+        ("Our Shop", None, 1, "confirmed"),
+        ("MULGA", 0, 3, "rejected"),
+    ]
+    assert_same_rows(found, expected)
+    assert accepted() == {"Mulga", "Our Shop"}

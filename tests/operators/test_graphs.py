@@ -6,7 +6,9 @@ from itertools import pairwise, product
 import pytest
 
 from firmlink.operators.assignment import greedy_assignment
+from firmlink.operators.block_assignment import assign_with_crowds
 from firmlink.operators.components import label_components
+from firmlink.session import HOT_KEY_ROWS
 from tests.by_hand import greedy
 from tests.comparing import assert_same_rows, frame
 
@@ -41,3 +43,23 @@ def test_greedy_assignment(any_session, shape):
     found = greedy_assignment(frame(any_session, candidates, "a int, b int, cost int"), "a", "b", ["cost"])
     expected = greedy(sorted(candidates, key=lambda row: (row[2], row)))
     assert_same_rows(found.select("a", "b", "cost"), expected)
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_crowds_get_what_their_formed_pairs_would(spark, seed):
+    session, draw = spark.newSession(), random.Random(seed)
+    session.conf.set(HOT_KEY_ROWS.key, 10)
+    members = {a: draw.choice("xxyz") for a in range(90)}
+    offers = {(crowd, b): draw.randrange(1, 4) for crowd in "xyz" for b in draw.sample(range(80 + 200 * seed), 35)}
+    costs = {(a, b): cost for a in members for (crowd, b), cost in offers.items() if crowd == members[a]}
+    own = {ends: draw.randint(0, costs.get(ends, 3)) for ends in draw.sample(list(product(range(99), repeat=2)), 12)}
+    found = assign_with_crowds(
+        frame(session, [(*ends, cost) for ends, cost in own.items()], "a int, b int, cost int"),
+        frame(session, members.items(), "a int, crowd string"),
+        frame(session, [(*offer, cost) for offer, cost in offers.items()], "crowd string, b int, cost int"),
+        "a",
+        "b",
+        ["cost"],
+    )
+    ranked = sorted(((*ends, cost) for ends, cost in (costs | own).items()), key=lambda row: (row[2], row))
+    assert_same_rows(found.select("a", "b", "cost"), greedy(ranked))
