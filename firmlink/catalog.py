@@ -5,6 +5,7 @@ import pkgutil
 from collections.abc import Callable
 from functools import cache
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,16 +16,22 @@ Job = Callable[..., DataFrame]
 
 @cache
 def jobs() -> dict[str, Job]:
-    """The public batch and streaming functions whose first parameters are ``spark, data_dir``."""
+    """The batch and streaming jobs on company data."""
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in vars(import_module(entry.name)).items():
-                is_own = inspect.isfunction(function) and function.__module__ == entry.name
-                if is_own and not name.startswith("_") and _takes_tables(function):
-                    found[name] = function
+            found |= jobs_of(import_module(entry.name))
     return found
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The module's public functions whose first parameters are ``spark, data_dir``."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_") and _takes_tables(function)
+    }
+
+
 def _takes_tables(function: Callable) -> bool:
     return list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]

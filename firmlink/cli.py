@@ -4,7 +4,7 @@ import inspect
 import logging
 import os
 from argparse import SUPPRESS, ArgumentParser, BooleanOptionalAction
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from firmlink.catalog import Job, jobs
@@ -31,10 +31,10 @@ _HELP = {
 }
 
 
-def build_parser() -> ArgumentParser:
-    parser = ArgumentParser("firmlink", description="Link companies' web pages to a business register.")
+def build_parser(offered: Mapping[str, Job] | None = None) -> ArgumentParser:
+    parser = ArgumentParser("firmlink", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted((offered or jobs()).items()):
         purpose = inspect.getdoc(job)
         _add_options(commands.add_parser(name, help=purpose.splitlines()[0], description=purpose), job)
     return parser
@@ -53,8 +53,10 @@ def _add_options(command: ArgumentParser, job: Job) -> None:
         )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    """Run one of the ``offered`` jobs, by default those on company data."""
+    offered = offered or jobs()
+    options = vars(build_parser(offered).parse_args(arguments))
     job, output, output_format = (options.pop(name) for name in ("job", "output", "format"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("firmlink").setLevel(logging.INFO)
@@ -66,7 +68,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         credentials = os.environ.get("FIRMLINK_DB_USER"), os.environ.get("FIRMLINK_DB_PASSWORD")
         options["database"] = Database(options["database"], *credentials)
 
-    result = jobs()[job](spark, **options)
+    result = offered[job](spark, **options)
     if output:
         result.write.save(output, output_format, header=True)
     else:
