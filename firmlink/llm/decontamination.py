@@ -4,6 +4,7 @@ Both sides are cut into windows of template tokens, which meet in a hash join. A
 size first discards, within the scan, almost all document windows that no item has. Windows that
 match at the same shift form an alignment. It counts only if its slots are filled consistently: a
 value of the item is always replaced by the same value, and two names never by one.
+Windows that are copied unchanged always count.
 """
 
 from collections.abc import Sequence
@@ -22,6 +23,9 @@ from firmlink.sinks.scratch import materialize
 # 8 MiB. A benchmark of ten million windows still lets only 8% of other windows through.
 _FILTER_WORDS = 2**20
 
+# A window of placeholders with fewer words than this would match every table of numbers.
+_MIN_WINDOW_WORDS = 2
+
 _WINDOWS = "windows array<struct<hash: long, position: int, kinds: array<byte>, values: array<long>>>"
 
 
@@ -37,7 +41,7 @@ def find_contamination(
     """Check every document against the ``item_id`` and ``text`` of every benchmark item.
 
     A document holds an item if windows of ``window`` tokens cover ``min_overlap`` of the item's
-    tokens or ``min_share`` of them, at least ``min_literals`` of these being no placeholders. A
+    tokens or ``min_share`` of them, at least ``min_literals`` of these being unchanged. A
     shorter item is one window. An alignment needs ``min_consistency`` of its slots to agree.
 
     Returns per input row ``doc_id``, ``contaminated``, the ``item_ids`` found and their
@@ -88,16 +92,20 @@ def _overlaps(pairs: DataFrame, min_consistency: float) -> DataFrame:
     verified = pairs.withColumn("bindings", F.expr(bindings)).where(is_same_template)
 
     alignments = verified.groupBy("document", "item", "item_tokens", F.col("found_at") - F.col("position"))
-    alignments = alignments.agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("bindings")))).alias("bindings"))
+    alignments = alignments.agg(
+        F.array_distinct(F.flatten(F.collect_list("bindings"))).alias("bindings"),
+        F.flatten(F.collect_set(F.when(F.col("values") == F.col("found"), F.col("bindings")))).alias("copied"),
+    )
     alignments = alignments.withColumn("slots", F.expr(f"filter(bindings, b -> b.kind <> {WORD})"))
     # Each further partner of a value, and each further name that one name stands for, is a conflict.
     conflicts = f"""size(array_distinct(transform(slots, b -> (b.value, b.found))))
         - size(array_distinct(slots.value))
         + size(array_distinct(transform(filter(slots, b -> b.kind = {NAME}), b -> (b.value, b.found))))
         - size(array_distinct(filter(slots, b -> b.kind = {NAME}).found))"""
-    consistent = alignments.where(F.size("slots") - F.expr(conflicts) >= F.size("slots") * min_consistency)
+    is_consistent = F.size("slots") - F.expr(conflicts) >= F.size("slots") * min_consistency
+    counted = F.when(is_consistent, F.col("bindings")).otherwise(F.array_distinct("copied"))
 
-    covered = consistent.select("document", "item", "item_tokens", F.inline("bindings"))
+    covered = alignments.select("document", "item", "item_tokens", F.inline(counted))
     overlaps = covered.groupBy("document", "item", "item_tokens").agg(
         F.size(F.collect_set("at")).alias("tokens"),
         F.size(F.collect_set(F.when(F.col("value") == F.col("found"), F.col("at")))).alias("unchanged"),
@@ -111,7 +119,12 @@ def _item_windows(texts: pa.Array, window: int) -> tuple:
     widths = np.clip(sizes, 1, window)
     starts = ranges(tokens.offsets[:-1], sizes - widths + 1)
     ends = starts + np.repeat(widths, sizes - widths + 1)
-    readings = [(tokens.template(reading).of(starts, ends), starts, ends) for reading in (VERBATIM, CASELESS, TYPED)]
+    readings = []
+    for reading in (VERBATIM, CASELESS, TYPED):
+        words_before = offsets_of(~tokens.is_slot(reading))
+        is_telling = words_before[ends] - words_before[starts] >= _MIN_WINDOW_WORDS
+        spans = starts[is_telling], ends[is_telling]
+        readings.append((tokens.template(reading).of(*spans), *spans))
     return sizes, _window_lists(tokens, readings)
 
 

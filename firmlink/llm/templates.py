@@ -59,10 +59,12 @@ class Tokens:
         after = np.setdiff1d(np.flatnonzero(self.kinds == QUANTITY) + 1, self.offsets)
         self.kinds[after[(ends[after] - starts[after] == 1) & np.isin(points[starts[after]], _UNIT_LETTERS)]] = UNIT
 
+    def is_slot(self, reading: int) -> np.ndarray:
+        return (self.kinds != WORD) & (self.kinds <= reading)
+
     def template(self, reading: int) -> SpanHashes:
         """Hashes of any windows of the tokens, with the placeholders of ``reading``."""
-        is_slot = (self.kinds != WORD) & (self.kinds <= reading)
-        return SpanHashes(np.where(is_slot, self.kinds.astype(np.uint64), self.values))
+        return SpanHashes(np.where(self.is_slot(reading), self.kinds.astype(np.uint64), self.values))
 
 
 def _is_listed(values: np.ndarray, words: list[str]) -> np.ndarray:

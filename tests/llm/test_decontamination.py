@@ -17,6 +17,7 @@ ITEM = QUESTION.format("Tom", "Anna", "Tom", 12, 5, "kg")
 CHANGED = QUESTION.format("Priya", "Olu", "Priya", "1,250.5", "seven", "pounds")
 ESSAY = prose(random.Random(-1), 60, "klmnopqrs")
 ITEMS = [(1, ITEM), (1, ITEM), (2, ESSAY), (3, "What is 12 + 7 * 3?"), (4, "Yes or no"), (5, None), (6, "")]
+ITEMS.append((7, "Sort these values: " + " ".join(map(str, range(30, 0, -1)))))
 
 CASES = {
     "verbatim": (f"Some words before, {ITEM} and after.", [1]),
@@ -29,6 +30,8 @@ CASES = {
     "a long excerpt": (" ".join(ESSAY.split()[20:35]), [2]),
     "an inserted word": (" ".join([*ESSAY.split()[:9], "indeed", *ESSAY.split()[9:18]]), [2]),
     "a short item": ("So what is 12 + 7 * 3, then?", [3]),
+    "a copy but for one of a name's places": (ITEM.replace("Tom", "Olu", 1), [1]),
+    "a table of other numbers": (" ".join(map(str, range(500))), []),
     "one name becomes two": (QUESTION.format("Priya", "Olu", "Marek", 40, 9, "grams"), []),
     "two names become one": (QUESTION.format("Priya", "Priya", "Priya", 40, 9, "grams"), []),
     "a common phrase": (" ".join(ESSAY.split()[20:29]), []),
@@ -61,7 +64,8 @@ def test_changed_slots_are_counted(verdicts):
 
 def test_exactly_the_documents_with_a_copied_item_are_flagged(spark, medium_tables):
     def plain(table: str) -> dict:
-        return {row[0]: " ".join(words_of(row.text.lower())) for row in read_corpus(spark, medium_tables, table).collect()}
+        rows = read_corpus(spark, medium_tables, table).collect()
+        return {row[0]: " ".join(words_of(row.text.lower())) for row in rows}
 
     items = plain("benchmark").values()
     expected = [(doc_id, any(item in text for item in items)) for doc_id, text in plain("documents").items()]
