@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +16,13 @@ from firmlink.sinks.scratch import materialize
 from firmlink.sources.unpack import unpack_files
 
 _BLANK_LINE = "\r\n\r\n"
+_GZIP_LEVEL = 6
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def archive_pages(pages: DataFrame, archive: ContentArchive, captured_at: datetime, min_revisit_bytes: int = 1_000) -> None:
+def archive_pages(
+    pages: DataFrame, archive: ContentArchive, captured_at: datetime, min_revisit_bytes: int = 1_000
+) -> None:
     """File a record for each ``page_id``, ``url`` and ``html``, captured at the given UTC time.
 
     Of the pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id
@@ -55,11 +59,25 @@ def archive_pages(pages: DataFrame, archive: ContentArchive, captured_at: dateti
 
 
 def write_warc(records: DataFrame, folder: str, records_per_file: int = 2_000) -> None:
-    """Write records of ``head`` and ``payload`` to a new folder of WARC files, each one gzip stream."""
-    options = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": records_per_file}
-    # The text writer leaves a value's bytes as they are, and its line separator ends the record.
-    whole = records.select(F.concat("head", "payload").cast("string"))
-    whole.write.options(**options).text(folder, lineSep=_BLANK_LINE)
+    """Write records of ``head`` and ``payload`` to a new folder of WARC files, gzipped by record.
+
+    Spark's text writer leaves a value's bytes as they are but puts a separator after it. So each
+    gzip member is handed over without its last byte, a zero, which then serves as that separator.
+    """
+
+    def member(record: bytes) -> bytes:
+        packed = gzip.compress(record + _BLANK_LINE.encode(), _GZIP_LEVEL, mtime=0)
+        # A member ends with its length. From 16 MiB on, an empty one has to supply the zero.
+        return (packed + gzip.compress(b"", mtime=0) if packed[-1] else packed)[:-1]
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members = [member(record.as_py()) for record in batch["record"]]
+            yield pa.record_batch({"member": pa.array(members, pa.binary())})
+
+    members = records.select(F.concat("head", "payload").alias("record")).mapInArrow(compress, "member binary")
+    writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", records_per_file)
+    writer.text(folder, compression="none", lineSep="\0")
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +132,8 @@ def split_records(content: bytes) -> Iterator[tuple[bytes, bytes]]:
 def _head(captured_at: datetime) -> Column:
     date = F.lit(f"{captured_at:%Y-%m-%dT%H:%M:%SZ}")
     is_revisit = F.col("original").isNotNull()
-    http_head = _header("HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("size")})
+    http_fields = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("size")}
+    http_head = _header("HTTP/1.1 200 OK", http_fields)
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": F.col("page.record_id"),
@@ -125,6 +144,7 @@ def _head(captured_at: datetime) -> Column:
         "WARC-Refers-To": F.col("original.record_id"),
         "WARC-Refers-To-Target-URI": F.col("original.target"),
         "WARC-Refers-To-Date": F.when(is_revisit, date),
+        "WARC-Truncated": F.when(is_revisit, "length"),
         "Page-ID": F.col("page.page_id"),
         "Content-Type": F.lit("application/http; msgtype=response"),
         "Content-Length": F.octet_length(http_head) + F.when(is_revisit, 0).otherwise(F.col("size")),

@@ -1,6 +1,7 @@
 """Records survive the archive and the files byte for byte. Pages and damage are made up for the test."""
 
 import gzip
+import zlib
 from datetime import datetime
 from hashlib import sha1
 
@@ -37,7 +38,8 @@ def record(headers: bytes, block: bytes) -> bytes:
 def test_pages_come_back_from_the_files(any_session, tmp_path):
     pages = [page for page, _ in PAGES]
     archive, folder = ContentArchive(any_session), str(tmp_path / "warc")
-    archive_pages(documents(any_session, pages + pages[:3], "page_id long, url string, html string"), archive, datetime(2025, 1, 2))
+    repeated = documents(any_session, pages + pages[:3], "page_id long, url string, html string")
+    archive_pages(repeated, archive, datetime(2025, 1, 2))
     write_warc(archive.records(), folder, records_per_file=10)
 
     payloads = [(html or "").encode() for *_, html in pages]
@@ -60,11 +62,22 @@ def test_foreign_records_are_rebuilt_exactly(spark, tmp_path):
     ContentArchive(spark, str(tmp_path / "it's here")).store(read_warc(spark, str(tmp_path / "in")))
     archive = ContentArchive(spark, str(tmp_path / "it's here"))
     write_warc(archive.records(), str(tmp_path / "out"), records_per_file=1)
-    written = [gzip.decompress(file.read_bytes()) for file in (tmp_path / "out").glob("*.gz")]
+    written = [gzip.decompress(file.read_bytes()) for file in (tmp_path / "out").glob("part-*")]
     assert sorted(filter(None, written)) == sorted(records)
     assert archive.payloads().count() == 2
 
 
+def test_each_record_is_a_gzip_member_however_long(spark, tmp_path):
+    records = spark.range(3, numPartitions=1).selectExpr("binary('h') AS head", "binary(space(id * 9e6)) AS payload")
+    write_warc(records, str(tmp_path / "out"))
+    (rest,), sizes = (file.read_bytes() for file in (tmp_path / "out").glob("part-*")), []
+    while rest:
+        member = zlib.decompressobj(wbits=31)
+        sizes.append(len(member.decompress(rest)))
+        rest = member.unused_data
+    assert sizes == [5, 9_000_005, 18_000_005, 0]
+
+
 def test_rebuilding_leaves_the_payloads_in_their_buckets(cramped):
     archive = ContentArchive(cramped)
     archive.store(frame(cramped, [(b"head", b"payload"), (b"bare", None)], RECORDS))
