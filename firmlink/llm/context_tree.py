@@ -50,8 +50,8 @@ def gram_probabilities(counts: DataFrame, depth: int) -> DataFrame:
     """
     if not 2 <= depth <= 4:
         raise ValueError("The depth must be 2, 3 or 4, which bounds a subtree at 256 ** 3 grams")
-    subtrees = counts.groupBy(F.shiftright("item", 8 * (depth - 1)))
-    subtrees = materialize(subtrees.agg(F.collect_list(F.struct("item", "total", "marked")).alias("grams")).select("grams"))
+    members = F.collect_list(F.struct("item", "total", "marked")).alias("grams")
+    subtrees = materialize(counts.groupBy(F.shiftright("item", 8 * (depth - 1))).agg(members).select("grams"))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((3, np.prod(_SHALLOW_NODES)))

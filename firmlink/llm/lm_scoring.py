@@ -68,8 +68,10 @@ def score_texts(docs: DataFrame, is_training: Column, depth: int = 4) -> DataFra
     scored = partial.drop("word_rare", "gram_rare")
     for name, table in (("word", words), ("gram", grams)):
         rare = table.rare_sums(partial.select("row", F.explode(f"{name}_rare").alias("item")))
-        added = {f"{name}_{part}": F.col(f"{name}_{part}") + F.coalesce(part, F.lit(0)) for part in ("log10", "positive")}
-        scored = scored.join(rare, "row", "left").withColumns(added).drop("log10", "positive")
+        scored = scored.join(rare, "row", "left")
+        for part in ("log10", "positive"):
+            whole = F.col(f"{name}_{part}") + F.coalesce(part, F.lit(0))
+            scored = scored.withColumn(f"{name}_{part}", whole).drop(part)
 
     tokens = F.col("word_count") + 1
     numerators = F.col("word_log10") + F.log10(F.lit(ends + 1))

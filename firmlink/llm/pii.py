@@ -55,8 +55,8 @@ def pseudonymise(docs: DataFrame, key: bytes, restore: bool = False) -> DataFram
     cipher = Feistel(key, inverse=restore)
 
     def rewrite(texts: pa.Array) -> tuple:
-        may_hold = pc.match_substring_regex(texts, "[0-9@]").to_pylist()
-        rewritten = (replace_values(text, cipher) if may else (text, []) for text, may in zip(texts.to_pylist(), may_hold))
+        candidates = zip(texts.to_pylist(), pc.match_substring_regex(texts, "[0-9@]").to_pylist())
+        rewritten = (replace_values(text, cipher) if may_hold else (text, []) for text, may_hold in candidates)
         return tuple(zip(*rewritten))
 
     texts = docs.select("doc_id", F.col("text").isNotNull().alias("has_text"), whole_text())

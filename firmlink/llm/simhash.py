@@ -47,7 +47,8 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     """
     signed = fingerprint_documents(docs, shingle_words).groupBy("document", "fingerprint")
     signed = materialize(signed.agg(F.count("*").alias("row_count")))
-    classes = materialize(signed.groupBy("fingerprint").agg(F.min("document").alias("first"), F.count("*").alias("size")))
+    totals = F.min("document").alias("first"), F.count("*").alias("size")
+    classes = materialize(signed.groupBy("fingerprint").agg(*totals))
 
     components = connected_components(near_links(classes.select("fingerprint"), radius))
     classes = classes.join(components.selectExpr("node AS fingerprint", "component"), "fingerprint", "left")

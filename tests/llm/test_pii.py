@@ -108,7 +108,8 @@ def test_odd_rows_stay_and_values_are_found_anywhere(spark):
 def test_the_key_restores_a_whole_corpus(spark, medium_tables):
     session = spark.newSession()
     session.conf.set(PSEUDONYM_SECRET, KEY.decode())
-    hidden, original = pii_pseudonyms(session, medium_tables), read_corpus(session, medium_tables).select("doc_id", "text")
+    original = read_corpus(session, medium_tables).select("doc_id", "text")
+    hidden = pii_pseudonyms(session, medium_tables)
     assert hidden.select("doc_id", "text").exceptAll(original).count() == hidden.where("n_replaced > 0").count() > 0
     assert_same_rows(pseudonymise(hidden, KEY, restore=True).select("doc_id", "text"), original)
 

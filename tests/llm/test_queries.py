@@ -7,10 +7,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from firmlink.catalog import jobs_of
+from firmlink.cli import main
 from firmlink.llm import queries
 from firmlink.sources.tables import table_path
 from firmlink.statements import statement, statement_files
-from tests.comparing import assert_same_rows, assert_same_table, plan_of
+from tests.comparing import assert_same_rows, assert_same_table, assert_scalable, plan_of
 
 pytestmark = pytest.mark.filterwarnings("ignore:.*pseudonymSecret")
 
@@ -49,9 +51,16 @@ def test_query(outcomes, query):
     assert found.column_names[: len(columns)] == columns
     assert not any(found[name].null_count for name in columns)
     assert_same_rows(found.select(columns[:1]), pq.read_table(table_path(data_dir, table), columns=columns[:1]))
-    assert "Cartesian" not in plan and "NestedLoop" not in plan
+    assert_scalable(plan)
 
     if query.__name__ in statement_files():
         database = duckdb.connect()
         database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{table_path(data_dir, table)}'")
         assert_same_table(found, pa.table(database.sql(statement(query.__name__))))
+
+
+@pytest.mark.usefixtures("spark")
+def test_every_query_is_a_command(small_tables, tmp_path):
+    assert set(jobs_of(queries).values()) == LEADING_COLUMNS.keys()
+    main(["bpe_round_trip", small_tables, "--output", str(tmp_path / "tokens")], jobs_of(queries))
+    assert pq.read_table(tmp_path / "tokens").num_rows == 200
