@@ -146,6 +146,6 @@ def _salted(rows: DataFrame, keys: Sequence[str], grids: DataFrame, own: str, ot
     marked = rows.withColumn("_key", F.xxhash64(*keys)).join(grids, "_key", "left")
     return marked.select(
         *rows.columns,
-        salt.alias(f"_{own}_salt"),
+        salt.cast("int").alias(f"_{own}_salt"),
         F.explode(F.sequence(F.lit(0), other_slices - 1)).alias(f"_{other}_salt"),
     )
