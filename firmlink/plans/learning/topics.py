@@ -33,7 +33,10 @@ _MAX_FEATURES = 2**16
 _MIN_RECURRENCE = 1.5
 
 # Clusters whose centres have at least this cosine are about the same trade.
-_SAME_THEME = 0.5
+_SAME_THEME = 0.4
+
+# With spare clusters, small trades get their own even though large ones take several.
+_CLUSTERS_PER_THEME = 3
 
 # A site weighs its number of telling words up to this, so that no directory outweighs a trade.
 _FULL_WEIGHT = 8
@@ -92,11 +95,12 @@ def description_themes(raw: DataFrame, themes: int = 20) -> DataFrame:
     # Words are gathered by slots, so that even a site with a third of all words stays small.
     slots = F.collect_set(F.pmod(F.xxhash64("word"), F.lit(16 * _MAX_FEATURES))).alias("slots")
     site_words = materialize(balanced_join(site_words, vocabulary, "word", "left_semi"))
-    sites = materialize(site_words.groupBy("host").agg(slots).withColumn("weight", F.size("slots")))
+    sites = materialize(site_words.groupBy("host").agg(slots))
     # A site with more words shows better what goes together, and so weighs more.
-    clustering = KMeans(k=themes, seed=_SEED, distanceMeasure="cosine", initSteps=4, weightCol="weight")
-    model = clustering.fit(hasher.transform(sites.withColumn("weight", F.least("weight", F.lit(_FULL_WEIGHT)))))
-    theme_id = F.get(F.lit(_merged_clusters(np.array(model.clusterCenters()))), "prediction") + 1
+    weighted = sites.withColumn("weight", F.least(F.size("slots"), F.lit(_FULL_WEIGHT)))
+    clustering = KMeans(k=themes * _CLUSTERS_PER_THEME, seed=_SEED, distanceMeasure="cosine", weightCol="weight")
+    model = clustering.fit(hasher.transform(weighted))
+    theme_id = F.get(F.lit(_merged_clusters(np.array(model.clusterCenters()), themes)), "prediction") + 1
 
     def themed(rows: DataFrame, key: str) -> DataFrame:
         return model.transform(hasher.transform(rows)).select(key, theme_id.alias("theme_id"))
@@ -113,10 +117,18 @@ def _words() -> Column:
     return F.array_distinct(letter_words("industry"))
 
 
-def _merged_clusters(centres: np.ndarray) -> list[int]:
-    """Each cluster's theme, from 0. A unit centre shares that of the first one like it."""
-    first_alike = (centres @ centres.T >= _SAME_THEME).argmax(axis=1)
-    return np.unique(first_alike, return_inverse=True)[1].tolist()
+def _merged_clusters(centres: np.ndarray, themes: int) -> list[int]:
+    """Each cluster's theme, from 0. The two closest themes merge while they are alike or too many."""
+    products, theme_of_cluster = centres @ centres.T, np.arange(len(centres))
+    while True:
+        kept, theme_of_cluster = np.unique(theme_of_cluster, return_inverse=True)
+        holds = np.eye(len(kept))[theme_of_cluster]
+        summed = holds.T @ products @ holds
+        cosines = summed / np.sqrt(np.outer(summed.diagonal(), summed.diagonal())) - 2 * np.eye(len(kept))
+        if len(kept) <= themes and cosines.max() < _SAME_THEME:
+            return theme_of_cluster.tolist()
+        first, second = np.unravel_index(cosines.argmax(), cosines.shape)
+        theme_of_cluster[theme_of_cluster == second] = first
 
 
 def _theme_names(site_words: DataFrame) -> DataFrame:
