@@ -59,7 +59,9 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     The files are split at the records' end tags, so any number of tasks share a large one. Every
     record is parsed by itself, so damage costs no other.
     """
-    stretches = spark.read.schema("value string, document_id long").text(folder, lineSep=_END_TAG)
+    document_id = F.regexp_extract("_metadata.file_path", r"document_id=(-?\d+)/[^/]*$", 1).cast("long")
+    files = spark.read.text(folder, lineSep=_END_TAG, recursiveFileLookup=True)
+    stretches = files.select(document_id.alias("document_id"), "value")
     text = F.col("value")
     restored = F.when(text.endswith(_END_MARK), text).otherwise(F.concat(text, F.lit(_END_TAG)))
     records = F.explode(F.regexp_extract_all(restored, F.lit(_RECORD), 0))

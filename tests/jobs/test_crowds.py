@@ -55,7 +55,8 @@ def test_model_tests(spark, tables):
 
 
 def test_a_review_sample_hashes_every_pair_but_stores_none(spark, tmp_path):
-    register, web = [made_up.business(n, "Home") for n in range(500)], [made_up.page(f"s{n}", "Home") for n in range(500)]
+    register = [made_up.business(number, "Home") for number in range(500)]
+    web = [made_up.page(f"s{number}", "Home") for number in range(500)]
     pairs = [(business[0], "Home", page[0], "Home") for business, page in product(register, web)]
     drawn = sorted(pairs, key=lambda pair: sha256("|".join(pair).lower().encode()).digest())[:100]
     with scratch_scope(spark):

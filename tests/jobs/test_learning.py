@@ -118,7 +118,8 @@ def test_unknown_words_get_the_commonest_label(spark):
 def test_later_industry_tags_change_no_prediction(spark, small_tables):
     records = read_table(spark, small_tables, "wat_records")
     forged = F.regexp_replace("payload", r'(?i)("name": ?"industry", ?"content": ?")', "$1forged ")
-    altered = records.withColumn("payload", F.when(F.col("landed_at") >= moment(TRAINING_CUTOFF), forged).otherwise(F.col("payload")))
+    is_later = F.col("landed_at") >= moment(TRAINING_CUTOFF)
+    altered = records.withColumn("payload", F.when(is_later, forged).otherwise(F.col("payload")))
     before, after = (predict_industries(rows, TRAINING_CUTOFF) for rows in (records, altered))
     assert not after.where("declared_industry LIKE 'forged%'").isEmpty()
     assert_same_rows(after.drop("declared_industry"), before.drop("declared_industry"))
@@ -136,7 +137,8 @@ def test_held_out_types_change_no_suggestion(spark, odd_tables):
 def test_later_verdicts_change_no_likely_score(spark, odd_tables, tmp_path):
     rows = {name: by_hand.rows_of(odd_tables, name) for name in ("web_companies", "register_entities", "match_reviews")}
     rows["match_reviews"] = [
-        (*pair, verdict if time < TRAINING_CUTOFF else not verdict, time) for *pair, verdict, time in rows["match_reviews"]
+        (*pair, verdict if time < TRAINING_CUTOFF else not verdict, time)
+        for *pair, verdict, time in rows["match_reviews"]
     ]
     scores = (likely_match_scores(spark, tables) for tables in (odd_tables, made_up.write_tables(tmp_path, **rows)))
     assert_same_rows(*scores)
@@ -146,7 +148,10 @@ def test_a_trade_of_terse_sites_gets_a_theme_among_thousands_of_words(spark, tmp
     jargon = ["".join(letters) for letters in product("bcdfgkq", repeat=4)]
     wordy = [(f"w{site}", " ".join(jargon)) for site in range(12)]
     terse = [(f"{trade}{site}", trade) for trade in ("farrier", "cooper") for site in range(8)]
-    pages = [made_up.page(site, "Home", industry=f"{text} {number}") for site, text in wordy + terse for number in range(4)]
+    pages = [
+        made_up.page(site, "Home", industry=f"{text} {number}")
+        for (site, text), number in product(wordy + terse, range(4))
+    ]
     found = as_pandas(industry_topics(spark, made_up.write_tables(tmp_path, web_companies=pages), themes=3))
     assert found.theme_id.nunique() == 3 and found.theme_id.min() > 0
     assert set(found.theme[found.industry.str.startswith("farrier")]) == {"farrier"}

@@ -98,13 +98,13 @@ def test_any_reader_finds_just_the_current_published_models(spark, request, sour
         patch.setattr(files, "move", move_or_stop)
         publish_models(spark, tables, destination)
     found, expected = publish_models(spark, tables, destination), []
-    types = {"string": "string", "int32": "int", "int64": "bigint", "timestamp[us]": "timestamp_ntz"}
+    types = {"int32": "int", "int64": "bigint", "bool": "boolean", "timestamp[us]": "timestamp_ntz"}
     for model in MODELS:
         rows = pq.read_table(f"{destination}/{model}")
         assert_same_rows(rows.select([name for name in rows.column_names if name != "auto_id"]), stated(model, tables))
         for number, (name, values) in enumerate(zip(rows.column_names, rows.columns), start=1):
             figures = len(values), values.null_count, len(values.drop_null().unique())
-            expected.append((model, name, number, types[str(values.type)], *figures))
+            expected.append((model, name, number, types.get(str(values.type), str(values.type)), *figures))
     assert_same_rows(found, expected)
 
 

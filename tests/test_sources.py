@@ -131,5 +131,6 @@ def test_zip_members_of_any_method_are_read_and_checked(spark):
     members, checksum = {"a.xml": DOCUMENT}, zlib.crc32(DOCUMENT.encode()).to_bytes(4, "little")
     archives = {str(method): zipped(members, method) for method in (zipfile.ZIP_STORED, zipfile.ZIP_BZIP2)}
     archives["wrong checksum"] = zipped(members).replace(checksum, bytes(4))
-    entries = register_zip.scan_register_archives(frame(spark, archives.items(), "archive_name string, file_bytes binary"))
+    landed = frame(spark, archives.items(), "archive_name string, file_bytes binary")
+    entries = register_zip.scan_register_archives(landed)
     assert_same_rows(entries.where(entries.entry == register_zip.RECORD).select(*REGISTER_FIELDS), XML_ROWS * 2)
