@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.llm.blocks import as_lists, as_structs, lists_by_owner, map_texts, offsets_of, ranges
@@ -91,24 +91,25 @@ def _overlaps(pairs: DataFrame, min_consistency: float) -> DataFrame:
     is_same_template = f"forall(bindings, b -> b.value = b.found OR b.kind <> {WORD} AND b.kind = b.found_kind)"
     verified = pairs.withColumn("bindings", F.expr(bindings)).where(is_same_template)
 
-    alignments = verified.groupBy("document", "item", "item_tokens", F.col("found_at") - F.col("position"))
-    alignments = alignments.agg(
-        F.array_distinct(F.flatten(F.collect_list("bindings"))).alias("bindings"),
-        F.flatten(F.collect_set(F.when(F.col("values") == F.col("found"), F.col("bindings")))).alias("copied"),
-    )
-    alignments = alignments.withColumn("slots", F.expr(f"filter(bindings, b -> b.kind <> {WORD})"))
+    pair = ["document", "item", "item_tokens"]
+    bound = verified.selectExpr(*pair, "found_at - position AS shift", "values = found AS copied", "inline(bindings)")
+    bound = bound.groupBy(*pair, "shift", "at", "kind", "value", "found").agg(F.max("copied").alias("copied"))
+
+    def distinct(condition: Column, *columns: str) -> Column:
+        return F.size(F.collect_set(F.when(condition, F.xxhash64(*columns))))
+
     # Each further partner of a value, and each further name that one name stands for, is a conflict.
-    conflicts = f"""size(array_distinct(transform(slots, b -> (b.value, b.found))))
-        - size(array_distinct(slots.value))
-        + size(array_distinct(transform(filter(slots, b -> b.kind = {NAME}), b -> (b.value, b.found))))
-        - size(array_distinct(filter(slots, b -> b.kind = {NAME}).found))"""
-    is_consistent = F.size("slots") - F.expr(conflicts) >= F.size("slots") * min_consistency
-    counted = F.when(is_consistent, F.col("bindings")).otherwise(F.array_distinct("copied"))
-
-    covered = alignments.select("document", "item", "item_tokens", F.inline(counted))
-    overlaps = covered.groupBy("document", "item", "item_tokens").agg(
-        F.size(F.collect_set("at")).alias("tokens"),
-        F.size(F.collect_set(F.when(F.col("value") == F.col("found"), F.col("at")))).alias("unchanged"),
+    is_slot, is_name = F.col("kind") != WORD, F.col("kind") == NAME
+    conflicts = distinct(is_slot, "value", "found") - distinct(is_slot, "value")
+    conflicts += distinct(is_name, "value", "found") - distinct(is_name, "found")
+    alignments = bound.groupBy(*pair, "shift").agg(
+        (F.count_if(is_slot) - conflicts >= F.count_if(is_slot) * min_consistency).alias("is_consistent"),
+        F.collect_list(F.expr("struct(at, copied, value = found AS is_same)")).alias("members"),
+    )
+
+    covered = alignments.select(*pair, "is_consistent", F.inline("members")).where("is_consistent OR copied")
+    overlaps = covered.groupBy(*pair).agg(
+        distinct(F.lit(True), "at").alias("tokens"), distinct(F.col("is_same"), "at").alias("unchanged")
     )
     return overlaps.selectExpr("*", "tokens / item_tokens AS share", "tokens - unchanged AS changed_slots")
 

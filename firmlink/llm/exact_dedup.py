@@ -89,7 +89,7 @@ def content_chunks(docs: DataFrame) -> DataFrame:
     longest = 4 * _PIECES_PER_CHUNK
     chunks = f"""flatten(zip_with(array_prepend(cuts, 0), array_append(cuts, size(pieces)), (start, stop) ->
         transform(sequence(start, greatest(stop - 1, start), {longest}), at ->
-            array_join(slice(pieces, at + 1, least(stop - at, {longest})), ''))))"""
+            array_join(transform(sequence(at, least(stop, at + {longest}) - 1), next -> get(pieces, next)), ''))))"""
     return pieces.withColumn("cuts", F.expr(cuts)).select(
         "document", "text_sha256", F.posexplode_outer(F.expr(chunks)).alias("position", "chunk")
     )
