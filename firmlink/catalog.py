@@ -25,7 +25,7 @@ def jobs() -> dict[str, Job]:
 
 
 def jobs_of(module: ModuleType) -> dict[str, Job]:
-    """The module's public functions whose first parameters are ``spark, data_dir``."""
+    """The module's public functions from ``spark, data_dir`` to a DataFrame."""
     return {
         name: function
         for name, function in inspect.getmembers(module, inspect.isfunction)
@@ -34,4 +34,5 @@ def jobs_of(module: ModuleType) -> dict[str, Job]:
 
 
 def _takes_tables(function: Callable) -> bool:
-    return list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    signature = inspect.signature(function)
+    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame

@@ -185,9 +185,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else scratch_path(spark)
+        self._tables: dict[str, Table] = {}
 
     def __getitem__(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}")
+        return self._tables.setdefault(name, Table(self.spark, f"{self.root}/{name}"))
 
     def publish(self, name: str, model: Callable[[], DataFrame], label: str = "all") -> DataFrame:
         """Replace a table by what ``model`` returns, and free the scratch space that this took."""

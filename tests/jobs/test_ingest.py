@@ -7,6 +7,7 @@ import pytest
 
 from firmlink.defaults import RUN_TIME
 from firmlink.plans.ingest.crawls import crawl_progress, wat_download_list
+from firmlink.plans.ingest.exchange import fetch_source, send_new_rows
 from firmlink.plans.ingest.loads import (
     ingest_all_sources,
     ingest_register_archives,
@@ -23,11 +24,12 @@ from firmlink.plans.ingest.register import (
     register_record_extract,
 )
 from firmlink.schemas import RAW_TABLES
+from firmlink.sinks.database import embedded_database
 from firmlink.sinks.tables import Warehouse
 from firmlink.sources.landing import Landing
 from firmlink.sources.tables import read_table
 from tests import by_hand, made_up
-from tests.comparing import assert_same_rows, bag, stated
+from tests.comparing import assert_same_rows, assert_same_table, bag, stated
 
 
 def landed_paths(tables: str) -> set[str]:
@@ -110,6 +112,15 @@ def test_rows_survive_the_database_unchanged(spark, tables):
     assert_same_rows(register_database_append(spark, tables), expected)
 
 
+def test_a_database_receives_each_page_once_and_serves_as_the_models_source(spark, odd_tables, destination):
+    warehouse, database = Warehouse(spark, destination), embedded_database(spark)
+    for load in (ingest_web_archives, capped_web_ingest, capped_web_ingest):
+        load(spark, odd_tables, destination)
+        send_new_rows(warehouse, "web_companies", database)
+    fetched = fetch_source(spark, database, "web_companies", ["https://2", "https://d"])
+    assert_same_table(fetched.toArrow(), read_table(spark, destination, "web_companies").toArrow())
+
+
 def test_a_growing_budget_appends_each_page_once(spark, odd_tables, destination):
     pages = sorted(bag(stated("wat_page_extract", odd_tables)))
     for budget in (0, 5, 5, 70, 1_000):
