@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,10 +16,22 @@ from pyspark.sql.types import StructType
 BLOCK_BYTES = 2**19
 BLOCK_ROWS = 512
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # A task passes its partial counts on when it holds this many.
 _HELD_COUNTS = 1_500_000
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand over a few blocks at a time, unless the session states a size of its own.
+
+    A batch lies in memory several times over, mostly outside the heap. At Spark's default of 64 MB
+    that costs an executor hundreds of megabytes for each core.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(8 * BLOCK_BYTES))
+
+
 def block_ranges(sizes: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[slice]:
     """Consecutive ranges of at least one row whose ``sizes`` add up to at most ``limit``."""
     before = offsets_of(sizes)
@@ -43,6 +55,7 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], schema:
 
     ``compute`` takes a block of texts and returns an array of equal length for each new column.
     """
+    limit_arrow_batches(rows.sparkSession)
     added = StructType.fromDDL(schema)
     fields = to_arrow_schema(added)
 
@@ -82,6 +95,7 @@ def count_items(rows: DataFrame, items_of: Callable[[pa.Array], pa.ListArray], i
         if held:
             yield from summed(held)
 
+    limit_arrow_batches(rows.sparkSession)
     partial = rows.select("text", "marked").mapInArrow(run, f"item {item_type}, total_sum long, marked_sum long")
     return partial.groupBy("item").agg(F.sum("total_sum").alias("total"), F.sum("marked_sum").alias("marked"))
 

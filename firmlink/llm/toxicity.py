@@ -18,7 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.llm.blocks import as_structs, block_ranges, count_items, lists_by_owner, map_texts, run_starts
+from firmlink.llm.blocks import (
+    as_structs,
+    block_ranges,
+    count_items,
+    limit_arrow_batches,
+    lists_by_owner,
+    map_texts,
+    run_starts,
+)
 from firmlink.llm.characters import NUMBER, WHITE, SpanHashes, as_lines, character_classes, code_points, true_runs
 from firmlink.llm.documents import whole_text
 from firmlink.sinks.scratch import materialize, scratch_scope
@@ -141,6 +149,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
             scores[rows] = model.score(texts[rows])[0]
         return pa.array(scores)
 
+    limit_arrow_batches(docs.sparkSession)
     return docs.where(score(whole_text()) < threshold)
 
 
