@@ -76,9 +76,14 @@ def spread(rows: DataFrame, is_shuffled: bool = False) -> DataFrame:
     return rows if rows.isStreaming or size_bound(rows) > enough else rows.repartition(cores)
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether ``rows`` are only read, filtered and projected, and so are cheap to compute again."""
+    return _has_only(_READING, rows)
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """``rows`` in a form that is cheap to read repeatedly: stored, unless they already are."""
-    return rows if _has_only(_READING, rows) else materialize(rows)
+    return rows if is_stored(rows) else materialize(rows)
 
 
 def all_reusable(*frames: DataFrame) -> list[DataFrame]:

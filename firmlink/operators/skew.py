@@ -9,9 +9,11 @@ from firmlink.operators.sizing import (
     broadcast_if_small,
     broadcast_limit,
     is_much_larger,
+    is_stored,
     is_unique,
     reusable,
     size_bound,
+    spread,
 )
 from firmlink.session import HOT_KEY_ROWS
 from firmlink.sinks.scratch import materialize
@@ -59,7 +61,10 @@ def balanced_join(
     if size_bound(right) > limit:
         right = reusable(right)
     if size_bound(right) <= limit:
-        if may_multiply:
+        # Dealing a small side out costs less than storing its partners in order to count them.
+        if may_multiply and not is_stored(right) and (dealt := spread(left)) is not left:
+            left = dealt
+        elif may_multiply:
             right = reusable(right)
             left = _ready_for(left, right, keys)
         return left.join(F.broadcast(right), keys, how)

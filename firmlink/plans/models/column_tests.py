@@ -13,6 +13,7 @@ from firmlink.operators.checks import Check, accepted_values, not_null, run_chec
 from firmlink.operators.sizing import reusable
 from firmlink.plans.models.dimensions import company_dimension, presence_fact
 from firmlink.plans.models.staging import Stages
+from firmlink.session import together
 
 _PAIR_MODELS = ("dim_companies", "fact_company_presence")
 
@@ -58,13 +59,13 @@ def run_tests_from_stages(stg_register: DataFrame, stg_web: DataFrame, run_time:
     def has_null(rows: DataFrame) -> Column:
         return reduce(or_, (F.col(name).isNull() for name in tested.intersection(rows.columns)))
 
-    register, web = Stages.from_models(stg_register, stg_web)
-    suspects = (
-        Stages(register.where(has_null(register)), web),
-        Stages(register.where(~has_null(register)), web.where(has_null(web))),
-    )
-    pairs = (company_dimension(sides, run_time) for sides in suspects if not any(map(DataFrame.isEmpty, sides)))
-    no_pairs = company_dimension(Stages(register.where("false"), web.where("false")), run_time)
-    dimension = reusable(reduce(DataFrame.union, pairs, no_pairs))
+    spark, (register, web) = stg_web.sparkSession, Stages.from_models(stg_register, stg_web)
+    odd_register, odd_web = register.where(has_null(register)), web.where(has_null(web))
+    if all(together(spark, odd_register.isEmpty, odd_web.isEmpty)):
+        dimension = fact = spark.range(0).select(*(F.lit("").alias(name) for name in tested))
+    else:
+        suspects = Stages(odd_register, web), Stages(register.where(~has_null(register)), odd_web)
+        dimension = reusable(DataFrame.union(*(company_dimension(sides, run_time) for sides in suspects)))
+        fact = presence_fact(dimension)
     models = {"stg_register": stg_register, "stg_web": stg_web}
-    return run_model_tests(models | dict(zip(_PAIR_MODELS, (dimension, presence_fact(dimension)))))
+    return run_model_tests(models | dict(zip(_PAIR_MODELS, (dimension, fact))))
