@@ -1,8 +1,10 @@
 """Runs array code over texts in small Arrow blocks, so that a task's memory stays bounded.
 
-A text is never cut: one that exceeds the block size forms a block of its own.
+A text that exceeds the block size forms a block of its own, which is worked through in parts. Every
+part has as many rows as its block, so the parts' results add up, or join up, row by row.
 """
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -21,6 +23,8 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # A task passes its partial counts on when it holds this many.
 _HELD_COUNTS = 1_500_000
 
+_WHITE_SPACE = re.compile(r"[ \t-\r]")
+
 
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Have Spark hand over a few blocks at a time, unless the session states a size of its own.
@@ -50,6 +54,26 @@ def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[rows]
 
 
+def text_parts(texts: pa.Array, boundary: re.Pattern = _WHITE_SPACE) -> Iterator[pa.Array]:
+    """A block as it is, or its one long text in parts that end where a match of ``boundary`` ends."""
+    if len(texts) != 1 or len(bytes_of(texts)[0]) <= BLOCK_BYTES:
+        yield texts
+        return
+    text, start = texts[0].as_py(), 0
+    while start < len(text):
+        cut = boundary.search(text, start + BLOCK_BYTES)
+        stop = cut.end() if cut else len(text)
+        yield pa.array([text[start:stop]])
+        start = stop
+
+
+def stretches(offsets: np.ndarray, element_bytes: int = 1) -> Iterator[np.ndarray]:
+    """``offsets`` narrowed to one block's worth of their elements after another; always at least one."""
+    size = max(BLOCK_BYTES // element_bytes, 1)
+    for start in range(0, max(offsets[-1], 1), size):
+        yield np.clip(offsets, start, start + size)
+
+
 def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:
     """Replace the non-null column ``text`` by the columns of ``schema``; the others pass through.
 
@@ -71,10 +95,11 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], schema:
     return rows.mapInArrow(run, StructType(rows.drop("text").schema.fields + added.fields))
 
 
-def count_items(rows: DataFrame, items_of: Callable[[pa.Array], pa.ListArray], item_type: str) -> DataFrame:
+def count_items(rows: DataFrame, items_of: Callable[[pa.Array], Iterable[pa.ListArray]], item_type: str) -> DataFrame:
     """Each ``item`` of the texts, with its ``total`` count and that in the ``marked`` rows.
 
-    ``rows`` has ``text`` and the flag ``marked``. Tasks add up their counts before the shuffle.
+    ``rows`` has ``text`` and the flag ``marked``, and ``items_of`` gives a block's items in any number
+    of parts. Tasks add up their counts before the shuffle.
     """
 
     def summed(counts: list[pa.Table]) -> list[pa.RecordBatch]:
@@ -86,12 +111,12 @@ def count_items(rows: DataFrame, items_of: Callable[[pa.Array], pa.ListArray], i
         held = []
         for block in text_blocks(batches):
             for mark in (False, True):
-                texts = block["text"].filter(pc.equal(block["marked"], mark))
-                items, counts = pc.value_counts(items_of(texts).flatten()).flatten()
-                held.append(pa.table({"item": items, "total": counts, "marked": pc.multiply(counts, int(mark))}))
-            if sum(map(len, held)) > _HELD_COUNTS:
-                yield from summed(held)
-                held = []
+                for part in items_of(block["text"].filter(pc.equal(block["marked"], mark))):
+                    items, counts = pc.value_counts(part.flatten()).flatten()
+                    held.append(pa.table({"item": items, "total": counts, "marked": pc.multiply(counts, int(mark))}))
+                    if sum(map(len, held)) > _HELD_COUNTS:
+                        yield from summed(held)
+                        held = []
         if held:
             yield from summed(held)
 
@@ -130,6 +155,12 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def joined_lists(parts: Sequence[pa.ListArray]) -> pa.ListArray:
+    """Each row's whole list, from the lists of a block's consecutive parts."""
+    sizes = sum(part.value_lengths().to_numpy() for part in parts)
+    return as_lists(pa.concat_arrays([part.flatten() for part in parts]), offsets_of(sizes))
+
+
 def lists_by_owner(values: np.ndarray | pa.Array, owners: np.ndarray, count: int) -> pa.ListArray:
     """``count`` lists, given the ascending number of the list that each value belongs to."""
     return as_lists(values, np.searchsorted(owners, np.arange(count + 1)))

@@ -6,6 +6,8 @@ before are merged; all others come from a bounded cache.
 
 import base64
 import heapq
+import re
+from array import array
 from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
@@ -17,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.llm.blocks import as_lists, as_slices, bytes_of, map_texts, offsets_of, owners_of, run_starts
+from firmlink.llm.blocks import as_lists, as_slices, bytes_of, map_texts, offsets_of, owners_of, run_starts, text_parts
 from firmlink.llm.documents import whole_text
 from firmlink.llm.pretokenizer import Pretokenizer
 
@@ -35,6 +37,9 @@ _NO_MERGE = np.iinfo(_ID).max
 _SHORT_PIECE_BYTES = 48
 _CACHED_PIECES = 400_000
 
+# A piece always begins at the last white space before something visible, so a text can be cut there.
+_PIECE_START = re.compile(r"(?=[ \t-\r]\S)")
+
 
 def encode_documents(
     docs: DataFrame, ranks_path: str, outputs: Sequence[str] = ("token_ids", "token_starts")
@@ -91,10 +96,8 @@ class Codec:
         self._cache: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        pieces, first_pieces = self._pretokenizer.split(texts)
-        pieces = pc.dictionary_encode(pieces)
-        packed, offsets = bytes_of(self._packed_ids(pieces.dictionary).take(pieces.indices))
-        return packed.view(_ID), offsets[first_pieces] // _ID.itemsize
+        ids, offsets = zip(*map(self._encode_part, text_parts(texts, _PIECE_START)))
+        return np.concatenate(ids), sum(offsets)
 
     def decode(self, ids: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
         data, token_offsets = bytes_of(self._tokens.take(ids))
@@ -121,6 +124,12 @@ class Codec:
         }
         return pd.Index(list(merges), dtype=np.int64), np.array([*merges.values(), _NO_MERGE], _ID)
 
+    def _encode_part(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        pieces, first_pieces = self._pretokenizer.split(texts)
+        pieces = pc.dictionary_encode(pieces)
+        packed, offsets = bytes_of(self._packed_ids(pieces.dictionary).take(pieces.indices))
+        return packed.view(_ID), offsets[first_pieces] // _ID.itemsize
+
     def _packed_ids(self, distinct: pa.Array) -> pa.Array:
         pieces = distinct.to_numpy(zero_copy_only=False).tolist()
         if len(self._cache) > _CACHED_PIECES or not self._cache:
@@ -157,23 +166,30 @@ class Codec:
 
     def _merge_alone(self, piece: bytes) -> bytes:
         """The same merges in O(n log n), with the parts as a list linked by byte positions."""
-        ends = {start: start + 1 for start in range(len(piece))}
-        starts = {end: start for start, end in ends.items()}
-        heap = []
-
-        def offer(middle: int) -> None:
-            if middle in starts and middle in ends:
-                start, end = starts[middle], ends[middle]
-                if (rank := self._ranks.get(piece[start:end])) is not None:
-                    heapq.heappush(heap, (rank, start, middle, end))
-
-        for middle in range(1, len(piece)):
-            offer(middle)
+        size = len(piece)
+        following, preceding = array("i", range(1, size + 2)), array("i", range(-1, size))
+        # An offer on the heap holds only while it is still the latest one of its part.
+        offers, heap = array("i", [_NO_MERGE]) * size, []
+
+        def offer(start: int) -> None:
+            middle = following[start]
+            offers[start] = self._ranks.get(piece[start : following[middle]], _NO_MERGE) if middle < size else _NO_MERGE
+            if offers[start] != _NO_MERGE:
+                heapq.heappush(heap, offers[start] << 32 | start)
+
+        for start in range(size):
+            offer(start)
         while heap:
-            _, start, middle, end = heapq.heappop(heap)
-            if ends.get(start) == middle and ends.get(middle) == end:
-                del starts[middle], ends[middle]
-                starts[end], ends[start] = start, end
+            rank, start = divmod(heapq.heappop(heap), 2**32)
+            if offers[start] == rank:
+                middle = following[start]
+                end = following[middle]
+                following[start], preceding[end], offers[middle] = end, start, _NO_MERGE
                 offer(start)
-                offer(end)
-        return np.array([self._ranks[piece[start:end]] for start, end in ends.items()], _ID).tobytes()
+                if start:
+                    offer(preceding[start])
+        ids, start = [], 0
+        while start < size:
+            ids.append(self._ranks[piece[start : following[start]]])
+            start = following[start]
+        return np.array(ids, _ID).tobytes()

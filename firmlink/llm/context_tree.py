@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.llm.blocks import as_lists, block_ranges, bytes_of, owners_of, run_starts
+from firmlink.llm.blocks import as_lists, block_ranges, bytes_of, owners_of, run_starts, stretches
 from firmlink.sinks.scratch import materialize
 
 # Never a byte of UTF-8. It stands for everything before a text's start.
@@ -31,16 +31,19 @@ _SHALLOW_NODES = (256, 256)
 _BLOCK_GRAMS = 2**16
 
 
-def byte_grams(texts: pa.Array, depth: int) -> pa.ListArray:
-    """For each text, the gram of every byte."""
+def byte_grams(texts: pa.Array, depth: int) -> Iterator[pa.ListArray]:
+    """For each text the gram of every byte, in parts of bounded size."""
     data, offsets = bytes_of(texts)
-    grams = np.zeros((len(data), 8), np.uint8)
-    grams[:, 0] = earlier = data
-    for place in range(depth, 0, -1):
-        earlier = np.roll(earlier, 1)
-        earlier[offsets[offsets < len(data)]] = _BEFORE_START
-        grams[:, place] = earlier
-    return as_lists(grams.view("<i8").ravel(), offsets)
+    for part in stretches(offsets):
+        first, stop = max(part[0] - depth, 0), part[-1]
+        openings = offsets[(offsets >= first) & (offsets < stop)] - first
+        grams = np.zeros((stop - first, 8), np.uint8)
+        grams[:, 0] = earlier = data[first:stop]
+        for place in range(depth, 0, -1):
+            earlier = np.roll(earlier, 1)
+            earlier[openings] = _BEFORE_START
+            grams[:, place] = earlier
+        yield as_lists(grams[part[0] - first :].view("<i8").ravel(), part - part[0])
 
 
 def gram_probabilities(counts: DataFrame, depth: int) -> DataFrame:

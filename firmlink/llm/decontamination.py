@@ -7,8 +7,6 @@ value of the item is always replaced by the same value, and two names never by o
 Windows that are copied unchanged always count.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,7 +14,7 @@ from pyspark.sql import functions as F
 
 from firmlink.llm.blocks import as_lists, as_structs, lists_by_owner, map_texts, offsets_of, ranges
 from firmlink.llm.documents import identity, whole_text, without
-from firmlink.llm.templates import CASELESS, NAME, TYPED, VERBATIM, WORD, Tokens
+from firmlink.llm.templates import CASELESS, NAME, TYPED, VERBATIM, WORD, Tokens, Windows
 from firmlink.operators.skew import balanced_join
 from firmlink.sinks.scratch import materialize
 
@@ -125,25 +123,23 @@ def _item_windows(texts: pa.Array, window: int) -> tuple:
         words_before = offsets_of(~tokens.is_slot(reading))
         is_telling = words_before[ends] - words_before[starts] >= _MIN_WINDOW_WORDS
         spans = starts[is_telling], ends[is_telling]
-        readings.append((tokens.template(reading).of(*spans), *spans))
+        readings.append(Windows(tokens.template(reading).of(*spans), *spans))
     return sizes, _window_lists(tokens, readings)
 
 
-def _candidate_windows(texts: pa.Array, widths: Sequence[int], bits: np.ndarray) -> pa.ListArray:
+def _candidate_windows(texts: pa.Array, widths: list[int], bits: np.ndarray) -> pa.ListArray:
     tokens = Tokens(texts)
-    candidates = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
-    for template in map(tokens.template, (VERBATIM, TYPED)):
-        for width in widths:
-            starts = ranges(tokens.offsets[:-1], np.maximum(np.diff(tokens.offsets) - width + 1, 0))
-            hashes = template.of(starts, starts + width)
+    candidates = [Windows(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for reading in (VERBATIM, TYPED):
+        for hashes, starts, ends in tokens.windows(reading, widths):
             words = bits.take((hashes >> 12).view(np.int64) & (_FILTER_WORDS - 1))
             passing = np.flatnonzero((words >> (hashes & 63)) & (words >> (hashes >> 6 & 63)) & 1)
-            candidates.append((hashes[passing], starts[passing], starts[passing] + width))
+            candidates.append(Windows(hashes[passing], starts[passing], ends[passing]))
     return _window_lists(tokens, candidates)
 
 
-def _window_lists(tokens: Tokens, windows: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.ListArray:
-    """Each text's windows, from sets of their hashes, first tokens and ends."""
+def _window_lists(tokens: Tokens, windows: list[Windows]) -> pa.ListArray:
+    """Each text's windows, with the kinds and values of their tokens."""
     hashes, starts, ends = map(np.concatenate, zip(*windows))
     order = np.argsort(starts, kind="stable")
     hashes, starts, widths = hashes[order], starts[order], (ends - starts)[order]

@@ -8,6 +8,7 @@ to what tells such close relatives apart. Each machine is trained in a task of i
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmlink.llm.blocks import as_slices, bytes_of, map_texts
+from firmlink.llm.blocks import as_slices, bytes_of, map_texts, text_parts
 from firmlink.llm.characters import LETTER, as_lines, character_classes, code_points
 from firmlink.llm.documents import whole_text
 from firmlink.operators.sizing import broadcast_if_small
@@ -126,6 +127,12 @@ def letter_features(texts: pa.Array) -> np.ndarray:
 
     Everything that is no letter counts as one and the same word boundary.
     """
+    counts = reduce(np.add, map(_letter_counts, text_parts(texts)))
+    counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    return np.sqrt(counts, out=counts)
+
+
+def _letter_counts(texts: pa.Array) -> np.ndarray:
     points, offsets = code_points(as_lines(pc.utf8_lower(texts)))
     letters = points * (character_classes(points) == LETTER)
     rows = np.repeat(np.arange(len(texts), dtype=np.uint32) * _FEATURES, np.diff(offsets))
@@ -135,9 +142,7 @@ def letter_features(texts: pa.Array) -> np.ndarray:
     for neighbour in (np.roll(letters, 1), np.roll(letters, -1)):
         grams = (grams ^ (grams >> 15) ^ neighbour) * np.uint32(0x85EBCA6B)
         counts += np.bincount((rows + (grams >> (32 - _FEATURE_BITS)))[is_letter], minlength=len(counts))
-    counts = counts.reshape(len(texts), _FEATURES)
-    counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    return np.sqrt(counts, out=counts)
+    return counts.reshape(len(texts), _FEATURES)
 
 
 def _examples(docs: DataFrame, max_examples: int) -> DataFrame:

@@ -5,6 +5,7 @@ text's score under either is a sum of table values. The most frequent entries, a
 sent to the tasks; all rarer ones are looked up by a join, which therefore has no hot key.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.llm.blocks import count_items, lists_by_owner, map_texts
+from firmlink.llm.blocks import as_lists, count_items, joined_lists, lists_by_owner, map_texts, stretches
 from firmlink.llm.characters import as_lines, plain_words
 from firmlink.llm.context_tree import byte_grams, gram_probabilities
 from firmlink.llm.documents import whole_text
@@ -42,12 +43,12 @@ def score_texts(docs: DataFrame, is_training: Column, depth: int = 4) -> DataFra
     """
     texts = docs.select("doc_id", F.coalesce(is_training, F.lit(False)).alias("marked"), whole_text())
 
-    def grams_of(words: pa.ListArray) -> pa.ListArray:
+    def grams_of(words: pa.ListArray) -> Iterator[pa.ListArray]:
         return byte_grams(as_lines(pc.binary_join(words, " ")), depth)
 
     gram_counts = count_items(texts, lambda block: grams_of(plain_words(block)), "long")
     grams = _ValueTable(gram_probabilities(gram_counts, depth))
-    seen_words = count_items(texts, plain_words, "string")
+    seen_words = count_items(texts, lambda block: _in_parts(plain_words(block)), "string")
     words = _ValueTable(seen_words.selectExpr("*", "log10(marked + 1) AS log10"))
 
     ends = texts.where("marked").count()
@@ -58,7 +59,7 @@ def score_texts(docs: DataFrame, is_training: Column, depth: int = 4) -> DataFra
 
     def look_up(block: pa.Array) -> tuple:
         block_words = plain_words(block)
-        return *frequent_words.sums(block_words), *frequent_grams.sums(grams_of(block_words))
+        return *frequent_words.sums(_in_parts(block_words)), *frequent_grams.sums(grams_of(block_words))
 
     schema = ", ".join(
         f"{name}_count long, {name}_log10 double, {name}_positive long, {name}_rare array<{item_type}>"
@@ -87,6 +88,11 @@ def score_texts(docs: DataFrame, is_training: Column, depth: int = 4) -> DataFra
     )
 
 
+def _in_parts(words: pa.ListArray) -> Iterator[pa.ListArray]:
+    for part in stretches(words.offsets.to_numpy()):
+        yield as_lists(words.values[part[0] : part[-1]], part - part[0])
+
+
 class _FrequentItems:
     def __init__(self, table: pa.Table):
         self._items = table["item"].combine_chunks()
@@ -97,8 +103,12 @@ class _FrequentItems:
         items = self._items.to_numpy(zero_copy_only=False)
         return pd.Index(items, dtype=items.dtype)
 
-    def sums(self, lists: pa.ListArray) -> tuple:
+    def sums(self, parts: Iterable[pa.ListArray]) -> tuple:
         """Per list: its length, the sum of its values held here, how many are positive, and its other items."""
+        *numbers, others = zip(*map(self._part_sums, parts))
+        return *map(sum, numbers), joined_lists(others)
+
+    def _part_sums(self, lists: pa.ListArray) -> tuple:
         items, offsets = pc.dictionary_encode(lists.flatten()), lists.offsets.to_numpy()
         distinct = items.dictionary.to_numpy(zero_copy_only=False)
         places = self._index.get_indexer(pd.Index(distinct, dtype=distinct.dtype))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from firmlink.llm.bk_trees import Forest, spanning_stars
-from firmlink.llm.blocks import bytes_of, map_texts, offsets_of, owners_of, ranges
+from firmlink.llm.blocks import bytes_of, map_texts, offsets_of, owners_of, stretches
 from firmlink.llm.characters import plain_words
 from firmlink.llm.documents import identity, keep_once, whole_text
 from firmlink.operators.components import connected_components
@@ -111,22 +111,35 @@ def near_links(fingerprints: DataFrame, radius: int) -> DataFrame:
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     words = plain_words(texts)
     first_words = words.offsets.to_numpy()
-    data, word_offsets = bytes_of(pc.binary_join_element_wise(words.values, "", " "))
     widths = np.minimum(np.diff(first_words), shingle_words)
     counts = np.where(widths > 0, np.diff(first_words) - widths + 1, 0)
-    owners, firsts = owners_of(offsets_of(counts)), ranges(first_words[:-1], counts)
+    first_shingles = offsets_of(counts)
 
+    votes = np.zeros((len(texts), 64), np.int64)
+    for shingles in stretches(first_shingles, element_bytes=4):
+        if len(owners := owners_of(shingles)):
+            firsts = np.arange(shingles[0], shingles[-1]) + (first_words - first_shingles)[owners]
+            votes += _set_bits(_shingle_hashes(words.values, firsts, firsts + widths[owners]), owners, len(texts))
+    return np.packbits(2 * votes > counts[:, None], bitorder="little").view("<i8")
+
+
+def _shingle_hashes(words: pa.Array, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The hash of each of these ascending ranges of ``words``, joined by spaces."""
+    data, offsets = bytes_of(pc.binary_join_element_wise(words[firsts[0] : stops[-1]], "", " "))
     joined = data.tobytes()
-    spans = zip(word_offsets[firsts].tolist(), (word_offsets[firsts + widths[owners]] - 1).tolist())
-    hashes = np.array([xxh64_intdigest(joined[start:end], _SEED) for start, end in spans], "<u8")
+    spans = zip(offsets[firsts - firsts[0]].tolist(), (offsets[stops - firsts[0]] - 1).tolist())
+    return np.array([xxh64_intdigest(joined[start:end], _SEED) for start, end in spans], "<u8")
+
 
+def _set_bits(hashes: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` owners and each bit, how many of the owner's hashes have it set."""
     # Counting byte values and then spelling out their bits takes 8 passes instead of 64.
     bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
     votes = [
-        np.bincount(owners * 256 + byte, minlength=len(texts) * 256).reshape(-1, 256) @ bits_of_byte
+        np.bincount(owners * 256 + byte, minlength=count * 256).reshape(-1, 256) @ bits_of_byte
         for byte in hashes.view(np.uint8).reshape(-1, 8).T
     ]
-    return np.packbits(2 * np.hstack(votes) > counts[:, None], bitorder="little").view("<i8")
+    return np.hstack(votes)
 
 
 def _bucket_entries(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFrame:

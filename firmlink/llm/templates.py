@@ -4,10 +4,14 @@ Case, punctuation and spacing are ignored. A name is a capitalised word that is
 so it is also recognised at the start of a sentence.
 """
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from firmlink.llm.blocks import ranges, stretches, text_parts
 from firmlink.llm.characters import LETTER, NUMBER, SpanHashes, as_lines, character_classes, code_points, true_runs
 
 WORD, QUANTITY, UNIT, NAME = range(4)
@@ -33,38 +37,63 @@ _FUNCTION_WORDS = """after all an and are as at before but by calculate can did
 _UNIT_LETTERS = [ord(letter) for letter in "ghlms"]
 
 
+class Windows(NamedTuple):
+    """Stretches of a block's tokens: the hashes of their templates, their first tokens and their ends."""
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
 class Tokens:
     """The tokens of a block of texts: their ``values`` as hashes, ``kinds`` and texts' ``offsets``."""
 
     def __init__(self, texts: pa.Array):
-        listed = {WORD: _FUNCTION_WORDS, QUANTITY: _NUMBER_WORDS, UNIT: _UNITS}
-        lines = as_lines(texts)
-        written, text_offsets = code_points(lines)
-        points = code_points(pc.utf8_lower(lines))[0]
-        classes = character_classes(points)
-        is_digit = classes == NUMBER
-        joins_digits = ((points == ord(".")) | (points == ord(","))) & np.roll(is_digit, 1) & np.roll(is_digit, -1)
-        starts, ends = (
-            np.sort(np.concatenate(edges), kind="stable")
-            for edges in zip(true_runs(classes == LETTER), true_runs(is_digit | joins_digits))
-        )
-        self.offsets = np.searchsorted(starts, text_offsets)
-        self.values = SpanHashes(points).of(starts, ends)
-
-        is_capital = written != points
-        self.kinds = np.where(is_capital.take(starts) & ~is_capital.take(ends - 1), NAME, WORD).astype(np.int8)
-        for kind, words in listed.items():
-            self.kinds[_is_listed(self.values, words)] = kind
-        self.kinds[is_digit.take(starts)] = QUANTITY
+        offsets, *columns = zip(*map(_read_tokens, text_parts(texts)))
+        self.offsets = sum(offsets)
+        self.values, self.kinds, is_unit_letter = map(np.concatenate, columns)
         after = np.setdiff1d(np.flatnonzero(self.kinds == QUANTITY) + 1, self.offsets)
-        self.kinds[after[(ends[after] - starts[after] == 1) & np.isin(points[starts[after]], _UNIT_LETTERS)]] = UNIT
+        self.kinds[after[is_unit_letter[after]]] = UNIT
+
+    def is_slot(self, reading: int, span: slice = slice(None)) -> np.ndarray:
+        return (self.kinds[span] != WORD) & (self.kinds[span] <= reading)
+
+    def template(self, reading: int, span: slice = slice(None)) -> SpanHashes:
+        """Hashes of any windows of the tokens in ``span``, with the placeholders of ``reading``."""
+        return SpanHashes(np.where(self.is_slot(reading, span), self.kinds[span].astype(np.uint64), self.values[span]))
+
+    def windows(self, reading: int, widths: list[int]) -> Iterator[Windows]:
+        """All windows of these widths that lie within one text, a bounded number at a time."""
+        for part in stretches(self.offsets, element_bytes=2):
+            template = self.template(reading, slice(part[0], part[-1] + max(widths, default=0)))
+            for width in widths:
+                counts = np.maximum(np.minimum(part[1:], self.offsets[1:] - width + 1) - part[:-1], 0)
+                starts = ranges(part[:-1] - part[0], counts)
+                yield Windows(template.of(starts, starts + width), starts + part[0], starts + (part[0] + width))
+
 
-    def is_slot(self, reading: int) -> np.ndarray:
-        return (self.kinds != WORD) & (self.kinds <= reading)
+def _read_tokens(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The texts' offsets, and each token's value, its kind on its own and whether it may be a unit letter."""
+    listed = {WORD: _FUNCTION_WORDS, QUANTITY: _NUMBER_WORDS, UNIT: _UNITS}
+    lines = as_lines(texts)
+    written, text_offsets = code_points(lines)
+    points = code_points(pc.utf8_lower(lines))[0]
+    classes = character_classes(points)
+    is_digit = classes == NUMBER
+    joins_digits = ((points == ord(".")) | (points == ord(","))) & np.roll(is_digit, 1) & np.roll(is_digit, -1)
+    starts, ends = (
+        np.sort(np.concatenate(edges), kind="stable")
+        for edges in zip(true_runs(classes == LETTER), true_runs(is_digit | joins_digits))
+    )
+    values = SpanHashes(points).of(starts, ends)
 
-    def template(self, reading: int) -> SpanHashes:
-        """Hashes of any windows of the tokens, with the placeholders of ``reading``."""
-        return SpanHashes(np.where(self.is_slot(reading), self.kinds.astype(np.uint64), self.values))
+    is_capital = written != points
+    kinds = np.where(is_capital.take(starts) & ~is_capital.take(ends - 1), NAME, WORD).astype(np.int8)
+    for kind, words in listed.items():
+        kinds[_is_listed(values, words)] = kind
+    kinds[is_digit.take(starts)] = QUANTITY
+    is_unit_letter = (ends - starts == 1) & np.isin(points.take(starts), _UNIT_LETTERS)
+    return np.searchsorted(starts, text_offsets), values, kinds, is_unit_letter
 
 
 def _is_listed(values: np.ndarray, words: list[str]) -> np.ndarray:

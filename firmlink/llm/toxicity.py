@@ -9,6 +9,7 @@ Features are hashed words and word beginnings, so that a stem carries over to un
 is a feature that is significantly more common in toxic documents. No word list is built in.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -25,7 +26,9 @@ from firmlink.llm.blocks import (
     limit_arrow_batches,
     lists_by_owner,
     map_texts,
+    owners_of,
     run_starts,
+    text_parts,
 )
 from firmlink.llm.characters import NUMBER, WHITE, SpanHashes, as_lines, character_classes, code_points, true_runs
 from firmlink.llm.documents import whole_text
@@ -53,31 +56,28 @@ _STEP_SIZE = 0.2
 
 
 class Sentences:
-    """The sentences of a block of texts that hold a word, and the features found in each."""
-
-    def __init__(self, texts: pa.Array):
-        points, offsets = code_points(as_lines(pc.utf8_lower(texts)))
-        classes = character_classes(points)
-        starts, ends = true_runs(classes <= NUMBER)
-        is_break = _is_any(points, _SENTENCE_MARKS) & np.roll(classes == WHITE, -1)
-        breaks = np.flatnonzero(is_break | _is_any(points, _HARD_BREAKS))
-        words_before = np.searchsorted(starts, breaks)
-        sizes = np.diff(words_before, prepend=0)
-        breaks, first_words, sizes = breaks[sizes > 0], (words_before - sizes)[sizes > 0], sizes[sizes > 0]
-
-        self.text = np.searchsorted(offsets, breaks, "right") - 1
-        self.start = starts[first_words] - offsets[self.text]
-        self.end = breaks + (points[breaks] != ord("\n")) - offsets[self.text]
-
-        hashes = SpanHashes(points)
-        features, holders = [hashes.of(starts, ends)], [np.repeat(np.arange(len(sizes)), sizes)]
-        for length in _STEM_LENGTHS:
-            longer = np.flatnonzero(ends - starts > length)
-            starts, ends = starts.take(longer), ends.take(longer)
-            features.append(~hashes.of(starts, starts + length))
-            holders.append(holders[-1].take(longer))
-        self.features = (np.concatenate(features) >> (64 - _FEATURE_BITS)).view(np.int64)
-        self.holders = np.concatenate(holders)
+    """The sentences of a block of texts that hold a word, the ``cues`` found and their ``holders``."""
+
+    def __init__(self, texts: pa.Array, is_cue: Callable[[np.ndarray], np.ndarray]):
+        parts, offsets = [], np.zeros(len(texts) + 1, np.int64)
+        for points, part_offsets in _lower_case_parts(texts):
+            classes = character_classes(points)
+            starts, ends = true_runs(classes <= NUMBER)
+            is_break = _is_any(points, _SENTENCE_MARKS) & np.roll(classes == WHITE, -1)
+            breaks = np.flatnonzero(is_break | _is_any(points, _HARD_BREAKS))
+            features, places = _features(points, starts, ends)
+            hits = np.flatnonzero(is_cue(features))
+            positions = starts, breaks, breaks + (points[breaks] != ord("\n")), places[hits]
+            parts.append([features[hits], *((found + offsets[-1]).astype(np.int32) for found in positions)])
+            offsets += part_offsets
+        self.cues, starts, breaks, ends, places = map(np.concatenate, zip(*parts))
+
+        words_before = np.append(0, np.searchsorted(starts, breaks))
+        has_words = np.diff(words_before) > 0
+        self.text = np.searchsorted(offsets, breaks[has_words], "right") - 1
+        self.start = starts[words_before[:-1][has_words]] - offsets[self.text]
+        self.end = ends[has_words] - offsets[self.text]
+        self.holders = np.searchsorted(breaks[has_words], places)
 
 
 @dataclass
@@ -94,8 +94,8 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array, threshold: float = THRESHOLD) -> tuple[np.ndarray, pa.ListArray]:
         """Each text's score and offending sentences."""
-        found = Sentences(texts)
-        hazards = _hazards(np.bincount(found.holders, self._weight_of_feature.take(found.features)))
+        found = Sentences(texts, lambda features: self._weight_of_feature.take(features) > 0)
+        hazards = _hazards(np.bincount(found.holders, self._weight_of_feature.take(found.cues), len(found.text)))
         has_words = np.bincount(found.text, minlength=len(texts)) > 0
         scores = 1 - np.exp(-self.leak * has_words - np.bincount(found.text, hazards, len(texts)))
         chances = 1 - np.exp(-hazards)
@@ -162,11 +162,29 @@ def _is_any(points: np.ndarray, marks: list[int]) -> np.ndarray:
     return np.logical_or.reduce([points == mark for mark in marks])
 
 
-def _distinct_features(texts: pa.Array) -> pa.ListArray:
-    found = Sentences(texts)
-    pairs = np.sort(found.text[found.holders] << _FEATURE_BITS | found.features)
-    pairs = pairs[run_starts(pairs)]
-    return lists_by_owner(pairs & (2**_FEATURE_BITS - 1), pairs >> _FEATURE_BITS, len(texts))
+def _lower_case_parts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return map(code_points, text_parts(as_lines(pc.utf8_lower(texts))))
+
+
+def _features(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features of these words, and for each the start of its word."""
+    hashes = SpanHashes(points)
+    features, places = [hashes.of(starts, ends)], [starts]
+    for length in _STEM_LENGTHS:
+        longer = np.flatnonzero(ends - starts > length)
+        starts, ends = starts.take(longer), ends.take(longer)
+        features.append(~hashes.of(starts, starts + length))
+        places.append(starts)
+    return (np.concatenate(features) >> (64 - _FEATURE_BITS)).view(np.int64), np.concatenate(places)
+
+
+def _distinct_features(texts: pa.Array) -> Iterator[pa.ListArray]:
+    pairs = np.zeros(0, np.int64)
+    for points, offsets in _lower_case_parts(texts):
+        features, places = _features(points, *true_runs(character_classes(points) <= NUMBER))
+        pairs = np.sort(np.append(pairs, owners_of(offsets).take(places) << _FEATURE_BITS | features))
+        pairs = pairs[run_starts(pairs)]
+    yield lists_by_owner(pairs & (2**_FEATURE_BITS - 1), pairs >> _FEATURE_BITS, len(texts))
 
 
 def _find_cues(examples: DataFrame) -> np.ndarray:
@@ -188,11 +206,10 @@ def _bags(examples: DataFrame, cues: np.ndarray) -> pa.Table:
     """Each example as its number of sentences and the cues in them, in a repeatable order."""
 
     def describe(texts: pa.Array) -> tuple:
-        found = Sentences(texts)
-        hits = np.flatnonzero(np.isin(found.features, cues, kind="table"))
-        hits = hits[np.argsort(found.holders[hits], kind="stable")]
-        sentences = found.holders[hits]
-        pairs = as_structs(sentence=sentences, cue=np.searchsorted(cues, found.features[hits]))
+        found = Sentences(texts, lambda features: np.isin(features, cues, kind="table"))
+        order = np.argsort(found.holders, kind="stable")
+        sentences = found.holders[order]
+        pairs = as_structs(sentence=sentences, cue=np.searchsorted(cues, found.cues[order]))
         return np.bincount(found.text, minlength=len(texts)), lists_by_owner(pairs, found.text[sentences], len(texts))
 
     schema = "sentences long, hits array<struct<sentence: int, cue: int>>"
