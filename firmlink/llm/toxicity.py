@@ -6,7 +6,9 @@ cue reveals. So sheer length does not make a document toxic. Training sees docum
 sentence scores that explain those labels then locate the offence.
 
 Features are hashed words and word beginnings, so that a stem carries over to unseen endings. A cue
-is a feature that is significantly more common in toxic documents. No word list is built in.
+is a feature that toxic documents hold, or repeat, significantly more often. No word list is built in.
+The stronger that evidence, the more freely the cue's weight may grow. So insults that mostly come
+together each keep a weight, instead of one of them explaining the others away.
 """
 
 from collections.abc import Callable, Iterator
@@ -46,11 +48,16 @@ _HARD_BREAKS = [ord(mark) for mark in "\n。！？"]
 _MIN_EVIDENCE = 10.83
 _MIN_LIFT = 3
 
+# A feature is tested on the documents that hold it at least this often, for each of these numbers.
+_REPEATS = (1, 2, 4)
+
 # A sentence whose weights add up to this offends with probability one half.
 _HALFWAY_WEIGHT = 6.0
 
+# The ridge penalty of a cue with the least evidence. It falls with the square of the evidence.
+_PENALTY = 2.0
+
 _START_LEAK = 0.05
-_L1_PENALTY = 0.5
 _STEPS = 300
 _STEP_SIZE = 0.2
 
@@ -120,8 +127,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 50_00
     with scratch_scope(docs.sparkSession):
         is_toxic = F.max(F.col("toxic").cast("int")) > 0
         examples = materialize(labelled.groupBy(whole_text()).agg(is_toxic.alias("marked")))
-        cues = _find_cues(examples)
-        return ToxicityModel(cues, *_fit_noisy_or(_bags(examples, cues), len(cues)))
+        cues, evidence = _find_cues(examples)
+        return ToxicityModel(cues, *_fit_noisy_or(_bags(examples, cues), evidence))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -178,28 +185,38 @@ def _features(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple
     return (np.concatenate(features) >> (64 - _FEATURE_BITS)).view(np.int64), np.concatenate(places)
 
 
-def _distinct_features(texts: pa.Array) -> Iterator[pa.ListArray]:
+def _repeated_features(texts: pa.Array) -> Iterator[pa.ListArray]:
+    """Each text's features, once for every number of repeats they reach, which fills their upper bits."""
     pairs = np.zeros(0, np.int64)
     for points, offsets in _lower_case_parts(texts):
         features, places = _features(points, *true_runs(character_classes(points) <= NUMBER))
         pairs = np.sort(np.append(pairs, owners_of(offsets).take(places) << _FEATURE_BITS | features))
-        pairs = pairs[run_starts(pairs)]
-    yield lists_by_owner(pairs & (2**_FEATURE_BITS - 1), pairs >> _FEATURE_BITS, len(texts))
+        firsts = run_starts(pairs)
+        repeats = np.arange(1, len(pairs) + 1) - np.repeat(firsts, np.diff(firsts, append=len(pairs)))
+        pairs, repeats = pairs[repeats <= max(_REPEATS)], repeats[repeats <= max(_REPEATS)]
+    for least in _REPEATS:
+        owners, features = np.divmod(pairs[repeats == least], 2**_FEATURE_BITS)
+        yield lists_by_owner(least << _FEATURE_BITS | features, owners, len(texts))
 
 
-def _find_cues(examples: DataFrame) -> np.ndarray:
+def _find_cues(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The cues in ascending order, and for each the sum of its G statistics."""
     total, toxic = examples.agg(F.count("*"), F.count_if("marked")).first()
     if toxic in (0, total):
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0)
 
     def surprise(observed: Column, share: float) -> Column:
         return F.when(observed > 0, 2 * observed * F.log(observed / (F.col("total") * share))).otherwise(0)
 
     in_toxic, in_clean = F.col("marked"), F.col("total") - F.col("marked")
     evidence = surprise(in_toxic, toxic / total) + surprise(in_clean, 1 - toxic / total)
-    is_cue = (evidence >= _MIN_EVIDENCE) & (in_toxic / toxic >= _MIN_LIFT * in_clean / (total - toxic))
-    cues = count_items(examples, _distinct_features, "long").where(is_cue).select("item")
-    return np.sort(cues.toArrow()["item"].to_numpy())
+    counts = count_items(examples, _repeated_features, "long")
+    lifted = counts.where(in_toxic / toxic >= _MIN_LIFT * in_clean / (total - toxic))
+    tests = lifted.groupBy((F.col("item") % 2**_FEATURE_BITS).alias("cue"))
+    # Rounded, so that the order in which tasks finish cannot change the model.
+    cues = tests.agg(F.max(evidence).alias("best"), F.round(F.sum(evidence), 3).alias("evidence"))
+    cues = cues.where(F.col("best") >= _MIN_EVIDENCE).toArrow().sort_by("cue")
+    return cues["cue"].to_numpy(), cues["evidence"].to_numpy()
 
 
 def _bags(examples: DataFrame, cues: np.ndarray) -> pa.Table:
@@ -217,8 +234,9 @@ def _bags(examples: DataFrame, cues: np.ndarray) -> pa.Table:
     return bags.where("sentences > 0").toArrow().sort_by("rank")
 
 
-def _fit_noisy_or(bags: pa.Table, cue_count: int) -> tuple[np.ndarray, float]:
-    """The sparse non-negative weights and the leak that make the labels likeliest, by projected Adam."""
+def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray) -> tuple[np.ndarray, float]:
+    """The non-negative weights and the leak that make the labels likeliest, by projected Adam."""
+    cue_count, ridge = len(evidence), _PENALTY * (_MIN_EVIDENCE / evidence) ** 2
     is_toxic, hits = bags["marked"].to_numpy(), bags["hits"].combine_chunks()
     if not is_toxic.any():
         return np.zeros(cue_count), 0.0
@@ -234,7 +252,7 @@ def _fit_noisy_or(bags: pa.Table, cue_count: int) -> tuple[np.ndarray, float]:
         by_exposure = np.where(is_toxic, -1 / np.expm1(exposure), 1)
         by_sum = by_exposure[bag] / (1 + np.exp(_HALFWAY_WEIGHT - sums))
         # The sigmoid is flat near weight 0, so the penalty sets in only once the weights have risen.
-        penalty = _L1_PENALTY * np.clip(6 * step / _STEPS - 1, 0, 1)
+        penalty = ridge * weights * np.clip(6 * step / _STEPS - 1, 0, 1)
         gradient = np.append(np.bincount(cue, by_sum[holder], cue_count) + penalty, leak * by_exposure.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from firmlink.llm.documents import in_fold, read_corpus
 from firmlink.llm.queries import toxicity_model, toxicity_scores
-from firmlink.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from firmlink.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, train_toxicity
 from tests.comparing import assert_same_rows, frame
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents, prose
 
@@ -62,6 +62,25 @@ def test_a_document_scores_the_noisy_or_of_its_sentences_and_the_leak(model):
     assert parts[0] == 0 < parts[1] and whole == pytest.approx(1 - 0.9 * prod(1 - parts))
 
 
+def test_insults_that_mostly_came_together_each_offend_alone(spark):
+    draw = random.Random(1)
+    rows = [(number, prose(draw, 80), 0) for number in range(300)]
+    rows += [(300 + number, f"A zork. {prose(draw, 80)}. " + "A vux." * (number % 2), 1) for number in range(80)]
+    rows += [(380, f"{prose(draw, 80)}. A vux.", 1)]
+    labelled = documents(spark, rows, "doc_id long, text string, toxic int")
+    scores, _ = train_toxicity(labelled, labelled).score(pa.array(["A zork.", "A vux.", prose(draw, 80)]))
+    assert (scores >= THRESHOLD).tolist() == [True, True, False]
+
+
+def test_a_word_that_everyone_uses_once_offends_when_repeated(spark):
+    draw = random.Random(2)
+    rows = [(number, f"{prose(draw, 80)}. Go.", 0) for number in range(300)]
+    rows += [(300 + number, f"{prose(draw, 80)}. Go go go go go.", 1) for number in range(60)]
+    labelled = documents(spark, rows, "doc_id long, text string, toxic int")
+    scores, _ = train_toxicity(labelled, labelled).score(pa.array(["Go.", "Go go go go go."]))
+    assert (scores >= THRESHOLD).tolist() == [False, True]
+
+
 def test_odd_rows_are_scored_and_stay_with_all_their_columns(spark, model):
     docs = documents(spark, ODD_ROWS)
     scored = score_toxicity(docs, model).collect()
