@@ -23,22 +23,33 @@ from firmlink.llm.documents import whole_text
 from firmlink.llm.feistel import Feistel
 
 _MONTHS = "January February March April May June July August September October November December".split()
-_MONTH = "|".join(_MONTHS)
+_MONTH_SPELLINGS = [[case(name[:cut]) for name in _MONTHS] for cut in (None, 3) for case in (str.title, str.upper)]
+_MONTH = "|".join(name for names in _MONTH_SPELLINGS for name in names)
+_DAY = r"\d\d?(?:st|nd|rd|th)?"
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 
 # Month before day is tried first with slashes, and day before month with dots and dashes.
 _DATE_LAYOUTS = [
     re.compile(layout)
     for layout in (
-        r"(?P<year>\d{4})([-/])(?P<month>\d\d)\2(?P<day>\d\d)",
-        r"(?P<month>\d\d)/(?P<day>\d\d)/(?P<year>\d{4})",
-        r"(?P<day>\d\d)([-./])(?P<month>\d\d)\2(?P<year>\d{4})",
-        r"(?P<month>\d\d)-(?P<day>\d\d)-(?P<year>\d{4})",
-        rf"(?P<month>{_MONTH}) (?P<day>[1-9]\d?), (?P<year>\d{{4}})",
-        rf"(?P<day>[1-9]\d?) (?P<month>{_MONTH}) (?P<year>\d{{4}})",
+        r"(?P<year>\d{4})([-/])(?P<month>\d\d?)\2(?P<day>\d\d?)",
+        r"(?P<month>\d\d?)/(?P<day>\d\d?)/(?P<year>\d{4})",
+        r"(?P<day>\d\d?)([-./])(?P<month>\d\d?)\2(?P<year>\d{4})",
+        r"(?P<month>\d\d?)-(?P<day>\d\d?)-(?P<year>\d{4})",
+        rf"(?P<month>{_MONTH})\.? (?P<day>{_DAY}),? (?P<year>\d{{4}})",
+        rf"(?P<day>{_DAY})([ -])(?P<month>{_MONTH})\2(?P<year>\d{{4}})",
     )
 ]
 
+# The countries whose IBANs end with a full group of four, so that only their length tells where.
+_IBAN_LENGTHS = {
+    16: "BE",
+    20: "AT BA EE KZ LT LU XK",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    32: "LC",
+}
+
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
 
@@ -47,7 +58,8 @@ def pseudonymise(docs: DataFrame, key: bytes, restore: bool = False) -> DataFram
 
     Returns per input row ``doc_id``, the new ``text``, ``n_replaced`` and ``spans``: the ``kind``,
     ``start`` and ``end`` (code points from 0) of each pseudonym in the new text. With ``restore``
-    and the same key, pseudonyms turn back into their values.
+    and the same key, pseudonyms turn back into their values. A date comes back in the longer spelling
+    if its pseudonym fits both, as "May" and 10/11/1988 do.
 
     Null stays null, a text without valid values stays as it is, and texts may have any length.
     Every row is rewritten on its own, also if it is repeated or lacks an id. No rows give no rows.
@@ -136,17 +148,17 @@ def _ip_address(value: str, cipher: Feistel) -> str | None:
 
 def _date(value: str, cipher: Feistel) -> str | None:
     """A day after the 12th stays after the 12th, so the order of day and month reads as before."""
+    # "May" is its own abbreviation. A full stop or a dash after it shows that it is meant as one.
+    spellings = _MONTH_SPELLINGS[::-1] if "." in value or "-" in value else _MONTH_SPELLINGS
     for found in filter(None, (layout.fullmatch(value) for layout in _DATE_LAYOUTS)):
-        is_named = found["month"] in _MONTHS
-        month = _MONTHS.index(found["month"]) + 1 if is_named else int(found["month"])
+        names = next((names for names in spellings if found["month"] in names), None)
+        month = names.index(found["month"]) + 1 if names else int(found["month"])
         try:
-            old = date(int(found["year"]), month, int(found["day"]))
+            old = date(int(found["year"]), month, int(_digits_of(found["day"])))
         except ValueError:
             continue
         if old.toordinal() in _DAYS:
-            new = _permuted_day(old, cipher)
-            month, day = (_MONTHS[new.month - 1], new.day) if is_named else (f"{new.month:02}", f"{new.day:02}")
-            fields = {"year": new.year, "month": month, "day": day}
+            fields = _date_fields(_permuted_day(old, cipher), found, names)
             for name in sorted(fields, key=found.start, reverse=True):
                 value = f"{value[: found.start(name)]}{fields[name]}{value[found.end(name) :]}"
             return value
@@ -167,6 +179,15 @@ def _permuted_day(old: date, cipher: Feistel) -> date:
     return date.fromordinal(*cipher.symbols([old.toordinal()], [_DAYS], "date", reads_alike))
 
 
+def _date_fields(new: date, like: re.Match, month_names: list[str] | None) -> dict[str, str]:
+    """The year, month and day of ``new``, spelt in the manner of the date that was found."""
+    is_padded = like["day"].startswith("0") if month_names else len(like["day"]) == len(like["month"]) == 2
+    month, day = (f"{number:02}" if is_padded else str(number) for number in (new.month, new.day))
+    if not like["day"].isdigit():
+        day += "th" if 4 <= new.day <= 20 else {1: "st", 2: "nd", 3: "rd"}.get(new.day % 10, "th")
+    return {"year": str(new.year), "month": month_names[new.month - 1] if month_names else month, "day": day}
+
+
 def _permuted(value: str, cipher: Feistel, tweak: str) -> str:
     """Digits stay digits, letters keep their case, and other signs stay as they are."""
     classes = (digits, ascii_lowercase, ascii_uppercase)
@@ -193,15 +214,19 @@ def _iban_check(country: str, account: str) -> str:
 
 
 # Where a value can begin: not within a word or number. Only there are the kinds tried, in order.
-_POSSIBLE_START = re.compile(r"\+|\(|\b(?:\d|[A-Z]{2}\d|(?:" + _MONTH + r") (?=\d)|\w(?=[\w.%+-]{0,63}+@))", re.ASCII)
+_POSSIBLE_START = re.compile(r"\+|\(|\b(?:\d|[A-Z](?=[A-Z]\d|[A-Za-z]{2,8}+\.? \d)|\w(?=[\w.%+-]{0,63}+@))", re.ASCII)
 _KINDS = [
     (kind, re.compile(pattern, re.ASCII), handler)
     for kind, pattern, handler in (
         ("email", r"\w[\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,63}", _email),
+        *(
+            ("iban", rf"(?:{countries.replace(' ', '|')})\d\d(?: [A-Z\d]{{4}}){{{length // 4 - 1}}}\b", _iban)
+            for length, countries in _IBAN_LENGTHS.items()
+        ),
         ("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)\b", _iban),
         ("ip_address", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}\b(?!\.\d)", _ip_address),
-        ("date", r"(?:\d{4}[-/]\d\d[-/]\d\d|\d\d[-./]\d\d[-./]\d{4})(?:\b|(?=T\d))", _date),
-        ("date", rf"(?:(?:{_MONTH}) \d\d?,|\d\d? (?:{_MONTH})) \d{{4}}\b", _date),
+        ("date", r"(?:\d{4}[-/]\d\d?[-/]\d\d?|(?<!\d\.)\d\d?[-./]\d\d?[-./]\d{4}(?!\.\d))(?:\b|(?=T\d))", _date),
+        ("date", rf"(?:(?:{_MONTH})\.? {_DAY},? |{_DAY}[ -](?:{_MONTH})[ -])\d{{4}}\b", _date),
         ("card", r"(?<!\d\.)(?:\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5}))\b", _card),
         ("social_security", r"(?<!\d-)\d{3}-\d\d-\d{4}\b(?!-\d)", _social_security),
         ("phone", r"(?<!\d[.-])(?:\+1[ .-]?|1-)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}\b(?![.-]\d)", _phone),

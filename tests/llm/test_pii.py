@@ -44,6 +44,9 @@ INVALID = [
     "1.2.3.4.5",
     "1983-02-29",
     "13/13/2001",
+    "Feb 30, 2001",
+    "10.1.2.2019",
+    "6.1.2019.4",
     "Version 2.0 of 2019, 1,000,000 sold, +5 @home",
 ]
 
@@ -98,6 +101,32 @@ def test_a_date_moves_alike_in_every_layout(day):
     assert pseudonym(pseudonym(text), BACKWARD) == text
 
 
+@pytest.mark.parametrize("following", ["BIC", "2024", "BANK OF", "I"])
+def test_an_iban_of_full_groups_ends_before_the_next_word(following):
+    iban = "ES91 2100 0418 4502 0005 1332"
+    text, spans = replace_values(f"{iban} {following}", FORWARD)
+    assert (text, spans) == (f"{pseudonym(iban)} {following}", [("iban", 0, len(iban))])
+    assert pseudonym(text, BACKWARD) == f"{iban} {following}"
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.dates(datetime(1900, 1, 1).date(), datetime(2099, 12, 31).date()))
+def test_short_spellings_of_a_date_are_linked_and_restored(day):
+    written = {
+        "%m/%d/%Y": f"{day.month}/{day.day}/{day.year}",
+        "%d.%m.%Y": f"{day.day}.{day.month}.{day.year}",
+        "%b. %d, %Y": f"{day:%b}. {day.day}, {day.year}",
+        "%d-%b-%Y": f"{day:%d-%b-%Y}".upper(),
+        "%B %d %Y": f"{day:%B} {day.day}th {day.year}",
+    }
+    for layout, text in written.items():
+        hidden, restored = (
+            datetime.strptime(re.sub(r"(?<=\d)[a-z]{2}", "", spelt), layout).date()
+            for spelt in (pseudonym(text), pseudonym(pseudonym(text), BACKWARD))
+        )
+        assert (hidden.isoformat(), restored) == (pseudonym(day.isoformat()), day)
+
+
 def test_odd_rows_stay_and_values_are_found_anywhere(spark):
     rows = [(1, f"{LONG_TEXT} 🌿 May 1, 1990 at 192.0.2.17"), (None, "192.0.2.17")]
     *odd, long, unnamed = pseudonymise(documents(spark, ODD_ROWS + rows), KEY).collect()
