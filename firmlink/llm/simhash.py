@@ -151,18 +151,20 @@ def _bucket_entries(fingerprints: DataFrame, radius: int, tree_size: int) -> Dat
     spark = fingerprints.sparkSession
     # A larger bucket has more than ``radius`` free bits, so each of its wider masks gains one.
     tree_size = max(tree_size, 2**radius)
-    crowded, masks, settled = fingerprints.withColumn("mask", F.lit(0).cast("long")), [0], []
-    while masks:
-        wider = pa.table({"mask": masks, "wider": [_wider_masks(mask, radius + 1) for mask in masks]})
-        entries = crowded.join(broadcast_if_small(spark.createDataFrame(wider), 2**24), "mask")
-        entries = entries.select("fingerprint", F.explode("wider").alias("mask"))
+    divided = fingerprints.withColumn("wider", F.lit(_wider_masks(0, radius + 1)).cast("array<long>"))
+    settled = []
+    while True:
+        entries = divided.select("fingerprint", F.explode("wider").alias("mask"))
         entries = entries.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
         sizes = entries.groupBy("mask", "bits").count().where("count > 1")
         entries = materialize(balanced_join(entries, sizes, ["mask", "bits"]))
         settled.append(entries.where(F.col("count") <= tree_size))
         crowded = entries.where(F.col("count") > tree_size).select("fingerprint", "mask")
         masks = [mask for (mask,) in crowded.select("mask").distinct().collect()]
-    return reduce(DataFrame.union, settled).select(F.xxhash64("mask", "bits").alias("bucket"), "fingerprint")
+        if not masks:
+            return reduce(DataFrame.union, settled).select(F.xxhash64("mask", "bits").alias("bucket"), "fingerprint")
+        wider = pa.table({"mask": masks, "wider": [_wider_masks(mask, radius + 1) for mask in masks]})
+        divided = crowded.join(broadcast_if_small(spark.createDataFrame(wider), 2**24), "mask")
 
 
 def _wider_masks(mask: int, parts: int) -> list[int]:

@@ -3,7 +3,7 @@
 import random
 
 import corpus_pipeline
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, assert_scalable
 from tests.llm.conftest import write_corpus
 from tests.llm.samples import ODD_ROWS, documents, prose
 from tests.llm.test_decontamination import CHANGED, ITEM
@@ -32,9 +32,12 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert_same_rows(decoded, [(doc_id, text or "") for doc_id, text in rows])
 
 
-def test_most_given_documents_come_out_as_tokens(spark, small_tables):
+def test_most_given_documents_come_out_as_tokens(spark, small_tables, written_plans):
     tokens = corpus_pipeline.run(spark, small_tables)
     assert 140 < tokens.where("n_tokens = size(token_ids) AND n_tokens > 0").count() == tokens.count() < 200
+    assert len(written_plans) > len(corpus_pipeline.STAGES)
+    for plan in written_plans:
+        assert_scalable(plan)
 
 
 def test_no_documents_give_no_rows(spark, empty_corpus):
