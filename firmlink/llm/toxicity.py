@@ -38,8 +38,10 @@ from firmlink.sinks.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.3
 
-# The size of the hashed feature space, which also bounds the size of a model.
-_FEATURE_BITS = 23
+# Features are hashed widely enough that no rare word passes for a cue. Their low bits index a filter.
+_FEATURE_BITS = 52
+_FILTER_MASK = 2**20 - 1
+
 _STEM_LENGTHS = range(3, 9)
 _SENTENCE_MARKS = [ord(mark) for mark in ".!?…"]
 _HARD_BREAKS = [ord(mark) for mark in "\n。！？"]
@@ -94,15 +96,14 @@ class ToxicityModel:
     leak: float
 
     @cached_property
-    def _weight_of_feature(self) -> np.ndarray:
-        table = np.zeros(2**_FEATURE_BITS, np.float32)
-        table[self.cues] = self.weights
-        return table
+    def _is_cue(self) -> Callable[[np.ndarray], np.ndarray]:
+        return _membership(self.cues[self.weights > 0])
 
     def score(self, texts: pa.Array, threshold: float = THRESHOLD) -> tuple[np.ndarray, pa.ListArray]:
         """Each text's score and offending sentences."""
-        found = Sentences(texts, lambda features: self._weight_of_feature.take(features) > 0)
-        hazards = _hazards(np.bincount(found.holders, self._weight_of_feature.take(found.cues), len(found.text)))
+        found = Sentences(texts, self._is_cue)
+        weights = self.weights[np.searchsorted(self.cues, found.cues)]
+        hazards = _hazards(np.bincount(found.holders, weights, len(found.text)))
         has_words = np.bincount(found.text, minlength=len(texts)) > 0
         scores = 1 - np.exp(-self.leak * has_words - np.bincount(found.text, hazards, len(texts)))
         chances = 1 - np.exp(-hazards)
@@ -169,6 +170,20 @@ def _is_any(points: np.ndarray, marks: list[int]) -> np.ndarray:
     return np.logical_or.reduce([points == mark for mark in marks])
 
 
+def _membership(cues: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """An exact test for the ascending ``cues``. The filter spares nearly all other features the search."""
+    may_be_cue = np.zeros(_FILTER_MASK + 1, bool)
+    may_be_cue[cues & _FILTER_MASK] = True
+
+    def is_cue(features: np.ndarray) -> np.ndarray:
+        found = may_be_cue.take(features & _FILTER_MASK)
+        passing = np.flatnonzero(found)
+        found[passing] = cues.take(np.searchsorted(cues, features[passing]), mode="clip") == features[passing]
+        return found
+
+    return is_cue
+
+
 def _lower_case_parts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     return map(code_points, text_parts(as_lines(pc.utf8_lower(texts))))
 
@@ -223,7 +238,7 @@ def _bags(examples: DataFrame, cues: np.ndarray) -> pa.Table:
     """Each example as its number of sentences and the cues in them, in a repeatable order."""
 
     def describe(texts: pa.Array) -> tuple:
-        found = Sentences(texts, lambda features: np.isin(features, cues, kind="table"))
+        found = Sentences(texts, _membership(cues))
         order = np.argsort(found.holders, kind="stable")
         sentences = found.holders[order]
         pairs = as_structs(sentence=sentences, cue=np.searchsorted(cues, found.cues[order]))

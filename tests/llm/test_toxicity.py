@@ -4,6 +4,7 @@ import random
 from dataclasses import replace
 from math import log, prod
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -81,6 +82,13 @@ def test_a_word_that_everyone_uses_once_offends_when_repeated(spark):
     assert (scores >= THRESHOLD).tolist() == [False, True]
 
 
+def test_a_million_unknown_words_are_not_mistaken_for_cues(model):
+    letters = np.random.default_rng(0).choice(np.frombuffer(b"lmnpqsy0123456789", np.uint8), (1_000_000, 10))
+    letters[:, -1] = ord(" ")
+    unknown, plain = model.score(pa.array([letters.tobytes().decode(), "Plain words."]))[0]
+    assert unknown == plain
+
+
 def test_odd_rows_are_scored_and_stay_with_all_their_columns(spark, model):
     docs = documents(spark, ODD_ROWS)
     scored = score_toxicity(docs, model).collect()
