@@ -2,9 +2,9 @@
 
 Both sides are cut into windows of template tokens, which meet in a hash join. A bit filter of fixed
 size first discards, within the scan, almost all document windows that no item has. Windows that
-match at the same shift form an alignment. It counts only if its slots are filled consistently: a
-value of the item is always replaced by the same value, and two names never by one.
-Windows that are copied unchanged always count.
+match at the same shift form an alignment; a slot takes one place however many words fill it. An
+alignment counts only if its slots are filled consistently: a value of the item is always replaced by
+the same value, and two names never by one. Windows that are copied unchanged always count.
 """
 
 import numpy as np
@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.llm.blocks import as_lists, as_structs, lists_by_owner, map_texts, offsets_of, ranges
+from firmlink.llm.blocks import as_lists, as_structs, lists_by_owner, map_texts, ranges
 from firmlink.llm.documents import identity, whole_text, without
-from firmlink.llm.templates import CASELESS, NAME, TYPED, VERBATIM, WORD, Tokens, Windows
+from firmlink.llm.templates import CASELESS, NAME, TYPED, VERBATIM, WORD, Template, Tokens, Windows
 from firmlink.operators.skew import balanced_join
 from firmlink.sinks.scratch import materialize
 
@@ -24,7 +24,10 @@ _FILTER_WORDS = 2**20
 # A window of placeholders with fewer words than this would match every table of numbers.
 _MIN_WINDOW_WORDS = 2
 
-_WINDOWS = "windows array<struct<hash: long, position: int, kinds: array<byte>, values: array<long>>>"
+# A window's ``position`` counts places; ``firsts`` and ``sizes`` say which tokens each place stands for.
+_WINDOW = "hash: long, position: int, kinds: array<byte>, values: array<long>"
+_DOCUMENT_WINDOWS = f"windows array<struct<{_WINDOW}>>"
+_ITEM_WINDOWS = f"item_tokens int, windows array<struct<{_WINDOW}, firsts: array<int>, sizes: array<byte>>>"
 
 
 def find_contamination(
@@ -43,28 +46,28 @@ def find_contamination(
     shorter item is one window. An alignment needs ``min_consistency`` of its slots to agree.
 
     Returns per input row ``doc_id``, ``contaminated``, the ``item_ids`` found and their
-    ``matches``: tokens covered, their share of the item and the number of slots that differ.
+    ``matches``: tokens covered, their share of the item and how many of them were replaced.
 
     A null or empty text holds nothing, and an item with fewer than ``min_literals`` tokens is too
     general to be found. Texts may have any length. Repeated rows get the same verdict, repeated
     items count once, and either may lack an id. No items leave everything clean.
     """
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text").select(identity().alias("item"), whole_text())
-    items = map_texts(items.distinct(), lambda texts: _item_windows(texts, window), f"item_tokens int, {_WINDOWS}")
+    items = map_texts(items.distinct(), lambda texts: _item_windows(texts, window), _ITEM_WINDOWS)
     items = items.where(F.col("item_tokens") >= min_literals).select("item", "item_tokens", F.inline("windows"))
     items = materialize(items.distinct())
-    widths = [width for (width,) in items.select(F.size("values")).distinct().collect()]
+    widths = [width for (width,) in items.select(F.size("values")).distinct().collect()] or [window]
     bits = _bit_filter(items)
 
     texts = docs.select(identity(), whole_text())
-    scanned = materialize(map_texts(texts, lambda block: [_candidate_windows(block, widths, bits)], _WINDOWS))
+    scanned = materialize(map_texts(texts, lambda block: [_candidate_windows(block, widths, bits)], _DOCUMENT_WINDOWS))
     probes = scanned.select("document", F.inline("windows"))
     probes = probes.selectExpr("document", "hash", "position AS found_at", "kinds AS found_kinds", "values AS found")
 
     overlaps = _overlaps(balanced_join(probes, items, "hash"), min_consistency)
     is_enough = (F.col("tokens") >= min_overlap) | (F.col("share") >= min_share)
-    held = overlaps.where(is_enough & (F.col("tokens") - F.col("changed_slots") >= min_literals))
-    match = F.struct(F.col("item.doc_id").alias("item_id"), "tokens", "share", "changed_slots")
+    held = overlaps.where(is_enough & (F.col("tokens") - F.col("changed_tokens") >= min_literals))
+    match = F.struct(F.col("item.doc_id").alias("item_id"), "tokens", "share", "changed_tokens")
     found = held.groupBy("document").agg(F.sort_array(F.collect_list(match)).alias("matches"))
 
     matches = F.coalesce("matches", F.array())
@@ -84,14 +87,14 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **thresholds: float
 
 def _overlaps(pairs: DataFrame, min_consistency: float) -> DataFrame:
     """Per document and item, how many ``tokens`` of the item lie in consistent alignments."""
-    bindings = """transform(values, (value, at) -> named_struct('at', position + at, 'kind', kinds[at],
-        'value', value, 'found', get(found, at), 'found_kind', get(found_kinds, at)))"""
+    bindings = """transform(values, (value, at) -> named_struct('at', firsts[at], 'size', sizes[at],
+        'kind', kinds[at], 'value', value, 'found', get(found, at), 'found_kind', get(found_kinds, at)))"""
     is_same_template = f"forall(bindings, b -> b.value = b.found OR b.kind <> {WORD} AND b.kind = b.found_kind)"
     verified = pairs.withColumn("bindings", F.expr(bindings)).where(is_same_template)
 
     pair = ["document", "item", "item_tokens"]
     bound = verified.selectExpr(*pair, "found_at - position AS shift", "values = found AS copied", "inline(bindings)")
-    bound = bound.groupBy(*pair, "shift", "at", "kind", "value", "found").agg(F.max("copied").alias("copied"))
+    bound = bound.groupBy(*pair, "shift", "at", "size", "kind", "value", "found").agg(F.max("copied").alias("copied"))
 
     def distinct(condition: Column, *columns: str) -> Column:
         return F.size(F.collect_set(F.when(condition, F.xxhash64(*columns))))
@@ -102,56 +105,84 @@ def _overlaps(pairs: DataFrame, min_consistency: float) -> DataFrame:
     conflicts += distinct(is_name, "value", "found") - distinct(is_name, "found")
     alignments = bound.groupBy(*pair, "shift").agg(
         (F.count_if(is_slot) - conflicts >= F.count_if(is_slot) * min_consistency).alias("is_consistent"),
-        F.collect_list(F.expr("struct(at, copied, value = found AS is_same)")).alias("members"),
+        F.collect_list(F.expr("struct(at, size, copied, value = found AS is_same)")).alias("members"),
     )
 
     covered = alignments.select(*pair, "is_consistent", F.inline("members")).where("is_consistent OR copied")
+    covered = covered.withColumn("at", F.expr("explode(sequence(at, at + size - 1))"))
     overlaps = covered.groupBy(*pair).agg(
         distinct(F.lit(True), "at").alias("tokens"), distinct(F.col("is_same"), "at").alias("unchanged")
     )
-    return overlaps.selectExpr("*", "tokens / item_tokens AS share", "tokens - unchanged AS changed_slots")
+    return overlaps.selectExpr("*", "tokens / item_tokens AS share", "tokens - unchanged AS changed_tokens")
 
 
 def _item_windows(texts: pa.Array, window: int) -> tuple:
-    tokens = Tokens(texts)
-    sizes = np.diff(tokens.offsets)
+    tokens, readings = Tokens(texts), []
+    for reading in (VERBATIM, CASELESS, TYPED):
+        template = Template(tokens, reading)
+        windows = _telling_windows(template, window)
+        owners, fields = _described(template, windows)
+        places, offsets = windows.places()
+        firsts = template.first_tokens(places)
+        fields["firsts"] = as_lists(firsts - np.repeat(tokens.offsets[owners], np.diff(offsets)), offsets)
+        fields["sizes"] = as_lists(template.first_tokens(places + 1) - firsts, offsets)
+        readings.append((owners, fields))
+    return np.diff(tokens.offsets), _window_lists(readings, len(texts))
+
+
+def _telling_windows(template: Template, window: int) -> Windows:
+    """The items' windows that hold enough words, but for those that another reading spells alike."""
+    sizes = np.diff(template.offsets)
     widths = np.clip(sizes, 1, window)
-    starts = ranges(tokens.offsets[:-1], sizes - widths + 1)
+    starts = ranges(template.offsets[:-1], sizes - widths + 1)
     ends = starts + np.repeat(widths, sizes - widths + 1)
-    readings = []
-    for reading in (VERBATIM, CASELESS, TYPED):
-        words_before = offsets_of(~tokens.is_slot(reading))
-        is_telling = words_before[ends] - words_before[starts] >= _MIN_WINDOW_WORDS
-        spans = starts[is_telling], ends[is_telling]
-        readings.append(Windows(tokens.template(reading).of(*spans), *spans))
-    return sizes, _window_lists(tokens, readings)
+    windows = Windows(template.hashes().of(starts, ends), starts, ends)
+    slots = template.count(windows)
+    is_telling = ends - starts - slots >= _MIN_WINDOW_WORDS
+    if template.reading != VERBATIM:
+        is_telling &= slots > 0
+    if template.reading == CASELESS:
+        is_telling &= template.count(windows, [NAME]) > 0
+    return windows.take(is_telling)
 
 
 def _candidate_windows(texts: pa.Array, widths: list[int], bits: np.ndarray) -> pa.ListArray:
     tokens = Tokens(texts)
-    candidates = [Windows(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
-    for reading in (VERBATIM, TYPED):
-        for hashes, starts, ends in tokens.windows(reading, widths):
-            words = bits.take((hashes >> 12).view(np.int64) & (_FILTER_WORDS - 1))
-            passing = np.flatnonzero((words >> (hashes & 63)) & (words >> (hashes >> 6 & 63)) & 1)
-            candidates.append(Windows(hashes[passing], starts[passing], ends[passing]))
-    return _window_lists(tokens, candidates)
-
-
-def _window_lists(tokens: Tokens, windows: list[Windows]) -> pa.ListArray:
-    """Each text's windows, with the kinds and values of their tokens."""
-    hashes, starts, ends = map(np.concatenate, zip(*windows))
-    order = np.argsort(starts, kind="stable")
-    hashes, starts, widths = hashes[order], starts[order], (ends - starts)[order]
-    owners = np.searchsorted(tokens.offsets, starts, "right") - 1
-    members, offsets = ranges(starts, widths), offsets_of(widths)
-    described = as_structs(
-        hash=hashes.view(np.int64),
-        position=starts - tokens.offsets[owners],
-        kinds=as_lists(tokens.kinds[members], offsets),
-        values=as_lists(tokens.values[members].view(np.int64), offsets),
-    )
-    return lists_by_owner(described, owners, len(tokens.offsets) - 1)
+
+    def candidates(reading: int) -> tuple[np.ndarray, dict]:
+        template = Template(tokens, reading)
+        passing = (windows.take(_passing(windows.hashes, bits)) for windows in template.windows(widths))
+        found = Windows(*map(np.concatenate, zip(*passing)))
+        return _described(template, found if reading == VERBATIM else found.take(template.count(found) > 0))
+
+    return _window_lists([candidates(VERBATIM), candidates(TYPED)], len(texts))
+
+
+def _described(template: Template, windows: Windows) -> tuple[np.ndarray, dict]:
+    """Each window's text and fields. Copies count wherever they lie, so verbatim windows have no position."""
+    owners = np.searchsorted(template.offsets, windows.starts, "right") - 1
+    places, offsets = windows.places()
+    positions = windows.starts - template.offsets[owners]
+    return owners, {
+        "hash": windows.hashes.view(np.int64),
+        "position": pa.nulls(len(owners), pa.int64()) if template.reading == VERBATIM else positions,
+        "kinds": as_lists(template.kinds[places], offsets),
+        "values": as_lists(template.values[places].view(np.int64), offsets),
+    }
+
+
+def _window_lists(readings: list[tuple[np.ndarray, dict]], count: int) -> pa.ListArray:
+    """For each of ``count`` texts, its windows in all readings."""
+    owners = np.concatenate([owners for owners, _ in readings])
+    windows = pa.concat_arrays([as_structs(**fields) for _, fields in readings])
+    order = np.argsort(owners, kind="stable")
+    return lists_by_owner(windows.take(order), owners[order], count)
+
+
+def _passing(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """The positions of the hashes that the filter lets through."""
+    words = bits.take((hashes >> 12).view(np.int64) & (_FILTER_WORDS - 1))
+    return np.flatnonzero((words >> (hashes & 63)) & (words >> (hashes >> 6 & 63)) & 1)
 
 
 def _bit_filter(windows: DataFrame) -> np.ndarray:

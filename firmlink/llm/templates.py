@@ -1,7 +1,8 @@
 """Reads texts as templates: words whose numbers, names and units can stand as typed placeholders.
 
-Case, punctuation and spacing are ignored. A name is a capitalised word that is no function word,
-so it is also recognised at the start of a sentence.
+Case, punctuation, spacing and the gender of pronouns are ignored. A name is a capitalised word that
+is no function word, so it is also recognised at the start of a sentence. A slot may have several
+words, as in "Mary Ann" or "twenty-five". Chinese characters are a token each.
 """
 
 from collections.abc import Iterator
@@ -11,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from firmlink.llm.blocks import ranges, stretches, text_parts
+from firmlink.llm.blocks import offsets_of, ranges, stretches, text_parts
 from firmlink.llm.characters import LETTER, NUMBER, SpanHashes, as_lines, character_classes, code_points, true_runs
 
 WORD, QUANTITY, UNIT, NAME = range(4)
@@ -20,7 +21,8 @@ WORD, QUANTITY, UNIT, NAME = range(4)
 # how a question looks once it has been put in a single case, which hides its names.
 VERBATIM, CASELESS, TYPED = WORD, UNIT, NAME
 
-# English number words, units of measure, and function words that open sentences and questions.
+# English number words, units of measure, pronouns that change with a name, and function words
+# that open sentences and questions.
 _NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
     sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand
     million billion dozen""".split()
@@ -29,71 +31,134 @@ _UNIT_NAMES = """millimeter millimetre centimeter centimetre meter metre kilomet
     milligram gram kilogram ton tonne ounce pound milliliter millilitre liter litre cup pint quart gallon second
     minute hour day week month year cent dollar euro rupee degree watt volt joule calorie""".split()
 _UNITS = [*_UNIT_SYMBOLS, *_UNIT_NAMES, *(f"{name}s" for name in _UNIT_NAMES), "inch", "inches", "foot", "feet"]
+_PRONOUNS = "he she him her his hers himself herself".split()
 _FUNCTION_WORDS = """after all an and are as at before but by calculate can did do does each every find for from
-    given he her his how if in is it its now of on or she so suppose that the their then there these they this to
-    was we what when where which while who why will with you""".split()
+    given how if in is it its now of on or so suppose that the their then there these they this to was we what
+    when where which while who why will with you""".split()
 
 # Single letters that are units only right after a quantity.
 _UNIT_LETTERS = [ord(letter) for letter in "ghlms"]
 
+# One of these signs stands between the words of a slot. A longer run is a heading or a table.
+_JOINERS = [ord(sign) for sign in " -'’/:"]
+_MAX_SLOT_TOKENS = 4
+
+# The Unicode blocks and planes of Chinese characters.
+_IDEOGRAPHS = (range(0x3400, 0xA000), range(0x20000, 0x40000))
+
+# The value that all pronouns share. Those below it are the placeholders.
+_PRONOUN = NAME + 1
+
 
 class Windows(NamedTuple):
-    """Stretches of a block's tokens: the hashes of their templates, their first tokens and their ends."""
+    """Stretches of a template: their hashes, their first places and their ends."""
 
     hashes: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
 
+    def take(self, chosen: np.ndarray) -> "Windows":
+        return Windows(*(column[chosen] for column in self))
+
+    def places(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places of one window after another, and the windows' offsets among them."""
+        widths = self.ends - self.starts
+        return ranges(self.starts, widths), offsets_of(widths)
+
 
 class Tokens:
-    """The tokens of a block of texts: their ``values`` as hashes, ``kinds`` and texts' ``offsets``."""
+    """The tokens of a block of texts: their ``values`` as hashes, ``kinds`` and texts' ``offsets``.
+
+    A token ``continues`` the one before it if both can be words of one slot.
+    """
 
     def __init__(self, texts: pa.Array):
-        offsets, *columns = zip(*map(_read_tokens, text_parts(texts)))
+        offsets, *columns = zip(*_read_tokens(texts))
         self.offsets = sum(offsets)
-        self.values, self.kinds, is_unit_letter = map(np.concatenate, columns)
+        self.values, self.kinds, is_unit_letter, is_joined = map(np.concatenate, columns)
         after = np.setdiff1d(np.flatnonzero(self.kinds == QUANTITY) + 1, self.offsets)
         self.kinds[after[is_unit_letter[after]]] = UNIT
-
-    def is_slot(self, reading: int, span: slice = slice(None)) -> np.ndarray:
-        return (self.kinds[span] != WORD) & (self.kinds[span] <= reading)
-
-    def template(self, reading: int, span: slice = slice(None)) -> SpanHashes:
-        """Hashes of any windows of the tokens in ``span``, with the placeholders of ``reading``."""
-        return SpanHashes(np.where(self.is_slot(reading, span), self.kinds[span].astype(np.uint64), self.values[span]))
-
-    def windows(self, reading: int, widths: list[int]) -> Iterator[Windows]:
+        self.continues = is_joined & (self.kinds != WORD) & (self.kinds == np.roll(self.kinds, 1))
+
+
+class Template:
+    """One reading of tokens: ``values``, ``kinds`` and ``offsets`` with a single place for each slot."""
+
+    def __init__(self, tokens: Tokens, reading: int):
+        self.reading = reading
+        starts, ends = true_runs(tokens.continues & (tokens.kinds <= reading))
+        is_slot = ends - starts < _MAX_SLOT_TOKENS
+        firsts, sizes = starts[is_slot] - 1, (ends - starts)[is_slot] + 1
+        self._absorbed = ranges(firsts + 1, sizes - 1)
+        self.offsets = self._places_of(tokens.offsets)
+        self.values, self.kinds = np.delete(tokens.values, self._absorbed), np.delete(tokens.kinds, self._absorbed)
+        words, bounds = SpanHashes(tokens.values[ranges(firsts, sizes)]), offsets_of(sizes)
+        self.values[self._places_of(firsts)] = words.of(bounds[:-1], bounds[1:])
+
+    def first_tokens(self, places: np.ndarray) -> np.ndarray:
+        """The number of the token with which each of these places begins."""
+        return places + np.searchsorted(self._places_of(self._absorbed), places, "right")
+
+    def count(self, windows: Windows, kinds: range | list[int] | None = None) -> np.ndarray:
+        """How many places of each window are of these kinds, by default those of the placeholders."""
+        places, offsets = windows.places()
+        is_counted = np.isin(self.kinds[places], range(QUANTITY, self.reading + 1) if kinds is None else kinds)
+        return np.diff(offsets_of(is_counted)[offsets])
+
+    def hashes(self, span: slice = slice(None)) -> SpanHashes:
+        """Hashes of any windows of the places in ``span``, with placeholders for the slots."""
+        kinds = self.kinds[span]
+        is_slot = (kinds != WORD) & (kinds <= self.reading)
+        return SpanHashes(np.where(is_slot, kinds.astype(np.uint64), self.values[span]))
+
+    def windows(self, widths: list[int]) -> Iterator[Windows]:
         """All windows of these widths that lie within one text, a bounded number at a time."""
         for part in stretches(self.offsets, element_bytes=2):
-            template = self.template(reading, slice(part[0], part[-1] + max(widths, default=0)))
+            hashes = self.hashes(slice(part[0], part[-1] + max(widths)))
             for width in widths:
                 counts = np.maximum(np.minimum(part[1:], self.offsets[1:] - width + 1) - part[:-1], 0)
                 starts = ranges(part[:-1] - part[0], counts)
-                yield Windows(template.of(starts, starts + width), starts + part[0], starts + (part[0] + width))
+                yield Windows(hashes.of(starts, starts + width), starts + part[0], starts + (part[0] + width))
+
+    def _places_of(self, tokens: np.ndarray) -> np.ndarray:
+        return tokens - np.searchsorted(self._absorbed, tokens)
 
 
-def _read_tokens(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """The texts' offsets, and each token's value, its kind on its own and whether it may be a unit letter."""
+def _read_tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """Part by part: the texts' offsets, and for each token its value, its kind on its own, whether it
+    may be a unit letter and whether just a joiner parts it from the token before.
+    """
     listed = {WORD: _FUNCTION_WORDS, QUANTITY: _NUMBER_WORDS, UNIT: _UNITS}
-    lines = as_lines(texts)
-    written, text_offsets = code_points(lines)
-    points = code_points(pc.utf8_lower(lines))[0]
-    classes = character_classes(points)
-    is_digit = classes == NUMBER
+    open_joint = -1
+    for lines in map(as_lines, text_parts(texts)):
+        written, text_offsets = code_points(lines)
+        points = code_points(pc.utf8_lower(lines))[0]
+        classes = character_classes(points)
+        starts, ends = _token_spans(points, classes)
+        values = SpanHashes(points).of(starts, ends)
+
+        is_capital = written != points
+        kinds = np.where(is_capital.take(starts) & ~is_capital.take(ends - 1), NAME, WORD).astype(np.int8)
+        for kind, words in listed.items():
+            kinds[_is_listed(values, words)] = kind
+        kinds[classes.take(starts) == NUMBER] = QUANTITY
+        is_pronoun = _is_listed(values, _PRONOUNS)
+        values[is_pronoun], kinds[is_pronoun] = _PRONOUN, WORD
+
+        is_unit_letter = (ends - starts == 1) & np.isin(points.take(starts), _UNIT_LETTERS)
+        joints = np.append(open_joint, np.where(np.isin(points.take(ends), _JOINERS), ends + 1, -1))
+        yield np.searchsorted(starts, text_offsets), values, kinds, is_unit_letter, starts == joints[:-1]
+        open_joint = joints[-1] - (len(points) - 1)
+
+
+def _token_spans(points: np.ndarray, classes: np.ndarray) -> list[np.ndarray]:
+    """The starts and ends of words, numbers and Chinese characters."""
+    is_letter, is_digit = classes == LETTER, classes == NUMBER
     joins_digits = ((points == ord(".")) | (points == ord(","))) & np.roll(is_digit, 1) & np.roll(is_digit, -1)
-    starts, ends = (
-        np.sort(np.concatenate(edges), kind="stable")
-        for edges in zip(true_runs(classes == LETTER), true_runs(is_digit | joins_digits))
-    )
-    values = SpanHashes(points).of(starts, ends)
-
-    is_capital = written != points
-    kinds = np.where(is_capital.take(starts) & ~is_capital.take(ends - 1), NAME, WORD).astype(np.int8)
-    for kind, words in listed.items():
-        kinds[_is_listed(values, words)] = kind
-    kinds[is_digit.take(starts)] = QUANTITY
-    is_unit_letter = (ends - starts == 1) & np.isin(points.take(starts), _UNIT_LETTERS)
-    return np.searchsorted(starts, text_offsets), values, kinds, is_unit_letter
+    in_blocks = np.logical_or.reduce([(points >= block.start) & (points < block.stop) for block in _IDEOGRAPHS])
+    ideographs = np.flatnonzero(is_letter & in_blocks)
+    spans = true_runs(is_letter & ~in_blocks), true_runs(is_digit | joins_digits), (ideographs, ideographs + 1)
+    return [np.sort(np.concatenate(edges), kind="stable") for edges in zip(*spans)]
 
 
 def _is_listed(values: np.ndarray, words: list[str]) -> np.ndarray:

@@ -19,6 +19,10 @@ ESSAY = prose(random.Random(-1), 60, "klmnopqrs")
 ITEMS = [(1, ITEM), (1, ITEM), (2, ESSAY), (3, "What is 12 + 7 * 3?"), (4, "Yes or no"), (5, None), (6, "")]
 ITEMS.append((7, "Sort these values: " + " ".join(map(str, range(30, 0, -1)))))
 
+JOURNEY = "{0} drove {1} from {2} with {3} dog. When will {0} and {3} dog reach {4}?"
+CHINESE = "一个水池有两根进水管同时打开需要多少时间才能注满"
+ITEMS += [(8, JOURNEY.format("Mary Ann", "twenty-five miles", "Perth", "her", "Alice Springs")), (9, CHINESE)]
+
 CASES = {
     "verbatim": (f"Some words before, {ITEM} and after.", [1]),
     "other parameters": (CHANGED, [1]),
@@ -31,6 +35,11 @@ CASES = {
     "an inserted word": (" ".join([*ESSAY.split()[:9], "indeed", *ESSAY.split()[9:18]]), [2]),
     "a short item": ("So what is 12 + 7 * 3, then?", [3]),
     "a copy but for one of a name's places": (ITEM.replace("Tom", "Olu", 1), [1]),
+    "slots of other lengths": (JOURNEY.format("Olu", "8 km", "Port Hedland", "his", "Darwin"), [8]),
+    "long names in lower case": (JOURNEY.format("Mary Ann", "8 km", "Perth", "her", "Alice Springs").lower(), [8]),
+    "a script without spaces": (f"今天的题目是{CHINESE}请大家回答", [9]),
+    "a short phrase without spaces": (f"今天的题目是{CHINESE[:10]}请大家回答", []),
+    "one long name becomes two": (QUESTION.format("Li Wei", "Olu", "Li Na", "forty-two", 9, "grams"), []),
     "a table of other numbers": (" ".join(map(str, range(500))), []),
     "one name becomes two": (QUESTION.format("Priya", "Olu", "Marek", 40, 9, "grams"), []),
     "two names become one": (QUESTION.format("Priya", "Priya", "Priya", 40, 9, "grams"), []),
@@ -57,9 +66,9 @@ def test_verdict(verdicts, case):
     assert (verdicts[case].item_ids, verdicts[case].contaminated) == (CASES[case][1], bool(CASES[case][1]))
 
 
-def test_changed_slots_are_counted(verdicts):
-    found = [verdicts[case].matches[0] for case in ("verbatim", "other parameters")]
-    assert [(match.share, match.changed_slots) for match in found] == [(1, 0), (1, 7)]
+def test_changed_tokens_are_counted(verdicts):
+    found = [verdicts[case].matches[0] for case in ("verbatim", "other parameters", "slots of other lengths")]
+    assert [(match.share, match.changed_tokens) for match in found] == [(1, 0), (1, 7), (1, 10)]
 
 
 def test_exactly_the_documents_with_a_copied_item_are_flagged(spark, medium_tables):

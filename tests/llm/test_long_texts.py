@@ -18,11 +18,11 @@ from firmlink.llm.context_tree import byte_grams
 from firmlink.llm.language_id import letter_features
 from firmlink.llm.queries import default_ranks
 from firmlink.llm.simhash import _fingerprints
-from firmlink.llm.templates import TYPED, Tokens
+from firmlink.llm.templates import TYPED, Template, Tokens
 from firmlink.llm.toxicity import Sentences
 from tests.llm.samples import LONG_TEXT
 
-FRAGMENTS = [*"    \n\t\r\xa0\x85\x1c.!'。🌿İgs5", "ll", "3.5", "Anna", "miles", "wordiness", "公司"]
+FRAGMENTS = [*"    \n\t\r\xa0\x85\x1c.!'。🌿İgs5", "ll", "3.5", "Anna", "Lee ", "two-", "miles", "wordiness", "公司"]
 BLOCKS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), max_size=3)
 READERS = ["tokens", "sentences", "letters", "fingerprints", "grams", "windows"]
 
@@ -48,7 +48,7 @@ def read() -> Callable[..., list]:
                 parts = [part for number, part in enumerate(byte_grams(texts, 4)) if number % thinning == 0]
                 return blocks.joined_lists(parts).to_pylist()
             case "windows":
-                sets = Tokens(texts).windows(TYPED, [2, 5])
+                sets = Template(Tokens(texts), TYPED).windows([2, 5])
                 return sorted(row for windows in sets for row in zip(*(column[::thinning] for column in windows)))
 
     return read
