@@ -2,11 +2,13 @@
 
 Both models are counted over all training text and stay tables, so they grow with the corpus. A
 text's score under either is a sum of table values. The most frequent entries, a bounded number, are
-sent to the tasks; all rarer ones are looked up by a join, which therefore has no hot key.
+sent to the tasks; all rarer ones are looked up by a join, which therefore has no hot key. A long word
+is counted under its digest, so that entries are bounded in size even for text without white space.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import cached_property
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -25,6 +27,9 @@ from firmlink.sinks.scratch import materialize
 # The most words, and the most byte grams, whose values each task holds in memory.
 FREQUENT_ITEMS = Limit("spark.firmlink.frequentItems", 500_000)
 
+# Longer words stand as a space, which no word holds, and 128 bits of their digest in hex.
+_LONGEST_WORD_BYTES = 33
+
 
 def score_texts(docs: DataFrame, is_training: Column, depth: int = 4) -> DataFrame:
     """Learn from the rows where ``is_training`` holds, and score every row.
@@ -48,7 +53,7 @@ def score_texts(docs: DataFrame, is_training: Column, depth: int = 4) -> DataFra
 
     gram_counts = count_items(texts, lambda block: grams_of(plain_words(block)), "long")
     grams = _ValueTable(gram_probabilities(gram_counts, depth))
-    seen_words = count_items(texts, lambda block: _in_parts(plain_words(block)), "string")
+    seen_words = count_items(texts, lambda block: _word_keys(plain_words(block)), "string")
     words = _ValueTable(seen_words.selectExpr("*", "log10(marked + 1) AS log10"))
 
     ends = texts.where("marked").count()
@@ -59,7 +64,7 @@ def score_texts(docs: DataFrame, is_training: Column, depth: int = 4) -> DataFra
 
     def look_up(block: pa.Array) -> tuple:
         block_words = plain_words(block)
-        return *frequent_words.sums(_in_parts(block_words)), *frequent_grams.sums(grams_of(block_words))
+        return *frequent_words.sums(_word_keys(block_words)), *frequent_grams.sums(grams_of(block_words))
 
     schema = ", ".join(
         f"{name}_count long, {name}_log10 double, {name}_positive long, {name}_rare array<{item_type}>"
@@ -88,9 +93,14 @@ def score_texts(docs: DataFrame, is_training: Column, depth: int = 4) -> DataFra
     )
 
 
-def _in_parts(words: pa.ListArray) -> Iterator[pa.ListArray]:
+def _word_keys(words: pa.ListArray) -> Iterator[pa.ListArray]:
+    """What the words are counted under, in parts."""
     for part in stretches(words.offsets.to_numpy()):
-        yield as_lists(words.values[part[0] : part[-1]], part - part[0])
+        keys = words.values[part[0] : part[-1]]
+        is_long = pc.greater(pc.binary_length(keys), _LONGEST_WORD_BYTES)
+        if digests := [f" {blake2b(word.as_buffer(), digest_size=16).hexdigest()}" for word in keys.filter(is_long)]:
+            keys = pc.replace_with_mask(keys, is_long, pa.array(digests))
+        yield as_lists(keys, part - part[0])
 
 
 class _FrequentItems:

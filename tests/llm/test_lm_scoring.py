@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from firmlink.llm import lm_scoring
 from firmlink.llm.lm_scoring import FREQUENT_ITEMS, score_texts
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents, prose, words_of
 
@@ -54,6 +55,7 @@ def test_scores_equal_the_definitions(spark, depth, frequent_items):
     session, draw = spark.newSession(), random.Random(depth)
     session.conf.set(FREQUENT_ITEMS.key, frequent_items)
     rows = [(number, prose(draw, 30, "abcDé"), number % 4 > 0) for number in range(40)]
+    rows += [(100 + at, f"a {'é' * (15 + at % 4)}{at % 3} b {'X' * 90}", at % 5 > 1) for at in range(15)]
     rows += [(*row, [True, None][at % 2]) for at, row in enumerate(ODD_ROWS) if len(row[1] or "") < 10_000]
 
     training = [text for _, text, trains in rows if trains]
@@ -81,3 +83,12 @@ def test_text_like_the_training_text_is_cheaper_than_noise(spark):
 def test_without_training_every_byte_costs_eight_bits(spark):
     (row,) = score_texts(documents(spark, [(1, "any text")]), F.lit(False)).collect()
     assert (row.n_known, row.train_tokens, row.base_score, row.bits_per_byte) == (0, 0, 0, pytest.approx(8))
+
+
+def test_texts_without_white_space_are_not_sent_to_the_tasks(spark, monkeypatch):
+    sent, hold = [], lm_scoring._FrequentItems
+    monkeypatch.setattr(lm_scoring, "_FrequentItems", lambda table: sent.append(table.nbytes) or hold(table))
+    rows = [(number, f"{'字' * 20_000}{number % 15}", number < 10) for number in range(20)]
+    scored = score_texts(documents(spark, rows, SCHEMA), F.col("trains")).orderBy("doc_id").collect()
+    assert [row.n_known for row in scored] == [2] * 10 + [1] * 5 + [2] * 5
+    assert sum(sent) < 10_000
