@@ -1,9 +1,15 @@
 """A content-addressed store for WARC records: each payload once, and every exact head beside it.
 
 A record is its ``head`` (the WARC header and any HTTP header) followed by its ``payload``. Payloads
-are filed under their SHA-256 in buckets, so that rebuilding the records moves only the heads.
+are filed under their SHA-256 in buckets, so that rebuilding the records moves only the heads. The
+archive grows by deliveries, each of which adds just the payloads that no earlier one brought.
 """
 
+import json
+from functools import reduce
+from typing import NamedTuple
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,54 +25,99 @@ def address_of(payload: Column | str) -> Column:
     return F.unhex(F.sha2(payload, 256)).alias("address")
 
 
+class Delivery(NamedTuple):
+    """One completed write, whose folder holds ``heads`` and ``payloads``."""
+
+    folder: str
+    label: str | None
+    buckets: int
+
+
 class ContentArchive:
-    """A folder that is written once. It can be read only when that write has completed."""
+    """A folder of deliveries. It takes one writer at a time.
+
+    A delivery counts once it is completely written, so a stopped job leaves the archive usable. One
+    whose ``label`` is already in is skipped, so the job can simply be run again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = files.qualified(spark, folder) if folder else scratch_path(spark)
 
-    def store(self, records: DataFrame) -> None:
+    def deliveries(self) -> list[Delivery]:
+        markers = files.find(self.spark, f"{files.literal_pattern(self.folder)}/delivery-*/_complete")
+        folders = sorted(marker.removesuffix("/_complete") for marker in markers)
+        return [Delivery(path, **json.loads(files.read_text(self.spark, f"{path}/_about.json"))) for path in folders]
+
+    def store(self, records: DataFrame, label: str | None = None) -> None:
         """File records of ``head`` and ``payload``; a null or empty payload takes no space."""
         payload = F.nullif(F.col("payload"), F.lit(b""))
-        self.store_parts(records.select("head", address_of(payload)), records.select(payload.alias("payload")))
+        self.store_parts(records.select("head", address_of(payload)), records.select(payload.alias("payload")), label)
 
-    def store_parts(self, heads: DataFrame, payloads: DataFrame) -> None:
+    def store_parts(self, heads: DataFrame, payloads: DataFrame, label: str | None = None) -> None:
         """File each ``head`` with the ``address`` of its payload or null, and each ``payload``.
 
-        Payloads with one address are compared byte by byte; should they differ, the write fails.
+        The delivery's payloads with one address are compared byte by byte; should they differ, the
+        write fails. Of earlier deliveries only the addresses are read, and they are not shuffled.
         """
-        addressed = payloads.where("payload IS NOT NULL").select(address_of("payload"), "payload")
+        earlier = self.deliveries()
+        if label is not None and any(delivery.label == label for delivery in earlier):
+            return
+        folder = f"{self.folder}/delivery-{uuid4().hex}"
+        buckets = earlier[0].buckets if earlier else default_buckets(self.spark)
+
+        new = payloads.where("payload IS NOT NULL").select(address_of("payload"), "payload")
         is_unique = F.min("payload") == F.max("payload")
         verified = F.when(is_unique, F.min("payload")).otherwise(F.raise_error("Two payloads share an address"))
-        buckets = default_buckets(self.spark)
-        distinct = addressed.groupBy("address").agg(verified.alias("payload"))
-        write_buckets(distinct, f"{self.folder}/payloads", "address", buckets, "zstd")
-        heads.select("head", "address").write.parquet(f"{self.folder}/heads", compression="zstd")
-        files.write_text(self.spark, f"{self.folder}/_buckets", str(buckets))
+        new = new.groupBy("address").agg(verified.alias("payload"))
+        for delivery in earlier:
+            # An outer join, because Spark may push an anti join below the aggregation that thins out copies.
+            known = self._payloads_of(delivery).select("address", F.lit(True).alias("is_known"))
+            new = new.join(known.hint("merge"), "address", "left").where("is_known IS NULL").drop("is_known")
+        write_buckets(new, f"{folder}/payloads", "address", buckets, "zstd")
+        heads.select("head", "address").write.parquet(f"{folder}/heads", compression="zstd")
+        files.write_text(self.spark, f"{folder}/_about.json", json.dumps({"label": label, "buckets": buckets}))
+        files.write_text(self.spark, f"{folder}/_complete", "")
 
     def payloads(self) -> DataFrame:
         """Each distinct ``payload`` with its ``address``."""
-        buckets = int(files.read_text(self.spark, f"{self.folder}/_buckets"))
-        return read_buckets(self.spark, f"{self.folder}/payloads", "address binary, payload binary", "address", buckets)
+        return reduce(DataFrame.union, map(self._payloads_of, self._readable()))
 
     def records(self) -> DataFrame:
         """The stored records as ``head`` and ``payload``. A lost or damaged payload is an error."""
-        payloads = self.payloads()
-        heads = self.spark.read.schema("head binary, address binary").parquet(f"{self.folder}/heads")
+        folders = (f"{delivery.folder}/heads" for delivery in self._readable())
+        heads = self.spark.read.schema("head binary, address binary").parquet(*folders)
         bare = heads.where("address IS NULL").select("head", F.lit(b"").alias("payload"))
 
         heads = heads.where("address IS NOT NULL")
         uses = heads.groupBy("address").count()
         popular = materialize(uses.where(F.col("count") > HOT_KEY_ROWS.of(self.spark)).select("address"))
         if popular.isEmpty():
-            joined = heads.join(payloads, "address", "left")
+            joined = self._through_buckets(heads)
         else:
             # Their heads would crowd one bucket, so these few payloads go to the heads instead.
-            joined = balanced_join(heads, popular, "address", "left_anti").join(payloads, "address", "left")
-            sides = (balanced_join(side, popular, "address", "left_semi") for side in (heads, payloads))
+            joined = self._through_buckets(balanced_join(heads, popular, "address", "left_anti"))
+            sides = (balanced_join(side, popular, "address", "left_semi") for side in (heads, self.payloads()))
             joined = joined.unionByName(balanced_join(*sides, "address", "left"))
 
         is_intact = address_of("payload") == F.col("address")
         payload = F.when(is_intact, F.col("payload")).otherwise(F.raise_error("A payload is lost or damaged"))
         return joined.select("head", payload.alias("payload")).union(bare)
+
+    def _through_buckets(self, heads: DataFrame) -> DataFrame:
+        """Add each head's ``payload``. Deliveries are bucketed alike, so the heads are shuffled once."""
+        joined = heads.withColumn("payload", F.lit(None).cast("binary"))
+        for delivery in self._readable():
+            stored = self._payloads_of(delivery).withColumnRenamed("payload", "stored")
+            joined = joined.join(stored, "address", "left")
+            joined = joined.withColumn("payload", F.coalesce("payload", "stored")).drop("stored")
+        return joined
+
+    def _payloads_of(self, delivery: Delivery) -> DataFrame:
+        schema = "address binary, payload binary"
+        return read_buckets(self.spark, f"{delivery.folder}/payloads", schema, "address", delivery.buckets)
+
+    def _readable(self) -> list[Delivery]:
+        if not (deliveries := self.deliveries()):
+            raise FileNotFoundError(f"No completed delivery in {self.folder}")
+        return deliveries

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlink.llm.blocks import limit_arrow_batches
 from firmlink.llm.content_archive import ContentArchive, address_of
 from firmlink.operators.skew import balanced_join
 from firmlink.sinks.scratch import materialize
@@ -17,17 +18,22 @@ from firmlink.sources.unpack import unpack_files
 
 _BLANK_LINE = "\r\n\r\n"
 _GZIP_LEVEL = 6
+_BUNDLES_PER_FILE = 16
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def archive_pages(
-    pages: DataFrame, archive: ContentArchive, captured_at: datetime, min_revisit_bytes: int = 1_000
+    pages: DataFrame,
+    archive: ContentArchive,
+    captured_at: datetime,
+    min_revisit_bytes: int = 1_000,
+    label: str | None = None,
 ) -> None:
     """File a record for each ``page_id``, ``url`` and ``html``, captured at the given UTC time.
 
     Of the pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id
     is a response and the others revisit it. Smaller payloads are all responses, and are stored once
-    all the same.
+    all the same. So is a payload that the archive already holds. ``label`` names the delivery.
 
     Null html is an empty payload, and pages may have any size up to Spark's 2 GB for a value. A null
     address becomes ``about:blank``, and line ends in one are percent-encoded. A repeated row is one
@@ -55,28 +61,40 @@ def archive_pages(
     linked = linked.withColumn("original", F.nullif(F.col("original"), F.col("page")))
     address = F.when(F.col("original").isNull(), F.col("address"))
     heads = linked.select(_head(captured_at).alias("head"), address.alias("address"))
-    archive.store_parts(heads, pages.select(payload.alias("payload")))
+    archive.store_parts(heads, pages.select(payload.alias("payload")), label)
 
 
-def write_warc(records: DataFrame, folder: str, records_per_file: int = 2_000) -> None:
+def write_warc(records: DataFrame, folder: str, file_bytes: int = 4 * 2**20) -> None:
     """Write records of ``head`` and ``payload`` to a new folder of WARC files, gzipped by record.
 
+    A file is read back as one value, so it stays within ``file_bytes`` or within sixteen times its
+    largest record. Spark limits files by rows, so each row is a bundle of gzip members.
+
     Spark's text writer leaves a value's bytes as they are but puts a separator after it. So each
-    gzip member is handed over without its last byte, a zero, which then serves as that separator.
+    bundle is handed over without its last byte, a zero, which then serves as that separator.
     """
 
-    def member(record: bytes) -> bytes:
-        packed = gzip.compress(record + _BLANK_LINE.encode(), _GZIP_LEVEL, mtime=0)
-        # A member ends with its length. From 16 MiB on, an empty one has to supply the zero.
-        return (packed + gzip.compress(b"", mtime=0) if packed[-1] else packed)[:-1]
+    def bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[bytearray]:
+        bundle = bytearray()
+        for record in (record for batch in batches for record in batch["record"]):
+            member = gzip.compress(record.as_py() + _BLANK_LINE.encode(), _GZIP_LEVEL, mtime=0)
+            if bundle and len(bundle) + len(member) > file_bytes / _BUNDLES_PER_FILE:
+                yield bundle
+                bundle = bytearray()
+            bundle += member
+        if bundle:
+            yield bundle
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            members = [member(record.as_py()) for record in batch["record"]]
-            yield pa.record_batch({"member": pa.array(members, pa.binary())})
-
-    members = records.select(F.concat("head", "payload").alias("record")).mapInArrow(compress, "member binary")
-    writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", records_per_file)
+        for bundle in bundles(batches):
+            # A member ends with its length. From 16 MiB on, an empty one has to supply the zero.
+            ended = bundle + gzip.compress(b"", mtime=0) if bundle[-1] else bundle
+            yield pa.record_batch({"bundle": pa.array([bytes(ended[:-1])], pa.binary())})
+
+    limit_arrow_batches(records.sparkSession)
+    whole = F.concat("head", F.coalesce("payload", F.lit(b"")))
+    packed = records.select(whole.alias("record")).mapInArrow(compress, "bundle binary")
+    writer = packed.select(F.col("bundle").cast("string")).write.option("maxRecordsPerFile", _BUNDLES_PER_FILE)
     writer.text(folder, compression="none", lineSep="\0")
 
 
@@ -85,6 +103,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
     A damaged file is an error, so that a round trip cannot lose records unnoticed.
     """
+    limit_arrow_batches(spark)
     contents = spark.read.format("binaryFile").load(folder).select(F.col("content").alias("file_bytes"))
     return unpack_files(contents, split_records, "head binary, payload binary", batch_rows=200)
 

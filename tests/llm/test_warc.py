@@ -1,7 +1,9 @@
 """Records survive the archive and the files byte for byte. Pages and damage are made up for the test."""
 
 import gzip
+import random
 import zlib
+from collections.abc import Iterator
 from datetime import datetime
 from hashlib import sha1
 
@@ -35,12 +37,19 @@ def record(headers: bytes, block: bytes) -> bytes:
     return b"WARC/1.0\r\n%bcontent-length:  %d\r\n\r\n%b\r\n\r\n" % (headers, len(block), block)
 
 
+def members(content: bytes) -> Iterator[bytes]:
+    while content:
+        member = zlib.decompressobj(wbits=31)
+        yield member.decompress(content)
+        content = member.unused_data
+
+
 def test_pages_come_back_from_the_files(any_session, tmp_path):
     pages = [page for page, _ in PAGES]
     archive, folder = ContentArchive(any_session), str(tmp_path / "warc")
     repeated = documents(any_session, pages + pages[:3], "page_id long, url string, html string")
     archive_pages(repeated, archive, datetime(2025, 1, 2))
-    write_warc(archive.records(), folder, records_per_file=10)
+    write_warc(archive.records(), folder, file_bytes=16_000)
 
     payloads = [(html or "").encode() for *_, html in pages]
     expected = [
@@ -61,28 +70,58 @@ def test_foreign_records_are_rebuilt_exactly(spark, tmp_path):
 
     ContentArchive(spark, str(tmp_path / "it's here")).store(read_warc(spark, str(tmp_path / "in")))
     archive = ContentArchive(spark, str(tmp_path / "it's here"))
-    write_warc(archive.records(), str(tmp_path / "out"), records_per_file=1)
-    written = [gzip.decompress(file.read_bytes()) for file in (tmp_path / "out").glob("part-*")]
-    assert sorted(filter(None, written)) == sorted(records)
+    write_warc(archive.records(), str(tmp_path / "out"))
+    written = [member for file in (tmp_path / "out").glob("part-*") for member in members(file.read_bytes())]
+    assert sorted(written) == sorted(records)
     assert archive.payloads().count() == 2
 
 
 def test_each_record_is_a_gzip_member_however_long(spark, tmp_path):
     records = spark.range(3, numPartitions=1).selectExpr("binary('h') AS head", "binary(space(id * 9e6)) AS payload")
     write_warc(records, str(tmp_path / "out"))
-    (rest,), sizes = (file.read_bytes() for file in (tmp_path / "out").glob("part-*")), []
-    while rest:
-        member = zlib.decompressobj(wbits=31)
-        sizes.append(len(member.decompress(rest)))
-        rest = member.unused_data
-    assert sizes == [5, 9_000_005, 18_000_005, 0]
+    (file,) = (tmp_path / "out").glob("part-*")
+    assert list(map(len, members(file.read_bytes()))) == [5, 9_000_005, 18_000_005, 0]
+
+
+def test_files_are_bounded_by_their_bytes(spark, tmp_path):
+    rows = [(b"h", random.Random(size).randbytes(size)) for size in range(0, 6_000, 30)] + [(b"bare", None)]
+    write_warc(frame(spark, rows, RECORDS).coalesce(1), str(tmp_path / "out"), file_bytes=100_000)
+    contents = [file.read_bytes() for file in (tmp_path / "out").glob("part-*")]
+    assert 50_000 < max(map(len, contents)) <= 100_000
+    assert sorted(members(b"".join(contents))) == sorted(head + (body or b"") + b"\r\n\r\n" for head, body in rows)
+
+
+def test_later_deliveries_add_only_new_payloads(any_session):
+    first = [(b"a%d" % number, b"page %d" % min(number, 20)) for number in range(40)]
+    second = [(b"b%d" % number, b"page %d" % number) for number in range(10, 30)] + [(b"bare", b"")]
+    later = any_session.newSession()
+    later.conf.set("spark.sql.shuffle.partitions", "3")
+
+    archive = ContentArchive(any_session)
+    archive.store(frame(any_session, first, RECORDS), "may")
+    for _ in range(2):
+        ContentArchive(later, archive.folder).store(frame(later, second, RECORDS), "june")
+    assert_same_rows(archive.records(), first + second)
+    assert_same_rows(archive.payloads().select("payload"), [(b"page %d" % number,) for number in range(30)])
+
+
+def test_a_stopped_delivery_counts_for_nothing(spark):
+    archive, records = ContentArchive(spark), frame(spark, [(b"head", b"payload")], RECORDS)
+    heads = records.select("head", F.raise_error("stopped for the test").cast("binary").alias("address"))
+    with pytest.raises(Exception, match="stopped for the test"):
+        archive.store_parts(heads, records, "may")
+    with pytest.raises(FileNotFoundError):
+        archive.records()
+    archive.store(records, "may")
+    assert_same_rows(archive.records(), records)
 
 
 def test_rebuilding_leaves_the_payloads_in_their_buckets(cramped):
     archive = ContentArchive(cramped)
-    archive.store(frame(cramped, [(b"head", b"payload"), (b"bare", None)], RECORDS))
-    plan = plan_of(archive.records())
-    assert "Bucketed: true" in plan and plan.count("Arguments: hashpartitioning") == 1
+    for deliveries in (1, 2):
+        archive.store(frame(cramped, [(b"head", b"payload %d" % deliveries), (b"bare", None)], RECORDS))
+        plan = plan_of(archive.records())
+        assert plan.count("Bucketed: true") == deliveries and plan.count("Arguments: hashpartitioning") == 1
 
 
 def test_different_payloads_with_one_address_are_refused(spark, monkeypatch):
