@@ -11,6 +11,8 @@ Each handler below takes a candidate and returns its pseudonym, or None if it is
 import re
 from collections.abc import Iterable, Iterator
 from datetime import date
+from ipaddress import IPv6Address
+from itertools import islice
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
@@ -51,10 +53,11 @@ _IBAN_LENGTHS = {
 }
 
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+_HEXTETS_BY_WIDTH = {0: range(1), **{width: range(16 ** (width - 1), 16**width) for width in range(1, 5)}}
 
 
 def pseudonymise(docs: DataFrame, key: bytes, restore: bool = False) -> DataFrame:
-    """Replace payment cards, IBANs, social security, phone and IPv4 numbers, dates and mailboxes.
+    """Replace payment cards, IBANs, social security, phone and IP numbers, dates and mailboxes.
 
     Returns per input row ``doc_id``, the new ``text``, ``n_replaced`` and ``spans``: the ``kind``,
     ``start`` and ``end`` (code points from 0) of each pseudonym in the new text. With ``restore``
@@ -67,7 +70,7 @@ def pseudonymise(docs: DataFrame, key: bytes, restore: bool = False) -> DataFram
     cipher = Feistel(key, inverse=restore)
 
     def rewrite(texts: pa.Array) -> tuple:
-        candidates = zip(texts.to_pylist(), pc.match_substring_regex(texts, "[0-9@]").to_pylist())
+        candidates = zip(texts.to_pylist(), pc.match_substring_regex(texts, "[0-9@:]").to_pylist())
         rewritten = (replace_values(text, cipher) if may_hold else (text, []) for text, may_hold in candidates)
         return tuple(zip(*rewritten))
 
@@ -146,6 +149,27 @@ def _ip_address(value: str, cipher: Feistel) -> str | None:
     return ".".join(map(str, cipher.symbols(octets, alphabets, "ip")))
 
 
+def _ipv6_address(value: str, cipher: Feistel) -> str | None:
+    """The first group, which names the kind of address, stays, as do groups of zeros and leading zeros."""
+    try:
+        first, *groups = IPv6Address(value).exploded.split(":")
+    except ValueError:
+        return None
+    numbers = [int(group, 16) for group in groups]
+    alphabets = [_HEXTETS_BY_WIDTH[len(group.lstrip("0"))] for group in groups]
+
+    def spelt(hextets: list[int]) -> str:
+        return first + "".join(f"{hextet:x}" for hextet in hextets if hextet)
+
+    # Only letters show an address's case, so one that has any keeps some.
+    def shows_case_alike(hextets: list[int]) -> bool:
+        return spelt(hextets).isdigit() == spelt(numbers).isdigit()
+
+    signs = spelt(cipher.symbols(numbers, alphabets, f"ip{first}", shows_case_alike))
+    remaining = iter(signs.upper() if value.isupper() else signs)
+    return re.sub(r"[^0:][^:]*", lambda group: "".join(islice(remaining, len(group[0]))), value)
+
+
 def _date(value: str, cipher: Feistel) -> str | None:
     """A day after the 12th stays after the 12th, so the order of day and month reads as before."""
     # "May" is its own abbreviation. A full stop or a dash after it shows that it is meant as one.
@@ -214,7 +238,9 @@ def _iban_check(country: str, account: str) -> str:
 
 
 # Where a value can begin: not within a word or number. Only there are the kinds tried, in order.
-_POSSIBLE_START = re.compile(r"\+|\(|\b(?:\d|[A-Z](?=[A-Z]\d|[A-Za-z]{2,8}+\.? \d)|\w(?=[\w.%+-]{0,63}+@))", re.ASCII)
+_POSSIBLE_START = re.compile(
+    r"\+|\(|\b(?:\d|[A-Z](?=[A-Z]\d|[A-Za-z]{2,8}+\.? \d)|[Ff](?=\w{3}:\S)|\w(?=[\w.%+-]{0,63}+@))", re.ASCII
+)
 _KINDS = [
     (kind, re.compile(pattern, re.ASCII), handler)
     for kind, pattern, handler in (
@@ -225,6 +251,7 @@ _KINDS = [
         ),
         ("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)\b", _iban),
         ("ip_address", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}\b(?!\.\d)", _ip_address),
+        ("ip_address", r"(?i)(?:[23][\da-f]|f[c-e])[\da-f]{2}(?:::?[\da-f]{1,4}\b){1,7}+(?!\.\d)", _ipv6_address),
         ("date", r"(?:\d{4}[-/]\d\d?[-/]\d\d?|(?<!\d\.)\d\d?[-./]\d\d?[-./]\d{4}(?!\.\d))(?:\b|(?=T\d))", _date),
         ("date", rf"(?:(?:{_MONTH})\.? {_DAY},? |{_DAY}[ -](?:{_MONTH})[ -])\d{{4}}\b", _date),
         ("card", r"(?<!\d\.)(?:\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5}))\b", _card),

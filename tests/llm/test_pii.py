@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime
+from ipaddress import IPv6Address
 
 import pytest
 from hypothesis import given, settings
@@ -42,6 +43,10 @@ INVALID = [
     "666-05-1120",
     "192.0.2.256",
     "1.2.3.4.5",
+    "2001:db8:1:2",
+    "2001::db8::1",
+    "2024:10:15:30",
+    "face::add",
     "1983-02-29",
     "13/13/2001",
     "Feb 30, 2001",
@@ -65,6 +70,20 @@ def test_the_network_permutes_any_range(size):
     assert sorted(images) == [BACKWARD.number(image, size, "t") for image in images] == list(range(size))
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(
+    first=st.sampled_from([0x2001, 0x3FFF, 0xFD00, 0xFE80]),
+    groups=st.lists(st.just(0) | st.integers(0, 0xFFFF), min_size=5, max_size=5),
+)
+def test_an_ipv6_address_is_linked_in_all_its_spellings(first, groups):
+    address = IPv6Address(":".join(f"{group:x}" for group in [first, 0xDB8, *groups, 0xBEEF]))
+    spellings = [address.compressed, address.exploded, address.compressed.upper()]
+    pseudonyms = [pseudonym(f"[{spelling}]:443")[1:-5] for spelling in spellings]
+    (linked,) = set(map(IPv6Address, pseudonyms))
+    assert linked != address and pseudonyms == [linked.compressed, linked.exploded, linked.compressed.upper()]
+    assert [pseudonym(value, BACKWARD) for value in pseudonyms] == spellings
+
+
 @pytest.mark.parametrize("value", VALID)
 def test_a_pseudonym_is_another_valid_value_of_the_same_format(value):
     text, spans = replace_values(f"é ({value}).", FORWARD)
