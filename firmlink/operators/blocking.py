@@ -5,26 +5,30 @@ is common ("pty ltd") makes blocks that grow with the data, and the join turns q
 the rule is applied again inside each crowded block, to the part of each name that has not been
 used yet, until the blocks are small.
 
-A rule is a function from rows with a ``state`` column to one row per sub-block, with the
-sub-block's ``key`` and the ``state`` left for a further division (null if there can be none).
+A rule divides rows with a ``state`` column into one row per sub-block, with the sub-block's
+``key`` and the ``state`` left for a further division (null if there can be none).
 It must pass a row whose state is null through once. A row whose key is null joins no sub-block.
 The join is exact if any similar pair that shares a block also shares one of its sub-blocks.
 Which blocks are divided then decides only its speed, never its result.
+
+The more names there are, the more blocks each of them is in. So it is the names that are shuffled,
+not their entries in blocks: a name travels once for each of a few coarse blocks, its routes, and
+the task that receives it divides those further.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.operators.skew import balanced_join, grid_join, hot_key_grids
-from firmlink.session import HOT_KEY_ROWS
+from firmlink.operators.sizing import size_bound
+from firmlink.operators.skew import balanced_join
+from firmlink.session import HOT_KEY_ROWS, TASK_ENTRIES
 from firmlink.sinks.scratch import materialize
 
-Rule = Callable[[DataFrame], DataFrame]
-
 # The blocks that are divided at one depth: a short list, or else a stored table of them.
 Crowded = list[int] | DataFrame
 
@@ -37,73 +41,159 @@ _TOLERANCE = 10
 # Most candidates are dismissed at once. About this many cost as much as one joined row.
 _CANDIDATES_PER_ROW = 20
 
+# A block is divided before the shuffle if it has this share of all names, or this many capacities.
+_ROUTE_SHARE = 0.01
+_ROUTE_CAPACITIES = 200
+
+# Coarse blocks share this many routes.
+_ROUTES = 2**20
+
+# A table of crowded blocks is broadcast up to this size, which holds some four million of them.
+_MAX_CROWDED_BYTES = 32 * 2**20
+
+
+class Rule(NamedTuple):
+    """The ``state`` that a name starts with, and the function that divides a block by it."""
+
+    start: Column
+    divide: Callable[[DataFrame], DataFrame]
+
 
 class Side(NamedTuple):
-    """The entries of one side in their blocks, and those of a sample of its names."""
+    """One side's names on each ``route``, the blocks of a sample of them, and the columns to join."""
 
-    entries: DataFrame
+    routed: DataFrame
     shown: DataFrame
+    rule: Rule
+    columns: Sequence[Column | str]
 
 
 @dataclass(frozen=True)
 class Blocking:
-    """The blocks that are divided at each depth, and the share of names that shows their sizes."""
+    """The blocks that are divided at each depth, and the share of names that shows their sizes.
+
+    Those that are ``scattered`` are too large for one task, and are divided before the shuffle.
+    """
 
     divided: tuple[Crowded, ...]
+    scattered: tuple[Crowded, ...]
     share: float
 
     @classmethod
     def fit(cls, indexed: DataFrame, rule: Rule, capacity: int, max_depth: int) -> "Blocking":
         """Divide the blocks above ``capacity``, depth after depth while any was far above it."""
         share = min(_SHOWN_ROWS / capacity, 1.0)
+        route_capacity = min(max(indexed.count() * _ROUTE_SHARE, capacity), capacity * _ROUTE_CAPACITIES)
         shown = _first_division(indexed.sample(share, seed=0), rule)
-        divided = []
+        divided, scattered = [], []
         for _ in range(1, max_depth):
             sizes = shown.groupBy("block").agg((F.count("state") / share).alias("size"))
-            crowded = sizes.where(F.col("size") > capacity)
-            largest = dict(crowded.orderBy(F.desc("size")).take(capacity + 1))
-            if len(largest) > capacity:
-                divided.append(materialize(crowded.select("block")))
-            elif largest:
-                divided.append(list(largest))
+            largest = dict(sizes.where(F.col("size") > capacity).orderBy(F.desc("size")).take(capacity + 1))
+            for depths, limit in ((divided, capacity), (scattered, route_capacity)):
+                blocks = [block for block, size in largest.items() if size > limit]
+                if len(blocks) > capacity:
+                    depths.append(materialize(sizes.where(F.col("size") > limit).select("block")))
+                elif blocks:
+                    depths.append(blocks)
             if max(largest.values(), default=0) <= capacity * _TOLERANCE:
                 break
-            shown = _further_division(shown, rule, divided[-1])
-        return cls(tuple(divided), share)
+            shown = _further_divisions(shown, rule, divided[-1:])
+        return cls(tuple(divided), tuple(scattered), share)
 
     def assign(self, rows: DataFrame, rule: Rule) -> DataFrame:
         """Each of ``rows`` once for every ``block`` that ``rule`` puts it in."""
-        rows = _first_division(rows, rule)
-        for crowded in self.divided:
-            rows = _further_division(rows, rule, crowded)
-        return rows.drop("state")
+        return _further_divisions(_first_division(rows, rule), rule, self.divided).drop("state")
 
-    def side(self, rows: DataFrame, rule: Rule) -> Side:
-        """``rows``, which should be stored, prepared for :meth:`join`."""
-        return Side(self.assign(rows, rule), self.assign(rows.sample(self.share, seed=0), rule))
+    def side(self, rows: DataFrame, rule: Rule, *columns: Column | str) -> Side:
+        """``rows``, which should be stored, prepared to give their ``columns`` to :meth:`join`."""
+        shown = _further_divisions(self._coarse(rows.sample(self.share, seed=0), rule), rule, self.divided)
+        routed = self._coarse(rows, rule).select(*rows.columns, "route")
+        return Side(routed, shown.select("route", "block"), rule, columns)
 
     def join(self, left: Side, right: Side) -> DataFrame:
-        """The entries that share a block. A block that many pairs meet in is split over tasks.
+        """The names that share a block. A route with more than a task's share of the work is split.
 
         Dividing bounds a block on the indexed side only; the other side may still crowd into it.
         """
-        task_pairs = HOT_KEY_ROWS.of(left.entries.sparkSession) * _CANDIDATES_PER_ROW
-        grids = hot_key_grids(left.shown, right.shown, ["block"], max(task_pairs * self.share**2, 1))
-        return grid_join(left.entries, right.entries, ["block"], grids)
+        tasks, grids = self._layout(left.shown, right.shown)
+
+        def entries(side: Side, is_left: bool) -> DataFrame:
+            # Spark joins frames that were dealt by the same id where they lie, whatever the other keys.
+            arrived = _in_cells(side.routed, grids, is_left).repartitionById(tasks, "cell")
+            coarse = self._coarse(arrived.withColumnRenamed("route", "taken"), side.rule).where("route = taken")
+            return _further_divisions(coarse, side.rule, self.divided).select("block", "cell", *side.columns)
+
+        return entries(left, True).join(entries(right, False).hint("merge"), ["block", "cell"]).drop("cell")
+
+    def _coarse(self, rows: DataFrame, rule: Rule) -> DataFrame:
+        rows = _further_divisions(_first_division(rows, rule), rule, self.scattered)
+        return rows.withColumn("route", F.pmod("block", F.lit(_ROUTES)).cast("int"))
+
+    def _layout(self, left: DataFrame, right: DataFrame) -> tuple[int, DataFrame | None]:
+        """The number of tasks, and the ``lines`` and ``columns`` of the routes that need several."""
+        spark = left.sparkSession
+        sides = left.withColumn("is_left", F.lit(True)).union(right.withColumn("is_left", F.lit(False)))
+        blocks = sides.groupBy("route", "block").agg(
+            (F.count_if("is_left") / self.share).alias("lefts"),
+            (F.count_if(~F.col("is_left")) / self.share).alias("rights"),
+        )
+        work = F.expr(f"sum(lefts * rights + (lefts + rights) * {_CANDIDATES_PER_ROW}) AS work")
+        totals = (F.sum(name).alias(name) for name in ("lefts", "rights"))
+        routes = materialize(blocks.groupBy("route").agg(*totals, work))
+        overall = routes.selectExpr("sum(lefts + rights)", "sum(work)", "max(work)").first()
+        entries, all_work, most_work = (value or 0 for value in overall)
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(entries / TASK_ENTRIES.of(spark)))
+        task_work = max(all_work / tasks, HOT_KEY_ROWS.of(spark) * _CANDIDATES_PER_ROW)
+        if most_work <= task_work:
+            return tasks, None
+        # Fewer routes than there are tasks can be above the average, so this table is always small.
+        cells = F.ceil(F.col("work") / task_work)
+        lines = F.least(F.ceil(F.sqrt(cells * F.expr("(lefts + 1) / (rights + 1)"))), cells)
+        heavy = routes.where(F.col("work") > task_work)
+        return tasks, heavy.select("route", lines.alias("lines"), F.ceil(cells / lines).alias("columns"))
+
+
+def _in_cells(routed: DataFrame, grids: DataFrame | None, is_left: bool) -> DataFrame:
+    """Add the ``cell``. In a route's grid, left rows fill a line and right rows a column.
+
+    A row picks by its content, so that a retried task sends it to the same cells again.
+    """
+    if grids is None:
+        return routed.withColumn("cell", F.col("route"))
+    own, other = (F.coalesce(name, F.lit(1)) for name in (("lines", "columns") if is_left else ("columns", "lines")))
+    picked, copy = F.pmod(F.xxhash64(*routed.columns), own), F.col("copy")
+    line, column = (picked, copy) if is_left else (copy, picked)
+    cell = F.col("route") + line * F.coalesce("columns", F.lit(1)) + column
+    return (
+        routed.join(F.broadcast(grids), "route", "left")
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), other - 1)))
+        .select(*routed.columns, cell.cast("int").alias("cell"))
+    )
 
 
 def _first_division(rows: DataFrame, rule: Rule) -> DataFrame:
-    return rule(rows).where("key IS NOT NULL").selectExpr(*rows.columns, "key AS block")
+    parts = rule.divide(rows.withColumn("state", rule.start))
+    return parts.where("key IS NOT NULL").selectExpr(*rows.columns, "state", "key AS block")
+
 
+def _further_divisions(rows: DataFrame, rule: Rule, depths: Sequence[Crowded]) -> DataFrame:
+    for crowded in depths:
+        parts = rule.divide(_marked(rows, crowded).withColumn("state", F.expr("if(crowded, state, NULL)")))
+        rows = (
+            parts.where("crowded IS NOT TRUE OR key IS NOT NULL")
+            .withColumn("block", F.expr("if(crowded, xxhash64(block, key), block)"))
+            .withColumn("state", F.expr("if(crowded, state, undivided)"))
+            .select(*rows.columns)
+        )
+    return rows
 
-def _further_division(rows: DataFrame, rule: Rule, crowded: Crowded) -> DataFrame:
+
+def _marked(rows: DataFrame, crowded: Crowded) -> DataFrame:
+    """Add whether the block is ``crowded``, and the state that the row keeps if it stays ``undivided``."""
+    rows = rows.withColumn("undivided", F.col("state"))
     if isinstance(crowded, list):
-        marked = rows.selectExpr("*", f"block IN ({', '.join(f'{block}L' for block in crowded)}) AS crowded")
-    else:
-        marked = balanced_join(rows, crowded.withColumn("crowded", F.lit(True)), "block", "left")
-    parts = rule(marked.withColumn("state", F.expr("if(crowded, state, NULL)")))
-    return (
-        parts.where("crowded IS NOT TRUE OR key IS NOT NULL")
-        .withColumn("block", F.expr("if(crowded, xxhash64(block, key), block)"))
-        .select(*rows.columns)
-    )
+        return rows.selectExpr("*", f"block IN ({', '.join(f'{block}L' for block in crowded)}) AS crowded")
+    marks = crowded.withColumn("crowded", F.lit(True))
+    if size_bound(crowded) <= _MAX_CROWDED_BYTES:
+        return rows.join(F.broadcast(marks), "block", "left")
+    return balanced_join(rows, marks, "block", "left")

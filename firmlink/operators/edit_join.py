@@ -13,11 +13,11 @@ from functools import partial
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.operators.blocking import Blocking, Side
-from firmlink.operators.sizing import all_reusable, broadcast_limit, is_much_larger, size_bound, spread
+from firmlink.operators.blocking import Blocking, Rule
+from firmlink.operators.sizing import all_reusable, broadcast_limit, is_much_larger, reusable, size_bound, spread
 from firmlink.operators.skew import possible_partners
 from firmlink.session import BLOCK_ROWS
 from firmlink.sinks.scratch import materialize
@@ -43,7 +43,7 @@ class EditIndex:
 
     The side that probes has more than twice the rows of the other. Let the index be ``probing``
     if it is much smaller than what is searched. An index that is ``reused`` stores its entries, and
-    each search then moves only those in the blocks that it probes.
+    each search then moves only those on the routes that it probes.
     """
 
     def __init__(self, names: DataFrame, max_edits: int, probing: bool = False, reused: bool = False):
@@ -53,28 +53,31 @@ class EditIndex:
         self.max_edits = max_edits
         self._is_reused = reused
         places = _places_by_length(max_edits, probing)
-        rule = partial(_pieces, places_by_length=places)
-        self._search_rule = partial(_pieces, places_by_length=_places_by_length(max_edits, not probing))
+        rule = _rule("partner", places)
+        self._search_rule = _rule("name", _places_by_length(max_edits, not probing))
 
-        stored = materialize(_described(names).toDF("partner", "partner_length", "partner_parity"))
-        indexed = stored.withColumn("state", F.col("partner"))
-        self._blocking = Blocking.fit(indexed, rule, BLOCK_ROWS.of(names.sparkSession), _MAX_DEPTH)
-        self._side = self._blocking.side(indexed, rule)
+        stored = materialize(_described(names).toDF("partner", "partner_parity"))
+        self._blocking = Blocking.fit(stored, rule, BLOCK_ROWS.of(names.sparkSession), _MAX_DEPTH)
+        self._side = self._blocking.side(stored, rule, *_compared("partner", "partner_"))
+        entries = self._blocking.assign(stored, rule).select("block", *self._side.columns)
         size = size_bound(stored) * max(map(len, places)) ** (len(self._blocking.divided) + 1)
         if reused:
-            self._side = Side(*all_reusable(self._side.entries, self._side.shown.select("block")))
-            size = min(size, size_bound(stored) * self._side.entries.count() / max(stored.count(), 1))
+            size = min(size, size_bound(stored) * entries.count() / max(stored.count(), 1))
         self._is_small = size <= broadcast_limit(stored)
+        self._entries = reusable(entries) if reused and self._is_small else entries
+        if reused and not self._is_small:
+            routed, shown = all_reusable(self._side.routed, self._side.shown)
+            self._side = self._side._replace(routed=routed, shown=shown)
 
     def candidates(self, names: DataFrame) -> DataFrame:
         """Each of ``names`` with every indexed ``partner`` in each block that they share."""
-        sought = _described(names) if self._is_small else materialize(_described(names))
-        sought = sought.withColumn("state", F.col("name"))
         if self._is_small:
-            return self._blocking.assign(sought, self._search_rule).join(F.broadcast(self._side.entries), "block")
-        probes, side = self._blocking.side(sought, self._search_rule), self._side
+            sought = self._blocking.assign(_described(names), self._search_rule)
+            return sought.select("block", *_compared("name")).join(F.broadcast(self._entries), "block")
+        side = self._side
+        probes = self._blocking.side(materialize(_described(names)), self._search_rule, *_compared("name"))
         if self._is_reused:
-            side = side._replace(entries=possible_partners(side.entries, probes.entries, ["block"]))
+            side = side._replace(routed=possible_partners(side.routed, probes.routed, ["route"]))
         return self._blocking.join(probes, side)
 
     def search(self, names: DataFrame) -> DataFrame:
@@ -102,12 +105,20 @@ def edit_join(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _described(names: DataFrame) -> DataFrame:
-    """Each distinct name with its length and its ``parity``, in which every character flips a bit."""
+    """Each distinct name with its ``parity``, in which every character flips a bit."""
     characters = "array_remove(split(name, ''), '')"
     parity = f"aggregate({characters}, 0L, (bits, letter) -> bits ^ shiftleft(1L, ascii(letter)))"
     distinct = spread(names.toDF("name").where("name IS NOT NULL").distinct(), is_shuffled=True)
     # If the parity could be null, the join would compute it a second time just to rule that out.
-    return distinct.selectExpr("name", "length(name) AS length", f"coalesce({parity}, 0L) AS parity")
+    return distinct.selectExpr("name", f"coalesce({parity}, 0L) AS parity")
+
+
+def _compared(name: str, prefix: str = "") -> list[Column | str]:
+    return [name, F.length(name).alias(f"{prefix}length"), f"{prefix}parity"]
+
+
+def _rule(name: str, places_by_length: list[list[_Place]]) -> Rule:
+    return Rule(F.col(name), partial(_pieces, places_by_length=places_by_length))
 
 
 def _pieces(rows: DataFrame, places_by_length: list[list[_Place]]) -> DataFrame:

@@ -52,13 +52,16 @@ def jaccard_join(
     sets = materialize(hashed.withColumn("mass", F.size("tokens")))
     arranged = _reachable(sets, threshold).withColumn("set", _arranger(sets)("tokens"))
     ordered = arranged.drop("tokens").select("*", "set.*").drop("set")
-    rule = partial(
+    # No division gets further than this, so the other tokens need not travel with the name.
+    reach = (F.col("mass") * (1 - threshold + _MARGIN)).cast("int") + _MAX_DEPTH
+    ordered = ordered.withColumn("tokens", F.slice("tokens", 1, reach))
+    divide = partial(
         _next_token, last="least(mass, state.next + int(state.slack))", skipped="place - state.next"
     )
     most_different = F.expr("a.mass + b.mass") * ((1 - threshold) / (1 + threshold) + _MARGIN)
     least_different = F.expr(" + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _PARITY_WORDS))
     candidates = (
-        _meetings(ordered, threshold, rule, BLOCK_ROWS.of(left.sparkSession), _PARITY_WORDS)
+        _meetings(ordered, threshold, divide, BLOCK_ROWS.of(left.sparkSession), _PARITY_WORDS)
         .where(least_different <= most_different)
         .selectExpr("a.name AS a", "b.name AS b", "a.mass + b.mass AS total")
         .distinct()
@@ -85,7 +88,7 @@ def cosine_join(
     )
     share = threshold**2
     ordered = _reachable(vectors, share).withColumn("mass_before", running_total)
-    rule = partial(
+    divide = partial(
         _next_token, last="size(tokens)", skipped="mass_before[place] - mass_before[state.next]"
     )
     capacity = max(BLOCK_ROWS.of(left.sparkSession) // _COSINE_COST, 1)
@@ -95,7 +98,7 @@ def cosine_join(
     )
     score = F.expr(f"least({shared} / sqrt(a.mass * b.mass), 1D)")
     return (
-        computed_once(_meetings(ordered, share, rule, capacity, ["tokens", "masses"]), "score", score)
+        computed_once(_meetings(ordered, share, divide, capacity, ["tokens", "masses"]), "score", score)
         .where(F.col("score") >= threshold)
         .select("a.name", "b.name", "score")
         .toDF(*left.columns, *right.columns, "score")
@@ -104,7 +107,8 @@ def cosine_join(
 
 
 def _hash(token: Column) -> Column:
-    return F.xxhash64(token)
+    """Tokens that share a hash only add candidates, which are compared by the tokens themselves."""
+    return F.hash(token)
 
 
 def _both_sides(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -153,7 +157,7 @@ def _arranger(sets: DataFrame) -> Callable[[str], Column]:
     # Counts are rounded to about a percent, because NumPy sorts 16-bit numbers in linear time.
     levels = sets.sparkSession.sparkContext.broadcast((np.log1p(table) * 100).astype(np.int16))
 
-    @F.arrow_udf(", ".join(["tokens array<bigint>", *(f"{word} bigint" for word in _PARITY_WORDS)]))
+    @F.arrow_udf(", ".join(["tokens array<int>", *(f"{word} bigint" for word in _PARITY_WORDS)]))
     def arrange(lists: pa.Array) -> pa.Array:
         sizes, tokens = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
         owners = np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))), sizes)
@@ -173,17 +177,18 @@ def _reachable(sets: DataFrame, share: float) -> DataFrame:
     return sets.where((F.col("mass") > 0) & (F.col("mass") * (share - _MARGIN) <= heaviest))
 
 
-def _meetings(sets: DataFrame, share: float, rule: Rule, capacity: int, details: Sequence[str]) -> DataFrame:
+def _meetings(
+    sets: DataFrame, share: float, divide: Callable[[DataFrame], DataFrame], capacity: int, details: Sequence[str]
+) -> DataFrame:
     """Left sets ``a`` and right sets ``b`` that may have ``share`` of each one's mass in common."""
     carried = ("name", "mass", *details)
     slack = F.col("mass") * (1 - share + _MARGIN)
-    sets = sets.withColumn("state", F.struct(F.lit(0).alias("next"), slack.alias("slack")))
+    rule = Rule(F.struct(F.lit(0).alias("next"), slack.alias("slack")), divide)
     sets = materialize(sets)
     blocking = Blocking.fit(sets.where("is_left"), rule, capacity, _MAX_DEPTH)
 
     def side(flag: str, name: str) -> Side:
-        entries, shown = blocking.side(sets.where(flag), rule)
-        return Side(entries.select("block", F.struct(*carried).alias(name)), shown)
+        return blocking.side(sets.where(flag).drop("is_left", "is_right"), rule, F.struct(*carried).alias(name))
 
     masses = F.col("a.mass"), F.col("b.mass")
     pairs = blocking.join(side("is_right", "b"), side("is_left", "a"))

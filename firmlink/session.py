@@ -41,6 +41,9 @@ CROWD_ROWS = Limit("spark.firmlink.crowdRows", 12)
 # A similarity join divides a block that holds more indexed names than this.
 BLOCK_ROWS = Limit("spark.firmlink.blockRows", 1_000)
 
+# A similarity join takes enough tasks for each to sort about this many entries of blocks.
+TASK_ENTRIES = Limit("spark.firmlink.taskEntries", 1_000_000)
+
 # The most edges that one task holds in memory to finish a graph computation.
 TASK_EDGES = Limit("spark.firmlink.taskEdges", 500_000)
 

@@ -10,9 +10,11 @@ import pytest
 from firmlink.functions.text import trigrams, words
 from firmlink.operators.edit_join import EditIndex, edit_join
 from firmlink.operators.overlap_join import cosine_join, jaccard_join
+from firmlink.session import BLOCK_ROWS
 from tests.by_hand import edit_distance
 from tests.comparing import assert_same_rows, frame, rows_per_task
 from tests.made_up import misspelt
+from tests.traffic import shuffled_rows
 
 
 def sides(spark, left, right):
@@ -94,6 +96,16 @@ def test_jaccard_join(any_session, threshold):
     assert_same_rows(found, [pair for pair in measured if pair[2] >= threshold])
 
 
+def test_names_are_shuffled_before_their_blocks_are_divided(spark, tmp_path):
+    draw, rare = random.Random(8), [f"w{number}" for number in range(800)]
+    names = [" ".join([*draw.sample(rare, 6), *"abcdefghijklmnopqrs"]) for _ in range(50_000)]
+    session = spark.newSession()
+    session.conf.set(BLOCK_ROWS.key, "250")
+    left, right = sides(session, names, names[:1_000])
+    # Each name is in six crowded blocks, and so in 21 divided ones.
+    assert shuffled_rows(session, tmp_path, lambda: jaccard_join(left, right, words, 0.8)) < 18 * len(names)
+
+
 @pytest.mark.parametrize("threshold", [0.55, 0.8])
 def test_cosine_join(any_session, threshold):
     draw = random.Random(6)
