@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.operators.sizing import size_bound
-from firmlink.operators.skew import balanced_join
+from firmlink.operators.skew import KeyFilter, balanced_join, key_filter
 from firmlink.session import HOT_KEY_ROWS, TASK_ENTRIES
 from firmlink.sinks.scratch import materialize
 
@@ -104,11 +104,20 @@ class Blocking:
         """Each of ``rows`` once for every ``block`` that ``rule`` puts it in."""
         return _further_divisions(_first_division(rows, rule), rule, self.divided).drop("state")
 
-    def side(self, rows: DataFrame, rule: Rule, *columns: Column | str) -> Side:
-        """``rows``, which should be stored, prepared to give their ``columns`` to :meth:`join`."""
-        shown = _further_divisions(self._coarse(rows.sample(self.share, seed=0), rule), rule, self.divided)
-        routed = self._coarse(rows, rule).select(*rows.columns, "route")
-        return Side(routed, shown.select("route", "block"), rule, columns)
+    def occupied(self, rows: DataFrame, rule: Rule) -> KeyFilter:
+        """A filter for the coarse blocks that hold any of ``rows``."""
+        return key_filter(self._coarse(rows, rule), ["block"])
+
+    def side(self, rows: DataFrame, rule: Rule, *columns: Column | str, within: KeyFilter | None = None) -> Side:
+        """``rows``, which should be stored, prepared to give their ``columns`` to :meth:`join`.
+
+        They travel only ``within`` the blocks that the other side has :meth:`occupied`, if that is given.
+        """
+        routed, shown = (self._coarse(names, rule) for names in (rows, rows.sample(self.share, seed=0)))
+        if within:
+            routed, shown = within(routed), within(shown)
+        shown = _further_divisions(shown, rule, self.divided)
+        return Side(routed.select(*rows.columns, "route"), shown.select("route", "block"), rule, columns)
 
     def join(self, left: Side, right: Side) -> DataFrame:
         """The names that share a block. A route with more than a task's share of the work is split.

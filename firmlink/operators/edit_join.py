@@ -29,6 +29,9 @@ _MAX_DEPTH = 10
 # Wider pieces would tell names apart no better. Candidates are always compared in full.
 _MAX_WIDTH = 32
 
+# A probing name has about this many entries once its blocks have been divided.
+_PROBING_ENTRIES = 64
+
 
 class _Place(NamedTuple):
     """Where a numbered piece lies in a text. A negative offset counts from the end."""
@@ -42,8 +45,9 @@ class EditIndex:
     """The values of a one-column frame, prepared for any number of searches.
 
     The side that probes has more than twice the rows of the other. Let the index be ``probing``
-    if it is much smaller than what is searched. An index that is ``reused`` stores its entries, and
-    each search then moves only those on the routes that it probes.
+    if it is small enough to be broadcast even so; otherwise the searched names should probe, since
+    their probes into empty blocks are not shuffled. An index that is ``reused`` stores its entries,
+    and each search then moves only those on the routes that it probes.
     """
 
     def __init__(self, names: DataFrame, max_edits: int, probing: bool = False, reused: bool = False):
@@ -65,6 +69,7 @@ class EditIndex:
             size = min(size, size_bound(stored) * entries.count() / max(stored.count(), 1))
         self._is_small = size <= broadcast_limit(stored)
         self._entries = reusable(entries) if reused and self._is_small else entries
+        self._occupied = None if self._is_small else self._blocking.occupied(stored, rule)
         if reused and not self._is_small:
             routed, shown = all_reusable(self._side.routed, self._side.shown)
             self._side = self._side._replace(routed=routed, shown=shown)
@@ -74,8 +79,8 @@ class EditIndex:
         if self._is_small:
             sought = self._blocking.assign(_described(names), self._search_rule)
             return sought.select("block", *_compared("name")).join(F.broadcast(self._entries), "block")
-        side = self._side
-        probes = self._blocking.side(materialize(_described(names)), self._search_rule, *_compared("name"))
+        sought, side = materialize(_described(names)), self._side
+        probes = self._blocking.side(sought, self._search_rule, *_compared("name"), within=self._occupied)
         if self._is_reused:
             side = side._replace(routed=possible_partners(side.routed, probes.routed, ["route"]))
         return self._blocking.join(probes, side)
@@ -101,7 +106,8 @@ def edit_join(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame:
 
     Pass the side that is likely to be smaller as ``left``.
     """
-    return EditIndex(left, max_edits, probing=is_much_larger(right, left)).search(right)
+    probing = is_much_larger(right, left) and size_bound(left) * _PROBING_ENTRIES <= broadcast_limit(left)
+    return EditIndex(left, max_edits, probing).search(right)
 
 
 def _described(names: DataFrame) -> DataFrame:

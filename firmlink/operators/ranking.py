@@ -15,13 +15,14 @@ _POSITION_BITS = 33
 _PRESELECTION_SLICES = 64
 
 
-def with_row_numbers(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+def with_row_numbers(rows: DataFrame, name: str, start: int = 1, compact: bool = False) -> DataFrame:
     """Put a column of consecutive numbers from ``start`` first; sorted rows keep their order.
 
     Each row is stored with its place in its partition, so a recomputed task cannot renumber
-    it. Only the partitions' sizes are collected, to offset those places.
+    it. Only the partitions' sizes are collected, to offset those places. ``compact`` is as in
+    :func:`materialize`.
     """
-    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
+    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()), compact=compact)
     partition = F.shiftright("_place", _POSITION_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     earlier_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))

@@ -1,6 +1,6 @@
 """An equi-join that stays balanced when a few keys hold much of either side."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +35,14 @@ _WORD_BITS = 64
 _WORD_ROW_BYTES = 16
 _BITS_PER_KEY = 16
 
+# A stored key filter is broadcast up to this size, which holds some 67 million bits.
+_MAX_FILTER_BYTES = 16 * 2**20
+
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 
 def balanced_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", sparse: bool = False
 ) -> DataFrame:
     """The rows of ``left.join(right, on, how)``, without any task getting a whole hot key.
 
@@ -46,7 +51,8 @@ def balanced_join(
     and the hot ones are split by :func:`grid_join`.
 
     Pass the side that is likely to be smaller as ``right``: it is measured first, and if it
-    fits, ``left`` is neither stored nor shuffled.
+    fits, ``left`` is neither stored nor shuffled. Call an inner join ``sparse`` if many rows of both
+    sides have no partner; most of those are then not shuffled.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"Join type must be one of {_JOIN_TYPES}, not {how!r}")
@@ -68,11 +74,15 @@ def balanced_join(
             right = reusable(right)
             left = _ready_for(left, right, keys)
         return left.join(F.broadcast(right), keys, how)
-    if how in ("inner", "left_semi") and is_much_larger(left, right):
+    sparse = sparse and how == "inner"
+    if how in ("inner", "left_semi") and is_much_larger(left, right) and not (sparse and is_stored(left)):
         left = possible_partners(left, right, keys)
     left = reusable(left)
     if how == "inner" and size_bound(left) <= limit:
         return F.broadcast(left).join(_ready_for(right, left, keys), keys, how)
+    if sparse:
+        left = key_filter(right, keys)(left)
+        right = key_filter(left, keys)(right)
     grids = hot_key_grids(left, right, keys, HOT_KEY_ROWS.of(left.sparkSession), split_right=how == "inner")
     return grid_join(left, right, keys, grids, how)
 
@@ -120,14 +130,33 @@ def possible_partners(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     The keys of ``right`` set bits in a filter no larger than the broadcast threshold. With more
     keys than bits it would pass nearly everything, and is left out.
     """
-    max_words = broadcast_limit(left) // _WORD_ROW_BYTES
-    if max_words < 1 or (key_count := right.count()) > max_words * _WORD_BITS:
-        return left
+    return _key_filter(right, keys, broadcast_limit(left), stored=False)(left)
+
+
+def key_filter(rows: DataFrame, keys: Sequence[str]) -> KeyFilter:
+    """:func:`possible_partners` of ``rows`` as a function, whose filter is built once and stored.
+
+    A few bits stand for a whole row, so the filter may exceed the broadcast threshold. It is left
+    out if the session forbids broadcasts.
+    """
+    return _key_filter(rows, keys, _MAX_FILTER_BYTES if broadcast_limit(rows) > 0 else 0, stored=True)
+
+
+def _key_filter(rows: DataFrame, keys: Sequence[str], max_bytes: int, stored: bool) -> KeyFilter:
+    max_words = max_bytes // _WORD_ROW_BYTES
+    if max_words < 1 or (key_count := _key_count(rows, keys) if stored else rows.count()) > max_words * _WORD_BITS:
+        return lambda others: others
     words = min(key_count * _BITS_PER_KEY // _WORD_BITS + 1, max_words)
     word, bit = F.pmod(F.xxhash64(*keys), F.lit(words)), F.pmod(F.hash(*keys), F.lit(_WORD_BITS))
     bits = F.bit_or(F.call_function("shiftleft", F.expr("1L"), bit)).alias("_set")
-    key_filter = F.broadcast(right.groupBy(word.alias("_word")).agg(bits))
-    return left.join(key_filter, (word == F.col("_word")) & (F.getbit("_set", bit) == 1), "left_semi")
+    table = rows.groupBy(word.alias("_word")).agg(bits)
+    table = F.broadcast(materialize(table) if stored else table)
+    is_set = (word == F.col("_word")) & (F.getbit("_set", bit) == 1)
+    return lambda others: others.join(table, is_set, "left_semi")
+
+
+def _key_count(rows: DataFrame, keys: Sequence[str]) -> int:
+    return rows.agg(F.approx_count_distinct(F.xxhash64(*keys), 0.1)).first()[0]
 
 
 def _partitions(rows: DataFrame) -> int:

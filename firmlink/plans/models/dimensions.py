@@ -24,7 +24,7 @@ FACT_COLUMNS = ("abn", "url", "entity_name", "industry", "abr_ingested_at", "web
 
 def exact_pairs(register: DataFrame, web: DataFrame) -> DataFrame:
     """Every register row with every web row of the same normalized name."""
-    return balanced_join(web, register, NAME)
+    return balanced_join(web, register, NAME, sparse=True)
 
 
 def name_lists(register: DataFrame, web: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -50,7 +50,8 @@ def rows_of_name_pairs(register: DataFrame, web: DataFrame, name_pairs: DataFram
     """
     businesses = register.withColumnRenamed(NAME, "register_name")
     pages = web.withColumnRenamed(NAME, "web_name")
-    return balanced_join(pages, balanced_join(name_pairs, businesses, "register_name"), "web_name")
+    named = balanced_join(name_pairs, businesses, "register_name", sparse=True)
+    return balanced_join(pages, named, "web_name", sparse=True)
 
 
 def likely_pairs(register: DataFrame, web: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:

@@ -95,7 +95,7 @@ def needs_verification(is_known: str = "is_known_entity_type") -> Column:
 
 def stage_web(raw: DataFrame, run_time: datetime) -> DataFrame:
     """The web stage model."""
-    return with_row_numbers(web_survivors(raw).select(*WEB_FIELDS), "auto_id").withColumns(
+    return with_row_numbers(web_survivors(raw).select(*WEB_FIELDS), "auto_id", compact=True).withColumns(
         {
             "ingested_at": moment(run_time),
             "url_normalized": normalized("url"),
@@ -111,7 +111,7 @@ def stage_register(
     staged = with_known_type(register_survivors(raw, run_time), entity_types, ignore_case).select(
         *REGISTER_FIELDS, moment(run_time).alias("ingested_at"), needs_verification()
     )
-    return with_row_numbers(staged, "auto_id")
+    return with_row_numbers(staged, "auto_id", compact=True)
 
 
 class Stages(NamedTuple):

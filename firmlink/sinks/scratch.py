@@ -20,6 +20,9 @@ _PLAIN_PARQUET = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
+# The Parquet codec of whatever is kept, or is written for nothing but to be read through again.
+COMPACT_CODEC = "zstd"
+
 _application_folders: dict[str, TemporaryFolder] = {}
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -54,16 +57,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(
-    rows: DataFrame, reader: SparkSession | None = None, partition_by: Sequence[str] = ()
+    rows: DataFrame, reader: SparkSession | None = None, partition_by: Sequence[str] = (), compact: bool = False
 ) -> DataFrame:
     """Compute ``rows`` once and read them back, in their own session or in ``reader``.
 
     This cuts the lineage like a checkpoint. Being Parquet, the copy also lets each use skip
     columns and tells the optimizer its true size. The columns of ``partition_by`` come last.
+    A ``compact`` copy is smaller, but understates its size: it must not be a side to broadcast.
     """
     spark = reader or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.options(**_PLAIN_PARQUET).partitionBy(*partition_by).parquet(path)
+    options = _PLAIN_PARQUET | ({"compression": COMPACT_CODEC} if compact else {})
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

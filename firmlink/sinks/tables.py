@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from firmlink.sinks import files
-from firmlink.sinks.scratch import materialize, scratch_path, scratch_scope
+from firmlink.sinks.scratch import COMPACT_CODEC, materialize, scratch_path, scratch_scope
 
 
 class Commit(NamedTuple):
@@ -132,7 +132,7 @@ class Table:
         files.write_text(self.spark, f"{folder}/_schema.json", rows.schema.json())
         self._versions.note_written(folder)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("append").partitionBy(*partition_by).parquet(folder)
+        writer.option("compression", COMPACT_CODEC).mode("append").partitionBy(*partition_by).parquet(folder)
         return Commit(number, mode, label, folder)
 
     def _read(self, commits: list[Commit], schema: str | None = None) -> DataFrame:
