@@ -4,7 +4,7 @@ from hashlib import md5
 
 import pytest
 
-from firmlink.plans.models.build import build_all_models
+from firmlink.plans.models.build import build_all_models, landed_files_to_presence
 from tests import made_up
 from tests.traffic import shuffled_rows
 
@@ -13,6 +13,7 @@ BUSINESSES, PAGES = 2_000, 10_000
 # The most rows that each job may shuffle for a page.
 BUDGETS = [
     (build_all_models, 10),
+    (landed_files_to_presence, 10),
 ]
 
 
