@@ -7,7 +7,6 @@ from firmlink.defaults import MAX_EDITS
 from firmlink.functions.text import core_name, normalized, trigrams, unaccented
 from firmlink.functions.urls import host, host_label
 from firmlink.operators.sizing import all_reusable
-from firmlink.operators.skew import balanced_join
 from firmlink.plans.models.dimensions import BUSINESS, PAGE
 from firmlink.plans.models.staging import NAME, Stages
 from firmlink.plans.reports.coverage import title_reach
@@ -67,26 +66,26 @@ def with_context(pairs: DataFrame, stages: Stages) -> DataFrame:
     ``title_hosts`` and ``title_holders`` count the sites and the businesses that carry the title.
     ``same_place`` says whether any description on the site gives the business's postcode; it is
     null for a site that gives none, or a business whose postcode is not known.
+
+    Both joins find at most one row for a pair. A task's work therefore follows its bytes, by which
+    Spark itself splits hot keys, and the pairs need not be stored to be counted.
     """
     register, web = stages
     postcode = F.explode(F.regexp_extract_all("industry", F.lit(_PLACE))).alias("entity_postcode")
     holders = register.groupBy(NAME).agg(F.count("*").alias("title_holders"))
     hosts = title_reach(web).select(NAME, F.col("host_count").alias("title_hosts"))
-    titles, places = all_reusable(
+    places = web.select(F.col("host").alias("_host"), postcode)
+    titles, sites = all_reusable(
         hosts.join(holders, NAME, "full").withColumnRenamed(NAME, "_title"),
-        web.select(F.col("host").alias("_host"), postcode).distinct(),
+        places.groupBy("_host").agg(F.collect_set("entity_postcode").alias("_postcodes")),
     )
-    located = places.select("_host").distinct().withColumn("_is_located", F.lit(True))
-
-    found = pairs.withColumns({"_title": normalized("company_name"), "_host": host("url")})
-    found = balanced_join(found, titles, "_title", "left")
-    found = balanced_join(found, located, "_host", "left")
-    found = balanced_join(found, places.withColumn("_is_there", F.lit(True)), places.columns, "left")
-    is_comparable = F.col("_is_located") & F.col("entity_postcode").isNotNull()
+    found = pairs.join(sites, host("url") == F.col("_host"), "left")
+    found = found.select(*pairs.columns, F.array_contains("_postcodes", F.col("entity_postcode")).alias("same_place"))
+    found = found.join(titles, normalized("company_name") == F.col("_title"), "left")
     return found.select(
         *pairs.columns,
         *(F.coalesce(name, F.lit(0)).alias(name) for name in ("title_hosts", "title_holders")),
-        F.when(is_comparable, F.col("_is_there").isNotNull()).alias("same_place"),
+        "same_place",
     )
 
 

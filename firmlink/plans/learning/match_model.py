@@ -81,7 +81,8 @@ def likely_match_scores(
     verdicts = verdicts_before(read_table(spark, data_dir, "match_reviews"), cutoff)
     evidence = pair_evidence() | context_evidence()
     pairs = with_spellings(pairs_in_context(Stages.read(spark, data_dir, run_time), verdicts))
-    weighed = materialize(pairs.withColumns(evidence).select(*PAIR, "name_distance", "is_match", *evidence))
+    weighed = pairs.withColumns(evidence).select(*PAIR, "name_distance", "is_match", *evidence)
+    weighed = materialize(weighed, compact=True)
     model = LogisticModel.fit(weighed.where("is_match IS NOT NULL"), list(evidence), "is_match")
     model.save(Warehouse(spark, destination)["likely_match_model"])
     return with_prediction(weighed.where("name_distance IS NOT NULL"), model, *PAIR, "name_distance")

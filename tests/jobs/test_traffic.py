@@ -4,6 +4,7 @@ from hashlib import md5
 
 import pytest
 
+from firmlink.plans.learning.match_model import likely_match_scores
 from firmlink.plans.models.build import build_all_models, landed_files_to_presence
 from tests import made_up
 from tests.traffic import shuffled_rows
@@ -14,6 +15,7 @@ BUSINESSES, PAGES = 2_000, 10_000
 BUDGETS = [
     (build_all_models, 10),
     (landed_files_to_presence, 10),
+    (likely_match_scores, 14),
 ]
 
 
