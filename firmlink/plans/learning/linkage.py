@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlink.defaults import DIRECTORY_BUSINESSES, RUN_TIME
+from firmlink.functions.text import normalized
 from firmlink.operators.agreement import AgreementModel
 from firmlink.plans.learning.evidence import context_stages, pair_evidence, with_context, with_spellings
 from firmlink.plans.matching.names import host_pairs
-from firmlink.plans.matching.tiers import ranked_name_pairs
+from firmlink.plans.matching.tiers import is_title_pair, ranked_name_pairs
 from firmlink.plans.models.dimensions import PAGE, PAIR, rows_of_name_pairs
 from firmlink.plans.models.staging import NAME, Stages
 from firmlink.sinks.scratch import materialize
@@ -30,8 +31,10 @@ def linkage_candidates(stages: Stages) -> DataFrame:
     name_pairs = ranked_name_pairs(register, web).drop("rank").distinct()
     by_title = rows_of_name_pairs(register, web.select(NAME, *PAGE), name_pairs)
     by_host = host_pairs(register, web.select(*PAGE, "host"))
+    # A pair's own names tell whether it is found both ways, so repeats go without a shuffle.
+    by_host = by_host.where(~is_title_pair(normalized("entity_name"), normalized("company_name")))
     columns = [*PAIR, "entity_postcode"]
-    return by_title.select(*columns).union(by_host.select(*columns)).distinct()
+    return by_title.select(*columns).union(by_host.select(*columns))
 
 
 def compare(candidates: DataFrame, stages: Stages) -> DataFrame:
@@ -66,7 +69,7 @@ def unsupervised_linkage(
     What each agreement counts is learned from the candidates and stored as ``linkage_weights``.
     """
     stages = context_stages(Stages.read(spark, data_dir, run_time))
-    compared = materialize(compare(linkage_candidates(stages), stages))
+    compared = materialize(compare(linkage_candidates(stages), stages), compact=True)
     model = AgreementModel.fit(compared, COMPARISONS)
     weights = [
         {"comparison": comparison, "level": level, "weight": weight}

@@ -28,13 +28,15 @@ def core_name_pairs(register: DataFrame, web: DataFrame) -> DataFrame:
         pages.withColumnRenamed(NAME, "web_name"),
         businesses.withColumnRenamed(NAME, "register_name"),
         "core_name",
+        sparse=True,
     )
 
 
 def host_pairs(register: DataFrame, sites: DataFrame) -> DataFrame:
     """Register rows with the rows whose ``host`` spells their core name."""
     businesses = keyed_by(register, "label", compact_name(NAME)).drop(NAME)
-    return balanced_join(keyed_by(sites, "label", host_label("host")), businesses, "label").drop("label")
+    pages = keyed_by(sites, "label", host_label("host"))
+    return balanced_join(pages, businesses, "label", sparse=True).drop("label")
 
 
 def other_names(records: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlink.defaults import RUN_TIME
+from firmlink.defaults import MAX_EDITS, RUN_TIME
+from firmlink.functions.text import core_name
 from firmlink.operators.sizing import reusable
 from firmlink.operators.skew import balanced_join
 from firmlink.plans.matching.names import core_name_pairs, host_pairs
@@ -29,6 +30,13 @@ def ranked_name_pairs(register: DataFrame, web: DataFrame) -> DataFrame:
     return similar.select(*names, rank).union(same_core.select(*names, core))
 
 
+def is_title_pair(register_name: Column, web_name: Column) -> Column:
+    """Whether :func:`ranked_name_pairs` pairs these two normalized names."""
+    core = F.nullif(core_name(register_name), F.lit(""))
+    is_similar = F.levenshtein(register_name, web_name, MAX_EDITS) >= 0
+    return is_similar | F.coalesce(core == core_name(web_name), F.lit(False))
+
+
 def tiered_pairs(stages: Stages) -> DataFrame:
     """Each page's pairs in its strongest ``tier``: exact, core, likely, or else host.
 

@@ -4,6 +4,7 @@ from hashlib import md5
 
 import pytest
 
+from firmlink.plans.learning.linkage import unsupervised_linkage
 from firmlink.plans.learning.match_model import likely_match_scores
 from firmlink.plans.models.build import build_all_models, landed_files_to_presence
 from tests import made_up
@@ -15,6 +16,7 @@ BUSINESSES, PAGES = 2_000, 10_000
 BUDGETS = [
     (build_all_models, 10),
     (landed_files_to_presence, 10),
+    (unsupervised_linkage, 16),
     (likely_match_scores, 14),
 ]
 
