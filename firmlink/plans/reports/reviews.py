@@ -102,7 +102,8 @@ def decide_links(stages: Stages, reviews: DataFrame, max_edits: int = MAX_EDITS)
     # Each join puts the staged spelling in the place of the normalized one.
     for staged, columns in ((register, BUSINESS), (web, PAGE)):
         spelt = staged.select(*(_pair_key()[name].alias(name) for name in columns), F.struct(*columns).alias("staged"))
-        verdicts = balanced_join(spelt, verdicts, columns).drop(*columns).select("*", "staged.*").drop("staged")
+        verdicts = balanced_join(spelt, verdicts, columns, sparse=True)
+        verdicts = verdicts.drop(*columns).select("*", "staged.*").drop("staged")
     verdicts = materialize(verdicts)
 
     likely = likely_pairs(register, web, max_edits).select(*PAIR, "name_distance")
