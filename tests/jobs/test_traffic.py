@@ -7,7 +7,7 @@ import pytest
 from firmlink.plans.learning.linkage import unsupervised_linkage
 from firmlink.plans.learning.match_model import likely_match_scores
 from firmlink.plans.models.build import build_all_models, landed_files_to_presence
-from firmlink.plans.reports.reviews import reviewed_presence
+from firmlink.plans.reports.reviews import review_sample, reviewed_presence
 from tests import made_up
 from tests.traffic import shuffled_rows
 
@@ -20,6 +20,7 @@ BUDGETS = [
     (unsupervised_linkage, 16),
     (likely_match_scores, 14),
     (reviewed_presence, 10),
+    (review_sample, 10),
 ]
 
 
