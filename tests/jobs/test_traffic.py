@@ -8,6 +8,7 @@ from firmlink.plans.learning.linkage import unsupervised_linkage
 from firmlink.plans.learning.match_model import likely_match_scores
 from firmlink.plans.models.build import build_all_models, landed_files_to_presence
 from firmlink.plans.reports.reviews import review_sample, reviewed_presence
+from firmlink.streaming.matching import stream_likely_match
 from tests import made_up
 from tests.traffic import shuffled_rows
 
@@ -21,6 +22,7 @@ BUDGETS = [
     (likely_match_scores, 14),
     (reviewed_presence, 10),
     (review_sample, 10),
+    (stream_likely_match, 11),
 ]
 
 
