@@ -22,7 +22,8 @@ def assign_sites(stages: Stages) -> DataFrame:
     """
     register, web = stages.select(["abn"], ["url_normalized", "host"])
     register, web = Stages(register, web.where(F.col("host") != "")).stored()
-    reach = balanced_join(web.withColumnRenamed(NAME, "web_name"), similar_names(register, web), "web_name")
+    pages = web.withColumnRenamed(NAME, "web_name")
+    reach = balanced_join(pages, similar_names(register, web), "web_name", sparse=True)
     reach = reusable(reach.drop("web_name").withColumnRenamed("register_name", NAME))
 
     def evidence(pages: DataFrame, *owner: str) -> DataFrame:

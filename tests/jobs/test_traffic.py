@@ -4,6 +4,7 @@ from hashlib import md5
 
 import pytest
 
+from firmlink.plans.graph.sites import one_site_per_company
 from firmlink.plans.learning.linkage import unsupervised_linkage
 from firmlink.plans.learning.match_model import likely_match_scores
 from firmlink.plans.models.build import build_all_models, landed_files_to_presence
@@ -23,6 +24,7 @@ BUDGETS = [
     (reviewed_presence, 10),
     (review_sample, 10),
     (stream_likely_match, 11),
+    (one_site_per_company, 13),
 ]
 
 
