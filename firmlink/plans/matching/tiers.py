@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlink.defaults import MAX_EDITS, RUN_TIME
-from firmlink.functions.text import core_name
+from firmlink.functions.text import core_name, normalized
+from firmlink.functions.urls import host
 from firmlink.operators.sizing import reusable
 from firmlink.operators.skew import balanced_join
 from firmlink.plans.matching.names import core_name_pairs, host_pairs
@@ -43,7 +44,7 @@ def tiered_pairs(stages: Stages) -> DataFrame:
     The first three depend on the title alone and are settled among distinct names. Only pages
     whose title finds nothing are tried by their host.
     """
-    register, web = stages.select(BUSINESS, [*PAGE, "host"]).stored()
+    register, web = stages.select(BUSINESS, PAGE).stored()
     ranked = reusable(ranked_name_pairs(register, web))
     strongest = ranked.groupBy("web_name").agg(F.min("rank").alias("rank"))
     name_pairs = balanced_join(ranked, strongest, ["web_name", "rank"], "left_semi")
@@ -51,7 +52,7 @@ def tiered_pairs(stages: Stages) -> DataFrame:
     by_title, by_host = together(
         web.sparkSession,
         lambda: rows_of_name_pairs(register, web, name_pairs),
-        lambda: host_pairs(register, unmatched),
+        lambda: host_pairs(register, unmatched.drop(NAME).withColumn("host", host(normalized("url")))),
     )
     tier = F.get(F.lit(list(TITLE_TIERS)), "rank").alias("tier")
     return by_title.select(*PAIR, tier).union(by_host.select(*PAIR, F.lit("host")))

@@ -7,6 +7,7 @@ import pytest
 from firmlink.plans.graph.sites import one_site_per_company
 from firmlink.plans.learning.linkage import unsupervised_linkage
 from firmlink.plans.learning.match_model import likely_match_scores
+from firmlink.plans.matching.tiers import tiered_match
 from firmlink.plans.models.build import build_all_models, landed_files_to_presence
 from firmlink.plans.reports.reviews import review_sample, reviewed_presence
 from firmlink.streaming.matching import stream_likely_match
@@ -21,6 +22,7 @@ BUDGETS = [
     (landed_files_to_presence, 10),
     (unsupervised_linkage, 16),
     (likely_match_scores, 14),
+    (tiered_match, 17),
     (reviewed_presence, 10),
     (review_sample, 10),
     (stream_likely_match, 11),
