@@ -37,7 +37,7 @@ def segment_pairs(stages: Stages, max_edits: int = MAX_EDITS) -> DataFrame:
         .where(F.col("piece") != "")
     )
     similar = edit_join(register.select(NAME).toDF("register_name"), pieces.select("piece"), max_edits)
-    found = balanced_join(pieces, similar, "piece")
+    found = balanced_join(pieces, similar, "piece", sparse=True)
     closest = keep_smallest(found, ["register_name", "web_name"], ["name_distance", "segment_no"])
     return _rows(register, web, closest).select(*PAIR, "segment_no", "name_distance")
 

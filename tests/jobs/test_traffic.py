@@ -8,6 +8,7 @@ from firmlink.plans.graph.sites import one_site_per_company
 from firmlink.plans.learning.linkage import unsupervised_linkage
 from firmlink.plans.learning.match_model import likely_match_scores
 from firmlink.plans.matching.tiers import tiered_match
+from firmlink.plans.matching.titles import title_segment_match
 from firmlink.plans.models.build import build_all_models, landed_files_to_presence
 from firmlink.plans.reports.reviews import review_sample, reviewed_presence
 from firmlink.streaming.matching import stream_likely_match
@@ -26,6 +27,7 @@ BUDGETS = [
     (reviewed_presence, 10),
     (review_sample, 10),
     (stream_likely_match, 11),
+    (title_segment_match, 13),
     (one_site_per_company, 13),
 ]
 
