@@ -14,32 +14,45 @@ from firmlink.plans.models.build import MODELS, build_models, read_sources
 from firmlink.schemas import RAW_TABLES
 from firmlink.sinks.publishing import Publications
 
+# The columns that hold a value are the bits of a number, so they are taken this many at a time.
+_MASK_BITS = 64
+
 
 def catalogue(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """Per model and column of the Parquet ``folders``: place, type, rows, nulls and distinct values.
 
-    Each folder is read once, and one aggregation by value serves all columns.
+    Rows and nulls are counted where they lie, and one aggregation by value serves all columns. A
+    value that several columns of a model hold, as an address and its normalized form, travels once.
     """
-    columns, values = [], []
+    columns, sizes, values = [], [], []
     for model, folder in folders.items():
         rows = spark.read.parquet(folder)
-        cells = rows.select(F.posexplode(F.array(*(F.col(name).cast("string") for name in rows.columns))))
-        values.append(cells.select((F.col("pos") + len(columns)).alias("column_id"), F.col("col").alias("value")))
+        for start in range(0, len(rows.columns), _MASK_BITS):
+            values.append(_held_values(rows.select(rows.columns[start : start + _MASK_BITS]), len(columns) + start))
+        counted = rows.agg(F.count("*").alias("row_count"), F.array(*map(F.count, rows.columns)).alias("filled"))
+        counted = counted.select("row_count", F.posexplode("filled"))
+        column_id = f"pos + {len(columns)} AS column_id"
+        sizes.append(counted.selectExpr(column_id, "row_count", "row_count - col AS null_count"))
         for number, (name, data_type) in enumerate(rows.dtypes, start=1):
             columns.append((len(columns), model, name, number, data_type))
 
-    counts = reduce(DataFrame.union, values).groupBy("column_id", "value").count().groupBy("column_id")
-    counts = counts.agg(
-        F.sum("count").alias("row_count"),
-        F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("null_count"),
-        F.count("value").alias("distinct_count"),
-    )
+    holders = reduce(DataFrame.union, values).withColumn("bit", F.explode(F.lit(list(range(_MASK_BITS)))))
+    holders = holders.where("getbit(mask, bit) = 1").groupBy(F.expr("first_id + bit").alias("column_id"))
+    distinct = holders.agg(F.sum("count").alias("distinct_count"))
+    counts = reduce(DataFrame.union, sizes).join(distinct, "column_id", "left")
     names = ["column_id", "model", "column_name", "column_no", "data_type"]
     declared = spark.createDataFrame(pa.table(list(zip(*columns)), names))
     declared = declared.withColumn("column_no", F.col("column_no").cast("int"))
     return declared.join(counts, "column_id", "left").drop("column_id").fillna(0)
 
 
+def _held_values(rows: DataFrame, first_id: int) -> DataFrame:
+    """The ``count`` of distinct values that just the columns in each ``mask`` hold."""
+    cells = rows.select(F.posexplode(F.array(*(F.col(name).cast("string") for name in rows.columns))))
+    masks = cells.where("col IS NOT NULL").groupBy("col").agg(F.expr("bit_or(shiftleft(1L, pos)) AS mask"))
+    return masks.groupBy("mask").count().withColumn("first_id", F.lit(first_id))
+
+
 def publish_models(
     spark: SparkSession,
     data_dir: str,

@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlink.sinks import files
-from firmlink.sinks.scratch import scratch_path, scratch_scope
+from firmlink.sinks.scratch import COMPACT_CODEC, scratch_path, scratch_scope
 
 
 class Publications:
@@ -35,7 +35,7 @@ class Publications:
         draft = f"{self.root}/_drafts/{version}"
         with scratch_scope(self.spark):
             rows = model()
-            rows.write.partitionBy(*partition_by).parquet(draft)
+            rows.write.option("compression", COMPACT_CODEC).partitionBy(*partition_by).parquet(draft)
             if partition_by and not files.find(self.spark, f"{files.literal_pattern(draft)}/*=*"):
                 # Without rows Spark writes no partition, and so no file that names the columns.
                 rows.limit(0).write.mode("append").parquet(draft)

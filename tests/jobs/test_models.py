@@ -19,7 +19,7 @@ from firmlink.plans.models.build import (
 )
 from firmlink.plans.models.column_tests import run_tests_from_stages
 from firmlink.plans.models.dimensions import dim_companies, fact_company_presence
-from firmlink.plans.models.publication import publish_models
+from firmlink.plans.models.publication import catalogue, publish_models
 from firmlink.plans.models.staging import Stages, stg_register, stg_web
 from firmlink.plans.models.typed import publish_with_constraints, register_constraints, register_typed_load
 from firmlink.plans.reports.coverage import presence_coverage
@@ -28,6 +28,7 @@ from firmlink.sinks import files
 from firmlink.sinks.tables import Warehouse
 from tests import by_hand, made_up
 from tests.comparing import assert_same_rows, assert_scalable, stated
+from tests.traffic import shuffled_rows
 
 
 def test_a_stopped_and_repeated_build_stores_every_model_once(spark, odd_tables, destination, run_until):
@@ -108,6 +109,14 @@ def test_any_reader_finds_just_the_current_published_models(spark, request, sour
     assert_same_rows(found, expected)
 
 
+def test_the_catalogue_shuffles_a_value_once_for_all_columns_that_hold_it(spark, tmp_path, destination):
+    columns = [f"if(id < {number}, NULL, id) AS c{number}" for number in range(70)]
+    spark.range(0, 1_000, 1, 1).selectExpr(*columns).write.parquet(destination)
+    found = catalogue(spark, {"wide": destination})
+    assert_same_rows(found, [("wide", f"c{at}", at + 1, "bigint", 1_000, at, 1_000 - at) for at in range(70)])
+    assert shuffled_rows(spark, tmp_path, lambda: found) < 3_000
+
+
 def test_the_whole_run_models_old_and_landed_rows(spark, odd_tables, destination, tmp_path, run_until):
     run_until("stg_web", lambda: landed_files_to_presence(spark, odd_tables, destination))
     fact = landed_files_to_presence(spark, odd_tables, destination)
