@@ -1,6 +1,6 @@
 """One row per key, chosen by value so that input order never matters.
 
-Both operators are aggregations: each task reduces its own rows before the shuffle, so a key
+The operators are aggregations: each task reduces its own rows before the shuffle, so a key
 with millions of copies costs one row per task.
 """
 
@@ -9,12 +9,34 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlink.operators.sizing import broadcast_limit, is_stored, size_bound
+from firmlink.operators.skew import key_filter
+from firmlink.sinks.scratch import materialize
+
+# Reduces rows to one per key, given the key columns and the columns that choose it.
+Keep = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
+
 
 def keep_smallest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """The keys with their smallest ``order`` values (nulls first, text by code point) and ``totals``."""
     return _keep(F.min, rows, keys, order, **totals)
 
 
+def sift_smallest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """:func:`keep_smallest` for wide rows of which most have a key of their own.
+
+    In a large stored table the hashes of the keys are counted first. A row whose hash occurs once
+    has no rival, so it is neither sorted nor shuffled. This takes two more scans.
+    """
+    if not is_stored(rows) or not 0 < broadcast_limit(rows) < size_bound(rows):
+        return keep_smallest(rows, keys, order)
+    hashed = rows.withColumn("_key", F.hash(*keys))
+    repeated = materialize(hashed.groupBy("_key").count().where("count > 1").select("_key"))
+    marked = key_filter(repeated, ["_key"]).marked(hashed, "_may_repeat")
+    kept = keep_smallest(marked.where("_may_repeat"), keys, order)
+    return kept.union(marked.where("NOT _may_repeat").select(*kept.columns))
+
+
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The keys with their greatest ``order`` values: nulls smallest, text by code point."""
     return _keep(F.max, rows, keys, order)

@@ -79,7 +79,7 @@ class EditIndex:
         if self._is_small:
             sought = self._blocking.assign(_described(names), self._search_rule)
             return sought.select("block", *_compared("name")).join(F.broadcast(self._entries), "block")
-        sought, side = materialize(_described(names)), self._side
+        sought, side = materialize(_described(names), compact=True), self._side
         probes = self._blocking.side(sought, self._search_rule, *_compared("name"), within=self._occupied)
         if self._is_reused:
             side = side._replace(routed=possible_partners(side.routed, probes.routed, ["route"]))

@@ -1,8 +1,10 @@
 """An equi-join that stays balanced when a few keys hold much of either side."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.operators.sizing import (
@@ -30,15 +32,48 @@ _MAX_CELLS_PER_PARTITION = 32
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
-# A key filter is a table of 64-bit words. At this many bits per key it lets 6% of strangers pass.
-_WORD_BITS = 64
-_WORD_ROW_BYTES = 16
+# A key filter is a table of pages of 64-bit words, and a key sets a few bits of one word. With this
+# many bits to spare for each key, fewer than 1% of strangers pass.
+_PAGE_WORDS = 16
+_PAGE_BITS = _PAGE_WORDS * 64
+_PAGE_ROW_BYTES = 192
 _BITS_PER_KEY = 16
+_MAX_MARKS = 4
 
-# A stored key filter is broadcast up to this size, which holds some 67 million bits.
-_MAX_FILTER_BYTES = 16 * 2**20
+# A stored key filter is broadcast up to this size, which holds some 268 million bits.
+_MAX_FILTER_BYTES = 48 * 2**20
 
-KeyFilter = Callable[[DataFrame], DataFrame]
+
+@dataclass(frozen=True)
+class KeyFilter:
+    """Passes all rows whose ``keys`` are in a set, and few others. Without a ``table`` it passes all."""
+
+    keys: Sequence[str]
+    table: DataFrame | None = None
+    pages: int = 1
+    marks: int = 1
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return self.marked(rows, "_passes").where("_passes").drop("_passes")
+
+    def marked(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the column ``name``: whether the row passes."""
+        if self.table is None:
+            return rows.withColumn(name, F.lit(True))
+        paged = _paged(rows, self.keys, self.pages).join(F.broadcast(self.table), "_page", "left")
+        return paged.withColumn(name, self._holds(F.col("_hash"))).drop("_hash", "_page", "_words")
+
+    def early(self, rows: DataFrame) -> DataFrame:
+        """The rows that pass, by a semi-join, which Spark may move ahead of the steps that make them."""
+        if self.table is None:
+            return rows
+        hashed = F.xxhash64(*self.keys)
+        passes = (_page(hashed, self.pages) == F.col("_page")) & self._holds(hashed)
+        return rows.join(F.broadcast(self.table), passes, "left_semi")
+
+    def _holds(self, hashed: Column) -> Column:
+        unset = F.bitwise_not(F.get("_words", _word(hashed)))
+        return _mask(hashed, self.marks).bitwiseAND(unset).eqNullSafe(0)
 
 
 def balanced_join(
@@ -130,7 +165,7 @@ def possible_partners(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     The keys of ``right`` set bits in a filter no larger than the broadcast threshold. With more
     keys than bits it would pass nearly everything, and is left out.
     """
-    return _key_filter(right, keys, broadcast_limit(left), stored=False)(left)
+    return _key_filter(right, keys, broadcast_limit(left), stored=False).early(left)
 
 
 def key_filter(rows: DataFrame, keys: Sequence[str]) -> KeyFilter:
@@ -143,16 +178,35 @@ def key_filter(rows: DataFrame, keys: Sequence[str]) -> KeyFilter:
 
 
 def _key_filter(rows: DataFrame, keys: Sequence[str], max_bytes: int, stored: bool) -> KeyFilter:
-    max_words = max_bytes // _WORD_ROW_BYTES
-    if max_words < 1 or (key_count := _key_count(rows, keys) if stored else rows.count()) > max_words * _WORD_BITS:
-        return lambda others: others
-    words = min(key_count * _BITS_PER_KEY // _WORD_BITS + 1, max_words)
-    word, bit = F.pmod(F.xxhash64(*keys), F.lit(words)), F.pmod(F.hash(*keys), F.lit(_WORD_BITS))
-    bits = F.bit_or(F.call_function("shiftleft", F.expr("1L"), bit)).alias("_set")
-    table = rows.groupBy(word.alias("_word")).agg(bits)
-    table = F.broadcast(materialize(table) if stored else table)
-    is_set = (word == F.col("_word")) & (F.getbit("_set", bit) == 1)
-    return lambda others: others.join(table, is_set, "left_semi")
+    max_pages = max_bytes // _PAGE_ROW_BYTES
+    if max_pages < 1 or (key_count := _key_count(rows, keys) if stored else rows.count()) > max_pages * _PAGE_BITS:
+        return KeyFilter(keys)
+    pages = min(key_count * _BITS_PER_KEY // _PAGE_BITS + 1, max_pages)
+    # A crowded filter passes fewer strangers if each key sets fewer bits.
+    marks = min(max(pages * _PAGE_BITS // (2 * key_count + 1), 1), _MAX_MARKS)
+    hashed = F.col("_hash")
+    placed = _paged(rows, keys, pages).select("_page", _word(hashed).alias("word"), _mask(hashed, marks).alias("mask"))
+    words = (F.expr(f"bit_or(if(word = {word}, mask, 0L))") for word in range(_PAGE_WORDS))
+    table = placed.groupBy("_page").agg(F.array(*words).alias("_words"))
+    return KeyFilter(keys, materialize(table) if stored else table, pages, marks)
+
+
+def _paged(rows: DataFrame, keys: Sequence[str], pages: int) -> DataFrame:
+    return rows.withColumn("_hash", F.xxhash64(*keys)).withColumn("_page", _page(F.col("_hash"), pages))
+
+
+def _page(hashed: Column, pages: int) -> Column:
+    """The high half of a key's hash chooses its page. Its word and its marks come from the low half."""
+    return F.shiftrightunsigned(hashed, 32) % pages
+
+
+def _word(hashed: Column) -> Column:
+    return F.shiftright(hashed, 6 * _MAX_MARKS).bitwiseAND(_PAGE_WORDS - 1).cast("int")
+
+
+def _mask(hashed: Column, marks: int) -> Column:
+    positions = (F.shiftright(hashed, 6 * mark).bitwiseAND(63).cast("int") for mark in range(marks))
+    return reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), at) for at in positions))
 
 
 def _key_count(rows: DataFrame, keys: Sequence[str]) -> int:

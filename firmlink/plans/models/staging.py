@@ -12,7 +12,7 @@ from firmlink.functions.rules import passes, register_rules, web_rules
 from firmlink.functions.text import normalized
 from firmlink.functions.times import moment
 from firmlink.functions.urls import host
-from firmlink.operators.dedup import keep_greatest, keep_smallest
+from firmlink.operators.dedup import Keep, keep_greatest, keep_smallest, sift_smallest
 from firmlink.operators.ranking import with_row_numbers
 from firmlink.operators.sizing import all_reusable
 from firmlink.operators.skew import balanced_join
@@ -40,14 +40,14 @@ def valid_register(raw: DataFrame, run_time: datetime) -> DataFrame:
     return raw.where(passes(register_rules(run_time))).withColumn(NAME, normalized("entity_name"))
 
 
-def web_survivors(raw: DataFrame) -> DataFrame:
+def web_survivors(raw: DataFrame, keep: Keep = keep_smallest) -> DataFrame:
     """The earliest valid row of each address and title, cleaned, with its own load time."""
-    return cleaned_web(keep_smallest(valid_web(raw), WEB_KEY, WEB_ORDER))
+    return cleaned_web(keep(valid_web(raw), WEB_KEY, WEB_ORDER))
 
 
-def register_survivors(raw: DataFrame, run_time: datetime) -> DataFrame:
+def register_survivors(raw: DataFrame, run_time: datetime, keep: Keep = keep_smallest) -> DataFrame:
     """The earliest valid row of each number and name, cleaned, with its own load time."""
-    return cleaned_register(keep_smallest(valid_register(raw, run_time), REGISTER_KEY, REGISTER_ORDER))
+    return cleaned_register(keep(valid_register(raw, run_time), REGISTER_KEY, REGISTER_ORDER))
 
 
 def cleaned_web(survivors: DataFrame) -> DataFrame:
@@ -95,7 +95,8 @@ def needs_verification(is_known: str = "is_known_entity_type") -> Column:
 
 def stage_web(raw: DataFrame, run_time: datetime) -> DataFrame:
     """The web stage model."""
-    return with_row_numbers(web_survivors(raw).select(*WEB_FIELDS), "auto_id", compact=True).withColumns(
+    staged = web_survivors(raw, sift_smallest).select(*WEB_FIELDS)
+    return with_row_numbers(staged, "auto_id", compact=True).withColumns(
         {
             "ingested_at": moment(run_time),
             "url_normalized": normalized("url"),
@@ -108,7 +109,7 @@ def stage_register(
     raw: DataFrame, entity_types: DataFrame, run_time: datetime, ignore_case: bool = True
 ) -> DataFrame:
     """The register stage model."""
-    staged = with_known_type(register_survivors(raw, run_time), entity_types, ignore_case).select(
+    staged = with_known_type(register_survivors(raw, run_time, sift_smallest), entity_types, ignore_case).select(
         *REGISTER_FIELDS, moment(run_time).alias("ingested_at"), needs_verification()
     )
     return with_row_numbers(staged, "auto_id", compact=True)

@@ -1,6 +1,6 @@
 """Pages that match nothing cost a job little beyond their staging."""
 
-from hashlib import md5
+from hashlib import md5, shake_128
 
 import pytest
 
@@ -13,7 +13,7 @@ from firmlink.plans.models.build import build_all_models, landed_files_to_presen
 from firmlink.plans.reports.reviews import review_sample, reviewed_presence
 from firmlink.streaming.matching import stream_likely_match
 from tests import made_up
-from tests.traffic import shuffled_rows
+from tests.traffic import shuffled_bytes, shuffled_rows
 
 BUSINESSES, PAGES = 2_000, 10_000
 
@@ -47,3 +47,13 @@ def test_unmatched_pages_are_shuffled_few_times(spark, mostly_unmatched, tmp_pat
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
     session.conf.set("spark.sql.shuffle.partitions", "2")
     assert shuffled_rows(session, tmp_path, lambda: job(session, mostly_unmatched)) / PAGES < budget
+
+
+def test_staging_does_not_shuffle_pages_that_occur_once(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "200k")
+    # The industries are made up for the test: 1,000 characters each that do not compress.
+    industries = [shake_128(b"%d" % number).hexdigest(500) for number in range(3_000)]
+    web = [made_up.page(f"site{number}", "Home", industry=text) for number, text in enumerate(industries)]
+    tables = made_up.write_tables(tmp_path, web_companies=web + web[:100])
+    assert shuffled_bytes(session, tmp_path, lambda: landed_files_to_presence(session, tables)) < 200 * len(web)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from firmlink.operators.incremental import Growth, added_pairs
 from firmlink.operators.sizing import size_bound
-from firmlink.operators.skew import balanced_join, possible_partners
+from firmlink.operators.skew import balanced_join, key_filter, possible_partners
 from firmlink.operators.time_joins import nearby_join, period_join
 from tests.comparing import assert_same_rows, frame, plan_of, rows_per_task
 
@@ -54,6 +54,12 @@ def test_the_key_filter_keeps_all_partners_and_few_strangers(spark):
     assert kept.count() < 10_000
 
 
+def test_a_stored_key_filter_passes_fewer_than_one_stranger_in_a_hundred(spark):
+    kept = key_filter(spark.range(0, 200_000, 10), ["id"])(spark.range(200_000))
+    assert kept.where("id % 10 = 0").count() == 20_000
+    assert kept.where("id % 10 > 0").count() < 1_800
+
+
 @pytest.mark.parametrize("how", ["inner", "left_semi"])
 def test_a_much_larger_side_is_filtered_without_losing_pairs(spark, how):
     session = spark.newSession()

@@ -7,9 +7,10 @@ from itertools import groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from firmlink.operators.dedup import keep_greatest, keep_smallest
+from firmlink.operators.dedup import keep_greatest, keep_smallest, sift_smallest
 from firmlink.operators.ranking import first_rows, first_rows_per_group, with_row_numbers
 from firmlink.operators.timeline import state_changes
+from firmlink.sinks.scratch import materialize
 from tests.comparing import assert_same_rows, frame
 from tests.made_up import MAY
 
@@ -41,6 +42,15 @@ def test_survivors_order_nulls_first_and_text_by_code_point(spark):
     assert_same_rows(keep_greatest(table, ["key"], ["time", "text"]), [("k", 1, "🌿"), rows[-1]])
 
 
+@pytest.mark.parametrize("key", ["id", "nullif(id % 1500, 7)", "if(id % 3 = 0, NULL, id)"])
+def test_sifting_keeps_the_same_survivors(spark, key):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    columns = f"string({key}) AS key", "nullif(id % 7, 3) AS time", "md5(string(id)) AS text"
+    rows = materialize(session.range(2_000).selectExpr(*columns))
+    assert_same_rows(*(keep(rows, ["key"], ["time", "key", "text"]) for keep in (sift_smallest, keep_smallest)))
+
+
 def test_state_changes_of_hot_and_ordinary_keys(any_session):
     draw = random.Random(2)
     states = {"busy": "ab", "steady": "a" * 40 + "b", "rare": "ab"}

@@ -10,6 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 def shuffled_rows(spark: SparkSession, folder: Path, job: Callable[[], DataFrame]) -> int:
     """The rows that all shuffles write while ``job`` is built and computed. The log goes below ``folder``."""
+    return _shuffled(spark, folder, job, "Shuffle Records Written")
+
+
+def shuffled_bytes(spark: SparkSession, folder: Path, job: Callable[[], DataFrame]) -> int:
+    """The bytes of the :func:`shuffled_rows`."""
+    return _shuffled(spark, folder, job, "Shuffle Bytes Written")
+
+
+def _shuffled(spark: SparkSession, folder: Path, job: Callable[[], DataFrame], measure: str) -> int:
     context, jvm, logs = spark.sparkContext._jsc.sc(), spark._jvm, Path(mkdtemp(dir=folder))
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -27,4 +36,4 @@ def shuffled_rows(spark: SparkSession, folder: Path, job: Callable[[], DataFrame
     with (logs / "events").open() as events:
         tasks = [json.loads(event) for event in events if event.startswith('{"Event":"SparkListenerTaskEnd"')]
     finished = (task["Task Metrics"] for task in tasks if task["Task End Reason"]["Reason"] == "Success")
-    return sum(metrics["Shuffle Write Metrics"]["Shuffle Records Written"] for metrics in finished)
+    return sum(metrics["Shuffle Write Metrics"][measure] for metrics in finished)
