@@ -125,19 +125,19 @@ class Stages(NamedTuple):
     web: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, run_time: datetime) -> "Stages":
+    def read(cls, spark: SparkSession, data_dir: str, run_time: datetime, keep: Keep = keep_smallest) -> "Stages":
         """The raw tables in ``data_dir``, staged. Stored stages serve only while they are current."""
         models = {name: Warehouse(spark, data_dir)[name] for name in ("stg_register", "stg_web")}
         stored = {name: model.labels()[-1] for name, model in models.items() if model.exists()}
         if stored and stored == model_versions(spark, data_dir, run_time, *models):
             return cls.from_models(*(model.read() for model in models.values()))
-        return cls.from_raw(spark, data_dir, run_time)
+        return cls.from_raw(spark, data_dir, run_time, keep)
 
     @classmethod
-    def from_raw(cls, spark: SparkSession, data_dir: str, run_time: datetime) -> "Stages":
+    def from_raw(cls, spark: SparkSession, data_dir: str, run_time: datetime, keep: Keep = keep_smallest) -> "Stages":
         """Stage the raw tables on the fly. ``ingested_at`` is then each row's own load time."""
-        register = register_survivors(read_table(spark, data_dir, "register_entities"), run_time)
-        web = web_survivors(read_table(spark, data_dir, "web_companies"))
+        register = register_survivors(read_table(spark, data_dir, "register_entities"), run_time, keep)
+        web = web_survivors(read_table(spark, data_dir, "web_companies"), keep)
         return cls(register, web.withColumn("host", host("url_normalized")))
 
     @classmethod
