@@ -104,9 +104,10 @@ class Blocking:
         """Each of ``rows`` once for every ``block`` that ``rule`` puts it in."""
         return _further_divisions(_first_division(rows, rule), rule, self.divided).drop("state")
 
-    def occupied(self, rows: DataFrame, rule: Rule) -> KeyFilter:
-        """A filter for the coarse blocks that hold any of ``rows``."""
-        return key_filter(self._coarse(rows, rule), ["block"])
+    def occupied(self, rows: DataFrame, rule: Rule, within: KeyFilter | None = None) -> KeyFilter:
+        """A filter for the coarse blocks that hold any of ``rows``, of those ``within`` if that is given."""
+        blocks = self._coarse(rows, rule)
+        return key_filter(within(blocks) if within else blocks, ["block"])
 
     def side(self, rows: DataFrame, rule: Rule, *columns: Column | str, within: KeyFilter | None = None) -> Side:
         """``rows``, which should be stored, prepared to give their ``columns`` to :meth:`join`.

@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.operators.blocking import Blocking, Rule
-from firmlink.operators.sizing import all_reusable, broadcast_limit, is_much_larger, reusable, size_bound, spread
-from firmlink.operators.skew import possible_partners
+from firmlink.operators.sizing import broadcast_limit, is_much_larger, reusable, size_bound, spread
 from firmlink.session import BLOCK_ROWS
 from firmlink.sinks.scratch import materialize
 
@@ -46,8 +45,8 @@ class EditIndex:
 
     The side that probes has more than twice the rows of the other. Let the index be ``probing``
     if it is small enough to be broadcast even so; otherwise the searched names should probe, since
-    their probes into empty blocks are not shuffled. An index that is ``reused`` stores its entries,
-    and each search then moves only those on the routes that it probes.
+    their probes into empty blocks are not shuffled. An index that is ``reused`` stores its entries
+    if they can be broadcast. Otherwise each search moves only the names in the blocks that it probes.
     """
 
     def __init__(self, names: DataFrame, max_edits: int, probing: bool = False, reused: bool = False):
@@ -62,28 +61,25 @@ class EditIndex:
 
         stored = materialize(_described(names).toDF("partner", "partner_parity"))
         self._blocking = Blocking.fit(stored, rule, BLOCK_ROWS.of(names.sparkSession), _MAX_DEPTH)
-        self._side = self._blocking.side(stored, rule, *_compared("partner", "partner_"))
-        entries = self._blocking.assign(stored, rule).select("block", *self._side.columns)
+        columns = _compared("partner", "partner_")
+        self._side = partial(self._blocking.side, stored, rule, *columns)
+        entries = self._blocking.assign(stored, rule).select("block", *columns)
         size = size_bound(stored) * max(map(len, places)) ** (len(self._blocking.divided) + 1)
         if reused:
             size = min(size, size_bound(stored) * entries.count() / max(stored.count(), 1))
         self._is_small = size <= broadcast_limit(stored)
         self._entries = reusable(entries) if reused and self._is_small else entries
         self._occupied = None if self._is_small else self._blocking.occupied(stored, rule)
-        if reused and not self._is_small:
-            routed, shown = all_reusable(self._side.routed, self._side.shown)
-            self._side = self._side._replace(routed=routed, shown=shown)
 
     def candidates(self, names: DataFrame) -> DataFrame:
         """Each of ``names`` with every indexed ``partner`` in each block that they share."""
         if self._is_small:
             sought = self._blocking.assign(_described(names), self._search_rule)
             return sought.select("block", *_compared("name")).join(F.broadcast(self._entries), "block")
-        sought, side = materialize(_described(names), compact=True), self._side
+        sought = materialize(_described(names), compact=True)
         probes = self._blocking.side(sought, self._search_rule, *_compared("name"), within=self._occupied)
-        if self._is_reused:
-            side = side._replace(routed=possible_partners(side.routed, probes.routed, ["route"]))
-        return self._blocking.join(probes, side)
+        probed = self._blocking.occupied(sought, self._search_rule, self._occupied) if self._is_reused else None
+        return self._blocking.join(probes, self._side(within=probed))
 
     def search(self, names: DataFrame) -> DataFrame:
         """Each distinct pair of an indexed name and one of ``names``, with ``name_distance``."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firmlink.defaults import MAX_EDITS, RUN_TIME
+from firmlink.operators.dedup import sift_smallest
 from firmlink.operators.edit_join import EditIndex
 from firmlink.operators.incremental import Growth, added_pairs
 from firmlink.operators.sizing import reusable
@@ -137,7 +138,7 @@ def stream_likely_match(
     """Find the likely matches in the staged register for a stream of raw web rows."""
     warehouse = Warehouse(spark, destination)
     raw = stream_table(data_dir, "web_companies", warehouse, batches)
-    register = register_survivors(read_table(spark, data_dir, "register_entities"), run_time)
+    register = register_survivors(read_table(spark, data_dir, "register_entities"), run_time, sift_smallest)
     start_likely_match(raw, register, warehouse).awaitTermination()
     return warehouse["likely_links"].read()
 

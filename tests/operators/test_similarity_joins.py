@@ -73,6 +73,16 @@ def test_a_block_that_only_the_probes_crowd_is_shared_by_all_tasks(spark, reused
     assert index.search(names(40_000, 20_000)).count() == 700
 
 
+def test_a_search_shuffles_only_the_part_of_a_reused_index_that_it_probes(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    indexed, sought = (session.range(count).selectExpr("md5(string(id)) AS name") for count in (40_000, 2_000))
+    index = EditIndex(indexed.toDF("indexed"), 2, reused=True)
+    # Each indexed name is in three blocks, so the whole index has 120,000 rows.
+    assert shuffled_rows(session, tmp_path, lambda: index.search(sought)) < 40_000
+    assert index.search(sought).count() == 2_000
+
+
 def test_edits_count_anywhere_in_a_very_long_name(spark):
     name = "".join(random.Random(0).choices("abcdef ", k=5_000))
     close, far = f"x{name[:-1]}", f"{name[:4_000]}xyz{name[4_003:]}"
